@@ -52,6 +52,11 @@ def day_text(day: Column) -> Column:
     return F.date_from_unix_date(day.cast("int")).cast("string")
 
 
+def hour_start(hour: Column) -> Column:
+    """The timestamp at which an hour number begins."""
+    return F.timestamp_seconds(hour * HOUR)
+
+
 def label_day(column: str = "event_date_hour") -> Column:
     """The date part of a label, whether or not the label is valid."""
     return F.substring(column, 1, 10)

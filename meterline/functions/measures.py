@@ -23,6 +23,11 @@ def flow_bytes() -> Column:
     return or_zero("vol_inc") + or_zero("vol_out")
 
 
+def ratio(part: Column | str, whole: Column | str) -> Column:
+    """`part` divided by `whole`, null if that is 0."""
+    return F.try_divide(part, whole)
+
+
 def filled(column: str) -> Column:
     """True if the text is neither null nor empty. Blanks are not trimmed."""
     return F.col(column).isNotNull() & (F.col(column) != "")

@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOUR, period_of
 from meterline.functions.hours import HourRange
-from meterline.functions.measures import total
-from meterline.operators.prepare import (
-    distinct_flows,
-    distinct_records,
-    per_tag,
-    timed_flows,
-    timed_records,
-    with_default_key,
-)
+from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
 from meterline.operators.skew import Lanes
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import MATCH
@@ -61,7 +53,7 @@ def band_join(left: DataFrame, right: DataFrame, lanes: Lanes, labels: Column, h
         left = left.where(joinable())
     else:
         # Rows that cannot match would all share null keys; any other slot serves and spreads them out.
-        slot = F.when(joinable() & F.col("tag").isNotNull(), slot).otherwise(F.hash(*left.columns))
+        slot = F.when(joinable(), slot).otherwise(F.hash(*left.columns))
     left = lanes.deal(left).withColumn("slot", slot)
 
     reached = [period_of(F.col("second") + side * BAND_SECONDS, _SLOT_SECONDS) for side in (-1, 1)]
@@ -84,11 +76,15 @@ def as_matches(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnRenamed("tag", "monitoring_key_tag_exploded").select("region", *MATCH.names)
 
 
-def match(flows: DataFrame, records: DataFrame, labels: Column | None = None) -> DataFrame:
-    """One row per match of raw flows and records, or per pair with another condition on their `labels`."""
-    labels = labels_adjacent() if labels is None else labels
+def pair_up(flows: DataFrame, records: DataFrame, labels: Column) -> DataFrame:
+    """Prepare raw flows and records and join them, with any condition on their `labels`."""
     tags = per_tag(distinct_flows(flows))
-    return as_matches(band_join(tags, as_partners(distinct_records(records)), flow_lanes(flows), labels))
+    return band_join(tags, as_partners(distinct_records(records)), flow_lanes(flows), labels)
+
+
+def match(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per match of raw flows and records."""
+    return as_matches(pair_up(flows, records, labels_adjacent()))
 
 
 def match_hours(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
@@ -109,24 +105,3 @@ def witnesses(tagged: DataFrame) -> DataFrame:
     groups = tagged.where(joinable()).groupBy("msisdn", "tag", "hour", period_of("second", HOUR).alias("clock_hour"))
     ends = groups.agg(F.array_distinct(F.array(F.min("second"), F.max("second"))).alias("seconds"))
     return ends.select("msisdn", "tag", "hour", F.explode("seconds").alias("second"))
-
-
-def record_witnesses(records: DataFrame) -> DataFrame:
-    return witnesses(as_partners(timed_records(with_default_key(records))))
-
-
-def flow_witnesses(flows: DataFrame) -> DataFrame:
-    return witnesses(per_tag(timed_flows(flows)))
-
-
-def summarize_partners(flows: DataFrame, partners: DataFrame, *summaries: Column) -> DataFrame:
-    """Aggregate each distinct flow's matches over all its tags, keeping flows that have none.
-
-    Flows equal in region, subscriber, time, label and tag list have the same matches and come out as one
-    row, in which `flows`, `vol_inc` and `vol_out` count and sum them.
-    """
-    alike = ["region", "msisdn", "second", "hour", "event_date_hour", "monitoring_key_tag"]
-    weights = {"flows": F.count("*"), "vol_inc": total("vol_inc"), "vol_out": total("vol_out")}
-    groups = distinct_flows(flows).groupBy(*alike).agg(*(value.alias(name) for name, value in weights.items()))
-    pairs = band_join(per_tag(groups, keep_untagged=True), partners, flow_lanes(flows), labels_adjacent(), "left")
-    return pairs.groupBy(*alike, *weights).agg(*summaries)

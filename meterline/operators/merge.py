@@ -11,12 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.scratch import materialize
-from meterline.sources.schemas import INT, LONG
+from meterline.scratch import materialize_measured
+from meterline.sources.schemas import LONG
 from meterline.sources.tables import Table
 
-# Columns that `merge_batch` keeps: the last batch that touched the partition's row, and how many did.
-BATCH_COLUMNS = {"last_batch": LONG, "batches": INT}
+# The column in which `merge_batch` notes the last batch that touched a row.
+BATCH_COLUMN = {"last_batch": LONG}
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -34,12 +34,10 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
 def upsert_greatest(table: Table, delivery: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep per key the greatest row seen so far. Neither the order of deliveries nor repeats matter."""
     (partition,) = table.partition_by
-    grain = list(dict.fromkeys([*keys, partition]))
-    news = materialize(greatest_per_key(delivery, grain, precedence))
-    touched = partition_values(news, partition)
+    news, touched = with_partitions(delivery.select(*table.schema.names), partition)
     if touched:
-        stored = table.read().where(is_among(partition, touched))
-        table.replace_partitions(table.clustered(greatest_per_key(stored.unionByName(news), grain, precedence)))
+        candidates = table.read().where(is_among(partition, touched)).unionByName(news)
+        table.replace_partitions(table.clustered(greatest_per_key(candidates, [*keys, partition], precedence)))
 
 
 def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine) -> None:
@@ -49,8 +47,7 @@ def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine)
     ignored, and one that stopped halfway through its partitions is completed.
     """
     (partition,) = table.partition_by
-    news = materialize(batch.withColumns({"last_batch": F.lit(batch_id).cast("long"), "batches": F.lit(1)}))
-    touched = partition_values(news, partition)
+    news, touched = with_partitions(batch.withColumn("last_batch", F.lit(batch_id).cast("long")), partition)
     stored = table.read()
     applied = stored.where(is_among(partition, touched) & (F.col("last_batch") >= batch_id))
     pending = touched - partition_values(applied, partition)
@@ -61,11 +58,17 @@ def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine)
 
 def adding(keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]) -> Combine:
     """A `combine` for totals: one row per key, each measure reduced by its aggregate function."""
-    functions = {**measures, "last_batch": F.max, "batches": F.sum}
+    functions = {**measures, "last_batch": F.max}
     return lambda rows: rows.groupBy(*keys).agg(*(reduce(name).alias(name) for name, reduce in functions.items()))
 
 
-def partition_values(rows: DataFrame, partition: str) -> set:
+def with_partitions(rows: DataFrame, partition: str) -> tuple[DataFrame, set]:
+    """Materialize rows and tell which partitions they fall into."""
+    stored, values = materialize_measured(rows, F.collect_set(F.array(partition)))
+    return stored, {value for (value,) in values}
+
+
+def partition_values(rows: DataFrame, partition: Column | str) -> set:
     """The partitions that rows fall into: one value per folder, however many rows there are."""
     return {value for (value,) in rows.select(partition).distinct().collect()}
 

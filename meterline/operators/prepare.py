@@ -5,11 +5,12 @@ Prepared rows carry `second`, their own time, and `hour`, their label, as number
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import compact_second, label_hour, spaced_second
 from meterline.functions.measures import monitoring_key, monitoring_tags
+from meterline.sources.raw import Sources
 
 # What a flow says, as opposed to the region and hour it was filed under.
 FLOW_CONTENT = (
@@ -42,12 +43,37 @@ RECORD_COLUMNS = (
 )
 
 
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Catalyst copies a plain projection into every filter that it pushes down, which would parse the same text
+    three or four times. It leaves the output of a generator where it is.
+    """
+    return rows.select("*", F.stack(F.lit(1), value).alias(name))
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    return with_parsed(rows, "hour", label_hour())
+
+
 def timed_flows(flows: DataFrame) -> DataFrame:
-    return flows.withColumns({"second": compact_second("timestamp_text"), "hour": label_hour()})
+    return with_parsed(flows, "second", compact_second("timestamp_text"))
 
 
 def timed_records(records: DataFrame) -> DataFrame:
-    return records.withColumns({"second": spaced_second("time_text"), "hour": label_hour()})
+    return with_parsed(records, "second", spaced_second("time_text"))
+
+
+def validly_labelled(rows: DataFrame) -> DataFrame:
+    return labelled(rows).where(F.col("hour").isNotNull())
+
+
+def validly_timed_flows(flows: DataFrame) -> DataFrame:
+    return timed_flows(flows).where(F.col("second").isNotNull())
+
+
+def validly_timed_records(records: DataFrame) -> DataFrame:
+    return timed_records(records).where(F.col("second").isNotNull())
 
 
 def with_default_key(records: DataFrame) -> DataFrame:
@@ -56,15 +82,32 @@ def with_default_key(records: DataFrame) -> DataFrame:
 
 def distinct_flows(flows: DataFrame) -> DataFrame:
     """Flows without exact repeats. Copies under another label or region are different flows."""
-    return timed_flows(flows.distinct())
+    return labelled(timed_flows(flows.distinct()))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Quota records without exact repeats, a null monitoring key being the same as the default key."""
-    return timed_records(with_default_key(records).distinct())
+    return labelled(timed_records(with_default_key(records).distinct()))
+
+
+def per_tag(flows: DataFrame) -> DataFrame:
+    """One row per flow and different `tag`. A null tag list gives no row."""
+    return flows.withColumn("tag", F.explode(monitoring_tags()))
+
+
+def flow_tags_distinct(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The flow side of the join: one row per distinct flow and tag, with its time parsed or null."""
+    tags = per_tag(timed_flows(Sources(spark, raw_location).flows().distinct()))
+    return tags.select(
+        "region",
+        *FLOW_CONTENT,
+        F.col("tag").alias("monitoring_key_tag_exploded"),
+        "event_date_hour",
+        F.timestamp_seconds("second").alias("timestamp_ts"),
+    )
 
 
-def per_tag(flows: DataFrame, keep_untagged: bool = False) -> DataFrame:
-    """One row per flow and different `tag`. A null tag list gives no row, or a null tag if asked to keep it."""
-    explode = F.explode_outer if keep_untagged else F.explode
-    return flows.withColumn("tag", explode(monitoring_tags()))
+def quota_records_distinct(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The record side of the join: one row per distinct record, with its key defaulted and its time parsed or null."""
+    records = timed_records(with_default_key(Sources(spark, raw_location).records()).distinct())
+    return records.select(*RECORD_COLUMNS, F.timestamp_seconds("second").alias("time_ts"))

@@ -47,6 +47,15 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return with_running_total(chunked, keys, order, F.col("chunk"), F.lit(1), "rank").drop("chunk")
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per key the `median` of a non-null column; for an even count, the mean of the middle two."""
+    values = with_range_chunks(rows.groupBy(*keys, column).count(), [*keys, column])
+    ranked = with_running_total(values, keys, [column], F.col("chunk"), F.col("count"), "upto")
+    upto, size = F.col("upto"), F.col("upto_end")
+    middle = ranked.where((2 * upto >= size) & (2 * (upto - F.col("count")) <= size))
+    return middle.groupBy(*keys).agg(F.avg(column).alias("median"))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, value: Column) -> DataFrame:
     """Add `previous`, the `value` of the key's row before, null in its first row."""
     within = Window.partitionBy(*keys, chunk).orderBy(*order)
@@ -62,25 +71,12 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, chunk: Col
     return local.where(~F.col("_opens")).unionByName(openers.where("_opens")).drop("_opens", "_closes")
 
 
-def fill_forward(rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, column: str) -> DataFrame:
-    """Replace each null in `column` by the key's last value before it, however far back. `order` must ascend."""
-    chunked = rows.withColumn("_chunk", chunk)
-    known = F.when(F.col(column).isNotNull(), F.struct(*order, F.col(column).alias("_value")))
-    closing = chunked.groupBy(*keys, "_chunk").agg(F.max(known)["_value"].alias("_closing"))
-    across = _before(Window.partitionBy(*keys).orderBy("_chunk"))
-    opening = closing.select(*keys, "_chunk", F.last("_closing", ignorenulls=True).over(across).alias("_opening"))
-    within = _through(Window.partitionBy(*keys, "_chunk").orderBy(*order))
-    local = chunked.withColumn(column, F.last(column, ignorenulls=True).over(within))
-    stitched = local.join(opening, [*keys, "_chunk"])
-    return stitched.withColumn(column, F.coalesce(column, "_opening")).drop("_chunk", "_opening")
-
-
-def runs(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, weight: Column) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str) -> DataFrame:
     """One row per longest run of a key's consecutive rows with the same non-null `value`.
 
-    `start` is the run's first `order`, `next_start` that of the run after it or null, and `length` sums `weight`.
+    `start` is the run's first `order`, `next_start` that of the run after it or null, and `length` its rows.
     """
-    chunked = rows.select(*keys, value, F.col(order).alias("start"), weight.alias("length"), chunk.alias("_chunk"))
+    chunked = rows.select(*keys, value, F.col(order).alias("start"), F.lit(1).alias("length"), chunk.alias("_chunk"))
     within = Window.partitionBy(*keys, "_chunk").orderBy("start")
     pieces = _collapse(chunked, [*keys, "_chunk"], value).withColumns(
         {"next_start": F.lead("start").over(within), "_opens": F.lag(F.lit(True)).over(within).isNull()}

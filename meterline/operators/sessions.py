@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import period_of
 
 
+def as_spans(events: DataFrame) -> DataFrame:
+    return events.withColumns({"start": F.col("second"), "end": F.col("second")})
+
+
 def slot_of(gap: int) -> Column:
     return period_of("start", gap)
 
 
+def slot_spans(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:
+    """One span per key and `slot` with activity."""
+    return spans.groupBy(*keys, slot_of(gap).alias("slot")).agg(*_span_totals(sums))
+
+
 def numbered_slots(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:
-    """One row per key and `slot` with activity, with the `session_number` it belongs to, counted from 1."""
-    slots = spans.groupBy(*keys, slot_of(gap).alias("slot")).agg(*_span_totals(sums))
+    """The slots' spans with the `session_number` they belong to, counted from 1."""
+    slots = slot_spans(spans, keys, gap, sums)
     in_order = Window.partitionBy(*keys).orderBy("slot")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("opens", F.coalesce(F.col("start") - reached > gap, F.lit(True)).cast("int"))

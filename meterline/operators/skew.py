@@ -1,4 +1,4 @@
-"""Salting for joins in which a few keys, such as a gateway subscriber, hold much of the data."""
+"""Joins that hold up when a few keys, such as a gateway subscriber, have much of the data."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.measures import total
+from meterline.scratch import materialize_measured
 from meterline.sources.schemas import INT, TEXT, schema
 from meterline.sources.tables import local_rows
 
@@ -18,6 +20,10 @@ DEFAULT_ROWS_PER_LANE = 500_000
 # joined in one lane like any other.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_SETTING = "spark.meterline.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 32
 _SALTS = 1024
 
 
@@ -41,12 +47,16 @@ class Lanes:
         peaks = heavy.groupBy(key).agg(F.ceil(F.max("count") / per_lane).alias("lanes"))
         return cls(key, dict(peaks.orderBy(F.desc("lanes"), key).limit(MAX_HOT_KEYS).collect()))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Add `lane`, chosen by the row's content, so that a retried task deals the same way."""
-        if not self.counts:
-            return rows.withColumn("lane", F.lit(0))
-        lane = F.pmod(F.hash(*rows.columns), F.col("lanes"))
-        return self._with_lane_count(rows).withColumn("lane", lane).drop("lanes")
+    def deal(self, rows: DataFrame, scatter: Column | None = None) -> DataFrame:
+        """Add `lane`, chosen by the row's content, so that a retried task deals the same way.
+
+        Rows for which `scatter` holds need no partner, so they are spread over arbitrary lanes instead.
+        """
+        content = F.hash(*rows.columns)
+        lane = F.pmod(content, F.col("lanes")) if self.counts else F.lit(0)
+        if scatter is not None:
+            lane = F.when(scatter, content).otherwise(lane)
+        return (self._with_lane_count(rows) if self.counts else rows).withColumn("lane", lane).drop("lanes")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per `lane` of its key."""
@@ -63,11 +73,24 @@ class Lanes:
 
 def salted_join(rows: DataFrame, lookup: DataFrame, lanes: Lanes, how: str = "inner") -> DataFrame:
     """Join `rows` to a `lookup` with few rows per key. Null keys match nothing and are scattered, not piled up."""
-    lane = F.when(F.col(lanes.key).isNull(), F.hash(*rows.columns)).otherwise(F.col("lane"))
-    dealt = lanes.deal(rows).withColumn("lane", lane)
+    dealt = lanes.deal(rows, scatter=F.col(lanes.key).isNull())
     return dealt.join(lanes.copy(lookup), [lanes.key, "lane"], how).drop("lane")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store a side of a join and measure it. It is broadcast if it is small, and shuffled like any other if not."""
+    stored, small = _sized(rows)
+    return F.broadcast(stored) if small else stored.hint("merge")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `listed`: by a broadcast if that measures small, by a salted join if not."""
+    keys, small = _sized(listed.select(key))
+    if small:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(rows, keys.hint("merge"), Lanes.measure(rows, key), "left_semi")
+
+
 def with_group_aggregate(
     rows: DataFrame, key: str, name: str, value: Column, combine: Callable[[Column | str], Column]
 ) -> DataFrame:
@@ -79,3 +102,9 @@ def with_group_aggregate(
     parts = salted.groupBy(key, "salt").agg(combine(value).alias(name))
     whole = parts.withColumn(name, combine(name).over(Window.partitionBy(key)))
     return salted.join(whole, [key, "salt"]).drop("salt")
+
+
+def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    bound = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    stored, size = materialize_measured(rows, total(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
+    return stored, size <= bound

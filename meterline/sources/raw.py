@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.clock import label_hour
-from meterline.functions.hours import HourRange, label_of
+from meterline.functions.hours import label_of
 from meterline.sources import schemas
 from meterline.sources.tables import CATALOG_PREFIX, table_address
 
@@ -67,11 +67,10 @@ class Sources:
         logs = {flow_table(region): self.flow_log(region) for region in self.regions}
         return {**logs, QUOTA_TABLE: self.quota_records()}
 
-    def flow_hours(self) -> HourRange | None:
-        """From the least to the greatest valid label of any flow log; None without one."""
-        labels = self.flows().select("event_date_hour").distinct()
-        first, last = labels.agg(F.min(label_hour()), F.max(label_hour())).first()
-        return None if first is None else HourRange(label_of(first), label_of(last))
+    def last_flow_hour(self) -> str | None:
+        """The greatest valid label of any flow log; None without one."""
+        (last,) = self.flows().select("event_date_hour").distinct().agg(F.max(label_hour())).first()
+        return None if last is None else label_of(last)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         address = table_address(self.location, name)

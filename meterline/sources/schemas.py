@@ -11,6 +11,7 @@ LONG = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TIMESTAMP = T.TimestampType()
+BOOLEAN = T.BooleanType()
 
 
 def schema(**columns: T.DataType) -> T.StructType:
@@ -44,6 +45,9 @@ FLOW_LOG = schema(
     event_date_hour=TEXT,
 )
 
+# A row of any region's flow log, as the jobs see it.
+FLOWS = T.StructType([*schema(region=TEXT, msisdn=TEXT), *without(FLOW_LOG, "tokenized_msisdn")])
+
 QUOTA_RECORDS = schema(
     tokenized_msisdn=TEXT,
     provinsi=TEXT,

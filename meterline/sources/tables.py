@@ -144,11 +144,11 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructTy
 
 
 def _escaped(name: str) -> Column:
-    """Spark files empty text under the null partition; a leading underscore keeps the two apart."""
+    """Folder names cannot tell empty text from null nor hold every character, so odd values are encoded."""
     value = F.col(name)
-    return F.when((value == "") | value.startswith("_"), F.concat(F.lit("_"), value)).otherwise(value)
+    return F.when(value.rlike(r"\A[0-9A-Za-z][\w-]*\z"), value).otherwise(F.concat(F.lit("_"), F.url_encode(value)))
 
 
 def _unescaped(name: str) -> Column:
     value = F.col(name)
-    return F.when(value.startswith("_"), F.substr(value, F.lit(2))).otherwise(value)
+    return F.when(value.startswith("_"), F.url_decode(F.substr(value, F.lit(2)))).otherwise(value)
