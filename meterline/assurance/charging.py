@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, label_day, period_of
-from meterline.functions.measures import filled, flow_bytes, or_zero, total
+from meterline.functions.measures import EXHAUSTED, filled, flow_bytes, or_zero, total
 from meterline.operators.prepare import per_tag, validly_timed_flows, validly_timed_records, with_default_key
 from meterline.sources.raw import Sources
 
-EXHAUSTED = "EXHAUSTED"
-
 # Carried and charged bytes agree if they differ by at most one part in this many of the charged bytes.
 TOLERANCE_PARTS = 20
 

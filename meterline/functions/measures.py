@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The monitoring key that a quota record without one stands for.
 DEFAULT_KEY = "0"
 
+# The quota status of a package that is used up.
+EXHAUSTED = "EXHAUSTED"
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))

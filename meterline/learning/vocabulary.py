@@ -1,0 +1,19 @@
+"""Numbering the values of a text column for a model of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def commonest(counts: DataFrame, column: str, size: int) -> list[str]:
+    """At most `size` values of a column, those with the greatest total `count` first."""
+    totals = counts.groupBy(column).agg(F.sum("count").alias("count"))
+    return [row[column] for row in totals.orderBy(F.desc("count"), column).limit(size).collect()]
+
+
+def position_in(values: Sequence[str], column: str) -> Column:
+    """Where a column's value stands in `values`, counted from 0; null if it is not there."""
+    return F.nullif(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)), F.lit(0)) - 1

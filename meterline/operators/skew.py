@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,12 +83,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored.hint("merge")
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in `listed`: by a broadcast if that measures small, by a salted join if not."""
-    keys, small = _sized(listed.select(key))
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a `lookup` with few rows per key: by a broadcast if it measures small, by a salted join if not."""
+    stored, small = _sized(lookup)
     if small:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return salted_join(rows, keys.hint("merge"), Lanes.measure(rows, key), "left_semi")
+        return rows.join(F.broadcast(stored), list(keys), how)
+    name = F.concat_ws("|", *keys)
+    named = rows.withColumn("_key", name)
+    lanes = Lanes.measure(named, "_key")
+    copies = lanes.copy(stored.withColumn("_key", name)).hint("merge")
+    return lanes.deal(named).join(copies, [*keys, "_key", "lane"], how).drop("_key", "lane")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `listed`."""
+    return look_up(rows, listed.select(key), [key], "left_semi")
 
 
 def with_group_aggregate(

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.assurance.charging import EXHAUSTED
-from meterline.functions.measures import flow_bytes, ratio, total
+from meterline.functions.measures import EXHAUSTED, flow_bytes, ratio, total
 from meterline.operators.matching import all_matches
 from meterline.sources.raw import Sources
 
