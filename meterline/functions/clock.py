@@ -13,33 +13,36 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
-_YEAR = r"(?!0000)\d{4}"
-_HOUR = r"(?:[01]\d|2[0-3])"
-_SIXTY = r"[0-5]\d"
-
-# The three forms in use: yyyy-MM-dd--HH, yyyyMMddHHmmss and yyyy-MM-dd HH:mm:ss.
-_LABEL_FORM = rf"\A{_YEAR}-\d\d-\d\d--{_HOUR}\z"
-_COMPACT_FORM = rf"\A{_YEAR}\d{{4}}{_HOUR}{_SIXTY}{_SIXTY}\z"
-_SPACED_FORM = rf"\A{_YEAR}-\d\d-\d\d {_HOUR}:{_SIXTY}:{_SIXTY}\z"
+# How partitions, flow logs and quota records write their times.
+LABEL_FORM = "yyyy-MM-dd--HH"
+COMPACT_FORM = "yyyyMMddHHmmss"
+SPACED_FORM = "yyyy-MM-dd HH:mm:ss"
+
+# The digits that each field of a form allows. Whether the day exists is left to the cast to a date.
+_FIELD_PATTERNS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[01][0-9]",
+    "dd": "[0-3][0-9]",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+_FIELD_SECONDS = {"HH": HOUR, "mm": 60, "ss": 1}
 
 
 def label_hour(column: str = "event_date_hour") -> Column:
     """Hours since 1970 of a `yyyy-MM-dd--HH` label."""
-    label = F.col(column)
-    return F.when(label.rlike(_LABEL_FORM), _day_number(label.substr(1, 10)) * 24 + _two_digits(label, 13))
+    return _since_1970(column, LABEL_FORM, unit=HOUR)
 
 
 def compact_second(column: str) -> Column:
     """Seconds since 1970 of a `yyyyMMddHHmmss` text."""
-    text = F.col(column)
-    date = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_COMPACT_FORM), _day_number(date) * DAY + _time_of_day(text, 9, 11, 13))
+    return _since_1970(column, COMPACT_FORM, unit=1)
 
 
 def spaced_second(column: str) -> Column:
     """Seconds since 1970 of a `yyyy-MM-dd HH:mm:ss` text."""
-    text = F.col(column)
-    return F.when(text.rlike(_SPACED_FORM), _day_number(text.substr(1, 10)) * DAY + _time_of_day(text, 12, 15, 18))
+    return _since_1970(column, SPACED_FORM, unit=1)
 
 
 def hour_label(hour: Column) -> Column:
@@ -67,13 +70,14 @@ def period_of(value: Column | str, length: int) -> Column:
     return F.floor((F.col(value) if isinstance(value, str) else value) / length)
 
 
-def _day_number(date_text: Column) -> Column:
-    return F.unix_date(date_text.try_cast("date")).cast("long")
-
-
-def _time_of_day(text: Column, hour_at: int, minute_at: int, second_at: int) -> Column:
-    return _two_digits(text, hour_at) * HOUR + _two_digits(text, minute_at) * 60 + _two_digits(text, second_at)
-
+def _since_1970(column: str, form: str, unit: int) -> Column:
+    def digits(field: str) -> str:
+        return f"substr(`{column}`, {form.index(field) + 1}, {len(field)})"
 
-def _two_digits(text: Column, position: int) -> Column:
-    return text.substr(position, 2).cast("int")
+    pattern = form
+    for field, allowed in _FIELD_PATTERNS.items():
+        pattern = pattern.replace(field, allowed)
+    date = f"try_cast(concat_ws('-', {digits('yyyy')}, {digits('MM')}, {digits('dd')}) AS date)"
+    time = [f"int({digits(field)}) * {seconds // unit}" for field, seconds in _FIELD_SECONDS.items() if field in form]
+    value = F.expr(" + ".join([f"bigint(unix_date({date})) * {DAY // unit}", *time]))
+    return F.when(F.col(column).rlike(rf"\A{pattern}\z"), value)

@@ -27,6 +27,15 @@ def hour_number(label: str) -> int:
     return (date.fromisoformat(parts[1]).toordinal() - _EPOCH) * 24 + int(parts[2])
 
 
+def is_label(text: str) -> bool:
+    """True if the text is a valid label."""
+    try:
+        hour_number(text)
+    except ValueError:
+        return False
+    return True
+
+
 def label_of(hour: int) -> str:
     """The label of an hour number."""
     day, hour_of_day = divmod(hour, 24)

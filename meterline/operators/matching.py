@@ -5,17 +5,20 @@ flow's tags, their times are at most an hour apart, and so are the hour labels t
 join is many-to-many: a flow appears once per matching record.
 
 Joined on subscriber and key alone, a subscriber's whole history would be compared with itself in one task.
-So time is part of the join key, in two-hour slots, and subscribers too heavy even for that are salted.
+So time is part of the join key, in slots of a few hours, and subscribers too heavy even for that are salted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOUR, period_of
 from meterline.functions.hours import HourRange
-from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
+from meterline.operators.prepare import per_tag, timed_flows, timed_records, with_default_key
+from meterline.operators.shards import SHARD_KEYS, Shards
 from meterline.operators.skew import Lanes
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import MATCH
@@ -23,30 +26,33 @@ from meterline.sources.schemas import MATCH
 BAND_SECONDS = HOUR
 LABEL_REACH_HOURS = 1
 
-_SLOT_SECONDS = 2 * BAND_SECONDS
-_JOIN_KEYS = ("msisdn", "tag", "slot", "lane")
+_SLOT_SECONDS = 4 * BAND_SECONDS
 
 
-def labels_adjacent() -> Column:
-    return F.abs(F.col("hour") - F.col("partner_hour")) <= LABEL_REACH_HOURS
+def match(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per match of raw flows and records, from one shuffle of each. A task's rows have few hours."""
+    shards = Shards.measure(flows, records, LABEL_REACH_HOURS)
+    tags = per_tag(timed_flows(shards.place_flows(flows)))
+    partners = as_partners(timed_records(shards.place_records(with_default_key(records))))
+    # A shard's size is measured, so its records fit a hash table and neither side has to be sorted.
+    return as_matches(band_join(tags, partners.hint("shuffle_hash"), SHARD_KEYS, labels_adjacent()))
 
 
-def joinable() -> Column:
-    """True for a prepared row that could have a match at all."""
-    return F.col("msisdn").isNotNull() & F.col("second").isNotNull() & F.col("hour").isNotNull()
+def match_hours(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
+    """The matches of the flows labelled `hours`, reading only those partitions and the records around them."""
+    return match(flows.where(hours.holds()), records.where(hours.widened(LABEL_REACH_HOURS).holds()))
 
 
-def flow_lanes(flows: DataFrame) -> Lanes:
-    """Lanes for subscribers with too many raw flows in one clock hour."""
-    return Lanes.measure(flows, period=F.substring("timestamp_text", 1, len("yyyyMMddHH")))
+def all_matches(sources: Sources) -> DataFrame:
+    return match(sources.flows(), sources.records())
 
 
-def band_join(left: DataFrame, right: DataFrame, lanes: Lanes, labels: Column, how: str = "inner") -> DataFrame:
-    """Join prepared rows on `msisdn` and `tag` where `second` is within the band and `labels` holds.
+def band_join(left: DataFrame, right: DataFrame, salts: Sequence[str], labels: Column, how: str = "inner") -> DataFrame:
+    """Join prepared rows on `msisdn`, `tag` and the `salts` where `second` is within the band and `labels` holds.
 
     The right side's `second` and `hour` come out as `partner_second` and `partner_hour`; its other columns
-    must not clash with the left side's. The band around a right row touches exactly two slots and the row is
-    copied into both, while a left row is in one, so no pair is found twice.
+    must not clash with the left side's. A right row is copied into each slot that its band touches, at most
+    two, while a left row is in one, so no pair is found twice.
     """
     slot = period_of("second", _SLOT_SECONDS)
     if how in ("inner", "left_semi"):
@@ -54,46 +60,44 @@ def band_join(left: DataFrame, right: DataFrame, lanes: Lanes, labels: Column, h
     else:
         # Rows that cannot match would all share null keys; any other slot serves and spreads them out.
         slot = F.when(joinable(), slot).otherwise(F.hash(*left.columns))
-    left = lanes.deal(left).withColumn("slot", slot)
 
-    reached = [period_of(F.col("second") + side * BAND_SECONDS, _SLOT_SECONDS) for side in (-1, 1)]
-    right = lanes.copy(right.where(joinable())).withColumn("slot", F.explode(F.array(*reached)))
-    right = right.withColumnsRenamed({name: f"partner_{name}" for name in (*_JOIN_KEYS, "second", "hour")})
+    keys = ["msisdn", "tag", "slot", *salts]
+    first, last = (f"floor((second + {side * BAND_SECONDS}) / {_SLOT_SECONDS})" for side in (-1, 1))
+    right = right.where(joinable()).withColumn("slot", F.expr(f"explode(sequence({first}, {last}))"))
+    right = right.withColumnsRenamed({name: f"partner_{name}" for name in (*keys, "second", "hour")})
 
-    same_key = [F.col(name) == F.col(f"partner_{name}") for name in _JOIN_KEYS]
-    in_band = F.abs(F.col("second") - F.col("partner_second")) <= BAND_SECONDS
-    joined = left.join(right, [*same_key, in_band, labels], how)
-    return joined.drop("slot", "lane", *(f"partner_{name}" for name in _JOIN_KEYS))
+    alike = [*(f"{name} = partner_{name}" for name in keys), f"abs(second - partner_second) <= {BAND_SECONDS}"]
+    joined = left.withColumn("slot", slot).join(right, F.expr(" AND ".join(alike)) & labels, how)
+    return joined.drop("slot", *salts, *(f"partner_{name}" for name in keys))
 
 
-def as_partners(records: DataFrame) -> DataFrame:
-    """Prepared quota records shaped as the right side of `band_join`."""
-    return records.withColumn("tag", F.col("reserved_2")).drop("event_date_hour")
+def salted_band_join(left: DataFrame, right: DataFrame, lanes: Lanes, labels: Column, how: str = "inner") -> DataFrame:
+    """`band_join` for rows that are not in shards: the left side's heavy subscribers are dealt out over lanes."""
+    return band_join(lanes.deal(left), lanes.copy(right), [lanes.column], labels, how)
 
 
-def as_matches(pairs: DataFrame) -> DataFrame:
-    """The columns of the joined tables, after `region`."""
-    return pairs.withColumnRenamed("tag", "monitoring_key_tag_exploded").select("region", *MATCH.names)
+def flow_lanes(flows: DataFrame) -> Lanes:
+    """Lanes for subscribers with too many raw flows in one clock hour."""
+    return Lanes.measure(flows, period=F.substring("timestamp_text", 1, len("yyyyMMddHH")))
 
 
-def pair_up(flows: DataFrame, records: DataFrame, labels: Column) -> DataFrame:
-    """Prepare raw flows and records and join them, with any condition on their `labels`."""
-    tags = per_tag(distinct_flows(flows))
-    return band_join(tags, as_partners(distinct_records(records)), flow_lanes(flows), labels)
+def labels_adjacent() -> Column:
+    return F.expr(f"abs(hour - partner_hour) <= {LABEL_REACH_HOURS}")
 
 
-def match(flows: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per match of raw flows and records."""
-    return as_matches(pair_up(flows, records, labels_adjacent()))
+def joinable() -> Column:
+    """True for a prepared row that could have a match at all."""
+    return F.expr("msisdn IS NOT NULL AND second IS NOT NULL AND hour IS NOT NULL")
 
 
-def match_hours(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
-    """The matches of the flows labelled `hours`, reading only those partitions and the records around them."""
-    return match(flows.where(hours.holds()), records.where(hours.widened(LABEL_REACH_HOURS).holds()))
+def as_partners(records: DataFrame) -> DataFrame:
+    """Prepared quota records shaped as the right side of `band_join`."""
+    return records.withColumn("tag", F.col("reserved_2")).drop("event_date_hour")
 
 
-def all_matches(sources: Sources) -> DataFrame:
-    return match(sources.flows(), sources.records())
+def as_matches(pairs: DataFrame) -> DataFrame:
+    """The columns of the joined tables, after `region`."""
+    return pairs.withColumnRenamed("tag", "monitoring_key_tag_exploded").selectExpr("region", *MATCH.names)
 
 
 def witnesses(tagged: DataFrame) -> DataFrame:

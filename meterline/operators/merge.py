@@ -37,7 +37,7 @@ def upsert_greatest(table: Table, delivery: DataFrame, keys: Sequence[str], prec
     news, touched = with_partitions(delivery.select(*table.schema.names), partition)
     if touched:
         candidates = table.read().where(is_among(partition, touched)).unionByName(news)
-        table.replace_partitions(table.clustered(greatest_per_key(candidates, [*keys, partition], precedence)))
+        table.replace_partitions(greatest_per_key(candidates, [*keys, partition], precedence))
 
 
 def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import total
@@ -14,7 +14,7 @@ from meterline.sources.schemas import INT, TEXT, schema
 from meterline.sources.tables import local_rows
 
 ROWS_PER_LANE_SETTING = "spark.meterline.rowsPerLane"
-DEFAULT_ROWS_PER_LANE = 500_000
+DEFAULT_ROWS_PER_LANE = 100_000
 
 # Bounds the broadcast. A key beyond the heaviest this many holds under a ten-thousandth of the rows, and is
 # joined in one lane like any other.
@@ -27,43 +27,56 @@ _ROW_OVERHEAD_BYTES = 32
 _SALTS = 1024
 
 
+def rows_per_lane(spark: SparkSession) -> int:
+    """How many rows of one key may meet in a task before the key is split."""
+    return int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How many lanes each hot key is split into; every other key has one.
 
     One side of a join is dealt out over its key's lanes and the other is copied into all of them. Joining on
-    key and `lane` then gives exactly the rows of joining on the key, whatever the lane counts are.
+    the key and the lane's `column` then gives exactly the rows of joining on the key, whatever the counts are.
     """
 
     key: str = "msisdn"
     counts: Mapping[str, int] = field(default_factory=dict)
+    column: str = "lane"
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str = "msisdn", period: Column | None = None) -> Lanes:
         """Count rows per key, or per key and `period` if the join is keyed by time too, and size the lanes."""
-        per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+        per_lane = rows_per_lane(rows.sparkSession)
         groups = [key] if period is None else [key, period.alias("period")]
         heavy = rows.where(F.col(key).isNotNull()).groupBy(*groups).count().where(F.col("count") > per_lane)
         peaks = heavy.groupBy(key).agg(F.ceil(F.max("count") / per_lane).alias("lanes"))
         return cls(key, dict(peaks.orderBy(F.desc("lanes"), key).limit(MAX_HOT_KEYS).collect()))
 
     def deal(self, rows: DataFrame, scatter: Column | None = None) -> DataFrame:
-        """Add `lane`, chosen by the row's content, so that a retried task deals the same way.
+        """Add the lane, chosen by the row's content, so that a retried task deals the same way.
 
         Rows for which `scatter` holds need no partner, so they are spread over arbitrary lanes instead.
         """
-        content = F.hash(*rows.columns)
+        content = F.expr(f"hash({', '.join(f'`{name}`' for name in rows.columns)})")
         lane = F.pmod(content, F.col("lanes")) if self.counts else F.lit(0)
         if scatter is not None:
             lane = F.when(scatter, content).otherwise(lane)
-        return (self._with_lane_count(rows) if self.counts else rows).withColumn("lane", lane).drop("lanes")
+        return (self._with_lane_count(rows) if self.counts else rows).withColumn(self.column, lane).drop("lanes")
 
     def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once per `lane` of its key."""
+        """Repeat each row once per lane of its key."""
         if not self.counts:
-            return rows.withColumn("lane", F.lit(0))
+            return rows.withColumn(self.column, F.lit(0))
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        return self._with_lane_count(rows).withColumn("lane", lane).drop("lanes")
+        return self._with_lane_count(rows).withColumn(self.column, lane).drop("lanes")
+
+    def without_hot_repeats(self, rows: DataFrame) -> DataFrame:
+        """Remove exact repeats among the hot keys' rows only. Copies share a lane, so dealing cannot split them."""
+        if not self.counts:
+            return rows
+        counted = self._with_lane_count(rows)
+        return counted.where("lanes = 1").union(counted.where("lanes > 1").distinct()).drop("lanes")
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         hot = local_rows(rows.sparkSession, self.counts.items(), schema(**{self.key: TEXT, "lanes": INT}))

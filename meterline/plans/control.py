@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import hour_label, label_day, label_hour
-from meterline.functions.hours import SEED_HOUR, HourRange, hour_number, label_of, shift
+from meterline.functions.hours import SEED_HOUR, HourRange, hour_number, shift
 from meterline.operators.grids import hour_labels
 from meterline.operators.matching import LABEL_REACH_HOURS
 from meterline.sources.raw import Sources
@@ -22,8 +22,10 @@ def watermarks(control: DataFrame) -> DataFrame:
 
 def watermark_of(control: DataFrame, target: str) -> str | None:
     """One target's watermark as a Python value, so that filters on it are literals and prune partitions."""
-    (loaded,) = control.where(F.col("tgt_tbl_name") == target).agg(F.max(label_hour("lst_tgt_prtn_hr_val"))).first()
-    return None if loaded is None else label_of(loaded)
+    label = "lst_tgt_prtn_hr_val"
+    valid = control.where((F.col("tgt_tbl_name") == target) & label_hour(label).isNotNull())
+    latest = valid.select(label).orderBy(F.desc(label)).first()
+    return None if latest is None else latest[label]
 
 
 def due_hour_of(control: DataFrame, target: str, seed_hour: str = SEED_HOUR) -> str:

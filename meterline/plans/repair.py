@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meterline.functions.hours import EARLIEST_HOUR, HourRange
 from meterline.functions.measures import flow_bytes, or_zero, total
-from meterline.operators.matching import as_matches, labels_adjacent, pair_up
+from meterline.operators.matching import as_matches, as_partners, flow_lanes, labels_adjacent, salted_band_join
 from meterline.operators.merge import is_among, partition_values
+from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
 from meterline.plans.run import Run
 from meterline.plans.warehouse import joined_target
 from meterline.scratch import materialize
@@ -24,7 +25,8 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataF
     with run.step(target) as step:
         loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
         flows = run.sources.flows(region).where(loaded.holds())
-        pairs = materialize(pair_up(flows, run.sources.records(), labels=F.lit(True)))
+        tags, records = per_tag(distinct_flows(flows)), as_partners(distinct_records(run.sources.records()))
+        pairs = materialize(salted_band_join(tags, records, flow_lanes(flows), labels=F.lit(True)))
 
         missed = ~labels_adjacent()
         per_hour = pairs.groupBy("event_date_hour").agg(

@@ -14,6 +14,10 @@ _EVERYWHERE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark skip the sorts of a join once it has measured that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The first-level hash map pays off for few groups; removing repeats makes nearly one group per row.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A load generates more classes than the default cache holds, and would compile them again for each region.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +36,8 @@ def start_local_session(cores: int | None = None, settings: Mapping[str, str] |
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        # Each checksum file would cost a local write as much again as the small data file beside it.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Listing a local folder in place is quicker than a Spark job with a task per partition.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

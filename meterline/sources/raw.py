@@ -75,7 +75,7 @@ class Sources:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         address = table_address(self.location, name)
         if not self.location.startswith(CATALOG_PREFIX):
-            return self.spark.read.schema(schema).parquet(address).select(*schema.names)
+            return self.spark.read.schema(schema).parquet(address)
         table = self.spark.read.table(address)
         renames = {old: new for old, new in _EQUIPMENT_NAMES.items() if new not in table.columns}
         return table.withColumnsRenamed(renames).select(*(F.col(f.name).cast(f.dataType) for f in schema))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,7 +40,7 @@ class Table(ABC):
     def _scan(self) -> DataFrame: ...
 
     def read(self) -> DataFrame:
-        return self._scan().select(*self.schema.names) if self.exists() else self.no_rows()
+        return conformed(self._scan(), self.schema) if self.exists() else self.no_rows()
 
     def create(self) -> None:
         """Create the table empty unless it is there."""
@@ -54,9 +54,6 @@ class Table(ABC):
         """Bring each partition's rows together for a write of few, large files; Spark splits oversized ones."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
     def _require_partitions(self) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.address} has no partitions to replace")
@@ -81,9 +78,9 @@ class FolderTable(Table):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(self.address).withColumns({name: _unescaped(name) for name in self._text_partitions()})
 
-    def _writer(self, rows: DataFrame):
-        escaped = self._conformed(rows).withColumns({name: _escaped(name) for name in self._text_partitions()})
-        return escaped.write.partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        escapes = {name: _escaped(name) for name in self._text_partitions()}
+        return conformed(rows, self.schema).withColumns(escapes).write.partitionBy(*self.partition_by)
 
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if self.schema[name].dataType == T.StringType()]
@@ -115,7 +112,7 @@ class CatalogTable(Table):
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()
-        self._conformed(rows).select(*self._scan().columns).write.insertInto(self.address, overwrite=overwrite)
+        conformed(rows, self.schema).select(*self._scan().columns).write.insertInto(self.address, overwrite=overwrite)
 
 
 def open_table(
@@ -137,6 +134,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
 
 
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns, in its order and with its types. A missing column is an error."""
+    missing = set(schema.names) - set(rows.columns)
+    if missing:
+        raise ValueError(f"The rows lack the columns {sorted(missing)}")
+    return rows.to(schema)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow needs no Python workers and tells Spark the size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -12,9 +12,9 @@ from meterline.operators.matching import (
     LABEL_REACH_HOURS,
     as_matches,
     as_partners,
-    band_join,
     joinable,
     labels_adjacent,
+    salted_band_join,
 )
 from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch
 from meterline.operators.prepare import per_tag, timed_flows, timed_records
@@ -99,4 +99,4 @@ def _pairs(live: Live, job: str, how: str) -> DataFrame:
     # The label condition once more, on the event times, from which Spark works out when state can go.
     reach = F.expr(f"INTERVAL {LABEL_REACH_HOURS} HOURS")
     within_reach = F.col("partner_filed_at").between(F.col("filed_at") - reach, F.col("filed_at") + reach)
-    return band_join(tags, records, live.lanes(job), labels_adjacent() & within_reach, how)
+    return salted_band_join(tags, records, live.lanes(job), labels_adjacent() & within_reach, how)
