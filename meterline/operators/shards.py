@@ -31,6 +31,9 @@ SHARD_KEYS = ("shard", "flow_lane", "record_lane")
 _BLOCK_HOURS = 4
 _LANES_PER_SHARD = 10
 
+# Spark does not trust a single partition to be small, and would shuffle it again for the join.
+_LEAST_SHARDS = 2
+
 # A small input uses every core as long as that leaves this many rows for a task.
 _LEAST_ROWS_PER_SHARD = 20_000
 
@@ -65,7 +68,7 @@ class Shards:
 
         rows = sum(size.flows + size.records for size in labels)
         busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_SHARD)
-        count = max(math.ceil(rows / (per_lane * _LANES_PER_SHARD)), busy_cores, 1)
+        count = max(math.ceil(rows / (per_lane * _LANES_PER_SHARD)), busy_cores, _LEAST_SHARDS)
 
         def lanes(side: str, column: str) -> Lanes:
             counts = {size.msisdn: math.ceil(size[side] / per_lane) for size in heavy if size[side] > per_lane}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from meterline.functions.hours import EARLIEST_HOUR
+from meterline.functions.hours import EARLIEST_HOUR, shift
+from meterline.operators.matching import LABEL_REACH_HOURS
 from meterline.plans.daily import run_daily
 from meterline.plans.hourly import catch_up
 from meterline.plans.run import Run
@@ -20,13 +21,22 @@ def run_loads(
     warehouse: Warehouse,
     run_id: str,
     groups: Collection[str] = GROUPS,
+    *,
+    wait_for_records: bool = False,
     wait_for_regions: bool = False,
 ) -> None:
-    """Load whatever is pending in the given groups of steps. With nothing pending, no data rows are added."""
+    """Load whatever is pending in the given groups of steps. With nothing pending, no data rows are added.
+
+    An hour that is loaded before the next hour's records have come lacks the matches with them; with
+    `wait_for_records` it stays pending until then. For `wait_for_regions` see `run_daily`.
+    """
     if not set(groups) <= set(GROUPS):
         raise ValueError(f"groups must be among {GROUPS}, not {tuple(groups)}")
     with Run(stage(sources) if "hourly" in groups else sources, warehouse, run_id) as run:
         if "hourly" in groups:
-            run.each_region(catch_up, run.sources.last_flow_hour() or EARLIEST_HOUR)
+            through = run.sources.last_flow_hour() or EARLIEST_HOUR
+            if wait_for_records:
+                through = min(through, shift(run.sources.last_record_hour() or EARLIEST_HOUR, -LABEL_REACH_HOURS))
+            run.each_region(catch_up, through)
         if "daily" in groups:
             run_daily(run, wait_for_regions)

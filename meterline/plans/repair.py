@@ -19,7 +19,7 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataF
     """Rewrite the loaded hours that lack pairs, with all their pairs however far apart the labels are.
 
     Returns per hour with missed pairs the matches, the missed pairs and their bytes. An hour that holds both
-    already is left alone, so repairing twice equals repairing once. The union and daily tables do not change.
+    already is left alone, so repairing twice equals repairing once. `resync` passes the change on.
     """
     target, table = joined_target(region), run.warehouse.joined(region)
     with run.step(target) as step:

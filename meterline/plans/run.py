@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation
@@ -22,6 +24,8 @@ from meterline.sources.raw import Sources
 from meterline.sources.schemas import RUN_RESULTS, without
 from meterline.sources.tables import Table, local_rows
 
+_log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 # The audit table counts rows in 32 bits; a larger load is recorded as this many.
@@ -60,9 +64,9 @@ class Run:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     load_user: str = "etl_user"
     steps: list[Step] = field(default_factory=list, init=False)
+    _recording: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def __enter__(self) -> Run:
-        self.warehouse.control.create()
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -98,6 +102,7 @@ class Run:
         finally:
             step.seconds = time.monotonic() - started
             self.steps.append(step)
+            _log.info("%s: %s, %d rows, %.1f s", self.job_id(name), step.status, step.rows, step.seconds)
 
     def write(self, target: str, table: Table, rows: DataFrame) -> Written:
         """Stamp rows with this run and let them replace the partitions they fall into."""
@@ -110,7 +115,10 @@ class Run:
 
     def record(self, target: str, hours: HourRange) -> None:
         """Append a control row for each of the hours. Call this only once they are written."""
-        self.warehouse.control.append(control_rows(self.warehouse.spark, target, hours, self.job_id(target)))
+        rows = control_rows(self.warehouse.spark, target, hours, self.job_id(target))
+        # Two regions that append to one Parquet table at once would clear each other's temporary files.
+        with self._recording:
+            self.warehouse.control.append(rows)
 
     def _result(self, step: Step) -> tuple:
         node = {

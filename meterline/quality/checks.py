@@ -1,4 +1,4 @@
-"""Column checks. A check returns what offends, so a table passes if the result is empty."""
+"""Column checks. A check is the frame of what offends, so a table passes if that is empty."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import monitoring_key
+from meterline.parallel import side_by_side
 from meterline.plans.audit import result_id
+from meterline.plans.run import Run
+from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import QUOTA_TABLE, Sources, flow_table, union_all
 
 # The columns that the join and the sums need.
@@ -19,52 +22,75 @@ REQUIRED_IN_RECORDS = ("tokenized_msisdn", "time_text", "quota_usage", "event_da
 def duplicate_values(rows: DataFrame, value: Column) -> DataFrame:
     """Each non-null `key_value` that occurs more than once, with its number of `occurrences`."""
     counts = rows.groupBy(value.alias("key_value")).agg(F.count("*").alias("occurrences"))
-    return counts.where(F.col("key_value").isNotNull() & (F.col("occurrences") > 1))
+    return counts.where("key_value IS NOT NULL AND occurrences > 1")
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, named in `column_name`."""
     # The explicit filter reaches the scan, which then skips row groups whose statistics show no null.
     offending = rows.where(" OR ".join(f"`{name}` IS NULL" for name in columns))
-    return offending.withColumn("column_name", F.explode(names_where({name: F.isnull(name) for name in columns})))
+    names = F.array(*(F.when(F.isnull(name), name) for name in columns))
+    return offending.withColumn("column_name", F.explode(names)).where("column_name IS NOT NULL")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold in a row, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, F.lit(name)) for name, holds in conditions.items())))
+def raw_checks(sources: Sources) -> dict[str, DataFrame]:
+    """The checks declared for the raw tables, by name: a unique natural key and no null in a required column."""
+    checks = {f"unique_{table}": repeated for table, repeated in _repeated_keys(sources).items()}
+    for table, rows in sources.hourly_tables().items():
+        checks |= {f"not_null_{table}_{column}": null_rows(rows, [column]) for column in _required(table)}
+    return checks
+
+
+def run_checks(run: Run, checks: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count each check's offenders. The run audits it as a test that passed or failed, with that count."""
+
+    def count(name: str) -> int:
+        with run.step(name, resource_type="test") as step:
+            step.rows = checks[name].count()
+            step.status = "fail" if step.rows else "pass"
+        return step.rows
+
+    return dict(zip(checks, side_by_side(run.warehouse.spark, count, checks), strict=True))
+
+
+def column_checks_job(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Run all declared checks on the raw tables and return what a new audit table then says about each."""
+    with Run(Sources(spark, raw_location), Warehouse.scratch(spark)) as run:
+        run_checks(run, raw_checks(run.sources))
+    return run.warehouse.audit.read().select("name", "resource_type", "status", "rows_affected")
 
 
 def check_unique(spark: SparkSession, raw_location: str) -> DataFrame:
     """The values of each raw table's natural key that occur more than once. Keys with a null part are not tested."""
-    sources = Sources(spark, raw_location)
-    bar = F.lit("|")
-    port = F.col("client_port").cast("string")
-    flow_key = F.concat("tokenized_msisdn", bar, "timestamp_text", bar, "client_ip", bar, port)
-    tested = {flow_table(region): (sources.flow_log(region), flow_key) for region in sources.regions} | {
-        QUOTA_TABLE: (sources.quota_records(), F.concat("tokenized_msisdn", bar, "time_text", bar, monitoring_key())),
-        "run_results": (sources.run_results(), result_id()),
-        "cluster_apps": (sources.cluster_apps(), F.col("app_id")),
-    }
-    return union_all(
-        duplicate_values(rows, key).select(F.lit(name).alias("source"), "*") for name, (rows, key) in tested.items()
-    )
+    repeated = _repeated_keys(Sources(spark, raw_location))
+    return union_all(values.select(F.lit(table).alias("source"), "*") for table, values in repeated.items())
 
 
 def check_not_null(spark: SparkSession, raw_location: str) -> DataFrame:
     """The raw rows that lack a value which the join or the sums need, once per missing value."""
-    sources = Sources(spark, raw_location)
-
-    def offenders(name: str, rows: DataFrame, columns: Sequence[str], time_column: str) -> DataFrame:
-        return null_rows(rows, columns).select(
-            F.lit(name).alias("source"),
+    return union_all(
+        null_rows(rows, _required(table)).select(
+            F.lit(table).alias("source"),
             "column_name",
             F.col("tokenized_msisdn").alias("msisdn"),
-            F.col(time_column).alias("time_text"),
+            F.col("time_text" if table == QUOTA_TABLE else "timestamp_text").alias("time_text"),
             "event_date_hour",
         )
+        for table, rows in Sources(spark, raw_location).hourly_tables().items()
+    )
+
+
+def _required(table: str) -> Sequence[str]:
+    return REQUIRED_IN_RECORDS if table == QUOTA_TABLE else REQUIRED_IN_FLOWS
+
 
-    in_flows = [
-        offenders(flow_table(region), sources.flow_log(region), REQUIRED_IN_FLOWS, "timestamp_text")
-        for region in sources.regions
-    ]
-    return union_all([*in_flows, offenders(QUOTA_TABLE, sources.quota_records(), REQUIRED_IN_RECORDS, "time_text")])
+def _repeated_keys(sources: Sources) -> dict[str, DataFrame]:
+    bar = F.lit("|")
+    port = F.col("client_port").cast("string")
+    flow_key = F.concat("tokenized_msisdn", bar, "timestamp_text", bar, "client_ip", bar, port)
+    keyed = {flow_table(region): (sources.flow_log(region), flow_key) for region in sources.regions} | {
+        QUOTA_TABLE: (sources.quota_records(), F.concat("tokenized_msisdn", bar, "time_text", bar, monitoring_key())),
+        "run_results": (sources.run_results(), result_id()),
+        "cluster_apps": (sources.cluster_apps(), F.col("app_id")),
+    }
+    return {table: duplicate_values(rows, key) for table, (rows, key) in keyed.items()}

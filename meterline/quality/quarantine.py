@@ -10,7 +10,6 @@ from meterline.functions.measures import filled, flow_bytes, total
 from meterline.operators.prepare import RECORD_COLUMNS
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
-from meterline.quality.checks import names_where
 from meterline.sources.raw import Sources
 from meterline.sources.tables import Table
 
@@ -37,7 +36,7 @@ def record_faults() -> Column:
         "bad_usage": _null_or_negative("quota_usage"),
         "bad_date": F.isnull("event_date") | (~no_time & (F.substring("time_text", 1, 10) != F.col("event_date"))),
     }
-    return F.array_join(names_where(faults), ",")
+    return F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
 
 
 def quarantine_flows(warehouse: Warehouse, flows: DataFrame) -> tuple[Table, Table]:

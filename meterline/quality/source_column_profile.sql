@@ -14,6 +14,10 @@ frequencies AS (
         FROM record_texts UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(* EXCLUDE (source))))
     )
     GROUP BY ALL
+    UNION ALL
+    SELECT unnest(['flowlog_north', 'flowlog_south']), column_name, NULL, 0 FROM (DESCRIBE flowlog_north)
+    UNION ALL
+    SELECT 'quota_records', column_name, NULL, 0 FROM (DESCRIBE quota_records)
 )
 SELECT
     source,

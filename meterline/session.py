@@ -19,13 +19,24 @@ _EVERYWHERE = {
     # A load generates more classes than the default cache holds, and would compile them again for each region.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk Hadoop starts a process for every file that it creates and several for every rename. A plain
+# rename is atomic there, so a stream's checkpoint can do without most of them.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on whatever master `spark-submit` names."""
-    return SparkSession.builder.appName("meterline").config(map={**_EVERYWHERE, **(settings or {})}).getOrCreate()
+    """Start a session on whatever master `spark-submit` names. Streams keep their state on disk, not in the heap."""
+    store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return _start({"spark.sql.streaming.stateStore.providerClass": store, **(settings or {})})
 
 
 def start_local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,4 +52,8 @@ def start_local_session(cores: int | None = None, settings: Mapping[str, str] |
         # Listing a local folder in place is quicker than a Spark job with a task per partition.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
-    return start_session({**local, **(settings or {})})
+    return _start({**local, **LOCAL_CHECKPOINTS, **(settings or {})})
+
+
+def _start(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("meterline").config(map={**_EVERYWHERE, **settings}).getOrCreate()

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.clock import label_hour
-from meterline.functions.hours import label_of
+from meterline.functions.hours import HourRange, is_label
 from meterline.sources import schemas
-from meterline.sources.tables import CATALOG_PREFIX, table_address
+from meterline.sources.tables import CATALOG_PREFIX, conformed, path_exists, table_address
 
 REGIONS = ("north", "south")
 QUOTA_TABLE = "quota_records"
@@ -21,6 +20,8 @@ QUOTA_TABLE = "quota_records"
 # Catalog tables may still carry the names that the network equipment gives its time columns.
 _EQUIPMENT_NAMES = {"timestamp": "timestamp_text", "time": "time_text"}
 
+_MAX_NAMED_HOURS = 48
+
 
 def flow_table(region: str) -> str:
     return f"flowlog_{region}"
@@ -38,6 +39,11 @@ class Sources:
     spark: SparkSession
     location: str
     regions: Sequence[str] = REGIONS
+    needed_hours: HourRange | None = None
+
+    def needing(self, hours: HourRange) -> Sources:
+        """Sources that may leave out other hours, so that loading one hour does not list years of folders."""
+        return replace(self, needed_hours=hours)
 
     def flow_log(self, region: str) -> DataFrame:
         return self._read(flow_table(region), schemas.FLOW_LOG)
@@ -69,16 +75,23 @@ class Sources:
 
     def last_flow_hour(self) -> str | None:
         """The greatest valid label of any flow log; None without one."""
-        (last,) = self.flows().select("event_date_hour").distinct().agg(F.max(label_hour())).first()
-        return None if last is None else label_of(last)
+        return _last_hour(self.flows())
+
+    def last_record_hour(self) -> str | None:
+        return _last_hour(self.records())
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         address = table_address(self.location, name)
-        if not self.location.startswith(CATALOG_PREFIX):
-            return self.spark.read.schema(schema).parquet(address)
-        table = self.spark.read.table(address)
-        renames = {old: new for old, new in _EQUIPMENT_NAMES.items() if new not in table.columns}
-        return table.withColumnsRenamed(renames).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        if self.location.startswith(CATALOG_PREFIX):
+            table = self.spark.read.table(address)
+            renames = {old: new for old, new in _EQUIPMENT_NAMES.items() if new not in table.columns}
+            return conformed(table.withColumnsRenamed(renames), schema)
+        reader = self.spark.read.schema(schema)
+        if self.needed_hours and len(self.needed_hours) <= _MAX_NAMED_HOURS:
+            folders = f"{address}/event_date_hour={{{','.join(self.needed_hours)}}}"
+            if path_exists(self.spark, folders):
+                return reader.option("basePath", address).parquet(folders)
+        return reader.parquet(address)
 
 
 def as_flows(flow_log: DataFrame, region: str) -> DataFrame:
@@ -87,3 +100,8 @@ def as_flows(flow_log: DataFrame, region: str) -> DataFrame:
 
 def as_records(quota_records: DataFrame) -> DataFrame:
     return quota_records.withColumnRenamed("tokenized_msisdn", "msisdn")
+
+
+def _last_hour(rows: DataFrame) -> str | None:
+    partitions = rows.select("event_date_hour").distinct().collect()
+    return max((label for (label,) in partitions if is_label(label)), default=None)

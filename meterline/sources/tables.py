@@ -129,17 +129,15 @@ def table_address(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """True if a file or folder has this path, which may hold wildcards like any path that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path))
 
 
 def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The schema's columns, in its order and with its types. A missing column is an error."""
-    missing = set(schema.names) - set(rows.columns)
-    if missing:
-        raise ValueError(f"The rows lack the columns {sorted(missing)}")
-    return rows.to(schema)
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:

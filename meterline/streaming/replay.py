@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterline.operators.merge import partition_values
 from meterline.parallel import side_by_side
 from meterline.plans.warehouse import Warehouse
 from meterline.scratch import new_workspace
+from meterline.session import LOCAL_CHECKPOINTS
 from meterline.sources.raw import QUOTA_TABLE, Sources, union_all
 from meterline.streaming.feeds import Feeds
 from meterline.streaming.live import Live
 
 DELIVERIES = 3
 
+_MAX_ROWS_PER_CORE = 200_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -34,19 +39,22 @@ def replay(
 ) -> Warehouse:
     """Deliver the flows, the records or both in label order and return the scratch warehouse that the job filled.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. With `flush` the end of the
-    feeds is announced, for jobs that hold rows back until time has passed.
+    Large tables come in more than `deliveries` parts, so that a job's state does not grow with them. The job
+    stops after each delivery and resumes from its checkpoint for the next. With `flush` the end of the feeds is
+    announced, for jobs that hold rows back until time has passed.
     """
     spark = sources.spark
-    tables = {name: rows for name, rows in sources.hourly_tables().items() if (records if name == QUOTA_TABLE else flows)}
+    tables = sources.hourly_tables()
+    tables = {name: rows for name, rows in tables.items() if (records if name == QUOTA_TABLE else flows)}
     folder = new_workspace(spark, "replay")
     feeds = Feeds(spark, f"{folder}/feeds", sources.regions)
     live = Live(feeds, Warehouse(spark, f"{folder}/tables"), f"{folder}/checkpoints")
 
     writer = None
-    for number, labels in enumerate(_label_ranges(tables, deliveries), start=1):
+    ranges = _label_ranges(spark, tables, deliveries)
+    for number, labels in enumerate(ranges, start=1):
         _deliver(feeds, tables, labels)
-        flushing = flush and number == deliveries
+        flushing = flush and number == len(ranges)
         if flushing:
             feeds.announce()
         writer = writer or job(live).trigger(availableNow=True)
@@ -56,12 +64,16 @@ def replay(
     return live.warehouse
 
 
-def _label_ranges(tables: Mapping[str, DataFrame], count: int) -> list[Column]:
-    """Filters that cut the labels, as text, into consecutive ranges with equally many labels."""
+def _label_ranges(spark: SparkSession, tables: Mapping[str, DataFrame], at_least: int) -> list[Column]:
+    """Filters that cut the labels, as text, into consecutive ranges with about equally many rows."""
     every_label = union_all(rows.select("event_date_hour") for rows in tables.values())
-    labels = sorted(partition_values(every_label, "event_date_hour"))
-    parts = [labels[len(labels) * part // count : len(labels) * (part + 1) // count] for part in range(count)]
-    return [F.col("event_date_hour").between(part[0], part[-1]) if part else F.lit(False) for part in parts]
+    sizes = dict(sorted(every_label.groupBy("event_date_hour").count().collect()))
+    rows = sum(sizes.values())
+    count = max(at_least, math.ceil(rows / (_MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    parts = defaultdict(list)
+    for label, reached in zip(sizes, accumulate(sizes.values()), strict=True):
+        parts[(reached - 1) * count // rows].append(label)
+    return [F.col("event_date_hour").between(part[0], part[-1]) for part in parts.values()] or [F.lit(False)]
 
 
 def _deliver(feeds: Feeds, tables: Mapping[str, DataFrame], labels: Column) -> None:
@@ -73,12 +85,19 @@ def _starting(spark: SparkSession, flushing: bool) -> Iterator[None]:
     """Settings that a stream copies when it starts: no idle batch unless it flushes, and locally a store per core."""
     settings = {_BATCHES_WITHOUT_DATA: str(flushing).lower()}
     if spark.sparkContext.master.startswith("local"):
-        settings[_SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    before = {name: spark.conf.get(name) for name in settings}
+        stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings |= {_SHUFFLE_PARTITIONS: str(stores), **LOCAL_CHECKPOINTS}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        _configure(spark, settings)
         yield
     finally:
-        for name, value in before.items():
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)

@@ -34,13 +34,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(frame.select(*columns or frame.columns).toArrow()), key=_order)
 
 
-def assert_meets_definition(query: Callable, result: DataFrame, raw_location: str) -> None:
-    """The result has the columns, types and rows, repeats included, of the query's SQL."""
+def assert_meets_definition(query: Callable, result: DataFrame, raw_location: str) -> int:
+    """The result has the columns, types and rows, repeats included, of the query's SQL. Returns how many rows."""
     actual, expected = result.toArrow(), run_sql(raw_location, sql_definition(query))
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
