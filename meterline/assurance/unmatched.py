@@ -9,7 +9,7 @@ from meterline.functions.clock import label_day
 from meterline.functions.hours import EARLIEST_HOUR, HourRange
 from meterline.functions.measures import flow_bytes, monitoring_key, monitoring_tags, total
 from meterline.operators.grids import hour_labels
-from meterline.operators.matching import labels_adjacent, match_hours, salted_band_join, witnesses
+from meterline.operators.matching import LABEL_REACH_HOURS, labels_adjacent, match, salted_band_join, witnesses
 from meterline.operators.prepare import RECORD_COLUMNS, distinct_records, labelled, per_tag, timed_flows
 from meterline.operators.skew import Lanes, salted_join
 from meterline.operators.timeline import count_matches
@@ -60,11 +60,11 @@ def union_skipped_hours(spark: SparkSession, raw_location: str) -> DataFrame:
     passed = watermark_of(control, UNION_TARGET) or EARLIEST_HOUR
     skipped = {region: HourRange(due_hour_of(control, joined_target(region)), passed) for region in sources.regions}
 
-    flows = union_all(sources.flows(region).where(hours.holds()) for region, hours in skipped.items())
+    flows = union_all(sources.within(hours).flows(region) for region, hours in skipped.items())
     all_skipped = HourRange(min(hours.first for hours in skipped.values()), passed)
     keys = ["region", "event_date_hour"]
     losses = (
-        match_hours(flows, sources.records(), all_skipped)
+        match(flows, sources.within(all_skipped.widened(LABEL_REACH_HOURS)).records())
         .groupBy(*keys)
         .agg(
             F.count("*").alias("lost_rows"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -66,8 +65,8 @@ class HourRange:
     def __len__(self) -> int:
         return max(hour_number(self.last) - hour_number(self.first) + 1, 0)
 
-    def __iter__(self) -> Iterator[str]:
-        return map(label_of, range(hour_number(self.first), hour_number(self.last) + 1))
+    def __contains__(self, label: str | None) -> bool:
+        return label is not None and self.first <= label <= self.last
 
     def widened(self, hours: int) -> HourRange:
         return HourRange(shift(self.first, -hours), shift(self.last, hours))

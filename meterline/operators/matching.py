@@ -38,9 +38,9 @@ def match(flows: DataFrame, records: DataFrame) -> DataFrame:
     return as_matches(band_join(tags, partners.hint("shuffle_hash"), SHARD_KEYS, labels_adjacent()))
 
 
-def match_hours(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
-    """The matches of the flows labelled `hours`, reading only those partitions and the records around them."""
-    return match(flows.where(hours.holds()), records.where(hours.widened(LABEL_REACH_HOURS).holds()))
+def match_hours(sources: Sources, hours: HourRange, region: str) -> DataFrame:
+    """The matches of a region's flows labelled `hours`, reading only those partitions and the records around them."""
+    return match(sources.within(hours).flows(region), sources.within(hours.widened(LABEL_REACH_HOURS)).records())
 
 
 def all_matches(sources: Sources) -> DataFrame:

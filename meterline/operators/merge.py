@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.scratch import materialize_measured
 from meterline.sources.schemas import LONG
-from meterline.sources.tables import Table
+from meterline.sources.tables import Table, is_among, partition_values
 
 # The column in which `merge_batch` notes the last batch that touched a row.
 BATCH_COLUMN = {"last_batch": LONG}
@@ -34,9 +34,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
 def upsert_greatest(table: Table, delivery: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep per key the greatest row seen so far. Neither the order of deliveries nor repeats matter."""
     (partition,) = table.partition_by
-    news, touched = with_partitions(delivery.select(*table.schema.names), partition)
+    news, touched = with_partitions(delivery.selectExpr(*table.schema.names), partition)
     if touched:
-        candidates = table.read().where(is_among(partition, touched)).unionByName(news)
+        candidates = table.read_partitions(touched).unionByName(news)
         table.replace_partitions(greatest_per_key(candidates, [*keys, partition], precedence))
 
 
@@ -47,10 +47,11 @@ def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine)
     ignored, and one that stopped halfway through its partitions is completed.
     """
     (partition,) = table.partition_by
-    news, touched = with_partitions(batch.withColumn("last_batch", F.lit(batch_id).cast("long")), partition)
-    stored = table.read()
-    applied = stored.where(is_among(partition, touched) & (F.col("last_batch") >= batch_id))
-    pending = touched - partition_values(applied, partition)
+    news, pending = with_partitions(batch.withColumn("last_batch", F.lit(batch_id).cast("long")), partition)
+    stored = table.read_partitions(pending)
+    if table.exists():
+        # Parquet's statistics answer this filter, so it reads rows only when the batch was applied before.
+        pending -= partition_values(stored.where(F.col("last_batch") >= batch_id), partition)
     if pending:
         merged = combine(stored.unionByName(news).where(is_among(partition, pending)))
         table.replace_partitions(table.clustered(merged))
@@ -66,14 +67,3 @@ def with_partitions(rows: DataFrame, partition: str) -> tuple[DataFrame, set]:
     """Materialize rows and tell which partitions they fall into."""
     stored, values = materialize_measured(rows, F.collect_set(F.array(partition)))
     return stored, {value for (value,) in values}
-
-
-def partition_values(rows: DataFrame, partition: Column | str) -> set:
-    """The partitions that rows fall into: one value per folder, however many rows there are."""
-    return {value for (value,) in rows.select(partition).distinct().collect()}
-
-
-def is_among(column: str, values: set) -> Column:
-    """Like `isin`, but null is a value too."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.col(column).isNull() if None in values else listed

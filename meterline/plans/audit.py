@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, period_of
 from meterline.functions.measures import or_zero
-from meterline.operators.merge import key_bucket, partition_values, upsert_greatest
+from meterline.operators.merge import key_bucket, upsert_greatest
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import DOUBLE, INT, TEXT, TIMESTAMP, schema
-from meterline.sources.tables import Table
+from meterline.sources.tables import Table, partition_values
 
 _LATEST_RESULTS = schema(
     result_id=TEXT, status=TEXT, execution_time=DOUBLE, rows_affected=INT, completed_at=TIMESTAMP, bucket=INT

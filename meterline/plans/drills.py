@@ -6,6 +6,7 @@ The restart is a new run that knows nothing but the stored tables.
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,13 @@ def hourly_restart_job(spark: SparkSession, raw_location: str, stop_hour: str =
 def daily_restart_job(spark: SparkSession, raw_location: str, cut_hour: str = CUT_HOUR) -> DataFrame:
     """Stored rows and sums per date after two batches, cut at `cut_hour`; in the second each step stops once."""
     sources, warehouse = Sources(spark, raw_location), Warehouse.scratch(spark, seed_hour=EARLIEST_HOUR)
-    regional = [materialize(union_regions([all_matches(sources)]))]
+    matches = materialize(union_regions([all_matches(sources)]))
+    unite = partial(load_union, usage=lambda run, hours: matches.where(hours.holds()))
 
     with Run(sources, warehouse) as run:
-        load_union(run, regional, through=cut_hour)
+        unite(run, through=cut_hour)
         load_daily(run)
-    for step in (lambda run: load_union(run, regional), load_daily):
+    for step in (unite, load_daily):
         with suppress(Interrupted), InterruptedRun(sources, warehouse) as run:
             step(run)
         with Run(sources, warehouse) as run:

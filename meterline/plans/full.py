@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from meterline.functions.hours import EARLIEST_HOUR, shift
+from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, HourRange, shift
 from meterline.operators.matching import LABEL_REACH_HOURS
 from meterline.plans.daily import run_daily
 from meterline.plans.hourly import catch_up
 from meterline.plans.run import Run
 from meterline.plans.staging import stage
-from meterline.plans.warehouse import Warehouse
+from meterline.plans.warehouse import Warehouse, joined_target
 from meterline.sources.raw import Sources
 
 GROUPS = ("hourly", "daily")
@@ -32,11 +32,18 @@ def run_loads(
     """
     if not set(groups) <= set(GROUPS):
         raise ValueError(f"groups must be among {GROUPS}, not {tuple(groups)}")
-    with Run(stage(sources) if "hourly" in groups else sources, warehouse, run_id) as run:
+    with Run(sources, warehouse, run_id) as run:
         if "hourly" in groups:
-            through = run.sources.last_flow_hour() or EARLIEST_HOUR
-            if wait_for_records:
-                through = min(through, shift(run.sources.last_record_hour() or EARLIEST_HOUR, -LABEL_REACH_HOURS))
-            run.each_region(catch_up, through)
+            _catch_up_regions(run, wait_for_records)
         if "daily" in groups:
             run_daily(run, wait_for_regions)
+
+
+def _catch_up_regions(run: Run, wait_for_records: bool) -> None:
+    """Only the hours that some region still needs are staged, so a run costs the same however long the history is."""
+    due = run.each_region(lambda run, region: run.due_hour(joined_target(region)))
+    run.sources = stage(run.sources.within(HourRange(min(due.values()), LATEST_HOUR).widened(LABEL_REACH_HOURS)))
+    through = run.sources.last_flow_hour() or EARLIEST_HOUR
+    if wait_for_records:
+        through = min(through, shift(run.sources.last_record_hour() or EARLIEST_HOUR, -LABEL_REACH_HOURS))
+    run.each_region(catch_up, through)

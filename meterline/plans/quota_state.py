@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.clock import label_day
 from meterline.functions.measures import filled
-from meterline.operators.merge import key_bucket, partition_values, upsert_greatest
+from meterline.operators.merge import key_bucket, upsert_greatest
 from meterline.operators.prepare import validly_timed_records, with_default_key
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import INT, LONG, TEXT, schema
-from meterline.sources.tables import Table
+from meterline.sources.tables import Table, partition_values
 
 _STATE = schema(
     msisdn=TEXT,

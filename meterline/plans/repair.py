@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from meterline.functions.hours import EARLIEST_HOUR, HourRange
 from meterline.functions.measures import flow_bytes, or_zero, total
 from meterline.operators.matching import as_matches, as_partners, flow_lanes, labels_adjacent, salted_band_join
-from meterline.operators.merge import is_among, partition_values
 from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
 from meterline.plans.run import Run
-from meterline.plans.warehouse import joined_target
+from meterline.plans.warehouse import joined_target, stored_hours
 from meterline.scratch import materialize
+from meterline.sources.tables import is_among, partition_values
 
 
 def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataFrame:
@@ -24,7 +24,7 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataF
     target, table = joined_target(region), run.warehouse.joined(region)
     with run.step(target) as step:
         loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
-        flows = run.sources.flows(region).where(loaded.holds())
+        flows = run.sources.within(loaded).flows(region)
         tags, records = per_tag(distinct_flows(flows)), as_partners(distinct_records(run.sources.records()))
         pairs = materialize(salted_band_join(tags, records, flow_lanes(flows), labels=F.lit(True)))
 
@@ -36,7 +36,7 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataF
         )
         findings = materialize(per_hour.where(F.col("rows_added") > 0))
 
-        stored = table.read().where(loaded.holds()).groupBy("event_date_hour").count()
+        stored = table.read_partitions(stored_hours(table, loaded)).groupBy("event_date_hour").count()
         lacking = or_zero("count") != F.col("rows_before") + F.col("rows_added")
         hours = partition_values(findings.join(stored, "event_date_hour", "left").where(lacking), "event_date_hour")
         if hours:

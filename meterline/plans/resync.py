@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from meterline.functions.hours import EARLIEST_HOUR, HourRange, shift
 from meterline.operators.marts import roll_up_daily, union_regions
-from meterline.operators.merge import is_among, partition_values, with_partitions
-from meterline.plans.daily import regional_matches
+from meterline.operators.merge import with_partitions
+from meterline.plans.daily import regional_usage
 from meterline.plans.run import Run
 from meterline.plans.warehouse import DAILY_TARGET, UNION_TARGET
 from meterline.sources.raw import union_all
 from meterline.sources.schemas import USAGE
+from meterline.sources.tables import is_among, partition_values
 
 
 def drifted_hours(regional: DataFrame, union: DataFrame) -> DataFrame:
@@ -41,9 +42,8 @@ def resync(run: Run, since: str | None = None) -> DataFrame:
     The union is rewritten last. Until then its hours still count as drifted, so a stopped resync can be rerun.
     """
     loaded = HourRange(since or run.warehouse.seed_hour, run.watermark(UNION_TARGET) or EARLIEST_HOUR)
-    regional, union = union_regions(regional_matches(run)), union_regions([run.warehouse.union.read()])
-    compared = drifted_hours(regional.where(loaded.holds()), union.where(loaded.holds()))
-    drift, hours = with_partitions(compared, "event_date_hour")
+    regional, union = regional_usage(run, loaded), union_regions([run.warehouse.union.read()])
+    drift, hours = with_partitions(drifted_hours(regional, union.where(loaded.holds())), "event_date_hour")
     if hours:
         drifted = is_among("event_date_hour", hours)
         _rebuild_batches(run, union.where(~drifted).unionByName(regional.where(drifted)), hours)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from meterline.functions.hours import SEED_HOUR
+from meterline.functions.hours import SEED_HOUR, HourRange
 from meterline.scratch import new_workspace
 from meterline.sources import schemas
 from meterline.sources.schemas import LOAD_STAMPS, TEXT, extended
@@ -21,6 +21,11 @@ def joined_target(region: str) -> str:
     return f"joined_{region}"
 
 
+def stored_hours(table: Table, hours: HourRange) -> set[str]:
+    """Which hours of a range an hour-partitioned table holds."""
+    return {label for label in table.partitions() if label in hours}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables in a folder or in `catalog:<namespace>`. A target without a watermark starts at `seed_hour`."""

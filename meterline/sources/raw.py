@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from meterline.functions.hours import HourRange, is_label
 from meterline.sources import schemas
-from meterline.sources.tables import CATALOG_PREFIX, conformed, path_exists, table_address
+from meterline.sources.folders import partition_folders, read_subfolders
+from meterline.sources.tables import CATALOG_PREFIX, conformed, local_rows, partition_values, table_address
 
 REGIONS = ("north", "south")
 QUOTA_TABLE = "quota_records"
@@ -20,8 +21,6 @@ QUOTA_TABLE = "quota_records"
 # Catalog tables may still carry the names that the network equipment gives its time columns.
 _EQUIPMENT_NAMES = {"timestamp": "timestamp_text", "time": "time_text"}
 
-_MAX_NAMED_HOURS = 48
-
 
 def flow_table(region: str) -> str:
     return f"flowlog_{region}"
@@ -39,17 +38,17 @@ class Sources:
     spark: SparkSession
     location: str
     regions: Sequence[str] = REGIONS
-    needed_hours: HourRange | None = None
+    hours: HourRange | None = None
 
-    def needing(self, hours: HourRange) -> Sources:
-        """Sources that may leave out other hours, so that loading one hour does not list years of folders."""
-        return replace(self, needed_hours=hours)
+    def within(self, hours: HourRange) -> Sources:
+        """Sources whose flow logs and quota records hold only these hours. Other partitions are not even listed."""
+        return replace(self, hours=hours)
 
     def flow_log(self, region: str) -> DataFrame:
-        return self._read(flow_table(region), schemas.FLOW_LOG)
+        return self._hourly(flow_table(region), schemas.FLOW_LOG)
 
     def quota_records(self) -> DataFrame:
-        return self._read(QUOTA_TABLE, schemas.QUOTA_RECORDS)
+        return self._hourly(QUOTA_TABLE, schemas.QUOTA_RECORDS)
 
     def load_control(self) -> DataFrame:
         return self._read("load_control", schemas.CONTROL)
@@ -80,18 +79,26 @@ class Sources:
     def last_record_hour(self) -> str | None:
         return _last_hour(self.records())
 
+    def _hourly(self, name: str, schema: T.StructType) -> DataFrame:
+        rows = self._read_hourly(name, schema)
+        return rows if self.hours is None else rows.where(self.hours.holds())
+
+    def _read_hourly(self, name: str, schema: T.StructType) -> DataFrame:
+        address = table_address(self.location, name)
+        selective = self.hours is not None and not self.location.startswith(CATALOG_PREFIX)
+        folders = partition_folders(self.spark, address, "event_date_hour") if selective else {}
+        if not folders:
+            return self._read(name, schema)
+        paths = [path for label, path in folders.items() if label in self.hours]
+        return read_subfolders(self.spark, address, paths, schema) if paths else local_rows(self.spark, [], schema)
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         address = table_address(self.location, name)
-        if self.location.startswith(CATALOG_PREFIX):
-            table = self.spark.read.table(address)
-            renames = {old: new for old, new in _EQUIPMENT_NAMES.items() if new not in table.columns}
-            return conformed(table.withColumnsRenamed(renames), schema)
-        reader = self.spark.read.schema(schema)
-        if self.needed_hours and len(self.needed_hours) <= _MAX_NAMED_HOURS:
-            folders = f"{address}/event_date_hour={{{','.join(self.needed_hours)}}}"
-            if path_exists(self.spark, folders):
-                return reader.option("basePath", address).parquet(folders)
-        return reader.parquet(address)
+        if not self.location.startswith(CATALOG_PREFIX):
+            return self.spark.read.schema(schema).parquet(address)
+        table = self.spark.read.table(address)
+        renames = {old: new for old, new in _EQUIPMENT_NAMES.items() if new not in table.columns}
+        return conformed(table.withColumnsRenamed(renames), schema)
 
 
 def as_flows(flow_log: DataFrame, region: str) -> DataFrame:
@@ -103,5 +110,4 @@ def as_records(quota_records: DataFrame) -> DataFrame:
 
 
 def _last_hour(rows: DataFrame) -> str | None:
-    partitions = rows.select("event_date_hour").distinct().collect()
-    return max((label for (label,) in partitions if is_label(label)), default=None)
+    return max(filter(is_label, partition_values(rows, "event_date_hour")), default=None)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterline.sources.folders import partition_folders, path_exists, read_subfolders
+
 CATALOG_PREFIX = "catalog:"
 
 
@@ -42,6 +45,14 @@ class Table(ABC):
     def read(self) -> DataFrame:
         return conformed(self._scan(), self.schema) if self.exists() else self.no_rows()
 
+    def partitions(self) -> set:
+        """The stored values of the first partition column."""
+        return partition_values(self.read(), self.partition_by[0])
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows whose first partition column has one of the values."""
+        return self.read().where(is_among(self.partition_by[0], values))
+
     def create(self) -> None:
         """Create the table empty unless it is there."""
         if not self.exists():
@@ -74,13 +85,31 @@ class FolderTable(Table):
         self._require_partitions()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.address)
 
+    def partitions(self) -> set:
+        return set(self._folders())
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        paths = [path for value, path in self._folders().items() if value in values]
+        if not paths:
+            return self.no_rows()
+        return conformed(self._decoded(read_subfolders(self.spark, self.address, paths, self.schema)), self.schema)
+
     def _scan(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
-        return reader.parquet(self.address).withColumns({name: _unescaped(name) for name in self._text_partitions()})
+        return self._decoded(reader.parquet(self.address))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        escapes = {name: _escaped(name) for name in self._text_partitions()}
-        return conformed(rows, self.schema).withColumns(escapes).write.partitionBy(*self.partition_by)
+        encoded = {name: _encode(name) for name in self._text_partitions()}
+        return conformed(rows, self.schema).withColumns(encoded).write.partitionBy(*self.partition_by)
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: _decode(name) for name in self._text_partitions()})
+
+    def _folders(self) -> dict:
+        column = self.partition_by[0]
+        value_of = _decode_name if column in self._text_partitions() else int
+        folders = partition_folders(self.spark, self.address, column)
+        return {None if name is None else value_of(name): path for name, path in folders.items()}
 
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if self.schema[name].dataType == T.StringType()]
@@ -129,12 +158,6 @@ def table_address(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """True if a file or folder has this path, which may hold wildcards like any path that Spark reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path))
-
-
 def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The schema's columns, in its order and with its types. A missing column is an error."""
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
@@ -146,12 +169,25 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _escaped(name: str) -> Column:
+def partition_values(rows: DataFrame, partition: Column | str) -> set:
+    """The partitions that rows fall into: one value per folder, however many rows there are."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}
+
+
+def is_among(column: str, values: Collection) -> Column:
+    """Like `isin`, but null is a value too."""
+    listed = F.col(column).isin(sorted(value for value in values if value is not None))
+    return listed | F.col(column).isNull() if None in values else listed
+
+
+def _encode(name: str) -> Column:
     """Folder names cannot tell empty text from null nor hold every character, so odd values are encoded."""
-    value = F.col(name)
-    return F.when(value.rlike(r"\A[0-9A-Za-z][\w-]*\z"), value).otherwise(F.concat(F.lit("_"), F.url_encode(value)))
+    return F.expr(rf"if(`{name}` RLIKE r'\A[0-9A-Za-z][\w-]*\z', `{name}`, '_' || url_encode(`{name}`))")
+
+
+def _decode(name: str) -> Column:
+    return F.expr(f"if(startswith(`{name}`, '_'), url_decode(substr(`{name}`, 2)), `{name}`)")
 
 
-def _unescaped(name: str) -> Column:
-    value = F.col(name)
-    return F.when(value.startswith("_"), F.url_decode(F.substr(value, F.lit(2)))).otherwise(value)
+def _decode_name(name: str) -> str:
+    return unquote_plus(name[1:]) if name.startswith("_") else name

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.functions.clock import DAY, day_text, period_of
 from meterline.functions.measures import filled, total
-from meterline.operators.merge import BATCH_COLUMN, is_among, merge_batch, with_partitions
+from meterline.operators.merge import BATCH_COLUMN, merge_batch, with_partitions
 from meterline.operators.prepare import validly_timed_records
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
@@ -40,7 +40,7 @@ def usage_alerts(live: Live) -> DataStreamWriter:
 
     def revise(records: DataFrame, batch_id: int) -> None:
         news, days = with_partitions(records.groupBy(*_GROUP, "second").agg(total("quota_usage").alias("used")), "day")
-        earlier = ledger.read().where(is_among("day", days) & (F.col("batch") < batch_id)).drop("batch")
+        earlier = ledger.read_partitions(days).where(F.col("batch") < batch_id).drop("batch")
         history = earlier.join(news.select(*_GROUP).distinct(), list(_GROUP), "left_semi").unionByName(news)
         all_at_once(
             live.feeds.spark,

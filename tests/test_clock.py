@@ -68,7 +68,7 @@ def test_hours_roll_over(last, following):
 
 
 def test_hour_ranges():
-    assert list(HourRange.single("2024-02-01--00").widened(1)) == ["2024-01-31--23", "2024-02-01--00", "2024-02-01--01"]
+    assert HourRange.single("2024-02-01--00").widened(1) == HourRange("2024-01-31--23", "2024-02-01--01")
     assert not HourRange("2024-02-01--01", "2024-02-01--00")
     with pytest.raises(ValueError):
         HourRange("2024-02-01", "2024-02-02--00")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterline.functions.hours import HourRange
 from meterline.operators.matching import all_matches
 from meterline.plans.audit import append_results
-from meterline.plans.daily import load_daily, load_union, regional_matches, run_daily
+from meterline.plans.daily import load_daily, load_union, run_daily
 from meterline.plans.drills import Interrupted, InterruptedRun
 from meterline.plans.full import run_loads
 from meterline.plans.hourly import backfill, catch_up, load_next_hour, load_while_matched, run_hourly
@@ -118,7 +118,7 @@ def test_a_stopped_daily_batch_is_not_doubled_when_more_hours_have_come(traffic,
     sources = traffic([0, 1, 25])
     run_loads(sources, warehouse, "hourly", groups=["hourly"])
     with Run(sources, warehouse) as run:
-        load_union(run, regional_matches(run), through=label(0))
+        load_union(run, through=label(0))
     with suppress(Interrupted), InterruptedRun(sources, warehouse) as run:
         load_daily(run)
     run_loads(sources, warehouse, "daily", groups=["daily"])
@@ -190,3 +190,11 @@ def test_a_backfill_replaces_its_hours_and_reports_those_left_without_matches(tr
         assert backfill(run, "north", HourRange(label(1), label(2))) == {label(1)}
     stored = rows_of(warehouse.joined("north").read(), "msisdn", "wrkflw_exec_id")
     assert stored == [("n0", "load"), ("n1", "load"), ("n2", "backfill")]
+
+
+def test_a_backfill_ahead_of_the_watermark_leaves_the_hours_between_due(traffic, warehouse):
+    with Run(traffic([0, 1, 2]), warehouse) as run:
+        backfill(run, "north", HourRange.single(label(2)))
+        assert run.due_hour("joined_north") == label(0)
+        backfill(run, "north")
+        assert run.due_hour("joined_north") == label(3)

@@ -70,8 +70,8 @@ def test_one_hour_lists_and_reads_only_the_partitions_around_it(spark, tmp_path)
     raw = write_raw(tmp_path, [flow(at(hour)) for hour in range(9)], records=[record(at(hour)) for hour in range(9)])
     stage(Sources(spark, raw), copy_to=str(tmp_path / "by-hour"))
     hour = HourRange.single(label(4))
-    sources = Sources(spark, str(tmp_path / "by-hour")).needing(hour.widened(1))
-    found = match_hours(sources.flows("north"), sources.records(), hour)
+    sources = Sources(spark, str(tmp_path / "by-hour"))
+    found = match_hours(sources, hour, "north")
     assert {path.split("=")[-1].split("/")[0] for path in found.inputFiles()} == {label(3), label(4), label(5)}
     assert "PartitionFilters: []" not in plan_of(found)
     assert found.count() == 3

@@ -56,6 +56,9 @@ def test_any_text_survives_as_a_folder_partition(spark, tmp_path, frame):
     table = open_table(spark, str(tmp_path), "t", ROWS, ["day"])
     table.replace_partitions(rows)
     assert rows_of(table.read()) == rows_of(rows)
+    assert table.partitions() == set(days)
+    assert rows_of(table.read_partitions({None, "", "a/b=c%", "missing"}), "day") == [(None,), ("",), ("a/b=c%",)]
+    assert rows_of(table.read_partitions(set())) == []
 
 
 def test_a_catalog_table_is_not_emptied_by_a_static_overwrite(spark, namespace):
