@@ -25,7 +25,8 @@ def frequent_sets(contents: DataFrame, basket: Sequence[str], min_baskets: int,
     """
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(counts.where(F.col("baskets") >= min_baskets))
-    lists = keep_listed(contents, singles, "item").groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    common = keep_listed(contents, singles, "item")
+    lists = common.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("rest"))
     weighted = lists.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("baskets"))
 
     found = [singles.select(F.array("item").alias("items"), "baskets")]

@@ -1,4 +1,4 @@
-"""Upserts into partitioned tables that rewrite only the partitions a delivery touches.
+"""Upserts into partitioned tables.
 
 Both merges are a union and an aggregation rather than a join: null keys are equal to each other, and a key
 that fills a delivery is reduced before the shuffle. The partition must follow from the key.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.scratch import materialize_measured
 from meterline.sources.schemas import LONG
-from meterline.sources.tables import Table, is_among, partition_values
+from meterline.sources.tables import Table, conformed, is_among, partition_values
 
 # The column in which `merge_batch` notes the last batch that touched a row.
 BATCH_COLUMN = {"last_batch": LONG}
@@ -32,19 +32,19 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
 
 
 def upsert_greatest(table: Table, delivery: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
-    """Keep per key the greatest row seen so far. Neither the order of deliveries nor repeats matter."""
-    (partition,) = table.partition_by
-    news, touched = with_partitions(delivery.selectExpr(*table.schema.names), partition)
-    if touched:
-        candidates = table.read_partitions(touched).unionByName(news)
-        table.replace_partitions(greatest_per_key(candidates, [*keys, partition], precedence))
+    """Keep per key the greatest row seen so far. Neither the order of deliveries nor repeats matter.
+
+    Meant for tables in hash buckets, all of which a delivery touches, so it is one pass over table and delivery.
+    """
+    candidates = table.read().unionByName(conformed(delivery, table.schema))
+    table.replace_partitions(greatest_per_key(candidates, [*keys, *table.partition_by], precedence))
 
 
 def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine) -> None:
     """Fold a numbered batch into the table exactly once; `combine` reduces stored and new rows together.
 
-    Batch numbers must ascend. Every partition remembers the last batch in it, so a batch delivered again is
-    ignored, and one that stopped halfway through its partitions is completed.
+    Only the batch's partitions are rewritten. Batch numbers must ascend. Every partition remembers the last batch
+    in it, so a batch delivered again is ignored, and one that stopped halfway through its partitions is completed.
     """
     (partition,) = table.partition_by
     news, pending = with_partitions(batch.withColumn("last_batch", F.lit(batch_id).cast("long")), partition)
@@ -54,7 +54,7 @@ def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine)
         pending -= partition_values(stored.where(F.col("last_batch") >= batch_id), partition)
     if pending:
         merged = combine(stored.unionByName(news).where(is_among(partition, pending)))
-        table.replace_partitions(table.clustered(merged))
+        table.replace_partitions(table.clustered_if_wide(merged, len(pending)))
 
 
 def adding(keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]) -> Combine:

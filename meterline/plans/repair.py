@@ -6,40 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.hours import EARLIEST_HOUR, HourRange
-from meterline.functions.measures import flow_bytes, or_zero, total
 from meterline.operators.matching import as_matches, as_partners, flow_lanes, labels_adjacent, salted_band_join
+from meterline.operators.merge import with_partitions
 from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
 from meterline.plans.run import Run
-from meterline.plans.warehouse import joined_target, stored_hours
-from meterline.scratch import materialize
+from meterline.plans.warehouse import joined_target
+from meterline.sources.schemas import MATCH
 from meterline.sources.tables import is_among, partition_values
 
 
+def missed_pairs(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs of raw flows and records that would match if their labels were not too far apart."""
+    tags, partners = per_tag(distinct_flows(flows)), as_partners(distinct_records(records))
+    return as_matches(salted_band_join(tags, partners, flow_lanes(flows), ~labels_adjacent()))
+
+
 def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataFrame:
-    """Rewrite the loaded hours that lack pairs, with all their pairs however far apart the labels are.
+    """Add the missed pairs of a region's loaded hours to its table, under their flows' labels, and return them.
 
-    Returns per hour with missed pairs the matches, the missed pairs and their bytes. An hour that holds both
-    already is left alone, so repairing twice equals repairing once. `resync` passes the change on.
+    They are stamped as the step `<target>_repair` and replace the rows of earlier repairs, while loaded rows keep
+    their stamps. Only hours that lack a pair are rewritten. `resync` passes the change on.
     """
     target, table = joined_target(region), run.warehouse.joined(region)
-    with run.step(target) as step:
+    with run.step(f"{target}_repair") as step:
         loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
-        flows = run.sources.within(loaded).flows(region)
-        tags, records = per_tag(distinct_flows(flows)), as_partners(distinct_records(run.sources.records()))
-        pairs = materialize(salted_band_join(tags, records, flow_lanes(flows), labels=F.lit(True)))
-
-        missed = ~labels_adjacent()
-        per_hour = pairs.groupBy("event_date_hour").agg(
-            F.count_if(~missed).alias("rows_before"),
-            F.count_if(missed).alias("rows_added"),
-            total(F.when(missed, flow_bytes())).alias("bytes_added"),
-        )
-        findings = materialize(per_hour.where(F.col("rows_added") > 0))
-
-        stored = table.read_partitions(stored_hours(table, loaded)).groupBy("event_date_hour").count()
-        lacking = or_zero("count") != F.col("rows_before") + F.col("rows_added")
-        hours = partition_values(findings.join(stored, "event_date_hour", "left").where(lacking), "event_date_hour")
-        if hours:
-            rows = as_matches(pairs).where(is_among("event_date_hour", hours))
-            step.rows = run.write(target, table, table.clustered(rows)).rows
-    return findings
+        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.records())
+        missed, hours = with_partitions(pairs, "event_date_hour")
+
+        stored, by_repair = table.read_partitions(hours), F.col("job_id").endswith(f".{step.name}")
+        lacking = missed.select(*MATCH.names).exceptAll(stored.where(by_repair).select(*MATCH.names))
+        if hours := partition_values(lacking, "event_date_hour"):
+            rewritten = is_among("event_date_hour", hours)
+            added = run.stamped(step.name, missed.where(rewritten).drop("region"))
+            table.replace_partitions(stored.where(rewritten & ~by_repair).unionByName(table.clustered(added)))
+            step.rows = added.count()
+    return missed

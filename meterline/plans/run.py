@@ -104,12 +104,14 @@ class Run:
             self.steps.append(step)
             _log.info("%s: %s, %d rows, %.1f s", self.job_id(name), step.status, step.rows, step.seconds)
 
+    def stamped(self, target: str, rows: DataFrame) -> DataFrame:
+        return stamp_load(rows, self.load_user, self.run_id, self.job_id(target))
+
     def write(self, target: str, table: Table, rows: DataFrame) -> Written:
         """Stamp rows with this run and let them replace the partitions they fall into."""
         observation = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(table.partition_by[0]).alias("partitions")
-        stamped = stamp_load(rows.observe(observation, *measures), self.load_user, self.run_id, self.job_id(target))
-        table.replace_partitions(stamped)
+        table.replace_partitions(self.stamped(target, rows.observe(observation, *measures)))
         measured = observation.get
         return Written(measured["rows"], frozenset(measured["partitions"]))
 

@@ -20,7 +20,8 @@ DAYTIME = (8, 17)
 
 def sightings(flows: DataFrame) -> DataFrame:
     """Subscriber, cell and second of every flow that has all three."""
-    return validly_timed_flows(flows.where(filled("msisdn") & filled("location"))).select("msisdn", "location", "second")
+    located = flows.where(filled("msisdn") & filled("location"))
+    return validly_timed_flows(located).select("msisdn", "location", "second")
 
 
 def moves(flows: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def subscriber_home_and_work(spark: SparkSession, raw_location: str) -> DataFram
     seen = sightings(Sources(spark, raw_location).flows())
     visits = seen.select("msisdn", "location", period_of("second", HOUR).alias("hour")).distinct()
     daytime = F.pmod("hour", F.lit(24)).between(*DAYTIME)
-    cells = visits.groupBy("msisdn", "location").agg(F.count_if(~daytime).alias("home"), F.count_if(daytime).alias("work"))
+    cells = visits.groupBy("msisdn", "location").agg(
+        F.count_if(~daytime).alias("home"), F.count_if(daytime).alias("work")
+    )
     favourites = []
     for kind in ("home", "work"):
         visited = F.when(F.col(kind) > 0, F.col("location"))

@@ -69,10 +69,10 @@ def approx_heavy_hitters(spark: SparkSession, raw_location: str) -> DataFrame:
     """The subscribers, addresses, cells and applications that hold about half a percent or more of a region's rows."""
     rows = Sources(spark, raw_location).flows().withColumnRenamed("msisdn", "tokenized_msisdn")
     # No more items than this can reach the threshold, null and the sketch's error included.
-    room = F.lit(int(2 / HITTER_SHARE))
+    room, counters = F.lit(int(2 / HITTER_SHARE)), F.lit(HITTER_COUNTERS)
     sketches = rows.groupBy("region").agg(
         F.count("*").alias("region_rows"),
-        *(F.call_function("approx_top_k", name, room, F.lit(HITTER_COUNTERS)).alias(name) for name in HITTER_DIMENSIONS),
+        *(F.call_function("approx_top_k", name, room, counters).alias(name) for name in HITTER_DIMENSIONS),
     )
     leaders = sketches.unpivot(["region", "region_rows"], list(HITTER_DIMENSIONS), "dimension", "leaders")
     items = leaders.select("region", "dimension", F.inline("leaders").alias("item", "estimated_rows"), "region_rows")
@@ -90,7 +90,7 @@ def approx_audience_overlap(spark: SparkSession, raw_location: str) -> DataFrame
     earlier = each_between(numbered, F.col("rank") + 1, F.col("rank_end"), "later").select(
         F.col("quota_name").alias("package_a"), F.col("sketch").alias("a"), "later"
     )
-    later = numbered.select(F.col("quota_name").alias("package_b"), F.col("sketch").alias("b"), F.col("rank").alias("later"))
+    later = numbered.select("quota_name", "sketch", "rank").toDF("package_b", "b", "later")
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", AUDIENCE_PRECISION))
     in_both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), in_either)
     pairs = earlier.join(later, "later")

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests start."""
+"""The Spark session that the command line and the tests start. The jobs give the same results in any other."""
 
 from __future__ import annotations
 
@@ -7,20 +7,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_EVERYWHERE = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache holds, and would compile them again for each region.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These give way to what `spark-submit` or the cluster's own defaults say.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Lets Spark skip the sorts of a join once it has measured that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The first-level hash map pays off for few groups; removing repeats makes nearly one group per row.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # A load generates more classes than the default cache holds, and would compile them again for each region.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On a local disk Hadoop starts a process for every file that it creates and several for every rename. A plain
@@ -35,8 +44,7 @@ LOCAL_CHECKPOINTS = {
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whatever master `spark-submit` names. Streams keep their state on disk, not in the heap."""
-    store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    return _start({"spark.sql.streaming.stateStore.providerClass": store, **(settings or {})})
+    return _start(settings or {}, {**_DEFAULTS, **_STATE_ON_DISK})
 
 
 def start_local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,8 +60,13 @@ def start_local_session(cores: int | None = None, settings: Mapping[str, str] |
         # Listing a local folder in place is quicker than a Spark job with a task per partition.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
-    return _start({**local, **LOCAL_CHECKPOINTS, **(settings or {})})
+    return _start({**local, **(settings or {})}, {**_DEFAULTS, **LOCAL_CHECKPOINTS})
 
 
-def _start(settings: Mapping[str, str]) -> SparkSession:
-    return SparkSession.builder.appName("meterline").config(map={**_EVERYWHERE, **settings}).getOrCreate()
+def _start(settings: Mapping[str, str], defaults: Mapping[str, str]) -> SparkSession:
+    spark = SparkSession.builder.appName("meterline").config(map={**_AT_START, **settings}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in defaults.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -18,6 +18,8 @@ from meterline.sources.folders import partition_folders, path_exists, read_subfo
 
 CATALOG_PREFIX = "catalog:"
 
+_FEW_PARTITIONS = 10
+
 
 @dataclass(frozen=True)
 class Table(ABC):
@@ -65,6 +67,10 @@ class Table(ABC):
         """Bring each partition's rows together for a write of few, large files; Spark splits oversized ones."""
         return rows.hint("rebalance", *self.partition_by)
 
+    def clustered_if_wide(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """For rows in well-sized tasks: with only a few `partitions`, a file per task and partition is good enough."""
+        return rows if partitions <= _FEW_PARTITIONS else self.clustered(rows)
+
     def _require_partitions(self) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.address} has no partitions to replace")

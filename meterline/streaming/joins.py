@@ -95,8 +95,8 @@ def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: i
 
 def _pairs(live: Live, job: str, how: str) -> DataFrame:
     tags = per_tag(timed_flows(live.feeds.distinct_flows()).where(joinable()))
-    records = as_partners(timed_records(live.feeds.distinct_records())).withColumnRenamed("filed_at", "partner_filed_at")
+    records = timed_records(live.feeds.distinct_records()).withColumnRenamed("filed_at", "partner_filed_at")
     # The label condition once more, on the event times, from which Spark works out when state can go.
     reach = F.expr(f"INTERVAL {LABEL_REACH_HOURS} HOURS")
     within_reach = F.col("partner_filed_at").between(F.col("filed_at") - reach, F.col("filed_at") + reach)
-    return salted_band_join(tags, records, live.lanes(job), labels_adjacent() & within_reach, how)
+    return salted_band_join(tags, as_partners(records), live.lanes(job), labels_adjacent() & within_reach, how)

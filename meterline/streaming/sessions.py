@@ -40,7 +40,9 @@ def application_sessions(live: Live) -> DataStreamWriter:
 
     def extend(spans: DataFrame, batch_id: int) -> None:
         def combine(pieces: DataFrame) -> DataFrame:
-            return merge_spans(pieces, keys, GAP_SECONDS, _SUMS).withColumn("last_batch", F.lit(batch_id))
+            # A key has at most two pieces per slot of its day by now, so one shuffle serves all steps of the merge.
+            merged = merge_spans(pieces.repartition(*keys), keys, GAP_SECONDS, _SUMS)
+            return merged.withColumn("last_batch", F.lit(batch_id))
 
         merge_batch(table, slot_spans(spans, keys, GAP_SECONDS, _SUMS).drop("slot"), batch_id, combine)
 

@@ -56,17 +56,18 @@ def hourly_traffic(live: Live) -> DataStreamWriter:
     late = F.col("hour") - own_hour > ON_TIME_HOURS
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        flows = materialize(batch).withColumn("window_start", hour_start(own_hour))
-        totals = flows.groupBy(*_TRAFFIC_KEYS).agg(
-            F.count_if(~late).alias("flows"),
-            total(F.when(~late, flow_bytes())).alias("bytes"),
-            F.count_if(late).alias("late_flows"),
+        # One pass over the batch sums the flows that are on time and keeps each late one as a group of its own.
+        groups = materialize(
+            batch.withColumn("window_start", hour_start(own_hour))
+            .groupBy(*_TRAFFIC_KEYS, F.when(late, F.struct(*FLOWS.names)).alias("late_flow"))
+            .agg(F.count_if(~late).alias("flows"), total(F.when(~late, flow_bytes())).alias("bytes"))
         )
+        totals = groups.withColumn("late_flows", F.isnotnull("late_flow").cast("long")).drop("late_flow")
         combine = adding([*_TRAFFIC_KEYS, "day"], _TRAFFIC_MEASURES)
         all_at_once(
             live.feeds.spark,
             lambda: merge_batch(totals_table, _dated(totals), batch_id, combine),
-            lambda: append_batch(late_table, flows.where(late), batch_id),
+            lambda: append_batch(late_table, groups.dropna(subset="late_flow").select("late_flow.*"), batch_id),
         )
 
     flows = validly_timed_flows(live.feeds.distinct_flows()).where(F.isnotnull("hour"))

@@ -137,11 +137,11 @@ class _Dice(random.Random):
 def _awkward_flow(dice: _Dice) -> dict:
     time = dice.time()
     text = f"{time:%Y%m%d%H%M%S}"
-    bad_times = (None, "", "bad", f"{text}\n", f" {text}", text[:-1], "20240230010000", "20240201240000", "２" + text[1:])
+    bad_times = (None, "", "bad", f"{text}\n", f" {text}", text[:-1], "２" + text[1:], "20240230010000")
     return flow(
         time,
         dice.subscriber(),
-        timestamp_text=dice.mostly(text, *bad_times, "19700101000000", "19691231235959"),
+        timestamp_text=dice.mostly(text, *bad_times, "20240201240000", "19700101000000", "19691231235959"),
         rat=dice.text("2G", "3G", "4G", "4g", "5G", "UNKNOWN"),
         application=dice.text("Chirp", "Flick", "Tune", "Atlas", "Vault"),
         application_category=dice.text("chat", "video", "music"),

@@ -39,7 +39,8 @@ def test_a_failed_check_sets_the_exit_status_and_is_audited(command, warehouse,
 
 def test_a_query_is_written_to_a_folder(spark, awkward, tmp_path):
     assert main(["query", "load_hour_windows", "--raw", awkward, "--output", str(tmp_path / "out")], spark) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(all_queries()["load_hour_windows"](spark, awkward))
+    expected = all_queries()["load_hour_windows"](spark, awkward)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(expected)
 
 
 def test_the_list_describes_every_query(capsys):

@@ -24,7 +24,11 @@ TIMES = [
         (9999, 12, 31, 23, 0, 0),
     )
 ]
-FORMS = [(compact_second, "%Y%m%d%H%M%S", 1), (spaced_second, "%Y-%m-%d %H:%M:%S", 1), (label_hour, "%Y-%m-%d--%H", 3600)]
+FORMS = [
+    (compact_second, "%Y%m%d%H%M%S", 1),
+    (spaced_second, "%Y-%m-%d %H:%M:%S", 1),
+    (label_hour, "%Y-%m-%d--%H", 3600),
+]
 
 
 def parsed(spark, parse, texts):

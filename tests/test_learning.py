@@ -82,8 +82,10 @@ def test_every_untrained_flow_gets_a_trained_category(large, awkward):
     trained = "application_category IS NOT NULL AND event_date_hour < '2024-02-06--00'"
     columns = "region, msisdn, timestamp_text, client_port, event_date_hour, application_category"
     found = rows_of(flow_category_classifier(large, awkward))
-    assert_same_rows([row[:-1] for row in found], sql_rows(awkward, f"SELECT {columns} FROM flows WHERE NOT ({trained})"))
-    assert {row[-1:] for row in found} <= set(sql_rows(awkward, f"SELECT application_category FROM flows WHERE {trained}"))
+    untrained = sql_rows(awkward, f"SELECT {columns} FROM flows WHERE NOT ({trained})")
+    categories = sql_rows(awkward, f"SELECT application_category FROM flows WHERE {trained}")
+    assert_same_rows([row[:-1] for row in found], untrained)
+    assert {row[-1:] for row in found} <= set(categories)
 
 
 @pytest.mark.parametrize("taught", [None, "chat"])
@@ -135,8 +137,8 @@ def test_a_history_too_short_to_learn_from_gives_even_odds(spark, tmp_path, pred
 )
 def test_later_rows_never_change_a_prediction(spark, generated, tmp_path, query, cutoff, outcome):
     history = [[row for row in rows if row["event_date_hour"] < cutoff] for rows in hourly_rows(generated)]
-    with_future, without = (rows_of(query(spark, raw).drop(outcome)) for raw in (generated, write_raw(tmp_path, *history)))
-    assert_same_rows(with_future, without)
+    locations = generated, write_raw(tmp_path, *history)
+    assert_same_rows(*(rows_of(query(spark, raw).drop(outcome)) for raw in locations))
 
 
 def test_the_forecast_beats_repeating_the_day_before(spark, data):
@@ -199,5 +201,6 @@ def test_planted_abusers_are_flagged_with_their_pattern(spark, generated, tmp_pa
 
 def test_every_subscriber_gets_a_finite_abuse_score(large, awkward):
     found = rows_of(subscriber_abuse_scores(large, awkward), "msisdn", "score")
-    assert_same_rows([row[:1] for row in found], sql_rows(awkward, "SELECT DISTINCT msisdn FROM flows WHERE msisdn <> ''"))
+    subscribers = sql_rows(awkward, "SELECT DISTINCT msisdn FROM flows WHERE msisdn <> ''")
+    assert_same_rows([row[:1] for row in found], subscribers)
     assert all(0 <= score < 1000 for _, score in found)

@@ -176,11 +176,13 @@ def test_a_repair_rewrites_only_hours_with_missed_pairs_and_only_once(traffic, w
     sources = traffic([0, 1], extra_records=[record(at(1), "n1", quota_usage=50, event_date_hour=label(9))])
     table = warehouse.joined("north")
     run_loads(sources, warehouse, "load")
+    loaded = files_of(table)
     for run_id in ("repair", "again"):
         with Run(sources, warehouse, run_id) as run:
             repair_late_rows(run, "north")
             resync(run)
-    assert rows_of(table.read(), "msisdn", "wrkflw_exec_id") == [("n0", "load"), ("n1", "repair"), ("n1", "repair")]
+    assert rows_of(table.read(), "msisdn", "wrkflw_exec_id") == [("n0", "load"), ("n1", "load"), ("n1", "repair")]
+    assert loaded & files_of(table) == {path for path in loaded if label(0) in path}
     assert rows_of(warehouse.daily.read(), "msisdn", "quota_usage") == [("n0", 7), ("n1", 57)]
 
 

@@ -92,6 +92,7 @@ def test_no_shard_is_much_larger_than_the_others(large, tmp_path, hot):
     shards = Shards.measure(sources.flows(), sources.records(), reach_hours=1)
     flows, reports = shards.place_flows(sources.flows()), shards.place_records(sources.records())
 
-    sizes = [size for _, size in flows.select("shard").union(reports.select("shard")).groupBy("shard").count().collect()]
+    both = flows.select("shard").union(reports.select("shard"))
+    sizes = [size for _, size in both.groupBy("shard").count().collect()]
     assert max(sizes) < sum(sizes) / 8
     assert flows.groupBy("shard").agg(F.count_distinct("hour").alias("hours")).agg(F.max("hours")).first()[0] <= 8

@@ -102,7 +102,8 @@ def test_application_dumps_round_trip_exactly(spark, awkward, tmp_path):
 
 def test_a_dump_may_have_other_headers_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "dump.csv").write_bytes(b"a,b,c,d,e,f,g,h,i,j\r\napp1,etl,job,q,BATCH,t0,t1,0.5,,3\r\n")
-    assert rows_of(read_app_dumps(spark, str(tmp_path))) == [("app1", "etl", "job", "q", "BATCH", "t0", "t1", 0.5, None, 3)]
+    apps = read_app_dumps(spark, str(tmp_path))
+    assert rows_of(apps) == [("app1", "etl", "job", "q", "BATCH", "t0", "t1", 0.5, None, 3)]
 
 
 def test_lineage_is_cut_in_the_configured_checkpoint_folder(spark):
