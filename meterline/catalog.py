@@ -25,6 +25,12 @@ def all_queries() -> dict[str, Query]:
     return found
 
 
+def defaults(query: Query) -> dict[str, object]:
+    """A query's further parameters, such as the day to forecast, with their default values."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 def summary(query: Callable) -> str:
     """The first line of a docstring."""
     return inspect.getdoc(query).splitlines()[0]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from meterline.catalog import all_queries, summary
+from meterline.catalog import all_queries, defaults, summary
 from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, SEED_HOUR, HourRange, is_label
 from meterline.plans import hourly
 from meterline.plans.full import GROUPS, run_loads
@@ -42,10 +42,11 @@ Options = argparse.Namespace
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status. A session is started unless one is given."""
-    options = _parser().parse_args(arguments)
+    options = _parse(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:34}{summary(query)}")
+            print(name, *(f"[{parameter}={default}]" for parameter, default in defaults(query).items()))
+            print(f"    {summary(query)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("meterline").setLevel(logging.INFO)
@@ -93,7 +94,7 @@ def _check(spark: SparkSession, options: Options) -> int:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a live table current from raw files as they arrive."""
-    feeds = Feeds(spark, options.raw, options.regions)
+    feeds = Feeds(spark, options.raw, options.regions, options.patience, options.thin_copies)
     writer = STREAMS[options.job](Live(feeds, Warehouse(spark, options.warehouse), options.checkpoints))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
@@ -101,7 +102,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run one of the queries that `list` shows. It writes to no table of the warehouse."""
-    result = all_queries()[options.name](spark, options.raw)
+    result = all_queries()[options.name](spark, options.raw, **options.parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -119,6 +120,19 @@ def _label(text: str) -> str:
     return text
 
 
+def _parse(arguments: Sequence[str] | None) -> Options:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query":
+        known = defaults(all_queries()[options.name])
+        try:
+            given = dict(setting.split("=", 1) for setting in options.set)
+            options.parameters = {name: type(known[name])(text) for name, text in given.items()}
+        except (KeyError, ValueError):
+            parser.error(f"--set takes PARAMETER=VALUE; the parameters of {options.name} default to {known}")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--raw", required=True, help="folder of the raw tables, or catalog:<namespace>")
@@ -156,9 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoints", required=True, help="shared folder in which the job keeps its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--patience", type=int, default=1, help="hours by which a feed's labels may be out of order")
+    stream.add_argument("--thin-copies", action="store_true", help="remove masses of equal rows before the shuffle")
 
     query = command("query", _query, reading)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    commands.add_parser("list", help="Show the queries and what each returns.")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
+    commands.add_parser("list", help="Show the queries, their parameters and what each returns.")
     return parser

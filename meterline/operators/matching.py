@@ -6,6 +6,7 @@ join is many-to-many: a flow appears once per matching record.
 
 Joined on subscriber and key alone, a subscriber's whole history would be compared with itself in one task.
 So time is part of the join key, in slots of a few hours, and subscribers too heavy even for that are salted.
+Batch loads join rows that `Shards` has placed; streams and repairs leave the shuffles to Spark.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ def match(flows: DataFrame, records: DataFrame) -> DataFrame:
     shards = Shards.measure(flows, records, LABEL_REACH_HOURS)
     tags = per_tag(timed_flows(shards.place_flows(flows)))
     partners = as_partners(timed_records(shards.place_records(with_default_key(records))))
-    # A shard's size is measured, so its records fit a hash table and neither side has to be sorted.
-    return as_matches(band_join(tags, partners.hint("shuffle_hash"), SHARD_KEYS, labels_adjacent()))
+    return as_matches(band_join(tags, partners.hint(shards.join_strategy), SHARD_KEYS, labels_adjacent()))
 
 
 def match_hours(sources: Sources, hours: HourRange, region: str) -> DataFrame:

@@ -13,29 +13,26 @@ A busy hour simply spans more shards. A subscriber too heavy for one shard is sp
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.hours import hour_number, is_label, label_of, shift
-from meterline.operators.skew import MAX_HOT_KEYS, Lanes, rows_per_lane
+from meterline.operators.skew import LANES_PER_TASK, Lanes, rows_per_lane
+from meterline.parallel import all_at_once
 from meterline.sources.schemas import DOUBLE, INT, TEXT, schema
-from meterline.sources.tables import local_rows
+from meterline.sources.tables import is_among, local_rows
 
 SHARD_KEYS = ("shard", "flow_lane", "record_lane")
 
 _BLOCK_HOURS = 4
-_LANES_PER_SHARD = 10
 
 # Spark does not trust a single partition to be small, and would shuffle it again for the join.
 _LEAST_SHARDS = 2
-
-# A small input uses every core as long as that leaves this many rows for a task.
-_LEAST_ROWS_PER_SHARD = 20_000
+_MOST_SHARDS = 100_000
 
 # Decades of hours, about 50 MB. A longer table of routes is joined without a broadcast.
 _MAX_BROADCAST_ROUTES = 1_000_000
@@ -59,23 +56,27 @@ class Shards:
 
     @classmethod
     def measure(cls, flows: DataFrame, records: DataFrame, reach_hours: int) -> Shards:
-        """Lay out raw rows from a scan of two columns. It collects a row per partition and heavy subscriber."""
+        """Lay out raw rows from a count per partition. Subscribers are counted only in hours that exceed a lane."""
         spark = flows.sparkSession
-        per_lane = rows_per_lane(spark)
-        sizes = _sizes(flows, records, per_lane).collect()
-        heavy = [size for size in sizes if size.msisdn is not None]
-        labels = [size for size in sizes if size.msisdn is None and is_label(size.event_date_hour)]
-
+        labels = [size for size in _label_sizes(flows, records).collect() if is_label(size.event_date_hour)]
         rows = sum(size.flows + size.records for size in labels)
-        busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_SHARD)
-        count = max(math.ceil(rows / (per_lane * _LANES_PER_SHARD)), busy_cores, _LEAST_SHARDS)
+        per_lane = rows_per_lane(spark, rows)
+        count = min(max(round(rows / (per_lane * LANES_PER_TASK)), _LEAST_SHARDS), _MOST_SHARDS)
+
+        def lanes(side: DataFrame, name: str) -> Lanes:
+            crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
+            if not crowded:
+                return Lanes(column=f"{name}_lane")
+            measured = Lanes.measure(side.where(is_among("event_date_hour", crowded)), period=F.col("event_date_hour"))
+            return replace(measured, column=f"{name}_lane")
 
-        def lanes(side: str, column: str) -> Lanes:
-            counts = {size.msisdn: math.ceil(size[side] / per_lane) for size in heavy if size[side] > per_lane}
-            return Lanes(counts=counts, column=column)
+        both = all_at_once(spark, lambda: lanes(flows, "flow"), lambda: lanes(records, "record"))
+        return cls(count, _stretches(labels, reach_hours, count), reach_hours, *both)
 
-        stretches = _stretches(labels, reach_hours, count)
-        return cls(count, stretches, reach_hours, lanes("flows", "flow_lane"), lanes("records", "record_lane"))
+    @property
+    def join_strategy(self) -> str:
+        """A shard of the measured size fits a hash table. An input too large for that is sorted, which can spill."""
+        return "shuffle_hash" if self.count < _MOST_SHARDS else "merge"
 
     def place_flows(self, flows: DataFrame) -> DataFrame:
         """The distinct flows with a subscriber and a valid label, as `hour`, ready for a join on `SHARD_KEYS`."""
@@ -102,16 +103,10 @@ class Shards:
         return local_rows(spark, routes, _ROUTES).hint("broadcast" if len(routes) <= _MAX_BROADCAST_ROUTES else "merge")
 
 
-def _sizes(flows: DataFrame, records: DataFrame, per_lane: int) -> DataFrame:
-    """The `flows` and `records` of each label, and the most in one label of each subscriber too heavy for a lane."""
-    keys, sides = ["event_date_hour", "msisdn"], ["flows", "records"]
-    both = flows.selectExpr(*keys, "1 AS flows", "0 AS records").union(records.selectExpr(*keys, "0", "1"))
-    sums = [F.sum(side).alias(side) for side in sides]
-    groups = both.dropna().groupBy(*keys).agg(*sums)
-    heavy = groups.where(F.greatest(*sides) > per_lane)
-    peaks = heavy.groupBy("msisdn").agg(*(F.max(side).alias(side) for side in sides))
-    heaviest = peaks.orderBy(F.greatest(*sides).desc(), "msisdn").limit(MAX_HOT_KEYS)
-    return groups.groupBy("event_date_hour").agg(*sums).unionByName(heaviest, allowMissingColumns=True)
+def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
+    label = "event_date_hour"
+    both = flows.selectExpr(label, "1 AS flows", "0 AS records").union(records.selectExpr(label, "0", "1"))
+    return both.groupBy(label).agg(F.sum("flows").alias("flows"), F.sum("records").alias("records"))
 
 
 def _stretches(labels: Sequence[Row], reach_hours: int, shards: int) -> dict[int, Stretch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,6 +16,7 @@ from meterline.sources.tables import local_rows
 
 ROWS_PER_LANE_SETTING = "spark.meterline.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 100_000
+LANES_PER_TASK = 10
 
 # Bounds the broadcast. A key beyond the heaviest this many holds under a ten-thousandth of the rows, and is
 # joined in one lane like any other.
@@ -23,13 +25,16 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_SETTING = "spark.meterline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+_LEAST_ROWS_PER_LANE = 2_000
 _ROW_OVERHEAD_BYTES = 32
 _SALTS = 1024
 
 
-def rows_per_lane(spark: SparkSession) -> int:
-    """How many rows of one key may meet in a task before the key is split."""
-    return int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+def rows_per_lane(spark: SparkSession, rows: int) -> int:
+    """How many of a table's `rows` may share a key before it is split: a part of a core's share, up to the setting."""
+    part_of_share = rows // (spark.sparkContext.defaultParallelism * LANES_PER_TASK)
+    most = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+    return min(max(part_of_share, _LEAST_ROWS_PER_LANE), most)
 
 
 @dataclass(frozen=True)
@@ -47,11 +52,20 @@ class Lanes:
     @classmethod
     def measure(cls, rows: DataFrame, key: str = "msisdn", period: Column | None = None) -> Lanes:
         """Count rows per key, or per key and `period` if the join is keyed by time too, and size the lanes."""
-        per_lane = rows_per_lane(rows.sparkSession)
+        spark = rows.sparkSession
         groups = [key] if period is None else [key, period.alias("period")]
-        heavy = rows.where(F.col(key).isNotNull()).groupBy(*groups).count().where(F.col("count") > per_lane)
-        peaks = heavy.groupBy(key).agg(F.ceil(F.max("count") / per_lane).alias("lanes"))
-        return cls(key, dict(peaks.orderBy(F.desc("lanes"), key).limit(MAX_HOT_KEYS).collect()))
+        counts = rows.where(F.col(key).isNotNull()).groupBy(*groups).count()
+        # Keys too light for any lane size are summed under null, which leaves one row for all of them.
+        candidate = F.when(F.col("count") > rows_per_lane(spark, 0), F.col(key)).alias("candidate")
+        sizes = counts.groupBy(candidate).agg(F.max("count").alias("peak"), F.sum("count").alias("rows"))
+        found = sizes.orderBy(F.isnotnull("candidate"), F.desc("peak")).limit(MAX_HOT_KEYS).collect()
+        peaks = {size.candidate: size.peak for size in found}
+        return cls.sized(peaks, rows_per_lane(spark, sum(size.rows for size in found)), key)
+
+    @classmethod
+    def sized(cls, peaks: Mapping[str, int], per_lane: int, key: str = "msisdn", column: str = "lane") -> Lanes:
+        """Lanes of at most `per_lane` rows for keys that have the given numbers of rows."""
+        return cls(key, {name: math.ceil(rows / per_lane) for name, rows in peaks.items() if rows > per_lane}, column)
 
     def deal(self, rows: DataFrame, scatter: Column | None = None) -> DataFrame:
         """Add the lane, chosen by the row's content, so that a retried task deals the same way.

@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.operators.skew import rows_per_lane
 from meterline.parallel import side_by_side
 from meterline.plans.warehouse import Warehouse
 from meterline.scratch import new_workspace
@@ -47,11 +48,13 @@ def replay(
     tables = sources.hourly_tables()
     tables = {name: rows for name, rows in tables.items() if (records if name == QUOTA_TABLE else flows)}
     folder = new_workspace(spark, "replay")
-    feeds = Feeds(spark, f"{folder}/feeds", sources.regions)
-    live = Live(feeds, Warehouse(spark, f"{folder}/tables"), f"{folder}/checkpoints")
+    sizes = _label_sizes(tables)
+    per_lane = rows_per_lane(spark, sum(size.rows for size in sizes))
+    feeds = Feeds(spark, f"{folder}/feeds", sources.regions, thin_copies=any(size.peak > per_lane for size in sizes))
+    live = Live(feeds, Warehouse(spark, f"{folder}/tables"), f"{folder}/checkpoints", history=sources)
 
     writer = None
-    ranges = _label_ranges(spark, tables, deliveries)
+    ranges = _label_ranges(spark, {size.event_date_hour: size.rows for size in sizes}, deliveries)
     for number, labels in enumerate(ranges, start=1):
         _deliver(feeds, tables, labels)
         flushing = flush and number == len(ranges)
@@ -64,10 +67,16 @@ def replay(
     return live.warehouse
 
 
-def _label_ranges(spark: SparkSession, tables: Mapping[str, DataFrame], at_least: int) -> list[Column]:
-    """Filters that cut the labels, as text, into consecutive ranges with about equally many rows."""
-    every_label = union_all(rows.select("event_date_hour") for rows in tables.values())
-    sizes = dict(sorted(every_label.groupBy("event_date_hour").count().collect()))
+def _label_sizes(tables: Mapping[str, DataFrame]) -> list[Row]:
+    """Each label, in order as text, with its `rows` and the `peak` that one subscriber has of them."""
+    keys = ["event_date_hour", "tokenized_msisdn"]
+    counts = union_all(rows.select(*keys) for rows in tables.values()).groupBy(*keys).count()
+    labels = counts.groupBy("event_date_hour").agg(F.sum("count").alias("rows"), F.max("count").alias("peak"))
+    return sorted(labels.collect())
+
+
+def _label_ranges(spark: SparkSession, sizes: Mapping[str, int], at_least: int) -> list[Column]:
+    """Filters that cut the labels into consecutive ranges with about equally many rows."""
     rows = sum(sizes.values())
     count = max(at_least, math.ceil(rows / (_MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
     parts = defaultdict(list)

@@ -37,17 +37,25 @@ def test_a_failed_check_sets_the_exit_status_and_is_audited(command, warehouse,
     assert rows_of(failed, "result_id", "rows_affected") == [("night.not_null_flowlog_north_vol_out", 1)]
 
 
-def test_a_query_is_written_to_a_folder(spark, awkward, tmp_path):
-    assert main(["query", "load_hour_windows", "--raw", awkward, "--output", str(tmp_path / "out")], spark) == 0
-    expected = all_queries()["load_hour_windows"](spark, awkward)
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(expected)
+def test_a_query_takes_parameters_and_is_written_to_a_folder(spark, awkward, tmp_path):
+    output = str(tmp_path / "out")
+    main(["query", "top_applications_by_province", "--raw", awkward, "--set", "places=2", "--output", output], spark)
+    assert set(rows_of(spark.read.parquet(output), "place")) == {(1,), (2,)}
 
 
 def test_the_list_describes_every_query(capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
-
-
-def test_a_malformed_hour_is_refused(command):
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(all_queries())
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        ["backfill", "--warehouse", "w", "--first", "2024-02-30--00"],
+        ["query", "cell_communities", "--set", "iterations=many"],
+        ["query", "cell_communities", "--set", "colour=red"],
+    ],
+)
+def test_malformed_arguments_are_refused(words):
     with pytest.raises(SystemExit):
-        command("backfill", "--first", "2024-02-30--00")
+        main([*words, "--raw", "r"])

@@ -66,6 +66,13 @@ def test_the_join_shuffles_each_side_once_and_sorts_neither(spark, data):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_an_input_beyond_the_most_shards_is_sorted_and_gives_the_same_matches(large, awkward, monkeypatch):
+    expected = rows_of(all_matches(Sources(large, awkward)))
+    monkeypatch.setattr("meterline.operators.shards._MOST_SHARDS", 3)
+    found = all_matches(Sources(large, awkward))
+    assert "SortMergeJoin" in plan_of(found) and rows_of(found) == expected
+
+
 def test_one_hour_lists_and_reads_only_the_partitions_around_it(spark, tmp_path):
     raw = write_raw(tmp_path, [flow(at(hour)) for hour in range(9)], records=[record(at(hour)) for hour in range(9)])
     stage(Sources(spark, raw), copy_to=str(tmp_path / "by-hour"))
