@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, label_day, period_of
-from meterline.functions.measures import EXHAUSTED, filled, flow_bytes, or_zero, total
+from meterline.functions.measures import EXHAUSTED, filled, flow_bytes, or_zero, ratio, total
 from meterline.operators.prepare import per_tag, validly_timed_flows, validly_timed_records, with_default_key
 from meterline.sources.raw import Sources
 
@@ -14,9 +16,11 @@ from meterline.sources.raw import Sources
 TOLERANCE_PARTS = 20
 
 
-def usage_reconciliation(spark: SparkSession, raw_location: str) -> DataFrame:
-    """Per subscriber, monitoring key and day: the bytes that flows carried against those that records charged."""
-    sources = Sources(spark, raw_location)
+def carried_and_charged(sources: Sources, keys: Sequence[str]) -> DataFrame:
+    """The bytes that distinct flows `carried` and distinct records `charged`, null for a side without rows.
+
+    `keys` are among `msisdn`, `monitoring_key` and `day`. Rows without a subscriber are left out.
+    """
     day = label_day().alias("day")
     flows = per_tag(sources.flows().where(filled("msisdn")).distinct())
     records = with_default_key(sources.records()).where(filled("msisdn")).distinct()
@@ -24,10 +28,28 @@ def usage_reconciliation(spark: SparkSession, raw_location: str) -> DataFrame:
     charged = records.select(
         "msisdn", F.col("reserved_2").alias("monitoring_key"), day, or_zero("quota_usage").alias("charged")
     )
-    keys = ["msisdn", "monitoring_key", "day"]
     both = carried.unionByName(charged, allowMissingColumns=True)
-    sides = both.groupBy(*keys).agg(F.sum("carried").alias("carried"), F.sum("charged").alias("charged"))
+    return both.groupBy(*keys).agg(F.sum("carried").alias("carried"), F.sum("charged").alias("charged"))
+
 
+def monitoring_key_coverage(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Per monitoring key, the traffic of subscribers who were never charged on it, exposing free and mistyped keys."""
+    sides = carried_and_charged(Sources(spark, raw_location), ["monitoring_key", "msisdn"])
+    uncharged = F.when(F.isnull("charged"), F.col("carried"))
+    keys = sides.groupBy("monitoring_key").agg(
+        F.count("carried").alias("subscribers"),
+        F.count(uncharged).alias("uncharged_subscribers"),
+        total("carried").alias("flow_bytes"),
+        total(uncharged).alias("uncharged_bytes"),
+        total("charged").alias("quota_bytes"),
+    )
+    return keys.withColumn("coverage", ratio("quota_bytes", "flow_bytes"))
+
+
+def usage_reconciliation(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Per subscriber, monitoring key and day: the bytes that flows carried against those that records charged."""
+    keys = ["msisdn", "monitoring_key", "day"]
+    sides = carried_and_charged(Sources(spark, raw_location), keys)
     difference = or_zero("carried") - or_zero("charged")
     verdict = (
         F.when(F.isnull("charged"), "flows_only")

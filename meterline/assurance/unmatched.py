@@ -9,7 +9,7 @@ from meterline.functions.clock import label_day
 from meterline.functions.hours import EARLIEST_HOUR, HourRange
 from meterline.functions.measures import flow_bytes, monitoring_key, monitoring_tags, total
 from meterline.operators.grids import hour_labels
-from meterline.operators.matching import LABEL_REACH_HOURS, labels_adjacent, match, salted_band_join, witnesses
+from meterline.operators.matching import LABEL_REACH_HOURS, band_join, labels_adjacent, match, witnesses
 from meterline.operators.prepare import RECORD_COLUMNS, distinct_records, labelled, per_tag, timed_flows
 from meterline.operators.skew import Lanes, salted_join
 from meterline.operators.timeline import count_matches
@@ -47,9 +47,9 @@ def unmatched_quota_records(spark: SparkSession, raw_location: str) -> DataFrame
     lanes = Lanes.measure(records)
     tagged = distinct_records(records).withColumn("tag", F.col("reserved_2"))
     seen = witnesses(per_tag(labelled(timed_flows(flows))))
-    unmatched = salted_band_join(tagged, seen, lanes, labels_adjacent(), "left_anti").select(*RECORD_COLUMNS)
+    unmatched = band_join(lanes.deal(tagged), lanes.copy(seen), [lanes.column], labels_adjacent(), "left_anti")
     subscribers = flows.select("msisdn", F.lit(True).alias("known")).distinct()
-    looked_up = salted_join(unmatched, subscribers, lanes, "left")
+    looked_up = salted_join(unmatched.select(*RECORD_COLUMNS), subscribers, lanes, "left")
     return looked_up.select(*RECORD_COLUMNS, F.isnotnull("known").alias("subscriber_has_flows"))
 
 

@@ -95,7 +95,8 @@ def _check(spark: SparkSession, options: Options) -> int:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a live table current from raw files as they arrive."""
     feeds = Feeds(spark, options.raw, options.regions, options.patience, options.thin_copies)
-    writer = STREAMS[options.job](Live(feeds, Warehouse(spark, options.warehouse), options.checkpoints))
+    history = Sources(spark, options.history, options.regions) if options.history else None
+    writer = STREAMS[options.job](Live(feeds, Warehouse(spark, options.warehouse), options.checkpoints, history))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -170,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoints", required=True, help="shared folder in which the job keeps its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--history", help="earlier raw tables, in which a new join finds its heavy subscribers")
     stream.add_argument("--patience", type=int, default=1, help="hours by which a feed's labels may be out of order")
     stream.add_argument("--thin-copies", action="store_true", help="remove masses of equal rows before the shuffle")
 

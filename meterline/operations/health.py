@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import hour_label, label_hour
-from meterline.functions.measures import or_zero, total
+from meterline.functions.hours import LATEST_HOUR, HourRange, hour_number
+from meterline.functions.measures import flow_bytes, or_zero, total
 from meterline.operators.grids import overall
+from meterline.operators.prepare import validly_labelled
 from meterline.operators.sequences import exact_median, with_range_chunks, with_running_total
 from meterline.plans.audit import rows_affected
+from meterline.plans.control import due_hour_of
+from meterline.plans.warehouse import joined_target
 from meterline.scratch import materialize
-from meterline.sources.raw import Sources
+from meterline.sources.raw import Sources, union_all
 
 FAILED_STATUSES = ("error", "fail")
 
@@ -41,6 +45,26 @@ def watermark_history_faults(spark: SparkSession, raw_location: str) -> DataFram
     return histories.withColumns({"watermark": hour_label(hour), "lag_hours": lag}).drop("hour")
 
 
+def load_backlog(spark: SparkSession, raw_location: str) -> DataFrame:
+    """Per region: the first and last hour that wait to be loaded, and how many hours, raw rows and bytes that is."""
+    sources = Sources(spark, raw_location)
+
+    def backlog(region: str) -> DataFrame:
+        due = due_hour_of(sources.load_control(), joined_target(region))
+        flows = sources.within(HourRange(due, LATEST_HOUR)).flows(region)
+        hours = flows.groupBy("event_date_hour").agg(F.count("*").alias("rows"), F.sum(flow_bytes()).alias("bytes"))
+        return validly_labelled(hours).agg(
+            F.lit(region).alias("region"),
+            F.lit(due).alias("due_hour"),
+            F.max("event_date_hour").alias("last_pending_hour"),
+            or_zero(F.max("hour") - hour_number(due) + 1).alias("pending_hours"),
+            total("rows").alias("pending_rows"),
+            total("bytes").alias("pending_bytes"),
+        )
+
+    return union_all(map(backlog, sources.regions))
+
+
 def run_health_by_node(spark: SparkSession, raw_location: str) -> DataFrame:
     """Per model or test: its results, failures, longest streak of failures and running time. Skips do not count."""
     ran = F.col("node.unique_id").isNotNull() & (F.col("status") != "skipped")

@@ -6,7 +6,7 @@ join is many-to-many: a flow appears once per matching record.
 
 Joined on subscriber and key alone, a subscriber's whole history would be compared with itself in one task.
 So time is part of the join key, in slots of a few hours, and subscribers too heavy even for that are salted.
-Batch loads join rows that `Shards` has placed; streams and repairs leave the shuffles to Spark.
+Batch loads join rows that `Shards` has placed; streams leave the shuffles to Spark.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from meterline.functions.clock import HOUR, period_of
 from meterline.functions.hours import HourRange
 from meterline.operators.prepare import per_tag, timed_flows, timed_records, with_default_key
 from meterline.operators.shards import SHARD_KEYS, Shards
-from meterline.operators.skew import Lanes
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import MATCH
 
@@ -32,15 +31,20 @@ _SLOT_SECONDS = 4 * BAND_SECONDS
 
 def match(flows: DataFrame, records: DataFrame) -> DataFrame:
     """One row per match of raw flows and records, from one shuffle of each. A task's rows have few hours."""
+    return as_matches(pair_up(flows, records))
+
+
+def pair_up(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """The matches with all columns of both sides, including any that the caller has added."""
     shards = Shards.measure(flows, records, LABEL_REACH_HOURS)
     tags = per_tag(timed_flows(shards.place_flows(flows)))
     partners = as_partners(timed_records(shards.place_records(with_default_key(records))))
-    return as_matches(band_join(tags, partners.hint(shards.join_strategy), SHARD_KEYS, labels_adjacent()))
+    return band_join(tags, partners.hint(shards.join_strategy), SHARD_KEYS, labels_adjacent())
 
 
-def match_hours(sources: Sources, hours: HourRange, region: str) -> DataFrame:
-    """The matches of a region's flows labelled `hours`, reading only those partitions and the records around them."""
-    return match(sources.within(hours).flows(region), sources.within(hours.widened(LABEL_REACH_HOURS)).records())
+def match_hours(sources: Sources, hours: HourRange, *regions: str) -> DataFrame:
+    """The matches of the regions' flows labelled `hours`, reading only those partitions and the records around them."""
+    return match(sources.within(hours).flows(*regions), sources.within(hours.widened(LABEL_REACH_HOURS)).records())
 
 
 def all_matches(sources: Sources) -> DataFrame:
@@ -71,16 +75,6 @@ def band_join(left: DataFrame, right: DataFrame, salts: Sequence[str], labels: C
     return joined.drop("slot", *salts, *(f"partner_{name}" for name in keys))
 
 
-def salted_band_join(left: DataFrame, right: DataFrame, lanes: Lanes, labels: Column, how: str = "inner") -> DataFrame:
-    """`band_join` for rows that are not in shards: the left side's heavy subscribers are dealt out over lanes."""
-    return band_join(lanes.deal(left), lanes.copy(right), [lanes.column], labels, how)
-
-
-def flow_lanes(flows: DataFrame) -> Lanes:
-    """Lanes for subscribers with too many raw flows in one clock hour."""
-    return Lanes.measure(flows, period=F.substring("timestamp_text", 1, len("yyyyMMddHH")))
-
-
 def labels_adjacent() -> Column:
     return F.expr(f"abs(hour - partner_hour) <= {LABEL_REACH_HOURS}")
 

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from meterline.functions.hours import EARLIEST_HOUR, HourRange, shift
 from meterline.functions.measures import total
-from meterline.operators.marts import VOLUMES, union_regions
-from meterline.operators.matching import all_matches
+from meterline.operators.marts import VOLUMES
+from meterline.operators.matching import match_hours
 from meterline.plans.daily import load_daily, load_union
 from meterline.plans.hourly import catch_up
 from meterline.plans.run import Run
 from meterline.plans.trials import CUT_HOUR, joined_rows, totals
 from meterline.plans.warehouse import Warehouse, joined_target
-from meterline.scratch import materialize
 from meterline.sources.raw import Sources, union_all
 
 
@@ -61,8 +60,7 @@ def hourly_restart_job(spark: SparkSession, raw_location: str, stop_hour: str =
 def daily_restart_job(spark: SparkSession, raw_location: str, cut_hour: str = CUT_HOUR) -> DataFrame:
     """Stored rows and sums per date after two batches, cut at `cut_hour`; in the second each step stops once."""
     sources, warehouse = Sources(spark, raw_location), Warehouse.scratch(spark, seed_hour=EARLIEST_HOUR)
-    matches = materialize(union_regions([all_matches(sources)]))
-    unite = partial(load_union, usage=lambda run, hours: matches.where(hours.holds()))
+    unite = partial(load_union, usage=lambda run, hours: match_hours(run.sources, hours))
 
     with Run(sources, warehouse) as run:
         unite(run, through=cut_hour)

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.hours import EARLIEST_HOUR, HourRange
-from meterline.operators.matching import as_matches, as_partners, flow_lanes, labels_adjacent, salted_band_join
+from meterline.functions.clock import HOUR, compact_second, hour_label, label_hour, period_of, spaced_second
+from meterline.functions.hours import EARLIEST_HOUR, HourRange, hour_number
+from meterline.operators.matching import LABEL_REACH_HOURS, as_matches, pair_up
 from meterline.operators.merge import with_partitions
-from meterline.operators.prepare import distinct_flows, distinct_records, per_tag
+from meterline.operators.prepare import with_parsed
 from meterline.plans.run import Run
-from meterline.plans.warehouse import joined_target
+from meterline.plans.warehouse import joined_target, stored_hours
 from meterline.sources.schemas import MATCH
 from meterline.sources.tables import is_among, partition_values
 
+# How far around the loaded hours most times lie. It balances the join and does not change what it finds.
+_MARGIN_HOURS = 48
 
-def missed_pairs(flows: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs of raw flows and records that would match if their labels were not too far apart."""
-    tags, partners = per_tag(distinct_flows(flows)), as_partners(distinct_records(records))
-    return as_matches(salted_band_join(tags, partners, flow_lanes(flows), ~labels_adjacent()))
+
+def missed_pairs(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
+    """The pairs of raw flows and records that would match if their labels were not too far apart.
+
+    Filed under the hours of their own times, all rows within the band of each other do match. Times outside
+    `hours` are filed at its ends, which loses no pair and keeps broken clocks from making up partitions.
+    """
+
+    def refiled(rows: DataFrame, second: Column, filed_hour: str) -> DataFrame:
+        first, last = F.lit(hour_number(hours.first)), F.lit(hour_number(hours.last))
+        own_hour = F.least(F.greatest(period_of(second, HOUR), first), last)
+        parsed = with_parsed(with_parsed(rows, filed_hour, label_hour()), "own_hour", own_hour)
+        return parsed.withColumn("event_date_hour", hour_label(F.col("own_hour"))).drop("own_hour")
+
+    pairs = pair_up(
+        refiled(flows, compact_second("timestamp_text"), "flow_hour"),
+        refiled(records, spaced_second("time_text"), "record_hour"),
+    )
+    missed = pairs.where(F.abs(F.col("flow_hour") - F.col("record_hour")) > LABEL_REACH_HOURS)
+    return as_matches(missed.withColumn("event_date_hour", hour_label(F.col("flow_hour"))))
 
 
 def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataFrame:
@@ -30,7 +49,8 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataF
     target, table = joined_target(region), run.warehouse.joined(region)
     with run.step(f"{target}_repair") as step:
         loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
-        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.records())
+        busy = HourRange(min(stored_hours(table, loaded), default=loaded.last), loaded.last).widened(_MARGIN_HOURS)
+        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.records(), busy)
         missed, hours = with_partitions(pairs, "event_date_hour")
 
         stored, by_repair = table.read_partitions(hours), F.col("job_id").endswith(f".{step.name}")

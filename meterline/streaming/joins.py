@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,15 +14,16 @@ from meterline.operators.matching import (
     LABEL_REACH_HOURS,
     as_matches,
     as_partners,
+    band_join,
     joinable,
     labels_adjacent,
-    salted_band_join,
 )
 from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch
 from meterline.operators.prepare import per_tag, timed_flows, timed_records
+from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
-from meterline.sources.schemas import LONG, MATCH, TEXT, extended, narrowed, schema
+from meterline.sources.schemas import LONG, MATCH, QUOTA_RECORDS, TEXT, extended, narrowed, schema, without
 from meterline.sources.tables import Table
 from meterline.streaming.live import Live, batched_table
 from meterline.streaming.replay import DELIVERIES, replay
@@ -28,6 +31,8 @@ from meterline.streaming.replay import DELIVERIES, replay
 _TOTAL_KEYS = ("event_date", "provinsi", "quota_name", "application_category")
 _TOTALS = ("matches", *VOLUMES)
 
+_RECORD_DETAILS = without(QUOTA_RECORDS, "tokenized_msisdn", "reserved_2", "time_text", "event_date_hour").names
+
 _UNMETERED = schema(
     region=TEXT,
     msisdn=TEXT,
@@ -54,7 +59,7 @@ def unmetered_table(warehouse: Warehouse) -> Table:
 
 def enrich(live: Live) -> DataStreamWriter:
     """Append each match as soon as both its flow and its record have arrived."""
-    return live.appender("enrich", as_matches(_pairs(live, "enrich", "inner")), matches_table(live.warehouse))
+    return live.appender("enrich", as_matches(_pairs(live, "enrich")), matches_table(live.warehouse))
 
 
 def daily_totals(live: Live) -> DataStreamWriter:
@@ -66,12 +71,12 @@ def daily_totals(live: Live) -> DataStreamWriter:
         totals = matches.groupBy(*_TOTAL_KEYS).agg(F.count("*").alias("matches"), *sums)
         merge_batch(table, totals, batch_id, adding(_TOTAL_KEYS, dict.fromkeys(_TOTALS, F.sum)))
 
-    return live.writer("daily_totals", _pairs(live, "daily_totals", "inner").select(*_TOTAL_KEYS, *VOLUMES), add)
+    return live.writer("daily_totals", _pairs(live, "daily_totals").select(*_TOTAL_KEYS, *VOLUMES), add)
 
 
 def unmetered_flows(live: Live) -> DataStreamWriter:
     """Append each flow tag without a match once all feeds are so far ahead that none can come."""
-    unmatched = _pairs(live, "unmetered_flows", "left").where(F.isnull("partner_second"))
+    unmatched = _unmatched(live, "unmetered_flows")
     rows = unmatched.withColumns({"monitoring_key": F.col("tag"), "bytes": flow_bytes()}).select(*_UNMETERED.names)
     return live.appender("unmetered_flows", rows, unmetered_table(live.warehouse))
 
@@ -93,10 +98,33 @@ def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: i
     return unmetered_table(warehouse).read().drop("batch")
 
 
-def _pairs(live: Live, job: str, how: str) -> DataFrame:
-    tags = per_tag(timed_flows(live.feeds.distinct_flows()).where(joinable()))
-    records = timed_records(live.feeds.distinct_records()).withColumnRenamed("filed_at", "partner_filed_at")
+def _pairs(live: Live, job: str) -> DataFrame:
+    """The matches. A subscriber is dealt out over lanes on the side where they are heavy and copied on the other."""
+    by_flow, by_record = all_at_once(
+        live.feeds.spark,
+        lambda: live.lanes(job, "flow_lane", Sources.flows),
+        lambda: live.lanes(job, "record_lane", Sources.records),
+    )
+    tags = by_record.copy(by_flow.deal(_flow_tags(live)))
+    records = by_flow.copy(by_record.deal(live.feeds.distinct_records()))
+    return _join(tags, records, [by_flow.column, by_record.column], "inner")
+
+
+def _unmatched(live: Live, job: str) -> DataFrame:
+    """Whether a match exists does not depend on what a record says, so a subscriber needs one per key and second."""
+    lanes = live.lanes(job, "flow_lane", Sources.flows)
+    moments = live.feeds.distinct_records(ignoring=_RECORD_DETAILS)
+    pairs = _join(lanes.deal(_flow_tags(live)), lanes.copy(moments), [lanes.column], "left")
+    return pairs.where(F.isnull("partner_second"))
+
+
+def _flow_tags(live: Live) -> DataFrame:
+    return per_tag(timed_flows(live.feeds.distinct_flows()).where(joinable()))
+
+
+def _join(tags: DataFrame, records: DataFrame, salts: Sequence[str], how: str) -> DataFrame:
+    partners = as_partners(timed_records(records)).withColumnRenamed("filed_at", "partner_filed_at")
     # The label condition once more, on the event times, from which Spark works out when state can go.
     reach = F.expr(f"INTERVAL {LABEL_REACH_HOURS} HOURS")
     within_reach = F.col("partner_filed_at").between(F.col("filed_at") - reach, F.col("filed_at") + reach)
-    return salted_band_join(tags, as_partners(records), live.lanes(job), labels_adjacent() & within_reach, how)
+    return band_join(tags, partners, salts, labels_adjacent() & within_reach, how)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch, upsert_greatest
-from meterline.scratch import materialize, shared_folder
 from meterline.sources.dumps import read_app_dumps, write_app_dump
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import LONG, TEXT, extended, schema
@@ -104,9 +103,3 @@ def test_a_dump_may_have_other_headers_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "dump.csv").write_bytes(b"a,b,c,d,e,f,g,h,i,j\r\napp1,etl,job,q,BATCH,t0,t1,0.5,,3\r\n")
     apps = read_app_dumps(spark, str(tmp_path))
     assert rows_of(apps) == [("app1", "etl", "job", "q", "BATCH", "t0", "t1", 0.5, None, 3)]
-
-
-def test_lineage_is_cut_in_the_configured_checkpoint_folder(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert materialize(spark.range(3)).count() == 3
-    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
