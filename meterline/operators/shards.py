@@ -13,6 +13,7 @@ A busy hour simply spans more shards. A subscriber too heavy for one shard is sp
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -33,6 +34,7 @@ _BLOCK_HOURS = 4
 # Spark does not trust a single partition to be small, and would shuffle it again for the join.
 _LEAST_SHARDS = 2
 _MOST_SHARDS = 100_000
+_LEAST_ROWS_PER_SHARD = 20_000
 
 # Decades of hours, about 50 MB. A longer table of routes is joined without a broadcast.
 _MAX_BROADCAST_ROUTES = 1_000_000
@@ -61,7 +63,7 @@ class Shards:
         labels = [size for size in _label_sizes(flows, records).collect() if is_label(size.event_date_hour)]
         rows = sum(size.flows + size.records for size in labels)
         per_lane = rows_per_lane(spark, rows)
-        count = min(max(round(rows / (per_lane * LANES_PER_TASK)), _LEAST_SHARDS), _MOST_SHARDS)
+        count = _shard_count(rows, per_lane * LANES_PER_TASK, spark.sparkContext.defaultParallelism)
 
         def lanes(side: DataFrame, name: str) -> Lanes:
             crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
@@ -109,6 +111,13 @@ def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
     return both.groupBy(label).agg(F.sum("flows").alias("flows"), F.sum("records").alias("records"))
 
 
+def _shard_count(rows: int, rows_per_shard: int, cores: int) -> int:
+    """Enough shards to keep each within its size, and more if that fills the last wave of tasks."""
+    needed = math.ceil(rows / rows_per_shard)
+    worthwhile = min(math.ceil(needed / cores) * cores, rows // _LEAST_ROWS_PER_SHARD)
+    return min(max(needed, worthwhile, _LEAST_SHARDS), _MOST_SHARDS)
+
+
 def _stretches(labels: Sequence[Row], reach_hours: int, shards: int) -> dict[int, Stretch]:
     """Share out the line among the blocks by the rows they receive, and give each flow hour its block's stretch."""
     sizes = {hour_number(size.event_date_hour): size for size in labels}

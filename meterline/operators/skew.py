@@ -25,14 +25,14 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_SETTING = "spark.meterline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
-_LEAST_ROWS_PER_LANE = 2_000
+_LEAST_ROWS_PER_LANE = 10_000
 _ROW_OVERHEAD_BYTES = 32
 _SALTS = 1024
 
 
 def rows_per_lane(spark: SparkSession, rows: int) -> int:
     """How many of a table's `rows` may share a key before it is split: a part of a core's share, up to the setting."""
-    part_of_share = rows // (spark.sparkContext.defaultParallelism * LANES_PER_TASK)
+    part_of_share = math.ceil(rows / (spark.sparkContext.defaultParallelism * LANES_PER_TASK))
     most = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
     return min(max(part_of_share, _LEAST_ROWS_PER_LANE), most)
 
