@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 from meterline.catalog import all_queries, defaults, summary
 from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, SEED_HOUR, HourRange, is_label
 from meterline.plans import hourly
-from meterline.plans.full import GROUPS, run_loads
+from meterline.plans.full import GROUPS, load_pending
 from meterline.plans.repair import repair_late_rows
 from meterline.plans.resync import resync
-from meterline.plans.run import Run
+from meterline.plans.run import LOAD_USER, Run
 from meterline.plans.warehouse import Warehouse
 from meterline.quality.checks import raw_checks, run_checks
 from meterline.session import start_local_session, start_session
@@ -56,9 +56,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load everything that is pending, from the raw tables to the daily table."""
-    waits = {"wait_for_records": options.wait_for_records, "wait_for_regions": options.wait_for_regions}
-    run = _run(spark, options)
-    run_loads(run.sources, run.warehouse, run.run_id, options.groups, **waits)
+    with _run(spark, options) as run:
+        load_pending(run, options.groups, options.wait_for_records, options.wait_for_regions)
 
 
 def _hourly(spark: SparkSession, options: Options) -> None:
@@ -76,7 +75,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _repair(spark: SparkSession, options: Options) -> None:
     """Add the pairs that were missed because a row was filed hours late or early."""
     with _run(spark, options) as run:
-        run.each_region(repair_late_rows, options.since or options.seed_hour)
+        run.each_region(repair_late_rows, options.since or options.seed_hour, options.reach)
 
 
 def _resync(spark: SparkSession, options: Options) -> None:
@@ -112,7 +111,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _run(spark: SparkSession, options: Options) -> Run:
     warehouse = Warehouse(spark, options.warehouse, options.seed_hour)
-    return Run(Sources(spark, options.raw, options.regions), warehouse, options.run_id or str(uuid.uuid4()))
+    return Run(Sources(spark, options.raw, options.regions), warehouse, options.run_id, options.load_user)
 
 
 def _label(text: str) -> str:
@@ -142,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--warehouse", required=True, help="folder of the loaded tables, or catalog:<namespace>")
     writing.add_argument("--regions", nargs="+", default=REGIONS, help="each has a table flowlog_<region>")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
-    loading.add_argument("--run-id", help="stamped on rows, control rows and audit rows; by default a new one")
+    loading.add_argument("--run-id", default=str(uuid.uuid4()), help="stamped on rows, control rows and audit rows")
+    loading.add_argument("--load-user", default=LOAD_USER, help="stamped on rows")
     loading.add_argument("--seed-hour", type=_label, default=SEED_HOUR, help="where a target without history starts")
 
     parser = argparse.ArgumentParser(prog="meterline", description="Load and query the usage warehouse.")
@@ -163,8 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill)
     backfill.add_argument("--first", type=_label, default=EARLIEST_HOUR)
     backfill.add_argument("--last", type=_label, default=LATEST_HOUR)
-    for name, action in (("repair", _repair), ("resync", _resync)):
-        command(name, action).add_argument("--since", type=_label, help="first hour to look at; by default the seed")
+    repair = command("repair", _repair)
+    repair.add_argument("--reach", type=int, metavar="HOURS", help="seek records only this far from the hours")
+    for correction in (repair, command("resync", _resync)):
+        correction.add_argument("--since", type=_label, help="first hour to look at; by default the seed")
     command("check", _check)
 
     stream = command("stream", _stream, writing)

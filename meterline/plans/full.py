@@ -16,27 +16,26 @@ from meterline.sources.raw import Sources
 GROUPS = ("hourly", "daily")
 
 
-def run_loads(
-    sources: Sources,
-    warehouse: Warehouse,
-    run_id: str,
-    groups: Collection[str] = GROUPS,
-    *,
-    wait_for_records: bool = False,
-    wait_for_regions: bool = False,
+def run_loads(sources: Sources, warehouse: Warehouse, run_id: str, groups: Collection[str] = GROUPS) -> None:
+    """Load whatever is pending in the given groups of steps, audited as a run of its own."""
+    with Run(sources, warehouse, run_id) as run:
+        load_pending(run, groups)
+
+
+def load_pending(
+    run: Run, groups: Collection[str] = GROUPS, wait_for_records: bool = False, wait_for_regions: bool = False
 ) -> None:
-    """Load whatever is pending in the given groups of steps. With nothing pending, no data rows are added.
+    """Run the given groups of steps. With nothing pending, no data rows are added.
 
     An hour that is loaded before the next hour's records have come lacks the matches with them; with
     `wait_for_records` it stays pending until then. For `wait_for_regions` see `run_daily`.
     """
     if not set(groups) <= set(GROUPS):
         raise ValueError(f"groups must be among {GROUPS}, not {tuple(groups)}")
-    with Run(sources, warehouse, run_id) as run:
-        if "hourly" in groups:
-            _catch_up_regions(run, wait_for_records)
-        if "daily" in groups:
-            run_daily(run, wait_for_regions)
+    if "hourly" in groups:
+        _catch_up_regions(run, wait_for_records)
+    if "daily" in groups:
+        run_daily(run, wait_for_regions)
 
 
 def _catch_up_regions(run: Run, wait_for_records: bool) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOUR, compact_second, hour_label, label_hour, period_of, spaced_second
-from meterline.functions.hours import EARLIEST_HOUR, HourRange, hour_number
+from meterline.functions.hours import ALL_HOURS, EARLIEST_HOUR, HourRange, hour_number
 from meterline.operators.matching import LABEL_REACH_HOURS, as_matches, pair_up
 from meterline.operators.merge import with_partitions
 from meterline.operators.prepare import with_parsed
@@ -40,17 +40,19 @@ def missed_pairs(flows: DataFrame, records: DataFrame, hours: HourRange) -> Data
     return as_matches(missed.withColumn("event_date_hour", hour_label(F.col("flow_hour"))))
 
 
-def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR) -> DataFrame:
+def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR, reach_hours: int | None = None) -> DataFrame:
     """Add the missed pairs of a region's loaded hours to its table, under their flows' labels, and return them.
 
     They are stamped as the step `<target>_repair` and replace the rows of earlier repairs, while loaded rows keep
     their stamps. Only hours that lack a pair are rewritten. `resync` passes the change on.
+    Records are sought in all partitions, or only within `reach_hours` of the repaired hours.
     """
     target, table = joined_target(region), run.warehouse.joined(region)
     with run.step(f"{target}_repair") as step:
         loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
         busy = HourRange(min(stored_hours(table, loaded), default=loaded.last), loaded.last).widened(_MARGIN_HOURS)
-        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.records(), busy)
+        sought = ALL_HOURS if reach_hours is None else loaded.widened(reach_hours)
+        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.within(sought).records(), busy)
         missed, hours = with_partitions(pairs, "event_date_hour")
 
         stored, by_repair = table.read_partitions(hours), F.col("job_id").endswith(f".{step.name}")

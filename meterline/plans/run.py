@@ -28,6 +28,8 @@ _log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+LOAD_USER = "etl_user"
+
 # The audit table counts rows in 32 bits; a larger load is recorded as this many.
 _MAX_AUDITED_ROWS = 2**31 - 1
 
@@ -62,7 +64,7 @@ class Run:
     sources: Sources
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    load_user: str = "etl_user"
+    load_user: str = LOAD_USER
     steps: list[Step] = field(default_factory=list, init=False)
     _recording: Lock = field(default_factory=Lock, init=False, repr=False)
 

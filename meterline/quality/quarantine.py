@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import compact_second, label_hour, spaced_second
 from meterline.functions.measures import filled, flow_bytes, total
+from meterline.operators.layout import laid_out_by_hour
 from meterline.operators.prepare import RECORD_COLUMNS
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
@@ -41,14 +42,12 @@ def record_faults() -> Column:
 
 def quarantine_flows(warehouse: Warehouse, flows: DataFrame) -> tuple[Table, Table]:
     """Append flows to the clean table or, with their `verdict`, to the quarantine. Returns the two tables."""
-    judged = flows.withColumn("verdict", flow_verdict())
-    return _split(warehouse, "flows", judged, "verdict", PASSED)
+    return _split(warehouse, "flows", flows, "verdict", flow_verdict(), PASSED)
 
 
 def quarantine_records(warehouse: Warehouse, records: DataFrame) -> tuple[Table, Table]:
     """Append records to the clean table or, with their `faults`, to the quarantine. Returns the two tables."""
-    judged = records.select(*RECORD_COLUMNS, record_faults().alias("faults"))
-    return _split(warehouse, "quota_records", judged, "faults", "")
+    return _split(warehouse, "quota_records", records.select(*RECORD_COLUMNS), "faults", record_faults(), "")
 
 
 def flow_validation_quarantine(spark: SparkSession, raw_location: str) -> DataFrame:
@@ -66,14 +65,16 @@ def quota_validation_quarantine(spark: SparkSession, raw_location: str) -> DataF
     return quarantine.read()
 
 
-def _split(warehouse: Warehouse, name: str, judged: DataFrame, finding: str, passed: str) -> tuple[Table, Table]:
-    passing = judged.where(F.col(finding) == passed).drop(finding)
-    clean = warehouse.table(f"clean_{name}", passing.schema, "event_date_hour")
-    quarantine = warehouse.table(f"quarantined_{name}", judged.schema)
+def _split(
+    warehouse: Warehouse, name: str, rows: DataFrame, column: str, finding: Column, passed: str
+) -> tuple[Table, Table]:
+    failing = rows.withColumn(column, finding).where(F.col(column) != passed)
+    clean = warehouse.table(f"clean_{name}", rows.schema, "event_date_hour")
+    quarantine = warehouse.table(f"quarantined_{name}", failing.schema)
     all_at_once(
         warehouse.spark,
-        lambda: clean.append(clean.clustered(passing)),
-        lambda: quarantine.append(quarantine.clustered(judged.where(F.col(finding) != passed))),
+        lambda: clean.append(laid_out_by_hour(rows).where(finding == passed)),
+        lambda: quarantine.append(quarantine.clustered(failing)),
     )
     return clean, quarantine
 

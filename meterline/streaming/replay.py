@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +47,15 @@ def replay(
     tables = {name: rows for name, rows in tables.items() if (records if name == QUOTA_TABLE else flows)}
     folder = new_workspace(spark, "replay")
     sizes = _label_sizes(tables)
-    per_lane = rows_per_lane(spark, sum(size.rows for size in sizes))
-    feeds = Feeds(spark, f"{folder}/feeds", sources.regions, thin_copies=any(size.peak > per_lane for size in sizes))
+    all_rows = sum(size.rows for size in sizes)
+    crowded = max((size.peak for size in sizes), default=0) > rows_per_lane(spark, all_rows)
+    feeds = Feeds(spark, f"{folder}/feeds", sources.regions, thin_copies=crowded)
     live = Live(feeds, Warehouse(spark, f"{folder}/tables"), f"{folder}/checkpoints", history=sources)
 
+    count = max(deliveries, math.ceil(all_rows / (_MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    parts = cut_labels({size.event_date_hour: size.rows for size in sizes}, count)
+    ranges = [F.col("event_date_hour").between(part[0], part[-1]) for part in parts] or [F.lit(False)]
     writer = None
-    ranges = _label_ranges(spark, {size.event_date_hour: size.rows for size in sizes}, deliveries)
     for number, labels in enumerate(ranges, start=1):
         _deliver(feeds, tables, labels)
         flushing = flush and number == len(ranges)
@@ -67,6 +68,19 @@ def replay(
     return live.warehouse
 
 
+def cut_labels(sizes: Mapping[str, int], count: int) -> list[list[str]]:
+    """Cut labels into `count` consecutive parts of about equally many rows, or into single ones if there are fewer."""
+    parts, part, part_rows, rows_left = [], [], 0, sum(sizes.values())
+    for taken, (label, rows) in enumerate(sizes.items(), start=1):
+        part.append(label)
+        part_rows += rows
+        parts_left = count - len(parts)
+        if part_rows * parts_left >= rows_left or len(sizes) - taken < parts_left:
+            parts.append(part)
+            part, part_rows, rows_left = [], 0, rows_left - part_rows
+    return parts
+
+
 def _label_sizes(tables: Mapping[str, DataFrame]) -> list[Row]:
     """Each label, in order as text, with its `rows` and the `peak` that one subscriber has of them."""
     keys = ["event_date_hour", "tokenized_msisdn"]
@@ -75,16 +89,6 @@ def _label_sizes(tables: Mapping[str, DataFrame]) -> list[Row]:
     return sorted(labels.collect())
 
 
-def _label_ranges(spark: SparkSession, sizes: Mapping[str, int], at_least: int) -> list[Column]:
-    """Filters that cut the labels into consecutive ranges with about equally many rows."""
-    rows = sum(sizes.values())
-    count = max(at_least, math.ceil(rows / (_MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
-    parts = defaultdict(list)
-    for label, reached in zip(sizes, accumulate(sizes.values()), strict=True):
-        parts[(reached - 1) * count // rows].append(label)
-    return [F.col("event_date_hour").between(part[0], part[-1]) for part in parts.values()] or [F.lit(False)]
-
-
 def _deliver(feeds: Feeds, tables: Mapping[str, DataFrame], labels: Column) -> None:
     side_by_side(feeds.spark, lambda name: feeds.deliver(name, tables[name].where(labels)), tables)
 

@@ -24,6 +24,8 @@ def test_a_correction_of_the_raw_tables_reaches_the_daily_table(command, warehou
     assert command("backfill", "--first", label(1)) == command("resync") == 0
     assert rows_of(warehouse.daily.read(), "vol_inc", "quota_usage") == [(105, 14)]
 
+    assert command("repair", "--reach", "7") == 0
+    assert warehouse.joined("north").read().count() == 2
     assert command("repair") == command("resync") == 0
     assert rows_of(warehouse.daily.read(), "vol_inc", "quota_usage") == [(210, 16)]
 

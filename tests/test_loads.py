@@ -14,7 +14,7 @@ from meterline.operators.matching import all_matches
 from meterline.plans.audit import append_results
 from meterline.plans.daily import load_daily, load_union, run_daily
 from meterline.plans.drills import Interrupted, InterruptedRun
-from meterline.plans.full import run_loads
+from meterline.plans.full import load_pending, run_loads
 from meterline.plans.hourly import backfill, catch_up, load_next_hour, load_while_matched, run_hourly
 from meterline.plans.repair import repair_late_rows
 from meterline.plans.resync import resync
@@ -141,7 +141,8 @@ def test_no_results_create_the_audit_table_and_write_nothing_more(spark, empty,
 
 
 def test_a_load_can_wait_for_the_records_of_the_next_hour(traffic, warehouse):
-    run_loads(traffic([0, 1, 2]), warehouse, "run", groups=["hourly"], wait_for_records=True)
+    with Run(traffic([0, 1, 2]), warehouse) as run:
+        load_pending(run, ["hourly"], wait_for_records=True)
     assert stored_hours(warehouse.joined("north")) == labels(0, 1)
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from meterline.scratch import materialize, new_workspace, shared_folder
+from tests.comparison import rows_of
 
 
 def test_checkpoints_and_workspaces_go_to_the_folder_that_the_session_names(spark):
@@ -15,6 +16,17 @@ def test_checkpoints_and_workspaces_go_to_the_folder_that_the_session_names(spar
     assert len(workspaces) == 2 and all(path.startswith(folder) for path in workspaces)
 
 
+def test_materialized_rows_outlive_all_shuffle_output_and_cached_blocks(spark):
+    rows = materialize(spark.range(50).repartition(3).selectExpr("id", "reflect('java.lang.Math', 'random') AS luck"))
+    before = rows_of(rows)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert rows_of(rows) == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import period_of
+from meterline.operators.layout import laid_out_by_hour
 from meterline.operators.sequences import exact_median, runs, with_previous, with_rank
 from meterline.operators.skew import MAX_BROADCAST_SETTING, Lanes, look_up, with_group_aggregate
 from meterline.sources.schemas import LONG, TEXT, schema
@@ -76,3 +77,21 @@ def test_runs(rows, chunk):
     following = [after[2][0] if after[0] == run[0] else None for run, after in zip(grouped, grouped[1:])]
     expected = [(*run[:2], run[2][0], end, len(run[2])) for run, end in zip(grouped, [*following, None], strict=True)]
     assert_same_rows(rows_of(runs(rows, ["key"], "step", period_of("step", chunk), "value")), expected)
+
+
+def scan(spark, label):
+    """1,000 rows in each of many tasks, whose only column is a label computed from their `id`."""
+    tasks = max(16, spark.sparkContext.defaultParallelism)
+    return spark.range(1000 * tasks, numPartitions=tasks).selectExpr(f"string({label}) AS event_date_hour")
+
+
+def test_rows_that_are_stored_by_hour_are_not_shuffled(spark):
+    assert "Exchange" not in plan_of(laid_out_by_hour(scan(spark, "id div 700")))
+
+
+def test_mixed_rows_are_gathered_by_hour_but_an_hour_of_copies_is_split(large):
+    rows = scan(large, "if(id % 3 = 0, -1, id % 997)")
+    placed = laid_out_by_hour(rows).withColumn("task", F.spark_partition_id())
+    tasks_of = dict(placed.groupBy("event_date_hour").agg(F.count_distinct("task")).collect())
+    assert tasks_of.pop("-1") > 8 and set(tasks_of.values()) == {1}
+    assert rows_of(placed, "event_date_hour") == rows_of(rows)

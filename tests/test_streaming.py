@@ -12,6 +12,7 @@ from meterline.sources.tables import local_rows
 from meterline.streaming import alerts, dedupe, joins, sessions, windows
 from meterline.streaming.feeds import Feeds
 from meterline.streaming.live import Live
+from meterline.streaming.replay import cut_labels
 from tests.comparison import rows_of
 from tests.made_up import at, flow, label, record
 
@@ -111,3 +112,17 @@ def test_late_records_move_and_withdraw_an_alert(live):
     for news, reached in steps:
         feed(live, alerts.usage_alerts, records=[news])
         assert rows_of(alerts.alerts_table(live.warehouse).read(), "threshold", "reached_ts") == [(10_000_000, reached)]
+
+
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ([1, 1, 1, 1, 1, 1], ["ab", "cd", "ef"]),
+        ([99, 1, 1, 1, 1], ["a", "bc", "de"]),
+        ([1, 1, 1, 99], ["ab", "c", "d"]),
+        ([5, 5], ["a", "b"]),
+        ([], []),
+    ],
+)
+def test_a_replay_has_several_deliveries_even_if_one_label_has_most_rows(sizes, expected):
+    assert ["".join(part) for part in cut_labels(dict(zip("abcdef", sizes)), 3)] == expected
