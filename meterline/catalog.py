@@ -1,4 +1,4 @@
-"""Finding the package's queries: its public functions that take `(spark, raw_location)` and return a DataFrame."""
+"""Finding the warehouse's queries: public functions that take `(spark, raw_location)` and return a DataFrame."""
 
 from __future__ import annotations
 
@@ -9,15 +9,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import meterline
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("assurance", "learning", "operations", "operators", "plans", "quality", "reports", "streaming")
+
 
 def all_queries() -> dict[str, Query]:
     """Every query by the name of its function, in the order of the modules."""
     found = {}
-    for module in pkgutil.walk_packages(meterline.__path__, "meterline."):
+    packages = [importlib.import_module(f"meterline.{name}") for name in _PACKAGES]
+    modules = [one for package in packages for one in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    for module in modules:
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             takes = list(inspect.signature(function).parameters)[:2]
             if function.__module__ == module.name and not name.startswith("_") and takes == ["spark", "raw_location"]:
