@@ -6,13 +6,15 @@ DuckDB, favour clarity over speed, and build on the common table expressions in
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL that states a query's result over views named after the raw tables, or None if there is none."""
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_prepared_rows(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 

@@ -37,7 +37,7 @@ def large(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the generated tables at the scales sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")

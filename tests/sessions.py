@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.skew import MAX_BROADCAST_SETTING, ROWS_PER_LANE_SETTING
@@ -20,3 +23,21 @@ def as_if_large(spark: SparkSession) -> SparkSession:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block ends, has the plan of everything that ran in it: writes and checkpoints too."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found.toVector().reverse())
+
+    plans, latest = [], next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    for execution in executions():
+        if execution.executionId() <= latest:
+            break
+        plans.insert(0, execution.physicalPlanDescription())
+    assert plans
