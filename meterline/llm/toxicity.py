@@ -38,7 +38,6 @@ CUES = {
 
 _STEM_LENGTHS = range(3, 9)
 _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
-_SHORTEST_PASSAGE = 100
 # Twice the log-likelihood ratio that makes a stem a feature. Chance reaches it for about one stem in a million.
 _LEAST_EVIDENCE = 24.0
 _LEAST_LIFT = 2.0
@@ -196,15 +195,13 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _passages(texts: pa.Array, stems: Sequence[str]) -> tuple[Passages, np.ndarray]:
     """The passages of some texts, and the texts' offsets among them.
 
-    A feature is the root of the number of different words with a stem, per hundred words of the passage.
+    A feature is the root of the number of different words with a stem in the passage.
     """
     words, wanted = _plain_words(texts), pa.array(stems, pa.string())
     found = np.column_stack([pc.index_in(stem, wanted).fill_null(-1).to_numpy() for stem in _stems(words.distinct)])
     passages, codes, offsets = _words_by_passage(words, np.flatnonzero((found.max(axis=1) >= 0)[words.codes]))
     cells, counts = np.unique((passages[:, None] << 32 | found[codes])[found[codes] >= 0], return_counts=True)
-    rows, lengths = cells >> 32, (np.diff(words.offsets) / np.diff(offsets)).repeat(np.diff(offsets))
-    values = np.sqrt(100 * counts / np.maximum(lengths[rows], _SHORTEST_PASSAGE))
-    return Passages(int(offsets[-1]), rows, cells & 0xFFFFFFFF, values), offsets
+    return Passages(int(offsets[-1]), cells >> 32, cells & 0xFFFFFFFF, np.sqrt(counts)), offsets
 
 
 def _described_passages(texts: pa.Array, stems: Sequence[str]) -> pa.Array:
