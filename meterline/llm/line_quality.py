@@ -26,6 +26,9 @@ from meterline.llm.workers import map_texts
 _CHAIN_LINES = 32
 _FEATURES = 14
 
+# Shares are taken as if every line had a few ordinary words more, so that one odd word does not condemn a short line.
+_ORDINARY_WORDS, _ORDINARY_LENGTH = 4, 5
+
 
 @dataclass(frozen=True)
 class LineModel:
@@ -143,7 +146,7 @@ def _features(lines: pa.Array) -> np.ndarray:
     distinct, codes, sizes = words.distinct, words.codes, np.diff(words.offsets)
     owners, lengths = np.arange(len(lines)).repeat(sizes), pc.utf8_length(distinct).to_numpy()
     plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
-    marked = distinct.filter(~plain)
+    marked, damped = distinct.filter(~plain), sizes + _ORDINARY_WORDS
 
     def having(pattern: str) -> np.ndarray:
         found = np.zeros(len(distinct), bool)
@@ -152,11 +155,11 @@ def _features(lines: pa.Array) -> np.ndarray:
 
     def repeated_share(line_of: np.ndarray, items: np.ndarray) -> np.ndarray:
         ordered = np.sort(line_of << 32 | items & 0xFFFFFFFF)
-        return np.bincount(ordered[1:][np.diff(ordered) == 0] >> 32, minlength=len(lines)) / sizes
+        return np.bincount(ordered[1:][np.diff(ordered) == 0] >> 32, minlength=len(lines)) / damped
 
     closing = having(r"[\pL\pN][.!?。][\"'”’»)]?$")
     shapes = [
-        plain,
+        ~plain,
         closing,
         lengths <= 3,
         pc.utf8_is_upper(distinct).to_numpy(zero_copy_only=False) & (lengths > 1),
@@ -168,12 +171,12 @@ def _features(lines: pa.Array) -> np.ndarray:
     inside = owners[1:] == owners[:-1]
     pair_lines, earlier, later = owners[1:][inside], codes[:-1][inside].astype(np.int64), codes[1:][inside]
     columns = [
-        *(words.sums(shape) / sizes for shape in shapes),
+        *(words.sums(shape) / damped for shape in shapes),
         closing[codes[words.offsets[1:] - 1]],
-        np.bincount(pair_lines[earlier == later], minlength=len(lines)) / sizes,
+        np.bincount(pair_lines[earlier == later], minlength=len(lines)) / damped,
         repeated_share(owners, codes.astype(np.int64)),
         repeated_share(pair_lines, np.unique(earlier << 32 | later, return_inverse=True)[1]),
-        np.log(words.sums(lengths) / sizes) / 2,
+        np.log((words.sums(lengths) + _ORDINARY_WORDS * _ORDINARY_LENGTH) / damped) / 2,
         np.log(np.minimum(sizes, 256)) / 4,
     ]
     return np.column_stack(columns)
