@@ -53,7 +53,7 @@ def byte_pairs(data: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: the `distinct` ones, each occurrence as one of their `codes`, and the texts' `offsets`."""
+    """The words of some texts: the `distinct` ones, the occurrences as their `codes`, and the texts' `offsets`."""
 
     distinct: pa.Array
     codes: np.ndarray

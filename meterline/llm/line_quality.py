@@ -89,7 +89,7 @@ def fit_line_model(
 def fit_chains(features: np.ndarray, good: np.ndarray, offsets: np.ndarray, penalty: float) -> LineModel:
     """The model under which the labels of the chains are likeliest, less `penalty` times half its squared weights."""
     neighbours = _neighbours(offsets)
-    inner = np.flatnonzero(neighbours[2] != neighbours[1])
+    inner, last = np.flatnonzero(neighbours[2] != neighbours[1]), offsets[1:] - 1
     agreeing = np.count_nonzero(good[inner] == good[inner + 1])
     centre = features.sum(axis=0) / max(len(features), 1)
     centred = features - centre
@@ -98,8 +98,8 @@ def fit_chains(features: np.ndarray, good: np.ndarray, offsets: np.ndarray, pena
         model = LineModel(point[:-2].reshape(3, -1), *point[-2:])
         evidence = model._evidence(centred, neighbours)
         from_before, from_after = _messages(evidence, model.agreement, offsets)
-        forward, backward = (from_before + evidence), (evidence + from_after)[inner + 1]
-        normalizer = np.logaddexp(model.agreement, forward[inner]).sum() + np.logaddexp(0, forward[offsets[1:] - 1]).sum()
+        forward, backward = from_before + evidence, (evidence + from_after)[inner + 1]
+        normalizer = np.logaddexp(model.agreement, forward[inner]).sum() + np.logaddexp(0, forward[last]).sum()
         agree = model.agreement + np.logaddexp(0, forward[inner] + backward) - np.logaddexp(forward[inner], backward)
         surplus = sigmoid(forward + from_after) - good
         by_weight = [np.bincount(lines, surplus, len(good)) @ centred for lines in neighbours]

@@ -1,8 +1,8 @@
 """SentencePiece encoding by a max-plus parallel scan, and decoding.
 
 The encoding of a text is the best path through its lattice of pieces. A giant text is cut into chunks of equal length,
-wherever that falls, and the chunks are spread over the cluster. Each yields a transfer matrix: the best score from every
-state at its start to every state at its end. In the max-plus semiring these multiply associatively, so a tree of
+wherever that falls, and the chunks are spread over the cluster. Each yields a transfer matrix: the best score from
+every state at its start to every state at its end. In the max-plus semiring these multiply associatively, so a tree of
 products finds the states on the best path, and then every chunk traces its own part of it. A text that fits one chunk
 has only one state at either end, and is traced where it is read.
 """
@@ -138,7 +138,7 @@ def best_states(matrices: list, entry: int, leaving: int) -> list[int]:
 
 
 class Chunk(NamedTuple):
-    """The characters from `start` to `stop` of a `text` that has some more on both sides, and the states at its ends."""
+    """The characters from `start` to `stop` of a `text` with margins on both sides, and the states at its ends."""
 
     text: str
     start: int
@@ -181,7 +181,8 @@ class PieceModel:
         text, start, stop, *_ = chunk
         if not (barriers := self._outer_barriers(chunk)):
             return self._lattice.transfer(text, start, stop)
-        return max_plus(self._lattice.transfer(text, start, barriers[0]), self._lattice.transfer(text, barriers[1], stop))
+        first, last = barriers
+        return max_plus(self._lattice.transfer(text, start, first), self._lattice.transfer(text, last, stop))
 
     def trace(self, chunks: Iterable[Chunk]) -> pa.Array:
         """The ids of the pieces that start in each chunk. Between barriers each distinct word is traced only once."""

@@ -61,8 +61,8 @@ def document_token_counts(
 ) -> DataFrame:
     """Per document its bytes, its tokens, and whether they are more than a context of `limit` holds."""
     counted = with_token_counts(read_table(spark, corpus, "documents"), tokenizer_file(BYTE_PAIR_FILE, tokenizers))
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
@@ -83,8 +83,8 @@ def nearest_embeddings(spark: SparkSession, corpus: str, k: int = 5, query_every
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document its quality `score`, the `predicted` label, and whether it was `held_out` from training."""
-    docs = read_table(spark, corpus, "documents")
-    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_model(spark, corpus).score(docs).alias("score"))
+    docs, model = read_table(spark, corpus, "documents"), quality_model(spark, corpus)
+    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score(docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 

@@ -95,7 +95,7 @@ class PivotIndex:
         unbounded = asked.withColumn("floor", F.lit(-math.inf))
         near = materialize(_best(self._probe(self._send(unbounded, home=True), k, skip_own, annulus_rows), k))
 
-        floors = near.where(F.col("rank") == k).select("query_id", F.col("score").cast("double")).toDF("vec_id", "floor")
+        floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
         bounded = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
         far = self._probe(self._send(bounded, home=False), k, skip_own, annulus_rows)
         return _best(near.drop("rank").unionByName(far), k)
@@ -209,7 +209,7 @@ class _Leaders:
 def _bounds(
     queries: np.ndarray, apart: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
 ) -> np.ndarray:
-    """The most that each query can score in each annulus, from 2 q·x = |q|² + |x|² - |q - x|² and from q·x ≤ |q| |x|."""
+    """The most that each query can score in each annulus, from 2 q·x = |q|² + |x|² - |q - x|² and q·x ≤ |q| |x|."""
     lengths = np.linalg.norm(queries, axis=1)[:, None]
     gaps = np.maximum(np.maximum(apart - outer, inner - apart), 0)
     most = np.minimum((lengths**2 + longest**2 - gaps**2) / 2, lengths * longest)

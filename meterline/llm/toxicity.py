@@ -217,7 +217,7 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 def _words_by_passage(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut each text into passages of equal length. Returns the different passages and codes at `places`, and offsets."""
+    """The different pairs of passage and word at `places`, and the texts' offsets among their equal passages."""
     sizes = np.diff(words.offsets)
     parts = -(-sizes // PASSAGE_WORDS)
     offsets, texts = offsets_of(parts), np.searchsorted(words.offsets, places, "right") - 1

@@ -49,7 +49,8 @@ def test_altered_texts_match_exactly_as_far_as_they_contain_the_template(spark):
 
 def test_odd_long_and_repeated_rows(spark):
     notice = "All rights reserved."
-    rows = [*enumerate([*ODD_TEXTS, f"{prose(1, 300_000)} {notice}", notice * 5000]), (None, notice), *[(99, notice)] * 2]
+    texts = [*ODD_TEXTS, f"{prose(1, 300_000)} {notice}", notice * 5000]
+    rows = [*enumerate(texts), (None, notice), *[(99, notice)] * 2]
     assert len(expected := brute_force(rows)) == 5
     assert_same_rows(rows_of(scan_licenses(documents(spark, rows))), expected)
 

@@ -30,7 +30,8 @@ def model(spark):
 
 def test_forward_backward_gives_the_marginals_of_all_labellings():
     dice = np.random.default_rng(0)
-    model, features, offsets = LineModel(dice.normal(size=(3, 2)), 0.3, 1.2), dice.normal(size=(11, 2)), [0, 6, 6, 7, 11]
+    model = LineModel(dice.normal(size=(3, 2)), 0.3, 1.2)
+    features, offsets = dice.normal(size=(11, 2)), [0, 6, 6, 7, 11]
     chains = [labelling_probabilities(model, part) for part in np.split(features, offsets) if len(part)]
     expected = np.concatenate([probabilities @ labellings for labellings, probabilities in chains])
     assert model.marginals(features, np.array(offsets)) == pytest.approx(expected)
@@ -39,7 +40,8 @@ def test_forward_backward_gives_the_marginals_of_all_labellings():
 def test_training_recovers_the_model_that_made_the_labels():
     dice = np.random.default_rng(0)
     true, features = LineModel(np.array([[0.8], [-1.5], [0.0]]), 0.4, 1.0), dice.normal(1, size=(3000, 5, 1))
-    drawn = [dice.choice(labellings, p=p) for labellings, p in (labelling_probabilities(true, part) for part in features)]
+    chains = (labelling_probabilities(true, part) for part in features)
+    drawn = [dice.choice(labellings, p=probabilities) for labellings, probabilities in chains]
     found = fit_chains(features.reshape(-1, 1), np.concatenate(drawn) == 1, np.arange(0, 15_001, 5), penalty=0.1)
     assert [*found.weights.ravel(), found.bias, found.agreement] == pytest.approx([0.8, -1.5, 0, 0.4, 1], abs=0.1)
 

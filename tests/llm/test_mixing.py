@@ -76,7 +76,7 @@ def test_the_seed_alone_decides_which_documents_are_drawn(spark):
 
 
 def test_odd_rows_and_weights(large):
-    taken = [(1, "a b", "en", "a"), (1, "a b", "en", "a"), (None, "c d", "en", "a,a"), (2, prose(1, 200_000), "en", "a")]
+    taken = [*[(1, "a b", "en", "a")] * 2, (None, "c d", "en", "a,a"), (2, prose(1, 200_000), "en", "a")]
     left = [(3, None, "en", "a"), (4, " ", "en", "a"), (5, "e", "en", None), (6, "f", "en", "b"), (7, "g", "en", "c")]
     docs = documents(large, taken + left)
     mixed = plan(docs, [("a", 1.0), ("a", None), ("b", -1.0), ("absent", 9.0)], budget=2 * 200_006).rows(docs)
@@ -97,7 +97,8 @@ def test_every_generated_source_is_within_half_a_document_of_its_target(spark, g
     assert [row[:2] for row in found] == [(doc_id, len(text.encode().split())) for doc_id, text, _ in docs]
     targets = {}
     for source in {source for _, _, source in docs}:
-        _, sizes, (source_size, *_), (targets[source], *_), taken = zip(*(r for r, d in zip(found, docs) if d[2] == source))
+        own = [row for row, doc in zip(found, docs) if doc[2] == source]
+        _, sizes, (source_size, *_), (targets[source], *_), taken = zip(*own)
         assert source_size == sum(sizes) and abs(sum(taken) - targets[source]) <= max(sizes) / 2 + 1
         assert all(words in (0, size, 2 * size, 3 * size) for words, size in zip(taken, sizes))
     assert sum(targets.values()) == pytest.approx(sum(row[1] for row in found))

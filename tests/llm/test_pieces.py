@@ -37,7 +37,7 @@ def library_ids(path, texts):
 def scanned(model, text, chunk_chars):
     chunks = [Chunk(**chunk) for chunk in model.chunks(pa.array([text]), chunk_chars)[0].as_py()]
     states = best_states([model.transfer(chunk) for chunk in chunks], 0, 0)
-    bounded = [chunk._replace(entry=entry, leaving=leaving) for chunk, entry, leaving in zip(chunks, states, states[1:])]
+    bounded = [Chunk(*chunk[:3], *ends) for chunk, *ends in zip(chunks, states, states[1:])]
     return tuple(model.trace(bounded).flatten().to_pylist())
 
 
@@ -67,7 +67,8 @@ def test_odd_and_repeated_rows_through_a_tree_of_several_levels(large, piece_fil
     docs = documents(large, rows)
     encoded = encode_pieces(docs, piece_file, chunk_chars=50, fan_in=5)
     assert encoded.columns == docs.drop("text").columns
-    expected = [(doc_id, ids, "own") for (doc_id, _), ids in zip(rows, library_ids(piece_file, [row[1] for row in rows]))]
+    doc_ids, texts = zip(*rows)
+    expected = [(doc_id, ids, "own") for doc_id, ids in zip(doc_ids, library_ids(piece_file, texts))]
     assert rows_of(encoded, "doc_id", "ids", "place") == expected
 
 

@@ -34,7 +34,9 @@ def test_every_stage_takes_effect(spark, corpus, piece_file):
     assert all(list(ids) == library.encode(TEXTS[doc_id]) for doc_id, _, ids in found)
 
 
-@pytest.mark.parametrize(("stage", "rejected"), [(corpus_pipeline.keep_good_quality, 0), (corpus_pipeline.drop_toxic, 1)])
+@pytest.mark.parametrize(
+    ("stage", "rejected"), [(corpus_pipeline.keep_good_quality, 0), (corpus_pipeline.drop_toxic, 1)]
+)
 def test_a_filter_drops_what_it_rejects_and_nothing_else(spark, corpus, stage, rejected):
     kept = stage(spark, documents(spark, enumerate(TEXTS)), corpus)
     assert rows_of(kept, "doc_id") == [(n,) for n in range(200) if n % 10 != rejected]

@@ -31,7 +31,8 @@ def brute_force(matrix, queries, k):
 
 def clustered(dice, count=900):
     centres = dice.normal(size=(6, 8))
-    return (1000 * centres / np.linalg.norm(centres, axis=1)[:, None])[np.arange(count) % 6] + dice.normal(size=(count, 8)) * 9
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    return centres[np.arange(count) % 6] + dice.normal(size=(count, 8)) * 9
 
 
 SHAPES = {
@@ -76,6 +77,7 @@ def test_odd_vectors(spark):
 
 
 def test_the_query_meets_its_definition(spark, generated, tmp_path):
-    odd = [(0, [0.5, -0.001]), (50, None), (100, [math.nan, 1]), (150, [0, 0]), (1, [1, None]), (2, [1, 1]), (3, [1, 1])]
+    queries = [(0, [0.5, -0.001]), (50, None), (100, [math.nan, 1]), (150, [0, 0])]
+    odd = [*queries, (1, [1, None]), (2, [1, 1]), (3, [1, 1])]
     for corpus in (generated, write_corpus(tmp_path, embeddings=odd)):
         assert rows_of(nearest_embeddings(spark, corpus)) == defined_rows(nearest_embeddings, corpus) != []

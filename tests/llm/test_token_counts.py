@@ -38,7 +38,8 @@ def test_odd_long_and_repeated_rows_count_as_in_the_library(spark, byte_pair_fil
     docs = documents(spark, rows)
     counted = with_token_counts(docs, byte_pair_file)
     assert counted.columns == docs.columns and "Exchange" not in plan_of(counted)
-    assert rows_of(counted, "doc_id", "n_tokens") == [(None, 1)] * 2 + [*enumerate(library_counts(byte_pair_file, texts))]
+    expected = [(None, 1), (None, 1), *enumerate(library_counts(byte_pair_file, texts))]
+    assert rows_of(counted, "doc_id", "n_tokens") == expected
 
 
 def test_bytes_that_are_no_text_count_as_the_replacement_character(spark, byte_pair_file):

@@ -65,8 +65,8 @@ def test_tokens_are_read_counted_and_found_across_shards(written):
     tokens = [token for _, _, token in tape]
     assert rows_of(shards.tokens(5, 20_000)) == list(enumerate(tokens))[5:20_000]
     assert rows_of(shards.tokens(len(tape) - 1, len(tape) + 9)) == [(len(tape) - 1, END)]
-    assert rows_of(shards.counts([END, 13, 13, 50_000])) == [(token, tokens.count(token)) for token in (END, 13, 50_000)]
-    assert rows_of(shards.occurrences(13)) == [(place, *entry[:2]) for place, entry in enumerate(tape) if entry[2] == 13]
+    assert rows_of(shards.counts([END, 13, 13, 50_000])) == [(one, tokens.count(one)) for one in (END, 13, 50_000)]
+    assert rows_of(shards.occurrences(13)) == [(place, *one[:2]) for place, one in enumerate(tape) if one[2] == 13]
     assert rows_of(shards.occurrences(50_000)) == []
 
 

@@ -45,7 +45,8 @@ def test_odd_and_repeated_texts_are_harmless(spark, chain):
 
 @pytest.mark.parametrize("labels", [[], [(1, 1, 0)]])
 def test_without_a_toxic_example_nothing_is_flagged(spark, labels):
-    examples = labelled_examples(documents(spark, [(1, prose(1))]), spark.createDataFrame(table(labels, LABELS)), ["toxic"])
+    docs = documents(spark, [(1, prose(1))])
+    examples = labelled_examples(docs, spark.createDataFrame(table(labels, LABELS)), ["toxic"])
     assert likely(spark, fit_chain(examples), [laced(1, INSULTS)]) == [set()]
 
 
