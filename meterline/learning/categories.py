@@ -1,62 +1,64 @@
 """Filling in the application category of unclassified flows from their volumes and network attributes.
 
-The model is naive Bayes over banded inputs. Training is one count of flows per combination of bands and
-category, so it costs a single pass however many flows there are.
+The model is naive Bayes over banded inputs. Training is one count of flows per combination of bands and category, so it
+costs a single pass however many flows there are. The counts stay a table, for any number of categories and tag lists,
+and each different combination of inputs is scored once, by a join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.learning.vocabulary import commonest, position_in
+from meterline.functions.measures import best_by
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.raw import Sources
 
 TRAINED_BEFORE = "2024-02-06--00"
 
-# The model holds a number per category and hashed input, 16 MB at most. Rarer categories are never predicted.
-MAX_CATEGORIES = 256
-_HASHED_INPUTS = 2**13
-
-# Most hashed inputs never occur, so full smoothing would drown the small categories.
+# Most values never occur with a category, so full smoothing would drown the small categories.
 _SMOOTHING = 0.01
 
 _BANDS_PER_DOUBLING = 3
 _WELL_KNOWN_PORTS = 1024
 
+# The feature that every flow has.
+_ALWAYS = ""
+
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """The categories that can be predicted and the fitted stages, which are None if there was nothing to learn."""
+    """`weights` has what each `feature` adds to the log-probability of a `category`, for those seen together."""
 
-    categories: list[str]
-    stages: PipelineModel | None
+    weights: DataFrame
 
     @classmethod
     def train(cls, flows: DataFrame) -> CategoryModel:
         """Learn from flows that have a category."""
-        inputs = _inputs()
-        counts = materialize(flows.withColumns(inputs).groupBy("application_category", *inputs).count())
-        categories = commonest(counts, "application_category", MAX_CATEGORIES)
-        if not categories:
-            return cls(categories, None)
-        examples = counts.withColumn("label", position_in(categories, "application_category")).dropna(subset="label")
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_INPUTS)
-        bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        return cls(categories, Pipeline(stages=[hasher, bayes]).fit(examples))
+        count = F.col("count")
+        combinations = materialize(flows.groupBy(F.col("application_category").alias("category"), _inputs()).count())
+        features = combinations.select("category", "count", F.posexplode(_features()).alias("input", "feature"))
+        counts = materialize(features.groupBy("category", "input", "feature").agg(F.sum(count).alias("count")))
+        # One number per input.
+        values = [size for _, size in counts.groupBy("input").agg(F.count_distinct("feature")).collect()]
+
+        # A category starts as if it had never seen any of a flow's values, and gains for each that it has.
+        unseen = sum((F.log(_SMOOTHING / (count + _SMOOTHING * size)) for size in values), F.log(count))
+        sizes = combinations.groupBy("category").agg(F.sum(count).alias("count"))
+        starts = sizes.select(F.lit(_ALWAYS).alias("feature"), "category", unseen.alias("weight"))
+        return cls(starts.union(counts.select("feature", "category", F.log1p(count / _SMOOTHING))))
 
     def classify(self, flows: DataFrame) -> DataFrame:
-        """Add `predicted_category`. Null inputs are passed over, so every flow gets one if anything was learned."""
-        if self.stages is None:
-            return flows.withColumn("predicted_category", F.lit(None).cast("string"))
-        predicted = F.get(F.lit(self.categories), F.col("prediction").cast("int")).alias("predicted_category")
-        return self.stages.transform(flows.withColumns(_inputs())).select(*flows.columns, predicted)
+        """Add `predicted_category`. Null is a value like any other, so every flow gets one if anything was learned."""
+        described = flows.select("*", _inputs())
+        features = described.select("inputs").distinct().select("*", F.explode(F.array_append(_features(), _ALWAYS)))
+        terms = look_up(features.toDF("inputs", "feature"), self.weights, ["feature"])
+        scores = terms.groupBy("inputs", "category").agg(F.round(F.sum("weight"), 9).alias("score"))
+        best = scores.groupBy("inputs").agg(best_by(F.col("score"), "category").alias("predicted_category"))
+        return look_up(described, best, ["inputs"], "left").select(*flows.columns, "predicted_category")
 
 
 def flow_category_classifier(spark: SparkSession, raw_location: str, trained_before: str = TRAINED_BEFORE) -> DataFrame:
@@ -75,15 +77,23 @@ def flow_category_classifier(spark: SparkSession, raw_location: str, trained_bef
     )
 
 
-def _inputs() -> dict[str, Column]:
-    """Bytes sent enter as their ratio to bytes received, which unlike them is nearly independent of a flow's size."""
+def _inputs() -> Column:
+    """A flow's bands as one text, `inputs`.
+
+    Bytes sent enter as their ratio to bytes received, which unlike them is nearly independent of a flow's size.
+    """
     received, sent = F.log2("vol_inc"), F.log2("vol_out")
     bands = {
-        "size_band": F.floor(received * _BANDS_PER_DOUBLING / 2),
-        "direction_band": F.floor((sent - received) * _BANDS_PER_DOUBLING),
-        "sent_only_band": F.when(received.isNull(), F.floor(sent)),
-        "port_band": F.when(F.col("client_port") >= _WELL_KNOWN_PORTS, -1).otherwise(F.col("client_port")),
+        "size": F.floor(received * _BANDS_PER_DOUBLING / 2),
+        "direction": F.floor((sent - received) * _BANDS_PER_DOUBLING),
+        "sent_only": F.when(received.isNull(), F.floor(sent)),
+        "port": F.when(F.col("client_port") >= _WELL_KNOWN_PORTS, -1).otherwise(F.col("client_port")),
         "radio": F.upper("rat"),
         "tags": F.col("monitoring_key_tag"),
     }
-    return {name: band.cast("string") for name, band in bands.items()}
+    named = (F.concat_ws("=", F.lit(name), band.cast("string")) for name, band in bands.items())
+    return F.to_json(F.array(*named)).alias("inputs")
+
+
+def _features() -> Column:
+    return F.from_json("inputs", "array<string>")

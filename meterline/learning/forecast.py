@@ -9,17 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import hour_label
+from meterline.functions.clock import hour_label, period_of
 from meterline.functions.hours import hour_number
-from meterline.functions.measures import or_zero
+from meterline.functions.measures import or_zero, ratio
+from meterline.operators.grids import overall
+from meterline.operators.skew import keep_listed
 from meterline.reports.traffic import SERIES, hourly_category_counts, with_silent_hours
 from meterline.scratch import materialize
 from meterline.sources.raw import Sources
 
 FORECAST_DAY = "2024-02-06"
 
-# With this many days, the highest and the lowest are left out, so that one surge or outage does not count.
-_DAYS_TO_TRIM = 5
+# A day counts as history if it has flows in at least this part of the hours that the best covered day has them in.
+# A few stray rows under old labels do not make a day of silence that way.
+_LEAST_COVERAGE = 0.5
+
+# The typical count is the mean of these quantiles over the days: nearly as steady as the mean, and as little moved by a
+# surge or an outage as the median.
+_MIDDLE_QUANTILES = (0.25, 0.375, 0.5, 0.625, 0.75)
 
 # A series' own count and its part of the common one weigh the same when the history has this many flows in that hour.
 _EVEN_WEIGHT_FLOWS = 1000
@@ -38,23 +45,25 @@ def hourly_traffic_forecast(spark: SparkSession, raw_location: str, day: str = F
 def typical_day(history: DataFrame) -> DataFrame:
     """A `forecast` per series and `hour_of_day` from hourly counts."""
     category, days, flows = "application_category", F.count("*"), F.col("flows")
-    trimmed = (F.sum(flows) - F.max(flows) - F.min(flows)) / F.greatest(days - 2, F.lit(1))
+    middle = F.percentile(flows, list(_MIDDLE_QUANTILES))
+    typical = F.aggregate(middle, F.lit(0.0), lambda so_far, quantile: so_far + quantile) / len(_MIDDLE_QUANTILES)
     hours = (
-        with_silent_hours(history)
+        keep_listed(with_silent_hours(history).withColumn("day", period_of("hour", 24)), _covered_days(history), "day")
         .repartition(category)
         .groupBy(*SERIES, F.pmod("hour", F.lit(24)).alias("hour_of_day"))
-        .agg(
-            days.alias("days"),
-            F.avg(flows).alias("mean"),
-            F.when(days >= _DAYS_TO_TRIM, trimmed).otherwise(F.avg(flows)).alias("own"),
-        )
+        .agg(days.alias("days"), F.avg(flows).alias("mean"), typical.alias("own"))
     )
 
     # Each of these windows holds at most 24 rows per region.
-    part = F.sum("mean").over(Window.partitionBy(*SERIES)) / F.sum("mean").over(Window.partitionBy(category))
+    part = or_zero(ratio(*(F.sum("mean").over(Window.partitionBy(*keys)) for keys in (SERIES, [category]))))
     shaped = hours.withColumn("common", part * F.sum("own").over(Window.partitionBy(category, "hour_of_day")))
 
     evidence = F.greatest("common", "own") * F.col("days")
     trust = evidence / (evidence + _EVEN_WEIGHT_FLOWS)
     forecast = trust * F.col("own") + (1 - trust) * F.col("common")
     return shaped.select(*SERIES, "hour_of_day", forecast.alias("forecast"))
+
+
+def _covered_days(history: DataFrame) -> DataFrame:
+    days = history.groupBy(period_of("hour", 24).alias("day")).agg(F.count_distinct("hour").alias("hours"))
+    return days.where(F.col("hours") >= _LEAST_COVERAGE * overall(days, F.max("hours")))

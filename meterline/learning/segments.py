@@ -1,28 +1,29 @@
-"""Subscriber segments: k-means over the share that each application category has in a subscriber's flows."""
+"""Subscriber segments: k-means over the share that each application category has in a subscriber's flows.
+
+Every category is a dimension of its own. Profiles are sparse, so they cost only what the subscriber uses.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.measures import filled, total
-from meterline.learning.vocabulary import commonest, position_in
+from meterline.functions.measures import filled
+from meterline.operators.sequences import with_rank
+from meterline.operators.skew import look_up
 from meterline.parallel import side_by_side
-from meterline.scratch import materialize
+from meterline.scratch import materialize, materialize_measured
 from meterline.sources.raw import Sources
+from meterline.sources.schemas import schema
 
 SEGMENTS = 6
 
-# Should there be more categories than this, the rarer ones share dimensions with the others.
-MAX_DIMENSIONS = 128
-
 # k-means can settle in a poor optimum, so it starts from several seeds and the tightest result is kept.
 _SEEDS = (1, 2, 3)
 
-Centre = list[float]
-
 
 def subscriber_segments(spark: SparkSession, raw_location: str, segments: int = SEGMENTS) -> DataFrame:
     """Each subscriber with their number of categorized flows and the segment whose usage mix is nearest theirs."""
@@ -33,49 +34,60 @@ def subscriber_segments(spark: SparkSession, raw_location: str, segments: int =
 
 
 def category_profiles(flows: DataFrame) -> DataFrame:
-    """Per subscriber the distinct categorized `flows` and, as the array `profile`, each category's share of them."""
+    """Per subscriber the distinct categorized `flows` and the categories' shares of them.
+
+    The `profile` has the number of all categories as `size`, the `indices` of those used, and the shares as `values`.
+    """
     category = "application_category"
     known = flows.where(filled("msisdn") & F.isnotnull(category)).distinct()
     counts = materialize(known.groupBy("msisdn", category).count())
-    categories = commonest(counts, category, MAX_DIMENSIONS)
-    dimension = F.coalesce(position_in(categories, category), F.pmod(F.hash(category), F.lit(MAX_DIMENSIONS)))
-    shares = [
-        total(F.when(F.col("dimension") == number, F.col("count"))) / F.sum("count")
-        for number in range(max(len(categories), 1))
-    ]
-    placed = counts.withColumn("dimension", dimension)
-    return placed.groupBy("msisdn").agg(F.sum("count").alias("flows"), F.array(*shares).alias("profile"))
+    ranked, size = materialize_measured(with_rank(counts.select(category).distinct(), [], [category]), F.count("*"))
+    placed = look_up(counts, ranked.select(category, (F.col("rank") - 1).cast("int").alias("index")), [category])
+    used = placed.groupBy("msisdn").agg(
+        F.sum("count").alias("flows"), F.sort_array(F.collect_list(F.struct("index", "count"))).alias("used")
+    )
+    shares = F.transform("used.count", lambda count: count / F.col("flows"))
+    profile = F.struct(F.lit(size).alias("size"), F.col("used.index").alias("indices"), shares.alias("values"))
+    return used.select("msisdn", "flows", profile.alias("profile"))
 
 
-def learn_centres(mixes: DataFrame, segments: int) -> list[Centre]:
+def learn_centres(mixes: DataFrame, segments: int) -> list[np.ndarray]:
     """Centres for different profiles, each weighing `count`. None is idle, and none is missing if there are enough."""
     if mixes.isEmpty():
-        return [[0.0]]
+        return [np.zeros(1)]
 
-    points = mixes.withColumn("features", array_to_vector("profile"))
+    # Spark has no function that makes a sparse vector, but reads one from JSON, where it has the type 0.
+    described = F.to_json(F.struct(F.col("profile").withField("type", F.lit(0)).alias("vector")))
+    vector = F.from_json(described, schema(vector=VectorUDT()))["vector"]
+    points = materialize(mixes.select("count", vector.alias("features")))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(weightCol="count", k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)
 
     best = min(side_by_side(mixes.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres = best.clusterCenters()
     while True:
         assigned = mixes.withColumn("nearest", _nearest(centres))
         used, worst = assigned.agg(
             F.collect_set("nearest.segment"), F.max(F.struct("nearest.distance", "profile"))
         ).first()
-        centres = sorted((centres[segment] for segment in used), reverse=True)
+        centres = sorted((centres[segment] for segment in used), key=list, reverse=True)
         if len(centres) == segments or worst.distance == 0:
             return centres
-        centres.append(worst.profile)
+        centres.append(SparseVector(*worst.profile).toArray())
 
 
-def _nearest(centres: list[Centre]) -> Column:
+def _nearest(centres: list[np.ndarray]) -> Column:
     """The squared `distance` from a row's profile to the nearest centre, and that centre's number as `segment`."""
 
-    def measured(centre: Column, number: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-        return F.struct(distance.alias("distance"), number.alias("segment"))
+    def squared(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
+
+    def measured(number: int, centre: np.ndarray) -> Column:
+        means = F.transform("profile.indices", lambda index: F.lit(centre)[index])
+        # Both sums add in the same order, so nothing remains of a centre that has no other category.
+        elsewhere = float(np.cumsum(centre * centre)[-1]) - squared(means)
+        distance = squared(F.zip_with("profile.values", means, lambda share, mean: share - mean)) + elsewhere
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
 
-    return F.array_min(F.transform(F.lit(centres), measured))
+    return F.array_min(F.array(*(measured(number, centre) for number, centre in enumerate(centres))))

@@ -16,7 +16,7 @@ from meterline.learning.recommendations import application_recommendations
 from meterline.learning.risks import quota_exhaustion_prediction, subscriber_inactivity_prediction
 from meterline.learning.segments import subscriber_segments
 from tests.comparison import assert_same_rows, rows_of, sql_rows
-from tests.made_up import at, flow, record, write_raw
+from tests.made_up import at, flow, label, record, write_raw
 
 HOURLY_TABLES = ("flowlog_north", "flowlog_south", "quota_records")
 
@@ -44,7 +44,16 @@ def applications_used(raw, condition):
     return used
 
 
-def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, generated):
+@pytest.mark.parametrize("categories", ["generated", 300])
+def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, request, tmp_path, categories):
+    if categories == "generated":
+        generated = request.getfixturevalue("generated")
+    else:
+        # One subscriber makes 294 categories common; the others differ in the six rarest.
+        uses = [("all", number) for number in range(6, 300) for _ in range(101)]
+        uses += [(f"s{number}", category) for number in range(150) for category in [number % 6] * 4 + [6 + number]]
+        flows = [flow(at(0, second), who, application_category=f"c{used}") for second, (who, used) in enumerate(uses)]
+        generated = write_raw(tmp_path, flows)
     counts = "SELECT msisdn, application_category, count(*) FROM flows WHERE msisdn <> '' GROUP BY ALL"
     table = pd.DataFrame(sql_rows(generated, counts)).dropna().pivot(index=0, columns=1, values=2).fillna(0)
     found = pd.DataFrame(rows_of(subscriber_segments(spark, generated))).set_index(0)
@@ -78,6 +87,13 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, genera
     assert sum(actual == predicted for actual, predicted in known) >= commonest + 0.45 * len(known)
 
 
+def test_each_of_very_many_categories_can_be_predicted(spark, tmp_path):
+    tagged = [{"application_category": f"c{number}", "monitoring_key_tag": f"t{number}"} for number in range(1200)]
+    raw = write_raw(tmp_path, [flow(at(hour), **columns) for columns in tagged for hour in (0, 150)])
+    found = rows_of(flow_category_classifier(spark, raw), "application_category", "predicted_category")
+    assert sum(actual == predicted for actual, predicted in found) == 1200
+
+
 def test_every_untrained_flow_gets_a_trained_category(large, awkward):
     trained = "application_category IS NOT NULL AND event_date_hour < '2024-02-06--00'"
     columns = "region, msisdn, timestamp_text, client_port, event_date_hour, application_category"
@@ -153,6 +169,14 @@ def test_the_forecast_beats_repeating_the_day_before(spark, data):
     assert 0 < error <= 0.85 * naive_error
 
 
+@pytest.mark.parametrize("days", [1, 3, 6])
+def test_stray_rows_under_old_labels_do_not_lower_the_forecast(spark, tmp_path, days):
+    steady = [flow(at(hour, second)) for hour in range(24 * (6 - days), 168) for second in range(130)]
+    strays = [flow(at(0), event_date_hour=label(-100 * back)) for back in (1, 2, 3)]
+    found = rows_of(hourly_traffic_forecast(spark, write_raw(tmp_path, steady + strays)), "flows", "forecast")
+    assert found == [(130, pytest.approx(130))] * 24
+
+
 def test_every_series_is_forecast_for_every_hour(large, awkward):
     series = """SELECT DISTINCT region, application_category FROM flows
         WHERE application_category IS NOT NULL AND label_ts < '2024-02-06'"""
@@ -199,6 +223,21 @@ def test_planted_abusers_are_flagged_with_their_pattern(spark, generated, tmp_pa
     assert len(flagged) <= 0.02 * found.count()
 
 
+@pytest.mark.parametrize("bursts", [1, 4])
+def test_free_traffic_shows_in_one_burst_and_beside_traffic_that_is_charged_twice(spark, tmp_path, bursts):
+    def transfers(who, tags):
+        volumes = {"vol_inc": 2 * 10**9 // bursts, "vol_out": 0}
+        return [flow(at(hour), who, monitoring_key_tag=tags, **volumes) for hour in range(bursts)]
+
+    flows = transfers("payer", "a,b") + transfers("both", "a,b") + transfers("both", "free") + transfers("rider", "x,y")
+    records = [record(at(0), who, reserved_2=key, quota_usage=2 * 10**9) for who in ("payer", "both") for key in "ab"]
+    ordinary = [flow(at(0), f"s{number}") for number in range(200)]
+    found = subscriber_abuse_scores(spark, write_raw(tmp_path, flows + ordinary, records=records))
+    both, payer, rider = rows_of(found, "msisdn", "uncharged_mb_per_active_day", "peak_connections", "score")[:3]
+    assert [row[1:3] for row in (both, payer, rider)] == [(2000, 1), (0, 1), (2000, 1)]
+    assert min(both[-1], rider[-1]) > payer[-1]
+
+
 def test_every_subscriber_gets_a_finite_abuse_score(large, awkward):
     found = rows_of(subscriber_abuse_scores(large, awkward), "msisdn", "score")
     subscribers = sql_rows(awkward, "SELECT DISTINCT msisdn FROM flows WHERE msisdn <> ''")
