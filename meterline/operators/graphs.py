@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.measures import best_by, or_zero, total
+from meterline.functions.measures import best_by, or_zero, ratio, total
 from meterline.operators.skew import with_group_aggregate
-from meterline.scratch import materialize, materialize_measured
-
-EDGES_PER_BLOCK = 1_000_000
+from meterline.scratch import cached, materialize, materialize_measured
 
 _VOTES_PER_CHECKPOINT = 2
+_ROUNDS_PER_CHECKPOINT = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,56 +53,59 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     return labels.toDF("node", "label")
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its weighted PageRank `score`; a node without edges out passes its score to all alike.
 
-    The scores are proportional to the solution of `visits = 1 + damping * (visits flowing in)`. The edges are cut
-    into blocks of neighbouring sources. In a sweep each task solves its block exactly, and only what flows between
-    blocks is shuffled (Kamvar et al., 2003). Where most edges are local, a few sweeps replace a hundred joins.
+    The scores are proportional to the solution of `visits = 1 + damping * (visits flowing in)`. Each round passes on
+    along the edges what is not accounted for yet. The edges are partitioned by source once and cached, and a round's
+    sums arrive partitioned the same way, so a round shuffles only partial sums. After every few rounds the rest of
+    the series is extrapolated from them, which saves most rounds.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = with_group_aggregate(edges, "source", "leaving", F.col("weight"), F.sum)
+    moves = weighted.select("source", "target", or_zero(ratio(damping * F.col("weight"), "leaving")).alias("share"))
+    nodes = _both_ways(edges).select("source").distinct()
+    # A link from each node to itself, without a share, carries what the node knows into the next round.
+    stored = materialize(moves.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True))
+    links = cached(stored.repartition(parts, "source").sortWithinPartitions("source"))
+
+    state = links.where(F.isnull("share")).selectExpr("source", "0D AS visits", "1D AS flow_0")
+    flows = [f"flow_{number}" for number in range(_ROUNDS_PER_CHECKPOINT + 1)]
+    try:
+        while True:
+            for passed, arriving in pairwise(flows):
+                kept = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
+                sent = links.join(state.hint("merge"), "source").groupBy(F.col("target").alias("source"))
+                state = sent.agg(*kept, F.expr(f"coalesce(sum(share * {passed}), 0) AS {arriving}"))
+            state, visits, unaccounted = _extrapolated(state, flows)
+            if unaccounted <= tolerance * (1 - damping) * visits:
+                return state.select(F.col("source").alias("node"), (F.col("visits") / visits).alias("score"))
+    finally:
+        links.unpersist()
+
+
+def _extrapolated(state: DataFrame, flows: Sequence[str]) -> tuple[DataFrame, float, float]:
+    """Add the rounds' flows to the visits, weighted so that the least remains (reduced rank extrapolation).
+
+    Plain addition is taken where it does better, so this never converges more slowly. Returns the new state, the sum
+    of its visits, and that of what is unaccounted for.
     """
-    landings = edges.select(F.col("target").alias("source"), "target", F.lit(0).alias("weight")).distinct()
-    links, size = materialize_measured(edges.select(*landings.columns).unionByName(landings), F.count("*"))
-    ranged = links.repartitionByRange(max(math.ceil(size / edges_per_block), 1), "source")
-    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    homes = blocks.select(F.col("source").alias("node"), F.col("block").alias("home")).distinct()
-
-    solve = _block_solver(damping, tolerance)
-    nodes, reached = homes.withColumn("inflow", F.lit(0.0)), 0.0
-    while True:
-        sweep = nodes.groupBy("home").cogroup(blocks.groupBy("block"))
-        solved, (visits, crossing) = materialize_measured(
-            sweep.applyInPandas(solve, "node string, visits double, outflow double"),
-            F.array(total("visits"), total("outflow")),
-        )
-        # Visits only ever grow, so the growth of their sum is the total change.
-        if not crossing or visits - reached <= tolerance * visits:
-            return solved.where(F.isnotnull("visits")).select("node", (F.col("visits") / visits).alias("score"))
-        arriving = solved.groupBy("node").agg(or_zero(F.sum("outflow")).alias("inflow"))
-        nodes, reached = homes.join(arriving, "node"), visits
-
-
-def _block_solver(damping: float, tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    def solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        own = pd.Index(nodes["node"])
-        sources, targets = own.get_indexer(links["source"]), own.get_indexer(links["target"])
-        weights = links["weight"].to_numpy(float)
-        leaving = np.bincount(sources, weights, len(own))[sources]
-        shares = damping * np.divide(weights, leaving, out=np.zeros_like(weights), where=leaving > 0)
-
-        # Targets in other blocks have the index -1; what flows to them is gathered in a slot that is cut off.
-        visits = start = 1 + nodes["inflow"].to_numpy()
-        for _ in range(steps):
-            visits = start + np.bincount(targets + 1, shares * visits[sources], len(own) + 1)[1:]
-
-        crossing = pd.DataFrame({"node": links["target"], "outflow": shares * visits[sources]})[targets < 0]
-        outflows = crossing.groupby("node", as_index=False).sum()
-        return pd.DataFrame({"node": own, "visits": visits}).merge(outflows, on="node", how="outer")
-
-    return solve
+    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in flows for other in flows)
+    state, gram = materialize_measured(state, F.expr(f"array({products})"))
+    gram, identity = np.reshape(gram, (len(flows), -1)), np.eye(len(flows))
+    effects = identity[:-1] - identity[1:]
+    best = 1 + np.linalg.lstsq(effects @ gram @ effects.T, effects @ gram[-1], rcond=1e-14)[0]
+
+    def combined(weights: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), flows)))
+
+    options = [
+        {"visits": F.col("visits") + combined(weights), flows[0]: combined(identity[0] - weights @ effects)}
+        for weights in (best, np.ones(len(best)))
+    ]
+    sums = state.agg(*(F.array(total(one["visits"]), total(F.abs(one[flows[0]]))) for one in options)).first()
+    chosen, (visits, unaccounted) = min(zip(options, sums), key=lambda option: option[1][1])
+    return state.withColumns(chosen).select("source", *chosen), visits, unaccounted
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:

@@ -35,6 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Compute and cache `rows` now; only then do later plans know their partitioning. Unpersist them after use."""
+    rows.persist().select().write.format("noop").mode("overwrite").save()
+    return rows
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize `rows` and take an aggregate `measure` of them in the same pass."""
     observation = Observation()
