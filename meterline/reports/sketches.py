@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import label_day
+from meterline.functions.clock import label_day, period_of
 from meterline.functions.measures import filled
 from meterline.operators.grids import each_between
 from meterline.operators.sequences import with_rank
@@ -18,6 +18,7 @@ REACH_PRECISION = 14
 
 # 2^15 hashes in a theta sketch take 256 KB and have a standard error of 0.6%.
 AUDIENCE_PRECISION = 15
+_AUDIENCES_PER_BLOCK = 32
 
 # A quantile's rank is off by at most the group's rows over this.
 QUANTILE_ACCURACY = 10_000
@@ -28,6 +29,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HITTER_COUNTERS = 10_000
 HITTER_SHARE = 0.0045
 HITTER_DIMENSIONS = ("tokenized_msisdn", "client_ip", "location", "application")
+_HITTER_MERGERS = 512
 
 
 def daily_reach_summaries(flows: DataFrame) -> DataFrame:
@@ -69,10 +71,17 @@ def approx_heavy_hitters(spark: SparkSession, raw_location: str) -> DataFrame:
     """The subscribers, addresses, cells and applications that hold about half a percent or more of a region's rows."""
     rows = Sources(spark, raw_location).flows().withColumnRenamed("msisdn", "tokenized_msisdn")
     # No more items than this can reach the threshold, null and the sketch's error included.
-    room, counters = F.lit(int(2 / HITTER_SHARE)), F.lit(HITTER_COUNTERS)
-    sketches = rows.groupBy("region").agg(
+    room = int(2 / HITTER_SHARE)
+    # The scan tasks' sketches are merged in two levels, so that no task gets those of all.
+    merger = F.pmod(F.spark_partition_id(), F.lit(_HITTER_MERGERS)).alias("merger")
+    partial = rows.select("*", merger).groupBy("region", "merger").agg(
         F.count("*").alias("region_rows"),
-        *(F.call_function("approx_top_k", name, room, counters).alias(name) for name in HITTER_DIMENSIONS),
+        *(F.expr(f"approx_top_k_accumulate({name}, {HITTER_COUNTERS}) AS {name}") for name in HITTER_DIMENSIONS),
+    )
+    merged = (f"approx_top_k_combine({name}, {HITTER_COUNTERS})" for name in HITTER_DIMENSIONS)
+    sketches = partial.groupBy("region").agg(
+        F.sum("region_rows").alias("region_rows"),
+        *(F.expr(f"approx_top_k_estimate({one}, {room}) AS {name}") for name, one in zip(HITTER_DIMENSIONS, merged)),
     )
     leaders = sketches.unpivot(["region", "region_rows"], list(HITTER_DIMENSIONS), "dimension", "leaders")
     items = leaders.select("region", "dimension", F.inline("leaders").alias("item", "estimated_rows"), "region_rows")
@@ -82,16 +91,19 @@ def approx_heavy_hitters(spark: SparkSession, raw_location: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, raw_location: str) -> DataFrame:
     """For every two data packages, about how many subscribers have either and how many have both.
 
-    Subscribers are never paired: each package becomes one sketch, which looks up the later packages by number.
+    Subscribers are never paired: each package becomes one sketch. The sketches travel in blocks, once for every
+    other block, and the pairs of two blocks are formed within a task.
     """
     records = Sources(spark, raw_location).records().where(filled("msisdn") & F.isnotnull("quota_name"))
     audiences = records.groupBy("quota_name").agg(F.theta_sketch_agg("msisdn", AUDIENCE_PRECISION).alias("sketch"))
     numbered = with_rank(materialize(audiences), [], ["quota_name"])
-    earlier = each_between(numbered, F.col("rank") + 1, F.col("rank_end"), "later").select(
-        F.col("quota_name").alias("package_a"), F.col("sketch").alias("a"), "later"
-    )
-    later = numbered.select("quota_name", "sketch", "rank").toDF("package_b", "b", "later")
+    grouped = numbered.groupBy(*(period_of(rank, _AUDIENCES_PER_BLOCK) for rank in ("rank", "rank_end")))
+    blocks = materialize(grouped.agg(F.collect_list(F.struct("quota_name", "sketch"))).toDF("own", "last", "block"))
+
+    earlier = each_between(blocks, F.col("own"), F.col("last"), "second").selectExpr("own AS first", "second", "block")
+    later = each_between(blocks, F.lit(0), F.col("own"), "first").selectExpr("first", "own AS second", "block AS later")
+    met = earlier.join(later, ["first", "second"]).select(F.inline("block").alias("package_a", "a"), "later")
+    pairs = met.select("package_a", "a", F.inline("later").alias("package_b", "b")).where("package_a < package_b")
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", AUDIENCE_PRECISION))
     in_both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), in_either)
-    pairs = earlier.join(later, "later")
     return pairs.select("package_a", "package_b", in_either.alias("in_either"), in_both.alias("in_both"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 from meterline.reports import sketches
 from tests.comparison import rows_of, sql_rows
 from tests.made_up import at, flow, record, write_raw
+from tests.sessions import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,16 @@ def test_audience_overlap(spark, raw):
         union, common = len(audiences[one] | audiences[other]), len(audiences[one] & audiences[other])
         assert (in_either, in_both) == pytest.approx((union, common), abs=max(0.04 * union, 2))
         assert 0 <= in_both <= in_either
+
+
+def test_sketches_of_heavy_hitters_are_merged_in_two_levels(spark, awkward):
+    plan = plan_of(sketches.approx_heavy_hitters(spark, awkward))
+    assert re.findall(r"Exchange hashpartitioning\(region#\d+, ([a-z]*)", plan) == ["", "merger"]
+
+
+def test_audiences_are_paired_only_after_their_blocks_have_met(spark, tmp_path):
+    records = [record(at(0), f"s{person}", quota_name=f"p{n:02}") for n in range(70) for person in (n, n + 1)]
+    found = sketches.approx_audience_overlap(spark, write_raw(tmp_path, records=records))
+    pairs = combinations(range(70), 2)
+    assert rows_of(found) == [(f"p{a:02}", f"p{b:02}", 4 - (b == a + 1), int(b == a + 1)) for a, b in pairs]
+    assert re.findall("inline|Exchange", plan_of(found))[:3] == ["inline", "inline", "Exchange"]
