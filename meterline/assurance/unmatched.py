@@ -13,7 +13,7 @@ from meterline.operators.matching import LABEL_REACH_HOURS, band_join, labels_ad
 from meterline.operators.prepare import RECORD_COLUMNS, distinct_records, labelled, per_tag, timed_flows
 from meterline.operators.skew import Lanes, salted_join
 from meterline.operators.timeline import count_matches
-from meterline.plans.control import due_hour_of, watermark_of
+from meterline.plans.control import due_after, watermarks_of
 from meterline.plans.warehouse import UNION_TARGET, joined_target
 from meterline.scratch import materialize
 from meterline.sources.raw import Sources, union_all
@@ -57,8 +57,9 @@ def union_skipped_hours(spark: SparkSession, raw_location: str) -> DataFrame:
     """A lagging region's hours that the union's shared watermark has passed, and the matches they would lose."""
     sources = Sources(spark, raw_location)
     control = sources.load_control()
-    passed = watermark_of(control, UNION_TARGET) or EARLIEST_HOUR
-    skipped = {region: HourRange(due_hour_of(control, joined_target(region)), passed) for region in sources.regions}
+    marks = watermarks_of(control, [UNION_TARGET, *map(joined_target, sources.regions)])
+    passed = marks[UNION_TARGET] or EARLIEST_HOUR
+    skipped = {region: HourRange(due_after(marks[joined_target(region)]), passed) for region in sources.regions}
 
     flows = union_all(sources.within(hours).flows(region) for region, hours in skipped.items())
     all_skipped = HourRange(min(hours.first for hours in skipped.values()), passed)

@@ -12,19 +12,21 @@ from pyspark.sql import SparkSession
 from meterline.catalog import all_queries, defaults, summary
 from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, SEED_HOUR, HourRange, is_label
 from meterline.plans import hourly
+from meterline.plans.corrections import erase_subscribers, withdraw_records
 from meterline.plans.full import GROUPS, load_pending
 from meterline.plans.repair import repair_late_rows
 from meterline.plans.resync import resync
 from meterline.plans.run import LOAD_USER, Run
-from meterline.plans.warehouse import Warehouse
-from meterline.quality.checks import raw_checks, run_checks
+from meterline.plans.warehouse import LAYERS, Warehouse
+from meterline.quality.checks import raw_checks, run_checks, target_checks
 from meterline.session import start_local_session, start_session
 from meterline.sources.raw import REGIONS, Sources
+from meterline.sources.tables import Place
 from meterline.streaming import alerts, dedupe, joins, sessions, windows
-from meterline.streaming.feeds import Feeds
+from meterline.streaming.feeds import BATCH_BYTES, Feeds
 from meterline.streaming.live import Live
 
-ADVANCES = {"tick": hourly.load_next_hour, "data": hourly.load_while_matched}
+ADVANCES = {"tick": hourly.load_next_hour, "data": lambda run: run.each_region(hourly.load_while_matched)}
 
 STREAMS = {
     "enrich": joins.enrich,
@@ -63,13 +65,13 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _hourly(spark: SparkSession, options: Options) -> None:
     """Load each region's next hour."""
     with _run(spark, options) as run:
-        run.each_region(ADVANCES[options.advance])
+        ADVANCES[options.advance](run)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild a range of hours in the regional tables."""
     with _run(spark, options) as run:
-        run.each_region(hourly.backfill, HourRange(options.first, options.last))
+        hourly.backfill(run, HourRange(options.first, options.last))
 
 
 def _repair(spark: SparkSession, options: Options) -> None:
@@ -84,16 +86,29 @@ def _resync(spark: SparkSession, options: Options) -> None:
         resync(run, options.since)
 
 
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Take the quota records of a range of hours out of all loaded layers."""
+    with _run(spark, options) as run:
+        withdraw_records(run, HourRange(options.first, options.last))
+
+
+def _erase(spark: SparkSession, options: Options) -> None:
+    """Rewrite the loaded tables without the rows of some subscribers."""
+    with _run(spark, options) as run:
+        erase_subscribers(run, run.warehouse.targets(options.regions), spark.read.parquet(options.subscribers))
+
+
 def _check(spark: SparkSession, options: Options) -> int:
-    """Run the column checks on the raw tables and audit them. The exit status is 1 if any fails."""
+    """Run the column checks on the raw or the loaded tables and audit them. The exit status is 1 if any fails."""
     with _run(spark, options) as run:
-        offenders = run_checks(run, raw_checks(run.sources))
+        declared = target_checks(run.warehouse, options.regions) if options.loaded else raw_checks(run.sources)
+        offenders = run_checks(run, declared)
     return int(any(offenders.values()))
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a live table current from raw files as they arrive."""
-    feeds = Feeds(spark, options.raw, options.regions, options.patience, options.thin_copies)
+    feeds = Feeds(spark, options.raw, options.regions, options.patience, options.thin_copies, options.batch_bytes)
     history = Sources(spark, options.history, options.regions) if options.history else None
     writer = STREAMS[options.job](Live(feeds, Warehouse(spark, options.warehouse), options.checkpoints, history))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -110,7 +125,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _run(spark: SparkSession, options: Options) -> Run:
-    warehouse = Warehouse(spark, options.warehouse, options.seed_hour)
+    warehouse = Warehouse(spark, options.warehouse, options.seed_hour, dict(options.layer))
     return Run(Sources(spark, options.raw, options.regions), warehouse, options.run_id, options.load_user)
 
 
@@ -120,6 +135,14 @@ def _label(text: str) -> str:
     return text
 
 
+def _layer(text: str) -> tuple[str, Place]:
+    layer, _, place = text.partition("=")
+    parts = [part or None for part in place.split(",")]
+    if layer not in LAYERS or parts[0] is None or len(parts) > 3:
+        raise argparse.ArgumentTypeError(f"{text!r} is not LAYER=LOCATION[,ROOT[,FORMAT]] with a layer among {LAYERS}")
+    return layer, Place(*parts)
+
+
 def _parse(arguments: Sequence[str] | None) -> Options:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -144,6 +167,14 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-id", default=str(uuid.uuid4()), help="stamped on rows, control rows and audit rows")
     loading.add_argument("--load-user", default=LOAD_USER, help="stamped on rows")
     loading.add_argument("--seed-hour", type=_label, default=SEED_HOUR, help="where a target without history starts")
+    loading.add_argument(
+        "--layer",
+        type=_layer,
+        action="append",
+        default=[],
+        metavar="LAYER=LOCATION[,ROOT[,FORMAT]]",
+        help=f"keep one of {', '.join(LAYERS)} in a place of its own; may be repeated",
+    )
 
     parser = argparse.ArgumentParser(prog="meterline", description="Load and query the usage warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -167,7 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--reach", type=int, metavar="HOURS", help="seek records only this far from the hours")
     for correction in (repair, command("resync", _resync)):
         correction.add_argument("--since", type=_label, help="first hour to look at; by default the seed")
-    command("check", _check)
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("--first", type=_label, required=True)
+    withdraw.add_argument("--last", type=_label, required=True)
+    command("erase", _erase).add_argument("--subscribers", required=True, help="Parquet table with the column msisdn")
+    command("check", _check).add_argument("--loaded", action="store_true", help="check the tables that loads write")
 
     stream = command("stream", _stream, writing)
     stream.add_argument("job", choices=STREAMS)
@@ -175,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--history", help="earlier raw tables, in which a new join finds its heavy subscribers")
     stream.add_argument("--patience", type=int, default=1, help="hours by which a feed's labels may be out of order")
-    stream.add_argument("--thin-copies", action="store_true", help="remove masses of equal rows before the shuffle")
+    stream.add_argument("--thin-copies", nargs="+", default=(), metavar="TABLE", help="feeds with masses of equal rows")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most that a batch takes of a feed")
 
     query = command("query", _query, reading)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -78,3 +79,15 @@ class HourRange:
 
 
 ALL_HOURS = HourRange(EARLIEST_HOUR, LATEST_HOUR)
+NO_HOURS = HourRange(LATEST_HOUR, EARLIEST_HOUR)
+
+
+def united(ranges: Iterable[HourRange]) -> list[HourRange]:
+    """The same hours in ranges that do not overlap."""
+    spans: list[HourRange] = []
+    for hours in sorted(filter(None, ranges), key=lambda hours: hours.first):
+        if spans and hours.first <= spans[-1].last:
+            spans[-1] = HourRange(spans[-1].first, max(spans[-1].last, hours.last))
+        else:
+            spans.append(hours)
+    return spans

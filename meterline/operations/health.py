@@ -12,7 +12,7 @@ from meterline.operators.grids import overall
 from meterline.operators.prepare import validly_labelled
 from meterline.operators.sequences import exact_median, with_range_chunks, with_running_total
 from meterline.plans.audit import rows_affected
-from meterline.plans.control import due_hour_of
+from meterline.plans.control import due_after, watermarks_of
 from meterline.plans.warehouse import joined_target
 from meterline.scratch import materialize
 from meterline.sources.raw import Sources, union_all
@@ -48,9 +48,10 @@ def watermark_history_faults(spark: SparkSession, raw_location: str) -> DataFram
 def load_backlog(spark: SparkSession, raw_location: str) -> DataFrame:
     """Per region: the first and last hour that wait to be loaded, and how many hours, raw rows and bytes that is."""
     sources = Sources(spark, raw_location)
+    marks = watermarks_of(sources.load_control(), [joined_target(region) for region in sources.regions])
 
     def backlog(region: str) -> DataFrame:
-        due = due_hour_of(sources.load_control(), joined_target(region))
+        due = due_after(marks[joined_target(region)])
         flows = sources.within(HourRange(due, LATEST_HOUR)).flows(region)
         hours = flows.groupBy("event_date_hour").agg(F.count("*").alias("rows"), F.sum(flow_bytes()).alias("bytes"))
         return validly_labelled(hours).agg(

@@ -11,16 +11,18 @@ Batch loads join rows that `Shards` has placed; streams leave the shuffles to Sp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import HOUR, period_of
-from meterline.functions.hours import HourRange
-from meterline.operators.prepare import per_tag, timed_flows, timed_records, with_default_key
+from meterline.functions.clock import HOUR, hour_label, period_of
+from meterline.functions.hours import HourRange, united
+from meterline.operators.prepare import labelled, per_tag, timed_flows, timed_records, with_default_key
 from meterline.operators.shards import SHARD_KEYS, Shards
-from meterline.sources.raw import Sources
+from meterline.scratch import cached
+from meterline.sources.raw import Sources, union_all
 from meterline.sources.schemas import MATCH
 
 BAND_SECONDS = HOUR
@@ -29,22 +31,62 @@ LABEL_REACH_HOURS = 1
 _SLOT_SECONDS = 4 * BAND_SECONDS
 
 
-def match(flows: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per match of raw flows and records, from one shuffle of each. A task's rows have few hours."""
-    return as_matches(pair_up(flows, records))
+class RegionalJoin:
+    """The matches of some hours of each of several regions, as a frame per region. Use it as a context manager.
+
+    The regions' flows are laid out together, so the records are measured, read, shuffled and parsed once for all.
+    They are cached until the block ends; what a lost executor held is made again from the raw table.
+    """
+
+    def __init__(self, sources: Sources, hours: Mapping[str, HourRange]) -> None:
+        self._sources, self._hours = sources, {region: wanted for region, wanted in hours.items() if wanted}
+        self._partners: DataFrame | None = None
+        self._preparing = Lock()
+
+    def __enter__(self) -> RegionalJoin:
+        return self
 
+    def __exit__(self, *error: object) -> None:
+        if self._partners is not None:
+            self._partners.unpersist()
 
-def pair_up(flows: DataFrame, records: DataFrame) -> DataFrame:
-    """The matches with all columns of both sides, including any that the caller has added."""
+    def matches(self, region: str) -> DataFrame:
+        with self._preparing:
+            if self._partners is None:
+                self._prepare()
+        return _joined(self._shards, self._flows[region], self._partners)
+
+    def _prepare(self) -> None:
+        self._flows = {region: self._sources.within(hours).flows(region) for region, hours in self._hours.items()}
+        spans = united(hours.widened(LABEL_REACH_HOURS) for hours in self._hours.values())
+        records = union_all(self._sources.within(hours).records() for hours in spans)
+        self._shards = Shards.measure(union_all(self._flows.values()), records, LABEL_REACH_HOURS)
+        partners = _placed_partners(self._shards, records)
+        self._partners = cached(partners) if len(self._flows) > 1 else partners
+
+
+def match(flows: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per match of raw flows and records, from one shuffle of each. A task's rows have few hours."""
     shards = Shards.measure(flows, records, LABEL_REACH_HOURS)
-    tags = per_tag(timed_flows(shards.place_flows(flows)))
-    partners = as_partners(timed_records(shards.place_records(with_default_key(records))))
-    return band_join(tags, partners.hint(shards.join_strategy), SHARD_KEYS, labels_adjacent())
+    return _joined(shards, flows, _placed_partners(shards, records))
 
 
 def match_hours(sources: Sources, hours: HourRange, *regions: str) -> DataFrame:
     """The matches of the regions' flows labelled `hours`, reading only those partitions and the records around them."""
-    return match(sources.within(hours).flows(*regions), sources.within(hours.widened(LABEL_REACH_HOURS)).records())
+    return match(sources.within(hours).flows(*regions), records_around(sources, hours))
+
+
+def matched_hours(sources: Sources, hours: HourRange, region: str) -> DataFrame:
+    """Each `event_date_hour` of a range in which a region has any match, found from keys and times alone."""
+    tags = witnesses(per_tag(labelled(timed_flows(sources.within(hours).flows(region)))))
+    partners = witnesses(as_partners(labelled(timed_records(with_default_key(records_around(sources, hours))))))
+    found = band_join(tags, partners, [], labels_adjacent(), "left_semi").select("hour").distinct()
+    return found.select(hour_label(F.col("hour")).alias("event_date_hour"))
+
+
+def records_around(sources: Sources, hours: HourRange) -> DataFrame:
+    """The records that flows of these hours can match."""
+    return sources.within(hours.widened(LABEL_REACH_HOURS)).records()
 
 
 def all_matches(sources: Sources) -> DataFrame:
@@ -103,3 +145,12 @@ def witnesses(tagged: DataFrame) -> DataFrame:
     groups = tagged.where(joinable()).groupBy("msisdn", "tag", "hour", period_of("second", HOUR).alias("clock_hour"))
     ends = groups.agg(F.array_distinct(F.array(F.min("second"), F.max("second"))).alias("seconds"))
     return ends.select("msisdn", "tag", "hour", F.explode("seconds").alias("second"))
+
+
+def _placed_partners(shards: Shards, records: DataFrame) -> DataFrame:
+    return as_partners(timed_records(shards.place_records(with_default_key(records))))
+
+
+def _joined(shards: Shards, flows: DataFrame, partners: DataFrame) -> DataFrame:
+    tags = per_tag(timed_flows(shards.place_flows(flows)))
+    return as_matches(band_join(tags, partners.hint(shards.join_strategy), SHARD_KEYS, labels_adjacent()))

@@ -1,29 +1,134 @@
-"""Upserts into partitioned tables.
+"""Tables that deliveries are merged into, at a cost that follows the delivery and not the table.
 
-Both merges are a union and an aggregation rather than a join: null keys are equal to each other, and a key
-that fills a delivery is reduced before the shuffle. The partition must follow from the key.
+A delivery is reduced to one row per key and stored beside the earlier ones as a *segment*; a reader combines the
+segments. Whenever eight of a size would have gathered in a partition, they are written as one, so a row is rewritten
+only a logarithmic number of times. Nothing that counts is ever overwritten: a segment is a new folder, and counts once
+its batch is in the table of commits. A stop at any moment leaves the table as it was before the batch, or after it.
+
+Merging is a union and an aggregation rather than a join: null keys are equal to each other, and a key that fills a
+delivery is reduced before the shuffle. The partition must follow from the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.scratch import materialize_measured
-from meterline.sources.schemas import LONG
-from meterline.sources.tables import Table, conformed, is_among, partition_values
+from meterline.sources.schemas import LONG, TEXT, extended, schema
+from meterline.sources.tables import Place, Table, conformed, is_among, local_rows
 
-# The column in which `merge_batch` notes the last batch that touched a row.
-BATCH_COLUMN = {"last_batch": LONG}
+SEGMENTS_PER_SIZE = 8
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition for tables without a natural one. The number of buckets is fixed for the table's life."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+class Segment(NamedTuple):
+    """What the batches from `first` through `last` have for a partition, after being compacted `size` times."""
+
+    last: int
+    first: int
+    size: int
+
+    def __str__(self) -> str:
+        return "-".join(map(str, self))
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """`combine` reduces rows to the table's content. It must not matter in which portions it is applied."""
+
+    segments: Table
+    commits: Table
+    columns: T.StructType
+    combine: Combine
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, place: Place, name: str, columns: T.StructType, combine: Combine, *partition: str
+    ) -> MergedTable:
+        """The table `name`, with one `partition` column or none."""
+        segments = place.table(spark, name, extended(columns, segment=TEXT), *partition, "segment")
+        commits = place.table(spark, f"{name}_commits", schema(partitions=LONG, batch=LONG), "batch")
+        return cls(segments, commits, columns, combine)
+
+    def read(self) -> DataFrame:
+        current = self._current(self.last_batch())
+        whole = {home: segments for home, segments in current.items() if len(segments) == 1}
+        scattered = {home: segments for home, segments in current.items() if home not in whole}
+        return self._rows(whole).unionByName(self._combined(self._rows(scattered)))
+
+    def last_batch(self) -> int:
+        return max(self.commits.partitions(), default=-1)
+
+    def upsert(self, delivery: DataFrame) -> None:
+        """Merge a delivery as the next batch. This suits a `combine` to which repeats make no difference."""
+        self.merge(delivery, self.last_batch() + 1)
+
+    def merge(self, batch: DataFrame, batch_id: int, compact: bool = False) -> None:
+        """Merge a numbered batch exactly once. Numbers must ascend, and a batch that stopped must be given again.
+
+        With `compact` each of its partitions is written anew as a single segment, with one stored row per key.
+        """
+        committed = self.last_batch()
+        if batch_id <= committed:
+            # A stream expects every batch to be computed, since that also stores its state.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        news, touched = self._touched(self._combined(batch))
+        current = self._current(committed, touched)
+        plans = {home: _compaction(current[home], batch_id, compact) for home in touched}
+        if absorbed := {home: older for home, (_, older) in plans.items() if older}:
+            news = self._combined(self._rows(absorbed).unionByName(news))
+        if touched:
+            named = news.withColumn("segment", self._segment_name({home: new for home, (new, _) in plans.items()}))
+            self.segments.replace_partitions(self.segments.clustered_if_wide(named, len(touched)))
+        self.commits.replace_partitions(local_rows(self.commits.spark, [(len(touched), batch_id)], self.commits.schema))
+
+    def superseded(self) -> set[tuple]:
+        """The leaves of `segments` that later ones have absorbed. Nothing reads them, so they need not be kept."""
+        committed = self.last_batch()
+        counted = {leaf for leaf in self.segments.leaves() if _segment(leaf).last <= committed}
+        return counted - _leaves(self._current(committed))
+
+    def _touched(self, news: DataFrame) -> tuple[DataFrame, set[tuple]]:
+        """The rows and their homes: the partitions as tuples, or one empty tuple if the table has none."""
+        if len(self.segments.partition_by) == 1:
+            stored, rows = materialize_measured(news, F.count("*"))
+            return stored, {()} if rows else set()
+        stored, partitions = with_partitions(news, self.segments.partition_by[0])
+        return stored, {(partition,) for partition in partitions}
+
+    def _current(self, committed: int, homes: Collection[tuple] | None = None) -> dict[tuple, list[Segment]]:
+        """Per home the segments that count, the latest first."""
+        partitions = None if homes is None or () in homes else {partition for (partition,) in homes}
+        current = defaultdict(list)
+        for leaf in sorted(self.segments.leaves(partitions), key=_segment, reverse=True):
+            later = current[leaf[:-1]]
+            if _segment(leaf).last < (later[-1].first if later else committed + 1):
+                later.append(_segment(leaf))
+        return current
+
+    def _segment_name(self, segments: Mapping[tuple, Segment]) -> Column:
+        homes = defaultdict(set)
+        for home, segment in segments.items():
+            homes[str(segment)].update(home)
+        name = F.lit(homes.popitem()[0])
+        for other, partitions in homes.items():
+            name = F.when(is_among(self.segments.partition_by[0], partitions), other).otherwise(name)
+        return name
+
+    def _rows(self, segments: Mapping[tuple, Sequence[Segment]]) -> DataFrame:
+        return self.segments.read_leaves(_leaves(segments)).drop("segment")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return conformed(self.combine(conformed(rows, self.columns)), self.columns)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -31,39 +136,33 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
 
 
-def upsert_greatest(table: Table, delivery: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
-    """Keep per key the greatest row seen so far. Neither the order of deliveries nor repeats matter.
-
-    Meant for tables in hash buckets, all of which a delivery touches, so it is one pass over table and delivery.
-    """
-    candidates = table.read().unionByName(conformed(delivery, table.schema))
-    table.replace_partitions(greatest_per_key(candidates, [*keys, *table.partition_by], precedence))
-
-
-def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Combine) -> None:
-    """Fold a numbered batch into the table exactly once; `combine` reduces stored and new rows together.
-
-    Only the batch's partitions are rewritten. Batch numbers must ascend. Every partition remembers the last batch
-    in it, so a batch delivered again is ignored, and one that stopped halfway through its partitions is completed.
-    """
-    (partition,) = table.partition_by
-    news, pending = with_partitions(batch.withColumn("last_batch", F.lit(batch_id).cast("long")), partition)
-    stored = table.read_partitions(pending)
-    if table.exists():
-        # Parquet's statistics answer this filter, so it reads rows only when the batch was applied before.
-        pending -= partition_values(stored.where(F.col("last_batch") >= batch_id), partition)
-    if pending:
-        merged = combine(stored.unionByName(news).where(is_among(partition, pending)))
-        table.replace_partitions(table.clustered_if_wide(merged, len(pending)))
+def greatest(keys: Sequence[str], precedence: Sequence[str]) -> Combine:
+    """A `combine` for upserts, to which neither the order of deliveries nor repeats matter."""
+    return lambda rows: greatest_per_key(rows, keys, precedence)
 
 
 def adding(keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]) -> Combine:
     """A `combine` for totals: one row per key, each measure reduced by its aggregate function."""
-    functions = {**measures, "last_batch": F.max}
-    return lambda rows: rows.groupBy(*keys).agg(*(reduce(name).alias(name) for name, reduce in functions.items()))
+    return lambda rows: rows.groupBy(*keys).agg(*(reduce(name).alias(name) for name, reduce in measures.items()))
 
 
-def with_partitions(rows: DataFrame, partition: str) -> tuple[DataFrame, set]:
+def with_partitions(rows: DataFrame, partition: Column | str) -> tuple[DataFrame, set]:
     """Materialize rows and tell which partitions they fall into."""
     stored, values = materialize_measured(rows, F.collect_set(F.array(partition)))
     return stored, {value for (value,) in values}
+
+
+def _compaction(current: Sequence[Segment], batch_id: int, everything: bool) -> tuple[Segment, Sequence[Segment]]:
+    """The segment that a batch writes and those that it absorbs, like a carry in counting."""
+    size, taken, others = 0, len(current) if everything else 0, SEGMENTS_PER_SIZE - 1
+    while [segment.size for segment in current[taken : taken + others]] == [size] * others:
+        size, taken = size + 1, taken + others
+    return Segment(batch_id, current[taken - 1].first if taken else batch_id, size), current[:taken]
+
+
+def _segment(leaf: tuple) -> Segment:
+    return Segment(*map(int, leaf[-1].split("-")))
+
+
+def _leaves(segments: Mapping[tuple, Sequence[Segment]]) -> set[tuple]:
+    return {(*home, str(segment)) for home, listed in segments.items() for segment in listed}

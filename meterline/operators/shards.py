@@ -16,16 +16,17 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.hours import hour_number, is_label, label_of, shift
-from meterline.operators.skew import LANES_PER_TASK, Lanes, rows_per_lane
+from meterline.functions.hours import hour_number, label_of, shift
+from meterline.operators.prepare import validly_labelled
+from meterline.operators.skew import LANES_PER_TASK, MOST_LANES, Lanes, rows_per_lane
 from meterline.parallel import all_at_once
 from meterline.sources.schemas import DOUBLE, INT, TEXT, schema
-from meterline.sources.tables import is_among, local_rows
+from meterline.sources.tables import local_rows
 
 SHARD_KEYS = ("shard", "flow_lane", "record_lane")
 
@@ -33,9 +34,15 @@ _BLOCK_HOURS = 4
 
 # Spark does not trust a single partition to be small, and would shuffle it again for the join.
 _LEAST_SHARDS = 2
-_MOST_SHARDS = 100_000
+_MOST_SHARDS = MOST_LANES // LANES_PER_TASK
 _LEAST_ROWS_PER_SHARD = 20_000
 
+# The most that a shard's records may take in a hash table, and what a row takes there beside its texts.
+HASH_TABLE_BYTES = 256 * 2**20
+_ROW_OVERHEAD_BYTES = 200
+# A record's band can touch two of the join's slots.
+_SLOT_COPIES = 2
+
 # Decades of hours, about 50 MB. A longer table of routes is joined without a broadcast.
 _MAX_BROADCAST_ROUTES = 1_000_000
 
@@ -48,19 +55,23 @@ Stretch = tuple[float, float]
 
 @dataclass(frozen=True)
 class Shards:
-    """The layout of one join: the stretch of every hour that has flows, and the lanes of heavy subscribers."""
+    """The layout of one join: the stretch of every hour that has flows, and the lanes of heavy subscribers.
+
+    `record_bytes` is the size of the records in a shard where they are densest.
+    """
 
     count: int
     stretches: Mapping[int, Stretch]
     reach_hours: int
     flow_lanes: Lanes
     record_lanes: Lanes
+    record_bytes: float
 
     @classmethod
     def measure(cls, flows: DataFrame, records: DataFrame, reach_hours: int) -> Shards:
         """Lay out raw rows from a count per partition. Subscribers are counted only in hours that exceed a lane."""
         spark = flows.sparkSession
-        labels = [size for size in _label_sizes(flows, records).collect() if is_label(size.event_date_hour)]
+        labels = validly_labelled(_label_sizes(flows, records)).collect()
         rows = sum(size.flows + size.records for size in labels)
         per_lane = rows_per_lane(spark, rows)
         count = _shard_count(rows, per_lane * LANES_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -69,16 +80,18 @@ class Shards:
             crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
             if not crowded:
                 return Lanes(column=f"{name}_lane")
-            measured = Lanes.measure(side.where(is_among("event_date_hour", crowded)), period=F.col("event_date_hour"))
-            return replace(measured, column=f"{name}_lane")
+            label = F.col("event_date_hour")
+            return Lanes.measure(side.where(label.isin(*crowded)), period=label, column=f"{name}_lane")
 
         both = all_at_once(spark, lambda: lanes(flows, "flow"), lambda: lanes(records, "record"))
-        return cls(count, _stretches(labels, reach_hours, count), reach_hours, *both)
+        stretches, record_bytes = _stretches(labels, reach_hours, count)
+        return cls(count, stretches, reach_hours, *both, record_bytes)
 
     @property
     def join_strategy(self) -> str:
-        """A shard of the measured size fits a hash table. An input too large for that is sorted, which can spill."""
-        return "shuffle_hash" if self.count < _MOST_SHARDS else "merge"
+        """A hash join cannot spill, so it needs records that measure small and no lanes to copy them into."""
+        laned = self.flow_lanes.counts or self.record_lanes.counts
+        return "merge" if laned or self.record_bytes * _SLOT_COPIES > HASH_TABLE_BYTES else "shuffle_hash"
 
     def place_flows(self, flows: DataFrame) -> DataFrame:
         """The distinct flows with a subscriber and a valid label, as `hour`, ready for a join on `SHARD_KEYS`."""
@@ -107,8 +120,10 @@ class Shards:
 
 def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
     label = "event_date_hour"
-    both = flows.selectExpr(label, "1 AS flows", "0 AS records").union(records.selectExpr(label, "0", "1"))
-    return both.groupBy(label).agg(F.sum("flows").alias("flows"), F.sum("records").alias("records"))
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in records.dtypes if kind == "string"]
+    sized = records.selectExpr(label, "0", "1", " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *texts]))
+    both = flows.selectExpr(label, "1 AS flows", "0 AS records", "0L AS bytes").union(sized)
+    return both.groupBy(label).agg(*(F.sum(name).alias(name) for name in ("flows", "records", "bytes")))
 
 
 def _shard_count(rows: int, rows_per_shard: int, cores: int) -> int:
@@ -118,21 +133,26 @@ def _shard_count(rows: int, rows_per_shard: int, cores: int) -> int:
     return min(max(needed, worthwhile, _LEAST_SHARDS), _MOST_SHARDS)
 
 
-def _stretches(labels: Sequence[Row], reach_hours: int, shards: int) -> dict[int, Stretch]:
-    """Share out the line among the blocks by the rows they receive, and give each flow hour its block's stretch."""
-    sizes = {hour_number(size.event_date_hour): size for size in labels}
-    block_of = {hour: hour // _BLOCK_HOURS for hour, size in sizes.items() if size.flows}
-    received = Counter()
-    for hour, size in sizes.items():
-        served = {block_of[near] for near in range(hour - reach_hours, hour + reach_hours + 1) if near in block_of}
+def _stretches(labels: Sequence[Row], reach_hours: int, shards: int) -> tuple[dict[int, Stretch], float]:
+    """Share out the line among the blocks by the rows they receive, and give each flow hour its block's stretch.
+
+    Also returns the most bytes of records that a shard can get.
+    """
+    block_of = {size.hour: size.hour // _BLOCK_HOURS for size in labels if size.flows}
+    received, record_bytes = Counter(), Counter()
+    for size in labels:
+        reached = range(size.hour - reach_hours, size.hour + reach_hours + 1)
+        served = {block_of[near] for near in reached if near in block_of}
         received.update(dict.fromkeys(served, size.records))
+        record_bytes.update(dict.fromkeys(served, size.bytes))
         if size.flows:
-            received[block_of[hour]] += size.flows
+            received[block_of[size.hour]] += size.flows
 
-    stretches, start, rows = {}, 0.0, received.total()
+    stretches, start, rows, densest = {}, 0.0, received.total(), 0.0
     for block in sorted(received):
         width = received[block] * shards / rows
         # A narrow block is not cut in two, which would only double its files.
         stretches[block] = (start, width) if width > 0.5 else (float(int(start + width / 2)), 0.0)
         start += width
-    return {hour: stretches[block] for hour, block in block_of.items()}
+        densest = max(densest, record_bytes[block] / width)
+    return {hour: stretches[block] for hour, block in block_of.items()}, densest

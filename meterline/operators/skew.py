@@ -18,9 +18,8 @@ ROWS_PER_LANE_SETTING = "spark.meterline.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 100_000
 LANES_PER_TASK = 10
 
-# Bounds the broadcast. A key beyond the heaviest this many holds under a ten-thousandth of the rows, and is
-# joined in one lane like any other.
-MAX_HOT_KEYS = 10_000
+# No table is cut into more lanes than this, so fewer keys than this can exceed a lane. That bounds their broadcast.
+MOST_LANES = 1_000_000
 
 MAX_BROADCAST_SETTING = "spark.meterline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
@@ -34,7 +33,7 @@ def rows_per_lane(spark: SparkSession, rows: int) -> int:
     """How many of a table's `rows` may share a key before it is split: a part of a core's share, up to the setting."""
     part_of_share = math.ceil(rows / (spark.sparkContext.defaultParallelism * LANES_PER_TASK))
     most = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
-    return min(max(part_of_share, _LEAST_ROWS_PER_LANE), most)
+    return max(min(max(part_of_share, _LEAST_ROWS_PER_LANE), most), math.ceil(rows / MOST_LANES))
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class Lanes:
     column: str = "lane"
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str = "msisdn", period: Column | None = None) -> Lanes:
+    def measure(cls, rows: DataFrame, key: str = "msisdn", period: Column | None = None, column: str = "lane") -> Lanes:
         """Count rows per key, or per key and `period` if the join is keyed by time too, and size the lanes."""
         spark = rows.sparkSession
         groups = [key] if period is None else [key, period.alias("period")]
@@ -58,9 +57,9 @@ class Lanes:
         # Keys too light for any lane size are summed under null, which leaves one row for all of them.
         candidate = F.when(F.col("count") > rows_per_lane(spark, 0), F.col(key)).alias("candidate")
         sizes = counts.groupBy(candidate).agg(F.max("count").alias("peak"), F.sum("count").alias("rows"))
-        found = sizes.orderBy(F.isnotnull("candidate"), F.desc("peak")).limit(MAX_HOT_KEYS).collect()
-        peaks = {size.candidate: size.peak for size in found}
-        return cls.sized(peaks, rows_per_lane(spark, sum(size.rows for size in found)), key)
+        sizes, all_rows = materialize_measured(sizes, total("rows"))
+        per_lane = rows_per_lane(spark, all_rows)
+        return cls.sized(dict(sizes.where(F.col("peak") > per_lane).drop("rows").collect()), per_lane, key, column)
 
     @classmethod
     def sized(cls, peaks: Mapping[str, int], per_lane: int, key: str = "msisdn", column: str = "lane") -> Lanes:
@@ -106,13 +105,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, lanes: Lanes, how: str = "in
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store a side of a join and measure it. It is broadcast if it is small, and shuffled like any other if not."""
-    stored, small = _sized(rows)
+    stored, small = sized(rows)
     return F.broadcast(stored) if small else stored.hint("merge")
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a `lookup` with few rows per key: by a broadcast if it measures small, by a salted join if not."""
-    stored, small = _sized(lookup)
+    stored, small = sized(lookup)
     if small:
         return rows.join(F.broadcast(stored), list(keys), how)
     name = F.concat_ws("|", *keys)
@@ -140,7 +139,8 @@ def with_group_aggregate(
     return salted.join(whole, [key, "salt"]).drop("salt")
 
 
-def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store rows, and tell whether they are few enough to be broadcast."""
     bound = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     stored, size = materialize_measured(rows, total(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
     return stored, size <= bound

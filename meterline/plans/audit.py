@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, period_of
 from meterline.functions.measures import or_zero
-from meterline.operators.merge import key_bucket, upsert_greatest
+from meterline.operators.merge import MergedTable, greatest
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import DOUBLE, INT, TEXT, TIMESTAMP, schema
-from meterline.sources.tables import Table, partition_values
+from meterline.sources.tables import partition_values
 
-_LATEST_RESULTS = schema(
-    result_id=TEXT, status=TEXT, execution_time=DOUBLE, rows_affected=INT, completed_at=TIMESTAMP, bucket=INT
-)
+_LATEST_RESULTS = schema(result_id=TEXT, status=TEXT, execution_time=DOUBLE, rows_affected=INT, completed_at=TIMESTAMP)
 _LATEST_FIRST = ("completed_at", "status", "execution_time", "rows_affected")
-_BUCKETS = 8
 
 
 def result_id() -> Column:
@@ -55,15 +52,14 @@ def append_results(warehouse: Warehouse, results: DataFrame) -> None:
         warehouse.audit.append(audit_rows(results))
 
 
-def latest_results_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("latest_results", _LATEST_RESULTS, "bucket")
+def latest_results_table(warehouse: Warehouse) -> MergedTable:
+    return warehouse.merged_table("latest_results", _LATEST_RESULTS, greatest(["result_id"], _LATEST_FIRST))
 
 
 def upsert_results(warehouse: Warehouse, results: DataFrame) -> None:
     """Keep one row per result id: that of the latest attempt, however often and whenever it is delivered."""
     flat = results.withColumns({"result_id": result_id(), "rows_affected": rows_affected()})
-    delivery = flat.where(F.col("result_id").isNotNull()).withColumn("bucket", key_bucket(["result_id"], _BUCKETS))
-    upsert_greatest(latest_results_table(warehouse), delivery, ["result_id"], _LATEST_FIRST)
+    latest_results_table(warehouse).upsert(flat.where(F.isnotnull("result_id")))
 
 
 def run_audit_job(spark: SparkSession, raw_location: str) -> DataFrame:
@@ -77,7 +73,9 @@ def audit_results_upsert(spark: SparkSession, raw_location: str) -> DataFrame:
     """Upsert the run results day by day, undated ones first, into a new table and return that table."""
     warehouse = Warehouse.scratch(spark)
     results = Sources(spark, raw_location).run_results()
-    day = period_of(F.unix_seconds("completed_at"), DAY)
-    for delivery in sorted(partition_values(results, day), key=lambda value: (value is not None, value)):
-        upsert_results(warehouse, results.where(day.eqNullSafe(delivery)))
-    return latest_results_table(warehouse).read().drop("bucket")
+    completed = F.col("completed_at")
+    upsert_results(warehouse, results.where(completed.isNull()))
+    for day in sorted(partition_values(results, period_of(F.unix_seconds(completed), DAY)) - {None}):
+        start, end = (F.timestamp_seconds(F.lit(midnight * DAY)) for midnight in (day, day + 1))
+        upsert_results(warehouse, results.where((completed >= start) & (completed < end)))
+    return latest_results_table(warehouse).read()

@@ -5,11 +5,13 @@ A target's *watermark* is its greatest valid label. Repeated rows, malformed lab
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import hour_label, label_day, label_hour
-from meterline.functions.hours import SEED_HOUR, HourRange, hour_number, shift
+from meterline.functions.hours import SEED_HOUR, HourRange, hour_number, label_of, shift
 from meterline.operators.grids import hour_labels
 from meterline.operators.matching import LABEL_REACH_HOURS
 from meterline.sources.raw import Sources
@@ -20,17 +22,14 @@ def watermarks(control: DataFrame) -> DataFrame:
     return control.groupBy("tgt_tbl_name").agg(F.max(label_hour("lst_tgt_prtn_hr_val")).alias("loaded"))
 
 
-def watermark_of(control: DataFrame, target: str) -> str | None:
-    """One target's watermark as a Python value, so that filters on it are literals and prune partitions."""
-    label = "lst_tgt_prtn_hr_val"
-    valid = control.where((F.col("tgt_tbl_name") == target) & label_hour(label).isNotNull())
-    latest = valid.select(label).orderBy(F.desc(label)).first()
-    return None if latest is None else latest[label]
+def watermarks_of(control: DataFrame, targets: Collection[str]) -> dict[str, str | None]:
+    """Some targets' watermarks from one scan, as Python values, so that filters on them prune partitions."""
+    loaded = dict(watermarks(control.where(F.col("tgt_tbl_name").isin(*targets))).dropna().collect())
+    return {target: label_of(loaded[target]) if target in loaded else None for target in targets}
 
 
-def due_hour_of(control: DataFrame, target: str, seed_hour: str = SEED_HOUR) -> str:
-    """The first hour that a target has not loaded."""
-    watermark = watermark_of(control, target)
+def due_after(watermark: str | None, seed_hour: str = SEED_HOUR) -> str:
+    """The first hour that a target with this watermark has not loaded."""
     return seed_hour if watermark is None else shift(watermark, 1)
 
 

@@ -41,11 +41,11 @@ def hourly_restart_job(spark: SparkSession, raw_location: str, stop_hour: str =
     stop_hour = min(stop_hour, last_hour)
 
     with Run(sources, warehouse) as run:
-        run.each_region(catch_up, shift(stop_hour, -1))
+        catch_up(run, shift(stop_hour, -1))
     with suppress(Interrupted), InterruptedRun(sources, warehouse) as run:
-        run.each_region(catch_up, stop_hour)
+        catch_up(run, stop_hour)
     with Run(sources, warehouse) as run:
-        run.each_region(catch_up, last_hour)
+        catch_up(run, last_hour)
 
     control = warehouse.control.read().withColumnRenamed("lst_tgt_prtn_hr_val", "event_date_hour")
     recorded = union_all(

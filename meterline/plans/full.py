@@ -6,10 +6,11 @@ from collections.abc import Collection
 
 from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, HourRange, shift
 from meterline.operators.matching import LABEL_REACH_HOURS
+from meterline.parallel import all_at_once
 from meterline.plans.daily import run_daily
 from meterline.plans.hourly import catch_up
 from meterline.plans.run import Run
-from meterline.plans.staging import stage
+from meterline.plans.staging import expose
 from meterline.plans.warehouse import Warehouse, joined_target
 from meterline.sources.raw import Sources
 
@@ -33,16 +34,16 @@ def load_pending(
     if not set(groups) <= set(GROUPS):
         raise ValueError(f"groups must be among {GROUPS}, not {tuple(groups)}")
     if "hourly" in groups:
-        _catch_up_regions(run, wait_for_records)
+        all_at_once(run.warehouse.spark, lambda: expose(run), lambda: _catch_up_regions(run, wait_for_records))
     if "daily" in groups:
         run_daily(run, wait_for_regions)
 
 
 def _catch_up_regions(run: Run, wait_for_records: bool) -> None:
-    """Only the hours that some region still needs are staged, so a run costs the same however long the history is."""
-    due = run.each_region(lambda run, region: run.due_hour(joined_target(region)))
-    run.sources = stage(run.sources.within(HourRange(min(due.values()), LATEST_HOUR).widened(LABEL_REACH_HOURS)))
-    through = run.sources.last_flow_hour() or EARLIEST_HOUR
+    """Only the hours that some region still needs are read, however long the history is."""
+    due = min(run.due_hour(joined_target(region)) for region in run.sources.regions)
+    pending = run.sources.within(HourRange(due, LATEST_HOUR))
+    through = pending.last_flow_hour() or EARLIEST_HOUR
     if wait_for_records:
-        through = min(through, shift(run.sources.last_record_hour() or EARLIEST_HOUR, -LABEL_REACH_HOURS))
-    run.each_region(catch_up, through)
+        through = min(through, shift(pending.last_record_hour() or EARLIEST_HOUR, -LABEL_REACH_HOURS))
+    catch_up(run, through)

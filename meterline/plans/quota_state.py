@@ -3,47 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.functions.clock import label_day
 from meterline.functions.measures import filled
-from meterline.operators.merge import key_bucket, upsert_greatest
-from meterline.operators.prepare import validly_timed_records, with_default_key
+from meterline.operators.merge import MergedTable, greatest
+from meterline.operators.prepare import labelled, validly_timed_records, with_default_key
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
-from meterline.sources.schemas import INT, LONG, TEXT, schema
-from meterline.sources.tables import Table, partition_values
+from meterline.sources.schemas import LONG, TEXT, schema
+from meterline.sources.tables import partition_values
 
 _STATE = schema(
-    msisdn=TEXT,
-    reserved_2=TEXT,
-    time_text=TEXT,
-    quota_name=TEXT,
-    quota_status=TEXT,
-    quota_usage=LONG,
-    cgi=TEXT,
-    bucket=INT,
+    msisdn=TEXT, reserved_2=TEXT, time_text=TEXT, quota_name=TEXT, quota_status=TEXT, quota_usage=LONG, cgi=TEXT
 )
 
 # Valid time texts sort in time order. The other columns only settle ties, the same way in every delivery.
 _LATEST_FIRST = ("time_text", "quota_usage", "quota_status", "quota_name", "cgi")
-_BUCKETS = 8
 
 
-def quota_state_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("quota_state", _STATE, "bucket")
+def quota_state_table(warehouse: Warehouse) -> MergedTable:
+    return warehouse.merged_table("quota_state", _STATE, greatest(["msisdn", "reserved_2"], _LATEST_FIRST))
 
 
 def upsert_quota_state(warehouse: Warehouse, records: DataFrame) -> None:
     """Apply a delivery of quota records. A late record never replaces a newer one."""
-    usable = validly_timed_records(with_default_key(records).where(filled("msisdn")))
-    delivery = usable.withColumn("bucket", key_bucket(["msisdn"], _BUCKETS))
-    upsert_greatest(quota_state_table(warehouse), delivery, ["msisdn", "reserved_2"], _LATEST_FIRST)
+    quota_state_table(warehouse).upsert(validly_timed_records(with_default_key(records).where(filled("msisdn"))))
 
 
 def quota_state_upsert(spark: SparkSession, raw_location: str) -> DataFrame:
-    """Upsert the quota records, one delivery per day of filing, into a new state table and return that table."""
+    """Upsert the quota records, one delivery per day of filing, into a new state table and return that table.
+
+    Malformed labels that begin with none of these days are one more delivery.
+    """
     warehouse = Warehouse.scratch(spark)
     records = Sources(spark, raw_location).records()
-    for day in sorted(partition_values(records, label_day())):
-        upsert_quota_state(warehouse, records.where(label_day() == day))
-    return quota_state_table(warehouse).read().drop("bucket")
+    labels = labelled(records.select("event_date_hour").distinct())
+    found = partition_values(labels, F.when(F.isnotnull("hour"), label_day()))
+    days = sorted(found - {None})
+    for day in days:
+        upsert_quota_state(warehouse, records.where(F.col("event_date_hour").startswith(day)))
+    if None in found:
+        upsert_quota_state(warehouse, records.where(~label_day().isin(days)))
+    return quota_state_table(warehouse).read()

@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import HOUR, compact_second, hour_label, label_hour, period_of, spaced_second
-from meterline.functions.hours import ALL_HOURS, EARLIEST_HOUR, HourRange, hour_number
-from meterline.operators.matching import LABEL_REACH_HOURS, as_matches, pair_up
+from meterline.functions.clock import HOUR, period_of
+from meterline.functions.hours import ALL_HOURS, EARLIEST_HOUR, HourRange
+from meterline.operators.matching import (
+    as_matches,
+    as_partners,
+    band_join,
+    joinable,
+    labels_adjacent,
+    match,
+    records_around,
+)
 from meterline.operators.merge import with_partitions
-from meterline.operators.prepare import with_parsed
+from meterline.operators.prepare import labelled, per_tag, timed_flows, timed_records, with_default_key
+from meterline.operators.skew import Lanes, keep_listed, sized
+from meterline.parallel import all_at_once
 from meterline.plans.run import Run
-from meterline.plans.warehouse import joined_target, stored_hours
+from meterline.scratch import materialize
+from meterline.sources.raw import union_all
 from meterline.sources.schemas import MATCH
-from meterline.sources.tables import is_among, partition_values
+from meterline.sources.tables import Table, is_among, partition_values
 
-# How far around the loaded hours most times lie. It balances the join and does not change what it finds.
-_MARGIN_HOURS = 48
 
-
-def missed_pairs(flows: DataFrame, records: DataFrame, hours: HourRange) -> DataFrame:
+def missed_pairs(flows: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs of raw flows and records that would match if their labels were not too far apart.
 
-    Filed under the hours of their own times, all rows within the band of each other do match. Times outside
-    `hours` are filed at its ends, which loses no pair and keeps broken clocks from making up partitions.
+    Filed under the hours of their own times, all rows within the band of each other do match. So a missed pair has a
+    *stray* row, filed under another hour, and only the few strays are joined to what lies near them on the other side.
     """
+    stray = F.col("hour") != period_of("second", HOUR)
+    flows = labelled(timed_flows(flows)).where(joinable())
+    records = labelled(timed_records(with_default_key(records))).where(joinable())
 
-    def refiled(rows: DataFrame, second: Column, filed_hour: str) -> DataFrame:
-        first, last = F.lit(hour_number(hours.first)), F.lit(hour_number(hours.last))
-        own_hour = F.least(F.greatest(period_of(second, HOUR), first), last)
-        parsed = with_parsed(with_parsed(rows, filed_hour, label_hour()), "own_hour", own_hour)
-        return parsed.withColumn("event_date_hour", hour_label(F.col("own_hour"))).drop("own_hour")
+    def of_stray_flows() -> DataFrame:
+        strays = materialize(flows.where(stray).distinct())
+        return _distant_pairs(strays, _near(records, strays))
 
-    pairs = pair_up(
-        refiled(flows, compact_second("timestamp_text"), "flow_hour"),
-        refiled(records, spaced_second("time_text"), "record_hour"),
-    )
-    missed = pairs.where(F.abs(F.col("flow_hour") - F.col("record_hour")) > LABEL_REACH_HOURS)
-    return as_matches(missed.withColumn("event_date_hour", hour_label(F.col("flow_hour"))))
+    def of_stray_records() -> DataFrame:
+        strays = materialize(records.where(stray).distinct())
+        return _distant_pairs(_near(flows.where(~stray), strays), strays)
+
+    return union_all(all_at_once(flows.sparkSession, of_stray_flows, of_stray_records))
 
 
 def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR, reach_hours: int | None = None) -> DataFrame:
@@ -47,13 +55,13 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR, reach_ho
     their stamps. Only hours that lack a pair are rewritten. `resync` passes the change on.
     Records are sought in all partitions, or only within `reach_hours` of the repaired hours.
     """
-    target, table = joined_target(region), run.warehouse.joined(region)
-    with run.step(f"{target}_repair") as step:
-        loaded = HourRange(since, run.watermark(target) or EARLIEST_HOUR)
-        busy = HourRange(min(stored_hours(table, loaded), default=loaded.last), loaded.last).widened(_MARGIN_HOURS)
+    table = run.warehouse.joined(region)
+    with run.step(f"{table.name}_repair", table.place) as step:
+        loaded = HourRange(since, run.watermark(table.name) or EARLIEST_HOUR)
         sought = ALL_HOURS if reach_hours is None else loaded.widened(reach_hours)
-        pairs = missed_pairs(run.sources.within(loaded).flows(region), run.sources.within(sought).records(), busy)
-        missed, hours = with_partitions(pairs, "event_date_hour")
+        flows, records = run.sources.within(loaded).flows(region), run.sources.within(sought).records()
+        missed, hours = with_partitions(missed_pairs(flows, records), "event_date_hour")
+        _restore(run, table, flows, hours - table.partitions())
 
         stored, by_repair = table.read_partitions(hours), F.col("job_id").endswith(f".{step.name}")
         lacking = missed.select(*MATCH.names).exceptAll(stored.where(by_repair).select(*MATCH.names))
@@ -63,3 +71,32 @@ def repair_late_rows(run: Run, region: str, since: str = EARLIEST_HOUR, reach_ho
             table.replace_partitions(stored.where(rewritten & ~by_repair).unionByName(table.clustered(added)))
             step.rows = added.count()
     return missed
+
+
+def _restore(run: Run, table: Table, flows: DataFrame, absent: set[str]) -> None:
+    """Load hours again that are not there: a repair may have stopped between taking a partition and putting it back."""
+    if absent:
+        records = records_around(run.sources, HourRange(min(absent), max(absent)))
+        run.write(table, match(flows.where(is_among("event_date_hour", absent)), records))
+
+
+def _near(rows: DataFrame, strays: DataFrame) -> DataFrame:
+    """The distinct rows within a clock hour of a stray; of their subscriber's, if those can be broadcast."""
+    own_hour = period_of("second", HOUR)
+    wanted = strays.select("msisdn", F.explode(F.sequence(own_hour - 1, own_hour + 1)).alias("own_hour"))
+    keys, small = sized(wanted.distinct())
+    timed = rows.withColumn("own_hour", own_hour)
+    if small:
+        near = timed.join(F.broadcast(keys), keys.columns, "left_semi")
+    else:
+        near = keep_listed(timed, keys.select("own_hour").distinct(), "own_hour")
+    return materialize(near.drop("own_hour").distinct())
+
+
+def _distant_pairs(flows: DataFrame, records: DataFrame) -> DataFrame:
+    by_flow, by_record = (
+        Lanes.measure(side, period=period_of("second", HOUR), column=column)
+        for side, column in ((flows, "flow_lane"), (records, "record_lane"))
+    )
+    tags, partners = by_record.copy(by_flow.deal(per_tag(flows))), by_flow.copy(by_record.deal(as_partners(records)))
+    return as_matches(band_join(tags, partners, [by_flow.column, by_record.column], ~labels_adjacent()))

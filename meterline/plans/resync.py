@@ -11,7 +11,7 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.hours import EARLIEST_HOUR, HourRange, shift
+from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, HourRange, shift
 from meterline.operators.marts import roll_up_daily, union_regions
 from meterline.operators.merge import with_partitions
 from meterline.plans.daily import regional_usage
@@ -19,36 +19,40 @@ from meterline.plans.run import Run
 from meterline.plans.warehouse import DAILY_TARGET, UNION_TARGET
 from meterline.sources.raw import union_all
 from meterline.sources.schemas import USAGE
-from meterline.sources.tables import is_among, partition_values
+from meterline.sources.tables import is_among
 
 
 def drifted_hours(regional: DataFrame, union: DataFrame) -> DataFrame:
-    """The hours whose `regional_rows` differ in number or content from the `union_rows`.
+    """The hours whose `regional_rows` differ in number or content from the `union_rows`, be there none of either.
 
-    Only a count and a checksum per hour are shuffled. Hours that the regions no longer keep are not compared.
+    Only a count and a checksum per hour are shuffled.
     """
     checksum = F.sum(F.xxhash64(*USAGE.names).cast("decimal(28)"))
 
     def summary(rows: DataFrame, layer: str) -> DataFrame:
         return rows.groupBy("event_date_hour").agg(F.count("*").alias(f"{layer}_rows"), checksum.alias(f"{layer}_sum"))
 
-    both = summary(regional, "regional").join(summary(union, "union"), "event_date_hour", "left").fillna(0)
+    both = summary(regional, "regional").join(summary(union, "union"), "event_date_hour", "full").fillna(0)
     return both.where("regional_rows != union_rows OR regional_sum != union_sum").drop("regional_sum", "union_sum")
 
 
-def resync(run: Run, since: str | None = None) -> DataFrame:
+def resync(run: Run, since: str | None = None, through: str = LATEST_HOUR) -> DataFrame:
     """Rewrite the union's drifted hours and the daily batches that hold them. Returns those `drifted_hours`.
 
-    The union is rewritten last. Until then its hours still count as drifted, so a stopped resync can be rerun.
+    Hours before the first partition that any regional table still has are taken to have expired there, and are left
+    alone. The union is rewritten last. Until then its hours still count as drifted, so a stopped resync can be rerun.
     """
-    loaded = HourRange(since or run.warehouse.seed_hour, run.watermark(UNION_TARGET) or EARLIEST_HOUR)
-    regional, union = regional_usage(run, loaded), union_regions([run.warehouse.union.read()])
+    table = run.warehouse.union
+    kept = (hour for region in run.sources.regions for hour in run.warehouse.joined(region).partitions())
+    first = max(since or run.warehouse.seed_hour, min(kept, default=LATEST_HOUR))
+    loaded = HourRange(first, min(through, run.watermark(UNION_TARGET) or EARLIEST_HOUR))
+    regional, union = regional_usage(run, loaded), union_regions([table.read()])
     drift, hours = with_partitions(drifted_hours(regional, union.where(loaded.holds())), "event_date_hour")
     if hours:
         drifted = is_among("event_date_hour", hours)
         _rebuild_batches(run, union.where(~drifted).unionByName(regional.where(drifted)), hours)
-        with run.step(UNION_TARGET) as step:
-            step.rows = run.write(UNION_TARGET, run.warehouse.union, regional.where(drifted)).rows
+        with run.step(UNION_TARGET, table.place) as step:
+            step.rows = run.write(table, regional.where(drifted), table.leaves(hours)).rows
     return drift
 
 
@@ -57,12 +61,14 @@ def _rebuild_batches(run: Run, usage: DataFrame, hours: set[str]) -> None:
     summed = [hour for hour in hours if watermark is not None and hour <= watermark]
     if not summed:
         return
-    with run.step(DAILY_TARGET) as step:
-        stored = partition_values(table.read(), "batch_start")
+    with run.step(DAILY_TARGET, table.place) as step:
+        leaves = table.leaves()
+        stored = {start for _, start in leaves}
         starts = sorted(stored | {min([*stored, *summed])})
         ends = [*(shift(start, -1) for start in starts[1:]), watermark]
-        batches = [HourRange(starts[at], ends[at]) for at in {bisect_right(starts, hour) - 1 for hour in summed}]
+        batches = {starts[at]: ends[at] for at in {bisect_right(starts, hour) - 1 for hour in summed}}
         sums = union_all(
-            roll_up_daily(usage.where(batch.holds())).withColumn("batch_start", F.lit(batch.first)) for batch in batches
+            roll_up_daily(usage.where(HourRange(start, end).holds())).withColumn("batch_start", F.lit(start))
+            for start, end in batches.items()
         )
-        step.rows = run.write(DAILY_TARGET, table, sums).rows
+        step.rows = run.write(table, sums, [(date, start) for date, start in leaves if start in batches]).rows

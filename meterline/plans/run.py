@@ -5,24 +5,21 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from threading import Lock
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from meterline.functions.hours import HourRange
 from meterline.operators.marts import stamp_load
 from meterline.parallel import side_by_side
-from meterline.plans.audit import append_results
-from meterline.plans.control import control_rows, due_hour_of, watermark_of
+from meterline.plans.control import control_rows, due_after, watermarks_of
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
-from meterline.sources.schemas import RUN_RESULTS, without
-from meterline.sources.tables import Table, local_rows
+from meterline.sources.tables import Place, Table, Written, local_rows
 
 _log = logging.getLogger(__name__)
 
@@ -30,8 +27,7 @@ Result = TypeVar("Result")
 
 LOAD_USER = "etl_user"
 
-# The audit table counts rows in 32 bits; a larger load is recorded as this many.
-_MAX_AUDITED_ROWS = 2**31 - 1
+_AUDIT_COUNTS = range(2**31)
 
 
 @dataclass
@@ -39,20 +35,13 @@ class Step:
     """What the audit table will say about one step."""
 
     name: str
+    place: Place
     resource_type: str
     status: str = "success"
     seconds: float = 0.0
     rows: int = 0
 
 
-@dataclass(frozen=True)
-class Written:
-    """How many rows a write stored, and under which values of the table's first partition column."""
-
-    rows: int
-    partitions: frozenset[str]
-
-
 @dataclass
 class Run:
     """Use as a context manager: on leaving, also by an error, the steps' results go to the audit table.
@@ -66,24 +55,34 @@ class Run:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     load_user: str = LOAD_USER
     steps: list[Step] = field(default_factory=list, init=False)
-    _recording: Lock = field(default_factory=Lock, init=False, repr=False)
+    _watermarks: dict[str, str | None] = field(default_factory=dict, init=False, repr=False)
+    _bookkeeping: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def __enter__(self) -> Run:
         return self
 
     def __exit__(self, *error: object) -> None:
-        columns = without(RUN_RESULTS, "message", "completed_at")
-        append_results(self.warehouse, local_rows(self.warehouse.spark, map(self._result, self.steps), columns))
+        spark, audit, large_counts = self.warehouse.spark, self.warehouse.audit, self.warehouse.large_counts
+        if large := [(self.job_id(step.name), step.rows) for step in self.steps if step.rows not in _AUDIT_COUNTS]:
+            large_counts.append(local_rows(spark, large, large_counts.schema))
+        if self.steps:
+            audit.append(local_rows(spark, map(self._audit_row, self.steps), audit.schema).coalesce(1))
+        audit.create()
         self.steps.clear()
 
     def job_id(self, target: str) -> str:
         return f"{self.run_id}.{target}"
 
     def watermark(self, target: str) -> str | None:
-        return watermark_of(self.warehouse.control.read(), target)
+        """The control table is read once for all targets; what the run then records, it knows itself."""
+        with self._bookkeeping:
+            if target not in self._watermarks:
+                targets = {target, *(table.name for table in self.warehouse.targets(self.sources.regions))}
+                self._watermarks |= watermarks_of(self.warehouse.control.read(), targets)
+            return self._watermarks[target]
 
     def due_hour(self, target: str) -> str:
-        return due_hour_of(self.warehouse.control.read(), target, self.warehouse.seed_hour)
+        return due_after(self.watermark(target), self.warehouse.seed_hour)
 
     def each_region(self, load: Callable[..., Result], *arguments: object) -> dict[str, Result]:
         """Call `load(run, region, *arguments)` for all regions at once."""
@@ -92,9 +91,9 @@ class Run:
         return dict(zip(regions, results, strict=True))
 
     @contextmanager
-    def step(self, name: str, resource_type: str = "model") -> Iterator[Step]:
-        """Time a step and note how it ended."""
-        step = Step(name, resource_type)
+    def step(self, name: str, place: Place, resource_type: str = "model") -> Iterator[Step]:
+        """Time a step on something in `place`, and note how it ended."""
+        step = Step(name, place, resource_type)
         started = time.monotonic()
         try:
             yield step
@@ -109,26 +108,20 @@ class Run:
     def stamped(self, target: str, rows: DataFrame) -> DataFrame:
         return stamp_load(rows, self.load_user, self.run_id, self.job_id(target))
 
-    def write(self, target: str, table: Table, rows: DataFrame) -> Written:
-        """Stamp rows with this run and let them replace the partitions they fall into."""
-        observation = Observation()
-        measures = F.count("*").alias("rows"), F.collect_set(table.partition_by[0]).alias("partitions")
-        table.replace_partitions(self.stamped(target, rows.observe(observation, *measures)))
-        measured = observation.get
-        return Written(measured["rows"], frozenset(measured["partitions"]))
+    def write(self, table: Table, rows: DataFrame, rebuilt: Collection[tuple] = ()) -> Written:
+        """Stamp rows with this run and let them replace the leaves they fall into and those that are `rebuilt`."""
+        return table.rebuild(self.stamped(table.name, rows), rebuilt)
 
     def record(self, target: str, hours: HourRange) -> None:
         """Append a control row for each of the hours. Call this only once they are written."""
         rows = control_rows(self.warehouse.spark, target, hours, self.job_id(target))
         # Two regions that append to one Parquet table at once would clear each other's temporary files.
-        with self._recording:
+        with self._bookkeeping:
             self.warehouse.control.append(rows)
+            if target in self._watermarks:
+                self._watermarks[target] = max(hours.last, self._watermarks[target] or hours.last)
 
-    def _result(self, step: Step) -> tuple:
-        node = {
-            "unique_id": step.name,
-            "schema_name": self.warehouse.location,
-            "name": step.name,
-            "resource_type": step.resource_type,
-        }
-        return self.run_id, node, step.status, step.seconds, {"rows_affected": min(step.rows, _MAX_AUDITED_ROWS)}
+    def _audit_row(self, step: Step) -> tuple:
+        names = self.job_id(step.name), self.run_id, step.name, *step.place.database_and_schema(self.warehouse.spark)
+        rows = step.rows if step.rows in _AUDIT_COUNTS else None
+        return *names, step.name, step.resource_type, step.status, step.seconds, rows

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from meterline.functions.hours import SEED_HOUR, HourRange
+from meterline.operators.merge import Combine, MergedTable
 from meterline.scratch import new_workspace
 from meterline.sources import schemas
-from meterline.sources.schemas import LOAD_STAMPS, TEXT, extended
-from meterline.sources.tables import Table, open_table
+from meterline.sources.schemas import LOAD_STAMPS, LONG, TEXT, extended
+from meterline.sources.tables import Place, Table
 
 UNION_TARGET = "usage_union"
 DAILY_TARGET = "usage_daily"
 
+LAYERS = ("staging", "joined", "union", "daily", "control")
+
 
 def joined_target(region: str) -> str:
     return f"joined_{region}"
@@ -28,37 +32,65 @@ def stored_hours(table: Table, hours: HourRange) -> set[str]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables in a folder or in `catalog:<namespace>`. A target without a watermark starts at `seed_hour`."""
+    """Tables in a folder or in `catalog:<namespace>`, except for the `layers` that have a place of their own.
+
+    A target without a watermark starts at `seed_hour`.
+    """
 
     spark: SparkSession
     location: str
     seed_hour: str = SEED_HOUR
+    layers: Mapping[str, Place] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if not set(self.layers) <= set(LAYERS):
+            raise ValueError(f"layers must be among {LAYERS}, not {tuple(self.layers)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed_hour: str = SEED_HOUR) -> Warehouse:
         """A new, empty warehouse in the shared checkpoint folder."""
         return cls(spark, new_workspace(spark, "warehouse"), seed_hour)
 
+    def place(self, layer: str | None = None) -> Place:
+        return self.layers.get(layer) or Place(self.location)
+
     def table(self, name: str, schema: T.StructType, *partition_by: str) -> Table:
-        return open_table(self.spark, self.location, name, schema, partition_by)
+        return self.place().table(self.spark, name, schema, *partition_by)
+
+    def merged_table(self, name: str, schema: T.StructType, combine: Combine, *partition: str) -> MergedTable:
+        return MergedTable.at(self.spark, self.place(), name, schema, combine, *partition)
+
+    def targets(self, regions: Iterable[str]) -> list[Table]:
+        """The tables that the loads fill, in dependency order."""
+        return [*map(self.joined, regions), self.union, self.daily]
 
     def joined(self, region: str) -> Table:
-        return self.table(joined_target(region), extended(schemas.MATCH, **LOAD_STAMPS), "event_date_hour")
+        return self._hourly("joined", joined_target(region), schemas.MATCH)
 
     @property
     def union(self) -> Table:
-        return self.table(UNION_TARGET, extended(schemas.USAGE, **LOAD_STAMPS), "event_date_hour")
+        return self._hourly("union", UNION_TARGET, schemas.USAGE)
 
     @property
     def daily(self) -> Table:
         """Within a date each batch has a partition of its own, named by the first hour that was due for it."""
         schema = extended(schemas.DAILY_USAGE, **LOAD_STAMPS, batch_start=TEXT)
-        return self.table(DAILY_TARGET, schema, "event_date", "batch_start")
+        return self.place("daily").table(self.spark, DAILY_TARGET, schema, "event_date", "batch_start")
 
     @property
     def control(self) -> Table:
-        return self.table("load_control", schemas.CONTROL)
+        return self.place("control").table(self.spark, "load_control", schemas.CONTROL)
 
     @property
     def audit(self) -> Table:
-        return self.table("run_audit", schemas.AUDIT)
+        return self.place("control").table(self.spark, "run_audit", schemas.AUDIT)
+
+    @property
+    def large_counts(self) -> Table:
+        """The `rows_affected` that do not fit the audit table's 32 bits, where they are null."""
+        columns = schemas.schema(result_id=TEXT, rows_affected=LONG)
+        return self.place("control").table(self.spark, "run_audit_large_counts", columns)
+
+    def _hourly(self, layer: str, name: str, columns: T.StructType) -> Table:
+        schema = extended(columns, **LOAD_STAMPS)
+        return self.place(layer).table(self.spark, name, schema, "event_date_hour", plainly_named=True)

@@ -1,22 +1,48 @@
-"""Column checks. A check is the frame of what offends, so a table passes if that is empty."""
+"""Column checks on raw and on loaded tables: no null in a required column, and no key twice."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import monitoring_key
-from meterline.parallel import side_by_side
+from meterline.operators.marts import DAILY_KEYS
+from meterline.parallel import all_at_once
 from meterline.plans.audit import result_id
 from meterline.plans.run import Run
+from meterline.plans.trials import CUT_HOUR, fully_loaded
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import QUOTA_TABLE, Sources, flow_table, union_all
+from meterline.sources.tables import Place
 
-# The columns that the join and the sums need.
+# The columns that the join and the sums need, and those that the readers of the loaded tables count on.
 REQUIRED_IN_FLOWS = ("tokenized_msisdn", "timestamp_text", "monitoring_key_tag", "vol_inc", "vol_out")
 REQUIRED_IN_RECORDS = ("tokenized_msisdn", "time_text", "quota_usage", "event_date")
+REQUIRED_IN_TARGETS = ("msisdn", "vol_inc", "quota_usage", "event_date")
+
+
+@dataclass(frozen=True)
+class Checks:
+    """What is declared for one table: columns that are `not_null`, and keys, by the check's name, that are `unique`."""
+
+    table: str
+    place: Place
+    read: Callable[[], DataFrame]
+    not_null: Sequence[str] = ()
+    unique: Sequence[tuple[str, Column]] = ()
+
+    @property
+    def null_checks(self) -> list[str]:
+        return [f"not_null_{self.table}_{column}" for column in self.not_null]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.null_checks, *(name for name, _ in self.unique)]
 
 
 def duplicate_values(rows: DataFrame, value: Column) -> DataFrame:
@@ -27,30 +53,59 @@ def duplicate_values(rows: DataFrame, value: Column) -> DataFrame:
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, named in `column_name`."""
-    # The explicit filter reaches the scan, which then skips row groups whose statistics show no null.
-    offending = rows.where(" OR ".join(f"`{name}` IS NULL" for name in columns))
     names = F.array(*(F.when(F.isnull(name), name) for name in columns))
-    return offending.withColumn("column_name", F.explode(names)).where("column_name IS NOT NULL")
+    return rows.where(_any_null(columns)).withColumn("column_name", F.explode(names)).where("column_name IS NOT NULL")
 
 
-def raw_checks(sources: Sources) -> dict[str, DataFrame]:
-    """The checks declared for the raw tables, by name: a unique natural key and no null in a required column."""
-    checks = {f"unique_{table}": repeated for table, repeated in _repeated_keys(sources).items()}
-    for table, rows in sources.hourly_tables().items():
-        checks |= {f"not_null_{table}_{column}": null_rows(rows, [column]) for column in _required(table)}
-    return checks
+def key_of(columns: Sequence[str]) -> Column:
+    """A key of several columns. It is null, and so not tested, if any of them is."""
+    return F.when(~_any_null(columns), F.struct(*columns))
 
 
-def run_checks(run: Run, checks: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count each check's offenders. The run audits it as a test that passed or failed, with that count."""
-
-    def count(name: str) -> int:
-        with run.step(name, resource_type="test") as step:
-            step.rows = checks[name].count()
-            step.status = "fail" if step.rows else "pass"
-        return step.rows
-
-    return dict(zip(checks, side_by_side(run.warehouse.spark, count, checks), strict=True))
+def raw_checks(sources: Sources) -> list[Checks]:
+    """Each raw table has a unique natural key, and the hourly ones have no null in a required column."""
+    bar = F.lit("|")
+    port = F.col("client_port").cast("string")
+    flow_key = F.concat("tokenized_msisdn", bar, "timestamp_text", bar, "client_ip", bar, port)
+    record_key = F.concat("tokenized_msisdn", bar, "time_text", bar, monitoring_key())
+    declared = [
+        *((flow_table(name), partial(sources.flow_log, name), REQUIRED_IN_FLOWS, flow_key) for name in sources.regions),
+        (QUOTA_TABLE, sources.quota_records, REQUIRED_IN_RECORDS, record_key),
+        ("run_results", sources.run_results, (), result_id()),
+        ("cluster_apps", sources.cluster_apps, (), F.col("app_id")),
+    ]
+    place = Place(sources.location)
+    return [Checks(table, place, read, columns, [(f"unique_{table}", key)]) for table, read, columns, key in declared]
+
+
+def target_checks(warehouse: Warehouse, regions: Iterable[str]) -> list[Checks]:
+    """The loaded tables have no null in a required column. A daily key is there twice if two batches share its date."""
+    keys = {warehouse.daily.name: [(f"unique_{warehouse.daily.name}_key", key_of(DAILY_KEYS))]}
+    return [
+        Checks(table.name, table.place, table.read, REQUIRED_IN_TARGETS, keys.get(table.name, ()))
+        for table in warehouse.targets(regions)
+    ]
+
+
+def run_checks(run: Run, declared: Iterable[Checks]) -> dict[str, int]:
+    """Count each check's offenders. The run audits it as a test that passed or failed, with that count.
+
+    All null checks of a table are one scan. Every check is run, whatever becomes of the others.
+    """
+
+    def audited(checks: Checks, names: Sequence[str], count: Callable[[DataFrame], Sequence[int]]) -> dict[str, int]:
+        with ExitStack() as stack:
+            steps = [stack.enter_context(run.step(name, checks.place, resource_type="test")) for name in names]
+            for step, offenders in zip(steps, count(checks.read()), strict=True):
+                step.rows, step.status = offenders, "fail" if offenders else "pass"
+        return {step.name: step.rows for step in steps}
+
+    scans = []
+    for checks in declared:
+        if checks.not_null:
+            scans.append(partial(audited, checks, checks.null_checks, partial(_count_nulls, checks.not_null)))
+        scans += [partial(audited, checks, [name], partial(_count_duplicates, key)) for name, key in checks.unique]
+    return {name: count for counts in all_at_once(run.warehouse.spark, *scans) for name, count in counts.items()}
 
 
 def column_checks_job(spark: SparkSession, raw_location: str) -> DataFrame:
@@ -60,37 +115,51 @@ def column_checks_job(spark: SparkSession, raw_location: str) -> DataFrame:
     return run.warehouse.audit.read().select("name", "resource_type", "status", "rows_affected")
 
 
+def mart_checks_job(spark: SparkSession, raw_location: str, cut_hour: str = CUT_HOUR) -> DataFrame:
+    """The audited outcome of each check on a warehouse that is fully loaded, with a daily batch up to `cut_hour`."""
+    sources = Sources(spark, raw_location)
+    warehouse = fully_loaded(sources, cut_hour)
+    declared = target_checks(warehouse, sources.regions)
+    with Run(sources, warehouse) as run:
+        run_checks(run, declared)
+    tables = [F.lit(part) for checks in declared for name in checks.names for part in (name, checks.table)]
+    tests = warehouse.audit.read().where("resource_type = 'test'")
+    located = tests.withColumn("target", F.create_map(*tables)[F.col("name")])
+    return located.selectExpr("name", "target", "bigint(rows_affected) AS failures", "status")
+
+
 def check_unique(spark: SparkSession, raw_location: str) -> DataFrame:
     """The values of each raw table's natural key that occur more than once. Keys with a null part are not tested."""
-    repeated = _repeated_keys(Sources(spark, raw_location))
-    return union_all(values.select(F.lit(table).alias("source"), "*") for table, values in repeated.items())
+    return union_all(
+        duplicate_values(checks.read(), key).select(F.lit(checks.table).alias("source"), "*")
+        for checks in raw_checks(Sources(spark, raw_location))
+        for _, key in checks.unique
+    )
 
 
 def check_not_null(spark: SparkSession, raw_location: str) -> DataFrame:
     """The raw rows that lack a value which the join or the sums need, once per missing value."""
     return union_all(
-        null_rows(rows, _required(table)).select(
-            F.lit(table).alias("source"),
+        null_rows(checks.read(), checks.not_null).select(
+            F.lit(checks.table).alias("source"),
             "column_name",
             F.col("tokenized_msisdn").alias("msisdn"),
-            F.col("time_text" if table == QUOTA_TABLE else "timestamp_text").alias("time_text"),
+            F.col("time_text" if checks.table == QUOTA_TABLE else "timestamp_text").alias("time_text"),
             "event_date_hour",
         )
-        for table, rows in Sources(spark, raw_location).hourly_tables().items()
+        for checks in raw_checks(Sources(spark, raw_location))
+        if checks.not_null
     )
 
 
-def _required(table: str) -> Sequence[str]:
-    return REQUIRED_IN_RECORDS if table == QUOTA_TABLE else REQUIRED_IN_FLOWS
+def _any_null(columns: Sequence[str]) -> Column:
+    """As a filter this reaches the scan, which then skips row groups whose statistics show no null."""
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
-def _repeated_keys(sources: Sources) -> dict[str, DataFrame]:
-    bar = F.lit("|")
-    port = F.col("client_port").cast("string")
-    flow_key = F.concat("tokenized_msisdn", bar, "timestamp_text", bar, "client_ip", bar, port)
-    keyed = {flow_table(region): (sources.flow_log(region), flow_key) for region in sources.regions} | {
-        QUOTA_TABLE: (sources.quota_records(), F.concat("tokenized_msisdn", bar, "time_text", bar, monitoring_key())),
-        "run_results": (sources.run_results(), result_id()),
-        "cluster_apps": (sources.cluster_apps(), F.col("app_id")),
-    }
-    return {table: duplicate_values(rows, key) for table, (rows, key) in keyed.items()}
+def _count_nulls(columns: Sequence[str], rows: DataFrame) -> Sequence[int]:
+    return rows.where(_any_null(columns)).agg(*(F.count_if(F.isnull(name)) for name in columns)).first()
+
+
+def _count_duplicates(key: Column, rows: DataFrame) -> Sequence[int]:
+    return [duplicate_values(rows, key).count()]

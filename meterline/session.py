@@ -63,6 +63,15 @@ def start_local_session(cores: int | None = None, settings: Mapping[str, str] |
     return _start({**local, **(settings or {})}, {**_DEFAULTS, **LOCAL_CHECKPOINTS})
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session on the same cluster and catalogs that differs only in `settings`."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in {**dict(changed), **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _start(settings: Mapping[str, str], defaults: Mapping[str, str]) -> SparkSession:
     spark = SparkSession.builder.appName("meterline").config(map={**_AT_START, **settings}).getOrCreate()
     given = spark.sparkContext.getConf()

@@ -1,4 +1,4 @@
-"""Partitioned Parquet folders on any Hadoop file system.
+"""Partitioned folders on any Hadoop file system.
 
 Spark lists every file of a folder before it prunes partitions, which for years of hours takes longer than
 loading one of them. So the jobs look at the names of the partitions first and hand Spark only those they need.
@@ -6,9 +6,10 @@ loading one of them. So the jobs look at the names of the partitions first and h
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,25 +18,42 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_matching(spark, path))
+    return bool(matching_paths(spark, path))
 
 
-def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str | None, str]:
-    """The paths of a folder's `column=value` subfolders by value; none if it is a file, flat or missing."""
-    prefix = f"/{column}="
-    names = {path.rpartition(prefix)[2]: path for path in _matching(spark, f"{folder}{prefix}*")}
-    return {None if name == _NULL_PARTITION else unquote(name): path for name, path in names.items()}
+def partition_folders(spark: SparkSession, folder: str, columns: Sequence[str]) -> dict[tuple, str]:
+    """The paths of a folder's nested `column=value` subfolders by their values; none if it is flat or missing."""
 
+    def values(path: str) -> tuple:
+        names = (part.partition("=")[2] for part in path.split("/")[-len(columns) :])
+        return tuple(None if name == _NULL_PARTITION else unquote(name) for name in names)
 
-def read_subfolders(spark: SparkSession, folder: str, paths: Collection[str], schema: T.StructType) -> DataFrame:
+    return {values(path): path for path in matching_paths(spark, folder + "".join(f"/{name}=*" for name in columns))}
+
+
+def read_subfolders(
+    spark: SparkSession, folder: str, paths: Collection[str], schema: T.StructType, file_format: str = "parquet"
+) -> DataFrame:
     """The rows of some of a folder's partitions, with their partition columns."""
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", folder).load(list(paths), file_format)
+
 
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file, without a Spark job."""
+    file_system, file = _located(spark, path)
+    stream = file_system.open(file)
+    try:
+        return bytes(stream.readAllBytes()).decode().splitlines()
+    finally:
+        stream.close()
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    apache = spark._jvm.org.apache
-    path = apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     # All paths come as one text, since each call into the JVM costs a round trip.
-    found = apache.spark.deploy.SparkHadoopUtil.get().globPath(file_system, path).mkString("\0")
+    found = spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().globPath(*_located(spark, pattern)).mkString("\0")
     return found.split("\0") if found else []
+
+
+def _located(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

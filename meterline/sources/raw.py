@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.hours import HourRange, is_label
+from meterline.functions.clock import label_hour
+from meterline.functions.hours import HourRange, label_of
 from meterline.sources import schemas
 from meterline.sources.folders import partition_folders, read_subfolders
-from meterline.sources.tables import CATALOG_PREFIX, conformed, local_rows, partition_values, table_address
+from meterline.sources.tables import CATALOG_PREFIX, conformed, local_rows, table_address
 
 REGIONS = ("north", "south")
 QUOTA_TABLE = "quota_records"
@@ -26,6 +27,10 @@ def flow_table(region: str) -> str:
     return f"flowlog_{region}"
 
 
+def hourly_schema(table: str) -> T.StructType:
+    return schemas.QUOTA_RECORDS if table == QUOTA_TABLE else schemas.FLOW_LOG
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept, columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -39,16 +44,22 @@ class Sources:
     location: str
     regions: Sequence[str] = REGIONS
     hours: HourRange | None = None
+    withdrawn: Sequence[HourRange] = ()
 
     def within(self, hours: HourRange) -> Sources:
         """Sources whose flow logs and quota records hold only these hours. Other partitions are not even listed."""
         return replace(self, hours=hours)
 
+    def without_records(self, hours: HourRange) -> Sources:
+        """Sources from which the quota records of these hours are withdrawn."""
+        return replace(self, withdrawn=(*self.withdrawn, hours))
+
     def flow_log(self, region: str) -> DataFrame:
         return self._hourly(flow_table(region), schemas.FLOW_LOG)
 
     def quota_records(self) -> DataFrame:
-        return self._hourly(QUOTA_TABLE, schemas.QUOTA_RECORDS)
+        records = self._hourly(QUOTA_TABLE, schemas.QUOTA_RECORDS)
+        return reduce(lambda rows, hours: rows.where(~hours.holds()), self.withdrawn, records)
 
     def load_control(self) -> DataFrame:
         return self._read("load_control", schemas.CONTROL)
@@ -69,8 +80,17 @@ class Sources:
 
     def hourly_tables(self) -> dict[str, DataFrame]:
         """The hour-partitioned tables by name, unchanged."""
-        logs = {flow_table(region): self.flow_log(region) for region in self.regions}
-        return {**logs, QUOTA_TABLE: self.quota_records()}
+        return dict(zip(self.hourly_names(), [*map(self.flow_log, self.regions), self.quota_records()], strict=True))
+
+    def hourly_names(self) -> list[str]:
+        return [*map(flow_table, self.regions), QUOTA_TABLE]
+
+    def select_all(self, name: str) -> str:
+        """SQL for all rows and columns of an hourly table, as they are whenever it is run."""
+        address = table_address(self.location, name)
+        if self.location.startswith(CATALOG_PREFIX):
+            return f"SELECT * FROM {address}"
+        return f"SELECT {', '.join(hourly_schema(name).names)} FROM parquet.`{address}`"
 
     def last_flow_hour(self) -> str | None:
         """The greatest valid label of any flow log; None without one."""
@@ -86,10 +106,10 @@ class Sources:
     def _read_hourly(self, name: str, schema: T.StructType) -> DataFrame:
         address = table_address(self.location, name)
         selective = self.hours is not None and not self.location.startswith(CATALOG_PREFIX)
-        folders = partition_folders(self.spark, address, "event_date_hour") if selective else {}
+        folders = partition_folders(self.spark, address, ["event_date_hour"]) if selective else {}
         if not folders:
             return self._read(name, schema)
-        paths = [path for label, path in folders.items() if label in self.hours]
+        paths = [path for (label,), path in folders.items() if label in self.hours]
         return read_subfolders(self.spark, address, paths, schema) if paths else local_rows(self.spark, [], schema)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
@@ -110,4 +130,7 @@ def as_records(quota_records: DataFrame) -> DataFrame:
 
 
 def _last_hour(rows: DataFrame) -> str | None:
-    return max(filter(is_label, partition_values(rows, "event_date_hour")), default=None)
+    """Counting first has each label parsed once; a mere `distinct` would be optimized away."""
+    labels = rows.groupBy("event_date_hour").count().where("count > 0")
+    hour = labels.agg(F.max(label_hour())).first()[0]
+    return None if hour is None else label_of(hour)

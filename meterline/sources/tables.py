@@ -1,34 +1,67 @@
-"""Stored tables, either Parquet folders or tables of a Spark catalog, behind one small interface."""
+"""Stored tables, either folders of files or tables of a Spark catalog, behind one small interface.
+
+A *partition* is a value of a table's first partition column, and a *leaf* a tuple of values of all of them.
+"""
 
 from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterline.session import with_settings
 from meterline.sources.folders import partition_folders, path_exists, read_subfolders
+from meterline.sources.schemas import TEXT, extended, without
 
 CATALOG_PREFIX = "catalog:"
 
 _FEW_PARTITIONS = 10
 
+# A longer text might not fit a folder name. Its partition is named by a digest, and the text is kept in a column.
+_LONGEST_NAME_BYTES = 40
+_DIGEST_MARK = "~"
+_FULL_TEXT = "partition_text"
+
+
+@dataclass(frozen=True)
+class Written:
+    """How many rows a write stored, and in which leaves."""
+
+    rows: int
+    leaves: frozenset[tuple]
+
+    @property
+    def partitions(self) -> set:
+        return {leaf[0] for leaf in self.leaves}
+
 
 @dataclass(frozen=True)
 class Table(ABC):
-    """A table with a declared schema. Until its first write it reads as empty."""
+    """A table with a declared schema. Until its first write it reads as empty.
+
+    Any text can be a partition, unless the table is `plainly_named`, for values that are known to suit a folder.
+    """
 
     spark: SparkSession
-    address: str
+    place: Place
+    name: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
+    plainly_named: bool = False
+
+    @property
+    def address(self) -> str:
+        return table_address(self.place.location, self.name, self.place.file_format or "parquet")
 
     @abstractmethod
     def exists(self) -> bool: ...
@@ -39,22 +72,51 @@ class Table(ABC):
 
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and no others, so that writing twice equals writing once."""
+        """Replace the leaves that occur in `rows` and no others, so that writing twice equals writing once."""
+
+    @abstractmethod
+    def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None: ...
 
     @abstractmethod
     def _scan(self) -> DataFrame: ...
 
+    def rebuild(self, rows: DataFrame, leaves: Collection[tuple] = ()) -> Written:
+        """Like `replace_partitions`, for `rows` that are the new content of some stored `leaves`, be it nothing."""
+        observation = Observation()
+        measures = F.count("*").alias("rows"), F.collect_set(F.struct(*self.partition_by)).alias("leaves")
+        self.replace_partitions(rows.observe(observation, *measures))
+        measured = observation.get
+        written = Written(measured["rows"], frozenset(map(tuple, measured["leaves"])))
+        if emptied := set(leaves) - written.leaves:
+            self._replace_with_no_rows(emptied)
+        return written
+
     def read(self) -> DataFrame:
         return conformed(self._scan(), self.schema) if self.exists() else self.no_rows()
 
     def partitions(self) -> set:
-        """The stored values of the first partition column."""
+        """The stored partitions. Some may have been rebuilt without rows."""
         return partition_values(self.read(), self.partition_by[0])
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows whose first partition column has one of the values."""
         return self.read().where(is_among(self.partition_by[0], values))
 
+    def leaves(self, partitions: Collection | None = None) -> set[tuple]:
+        """The stored leaves, of some partitions or of all."""
+        return self.leaves_of(self.read() if partitions is None else self.read_partitions(partitions))
+
+    def leaves_of(self, rows: DataFrame) -> set[tuple]:
+        """The leaves that rows fall into: one tuple per folder, however many rows there are."""
+        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def read_leaves(self, leaves: Collection[tuple]) -> DataFrame:
+        def literal(leaf: tuple) -> Column:
+            values = zip(self.partition_by, leaf, strict=True)
+            return F.struct(*(F.lit(value).cast(self.schema[name].dataType).alias(name) for name, value in values))
+
+        listed = F.struct(*self.partition_by).isin(*map(literal, leaves))
+        return self.read_partitions({leaf[0] for leaf in leaves}).where(listed)
+
     def create(self) -> None:
         """Create the table empty unless it is there."""
         if not self.exists():
@@ -75,9 +137,47 @@ class Table(ABC):
         if not self.partition_by:
             raise ValueError(f"{self.address} has no partitions to replace")
 
+    @property
+    def _free_text(self) -> str | None:
+        """The first partition column, if it may hold any text."""
+        texts = (name for name in self.partition_by[:1] if self.schema[name].dataType == TEXT)
+        return None if self.plainly_named else next(texts, None)
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return extended(self.schema, **{_FULL_TEXT: TEXT}) if self._free_text else self.schema
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows, column = conformed(rows, self.schema), self._free_text
+        if column is None:
+            return rows
+        digested = (F.octet_length(column) > _LONGEST_NAME_BYTES) | self._has_no_name(F.col(column))
+        name = F.when(digested, F.concat(F.lit(_DIGEST_MARK), F.sha2(column, 256))).otherwise(self._encode(column))
+        return rows.withColumns({_FULL_TEXT: F.when(digested, F.col(column)), column: name})
+
+    def _restored(self, rows: DataFrame, any_digested: bool) -> DataFrame:
+        """Partitions named by a digest are scanned apart, so that filters still prune all others."""
+        column = self._free_text
+        if column is None:
+            return rows
+        if not any_digested:
+            return rows.withColumn(column, self._decode(column))
+        digested = F.col(column).startswith(_DIGEST_MARK)
+        named = rows.where(F.isnull(column) | ~digested).withColumn(column, self._decode(column))
+        return named.union(rows.where(digested).withColumn(column, F.col(_FULL_TEXT)))
+
+    def _has_no_name(self, value: Column) -> Column:
+        return F.lit(False)
+
+    def _encode(self, column: str) -> Column:
+        return F.col(column)
+
+    def _decode(self, column: str) -> Column:
+        return F.col(column)
+
 
 class FolderTable(Table):
-    """Parquet files in a folder of any Hadoop file system."""
+    """Files in a folder of any Hadoop file system, by default Parquet."""
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.address)
@@ -85,53 +185,108 @@ class FolderTable(Table):
     def append(self, rows: DataFrame) -> None:
         # Concurrent writers would clear each other's temporary files if they shared one output folder.
         folder = self.address if self.partition_by else f"{self.address}/{uuid.uuid4().hex}"
-        self._writer(rows).mode("append").parquet(folder)
+        self._writer(rows).mode("append").save(folder)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         self._require_partitions()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.address)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.address)
 
     def partitions(self) -> set:
         return set(self._folders())
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        paths = [path for value, path in self._folders().items() if value in values]
+        return self._read_folders([path for value, path in self._folders().items() if value in values])
+
+    def leaves(self, partitions: Collection | None = None) -> set[tuple]:
+        return set(self._leaf_folders(partitions))
+
+    def read_leaves(self, leaves: Collection[tuple]) -> DataFrame:
+        return self._read_folders(self._paths_of(leaves))
+
+    def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None:
+        nothing = local_rows(self.spark, [], without(self._stored_schema, *self.partition_by))
+        for path in self._paths_of(leaves):
+            nothing.write.save(path, self._format, mode="overwrite")
+
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", not self.partition_by)
+        digested = self._free_text and path_exists(self.spark, f"{self.address}/{self._free_text}={_DIGEST_MARK}*")
+        return self._restored(reader.load(self.address, self._format), bool(digested))
+
+    def _read_folders(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             return self.no_rows()
-        return conformed(self._decoded(read_subfolders(self.spark, self.address, paths, self.schema)), self.schema)
+        digested = any(f"/{self._free_text}={_DIGEST_MARK}" in path for path in paths)
+        return conformed(self._restored(self._stored_in(paths), digested), self.schema)
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
-        return self._decoded(reader.parquet(self.address))
+    def _stored_in(self, paths: Collection[str]) -> DataFrame:
+        return read_subfolders(self.spark, self.address, paths, self._stored_schema, self._format)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        encoded = {name: _encode(name) for name in self._text_partitions()}
-        return conformed(rows, self.schema).withColumns(encoded).write.partitionBy(*self.partition_by)
-
-    def _decoded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: _decode(name) for name in self._text_partitions()})
+        return self._as_stored(rows).write.format(self._format).partitionBy(*self.partition_by)
 
     def _folders(self) -> dict:
+        """Each partition's path."""
         column = self.partition_by[0]
-        value_of = _decode_name if column in self._text_partitions() else int
-        folders = partition_folders(self.spark, self.address, column)
-        return {None if name is None else value_of(name): path for name, path in folders.items()}
+        paths = {name: path for (name,), path in partition_folders(self.spark, self.address, [column]).items()}
+        digested = [path for name, path in paths.items() if name and name.startswith(_DIGEST_MARK)]
+        texts = dict(self._stored_in(digested).select(column, _FULL_TEXT).distinct().collect()) if digested else {}
+        return {texts.get(name) or self._value(column, name): path for name, path in paths.items()}
+
+    def _leaf_folders(self, partitions: Collection | None) -> dict[tuple, str]:
+        chosen = {value: path for value, path in self._folders().items() if partitions is None or value in partitions}
+        if not (inner := self.partition_by[1:]):
+            return {(value,): path for value, path in chosen.items()}
+        return {
+            (value, *map(self._value, inner, names)): path
+            for value, folder in chosen.items()
+            for names, path in partition_folders(self.spark, folder, inner).items()
+        }
+
+    def _paths_of(self, leaves: Collection[tuple]) -> list[str]:
+        return [path for leaf, path in self._leaf_folders({leaf[0] for leaf in leaves}).items() if leaf in leaves]
+
+    def _value(self, column: str, name: str | None) -> object:
+        if name is None or self.schema[column].dataType != TEXT:
+            return name and int(name)
+        return unquote_plus(name[1:]) if column == self._free_text and name.startswith("_") else name
 
-    def _text_partitions(self) -> list[str]:
-        return [name for name in self.partition_by if self.schema[name].dataType == T.StringType()]
+    def _encode(self, column: str) -> Column:
+        """Folder names cannot tell empty text from null nor hold every character, so odd values are encoded."""
+        return F.expr(rf"if(`{column}` RLIKE r'\A[0-9A-Za-z][\w-]*\z', `{column}`, '_' || url_encode(`{column}`))")
+
+    def _decode(self, column: str) -> Column:
+        return F.expr(f"if(startswith(`{column}`, '_'), url_decode(substr(`{column}`, 2)), `{column}`)")
+
+    @property
+    def _format(self) -> str:
+        return self.place.file_format or "parquet"
 
 
 class CatalogTable(Table):
-    """A named table. A missing one is created in the catalog's default format, Iceberg in an Iceberg catalog."""
+    """A named table. A missing one is created as its place says, or else as the catalog does by default."""
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.address)
 
     def create(self) -> None:
         if not self.exists():
-            writer = self.no_rows().writeTo(self.address)
+            self.place.create_namespace(self.spark)
+            writer = self._as_stored(self.no_rows()).writeTo(self.address)
+            if self.place.file_format:
+                writer = writer.using(self.place.file_format)
+            if self.place.root:
+                writer = writer.tableProperty("location", f"{self.place.root.rstrip('/')}/{self.name}")
             (writer.partitionedBy(*self.partition_by) if self.partition_by else writer).create()
 
+    def partitions(self) -> set:
+        """Where the catalog lists partitions, no row is read, and those that were rebuilt without rows are known."""
+        if self.plainly_named and self.exists():
+            with suppress(AnalysisException):
+                listed = self.spark.sql(f"SHOW PARTITIONS {self.address}").collect()
+                return {name.partition("=")[2] for (name,) in listed}
+        return super().partitions()
+
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
@@ -142,26 +297,72 @@ class CatalogTable(Table):
             raise RuntimeError(f"Set {setting}=dynamic; otherwise this write would empty all of {self.address}.")
         self._insert(rows, overwrite=True)
 
+    def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None:
+        # In dynamic mode some table formats take an insert of no rows to replace nothing, even in a named partition.
+        session = with_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
+        named = ", ".join(f"`{column}` = ?" for column in self.partition_by)
+        nulls = ", ".join(["NULL"] * (len(session.table(self.address).columns) - len(self.partition_by)))
+        for leaf in self.leaves_of(self._as_stored(self.read_leaves(leaves))):
+            session.sql(f"INSERT OVERWRITE {self.address} PARTITION ({named}) SELECT {nulls} WHERE false", list(leaf))
+        self.spark.catalog.refreshTable(self.address)
+
     def _scan(self) -> DataFrame:
-        return self.spark.read.table(self.address)
+        rows = self.spark.read.table(self.address)
+        return self._restored(rows, _FULL_TEXT in rows.columns)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()
-        conformed(rows, self.schema).select(*self._scan().columns).write.insertInto(self.address, overwrite=overwrite)
+        columns = self.spark.read.table(self.address).columns
+        self._as_stored(rows).select(*columns).write.insertInto(self.address, overwrite=overwrite)
+
+    def _has_no_name(self, value: Column) -> Column:
+        return ~value.rlike(r"\A[0-9A-Za-z][\w-]*\z")
+
+
+@dataclass(frozen=True)
+class Place:
+    """Where tables are kept: a folder or `catalog:<namespace>`.
+
+    New tables get the `file_format`, such as `orc` or `iceberg`, and in a catalog a folder under `root`.
+    """
+
+    location: str
+    root: str | None = None
+    file_format: str | None = None
+
+    @property
+    def namespace(self) -> str | None:
+        return self.location.removeprefix(CATALOG_PREFIX) if self.location.startswith(CATALOG_PREFIX) else None
+
+    def table(
+        self, spark: SparkSession, name: str, schema: T.StructType, *partition_by: str, plainly_named: bool = False
+    ) -> Table:
+        return (CatalogTable if self.namespace else FolderTable)(spark, self, name, schema, partition_by, plainly_named)
+
+    def create_namespace(self, spark: SparkSession) -> None:
+        roots = [self.root] if self.root else []
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}" + " LOCATION ?" * len(roots), roots)
+
+    def database_and_schema(self, spark: SparkSession) -> tuple[str, str]:
+        """What finds its tables again: the catalog and the namespace in it, or the folder's parent and its name."""
+        if self.namespace is None:
+            parent, _, name = self.location.rstrip("/").rpartition("/")
+            return parent, name
+        catalog, dot, namespace = self.namespace.partition(".")
+        return (catalog, namespace) if dot else (spark.catalog.currentCatalog(), self.namespace)
 
 
 def open_table(
     spark: SparkSession, location: str, name: str, schema: T.StructType, partition_by: Sequence[str] = ()
 ) -> Table:
     """The table `name` in a location, which is a folder or `catalog:<namespace>`."""
-    kind = CatalogTable if location.startswith(CATALOG_PREFIX) else FolderTable
-    return kind(spark, table_address(location, name), schema, tuple(partition_by))
+    return Place(location).table(spark, name, schema, *partition_by)
 
 
-def table_address(location: str, name: str) -> str:
+def table_address(location: str, name: str, file_format: str = "parquet") -> str:
     if location.startswith(CATALOG_PREFIX):
         return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
-    return f"{location.rstrip('/')}/{name}.parquet"
+    return f"{location.rstrip('/')}/{name}.{file_format}"
 
 
 def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -184,16 +385,3 @@ def is_among(column: str, values: Collection) -> Column:
     """Like `isin`, but null is a value too."""
     listed = F.col(column).isin(sorted(value for value in values if value is not None))
     return listed | F.col(column).isNull() if None in values else listed
-
-
-def _encode(name: str) -> Column:
-    """Folder names cannot tell empty text from null nor hold every character, so odd values are encoded."""
-    return F.expr(rf"if(`{name}` RLIKE r'\A[0-9A-Za-z][\w-]*\z', `{name}`, '_' || url_encode(`{name}`))")
-
-
-def _decode(name: str) -> Column:
-    return F.expr(f"if(startswith(`{name}`, '_'), url_decode(substr(`{name}`, 2)), `{name}`)")
-
-
-def _decode_name(name: str) -> str:
-    return unquote_plus(name[1:]) if name.startswith("_") else name

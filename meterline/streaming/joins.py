@@ -18,7 +18,7 @@ from meterline.operators.matching import (
     joinable,
     labels_adjacent,
 )
-from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch
+from meterline.operators.merge import MergedTable, adding
 from meterline.operators.prepare import per_tag, timed_flows, timed_records
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
@@ -48,9 +48,10 @@ def matches_table(warehouse: Warehouse) -> Table:
     return batched_table(warehouse, "live_matches", extended(MATCH, region=TEXT), "event_date_hour")
 
 
-def daily_totals_table(warehouse: Warehouse) -> Table:
-    columns = extended(narrowed(MATCH, _TOTAL_KEYS), **dict.fromkeys(_TOTALS, LONG), **BATCH_COLUMN)
-    return warehouse.table("live_daily_totals", columns, "event_date")
+def daily_totals_table(warehouse: Warehouse) -> MergedTable:
+    columns = extended(narrowed(MATCH, _TOTAL_KEYS), **dict.fromkeys(_TOTALS, LONG))
+    combine = adding(_TOTAL_KEYS, dict.fromkeys(_TOTALS, F.sum))
+    return warehouse.merged_table("live_daily_totals", columns, combine, "event_date")
 
 
 def unmetered_table(warehouse: Warehouse) -> Table:
@@ -64,14 +65,8 @@ def enrich(live: Live) -> DataStreamWriter:
 
 def daily_totals(live: Live) -> DataStreamWriter:
     """Keep the matches' totals per date, province, package and category current."""
-    table = daily_totals_table(live.warehouse)
-
-    def add(matches: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in VOLUMES]
-        totals = matches.groupBy(*_TOTAL_KEYS).agg(F.count("*").alias("matches"), *sums)
-        merge_batch(table, totals, batch_id, adding(_TOTAL_KEYS, dict.fromkeys(_TOTALS, F.sum)))
-
-    return live.writer("daily_totals", _pairs(live, "daily_totals").select(*_TOTAL_KEYS, *VOLUMES), add)
+    matches = _pairs(live, "daily_totals").select(*_TOTAL_KEYS, *VOLUMES, F.lit(1).alias("matches"))
+    return live.writer("daily_totals", matches, daily_totals_table(live.warehouse).merge)
 
 
 def unmetered_flows(live: Live) -> DataStreamWriter:
@@ -89,7 +84,7 @@ def stream_enrich(spark: SparkSession, raw_location: str, deliveries: int = DELI
 
 def stream_daily_totals(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live daily totals after the raw tables are replayed."""
-    return daily_totals_table(replay(Sources(spark, raw_location), daily_totals, deliveries)).read().drop("last_batch")
+    return daily_totals_table(replay(Sources(spark, raw_location), daily_totals, deliveries)).read()
 
 
 def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.functions.measures import total
+from meterline.operators.prepare import validly_labelled
 from meterline.operators.skew import rows_per_lane
 from meterline.parallel import side_by_side
 from meterline.plans.warehouse import Warehouse
-from meterline.scratch import new_workspace
+from meterline.scratch import materialize_measured, new_workspace
 from meterline.session import LOCAL_CHECKPOINTS
 from meterline.sources.raw import QUOTA_TABLE, Sources, union_all
+from meterline.sources.tables import partition_values
 from meterline.streaming.feeds import Feeds
 from meterline.streaming.live import Live
 
@@ -46,15 +49,14 @@ def replay(
     tables = sources.hourly_tables()
     tables = {name: rows for name, rows in tables.items() if (records if name == QUOTA_TABLE else flows)}
     folder = new_workspace(spark, "replay")
-    sizes = _label_sizes(tables)
-    all_rows = sum(size.rows for size in sizes)
-    crowded = max((size.peak for size in sizes), default=0) > rows_per_lane(spark, all_rows)
-    feeds = Feeds(spark, f"{folder}/feeds", sources.regions, thin_copies=crowded)
+    sizes, all_rows, suspects = _measured(tables)
+    repetitive = [name for name in suspects if _has_copies(tables[name], rows_per_lane(spark, all_rows))]
+    # The files of a delivery are in no order, so it has to be one batch.
+    feeds = Feeds(spark, f"{folder}/feeds", sources.regions, thin_copies=repetitive, batch_bytes=None)
     live = Live(feeds, Warehouse(spark, f"{folder}/tables"), f"{folder}/checkpoints", history=sources)
 
     count = max(deliveries, math.ceil(all_rows / (_MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
-    parts = cut_labels({size.event_date_hour: size.rows for size in sizes}, count)
-    ranges = [F.col("event_date_hour").between(part[0], part[-1]) for part in parts] or [F.lit(False)]
+    ranges = _ranges([part[0] for part in cut_labels(sizes, count)[1:]])
     writer = None
     for number, labels in enumerate(ranges, start=1):
         _deliver(feeds, tables, labels)
@@ -81,12 +83,26 @@ def cut_labels(sizes: Mapping[str, int], count: int) -> list[list[str]]:
     return parts
 
 
-def _label_sizes(tables: Mapping[str, DataFrame]) -> list[Row]:
-    """Each label, in order as text, with its `rows` and the `peak` that one subscriber has of them."""
-    keys = ["event_date_hour", "tokenized_msisdn"]
-    counts = union_all(rows.select(*keys) for rows in tables.values()).groupBy(*keys).count()
-    labels = counts.groupBy("event_date_hour").agg(F.sum("count").alias("rows"), F.max("count").alias("peak"))
-    return sorted(labels.collect())
+def _measured(tables: Mapping[str, DataFrame]) -> tuple[dict[str, int], int, set[str]]:
+    """The rows of each valid label, in order; all rows; and the tables in which a subscriber's hour exceeds a lane."""
+    keys = ["table", "event_date_hour", "tokenized_msisdn"]
+    named = union_all(rows.withColumn("table", F.lit(name)).select(*keys) for name, rows in tables.items())
+    counts, measures = named.groupBy(*keys).count(), [F.sum("count").alias("rows"), F.max("count").alias("peak")]
+    labels, all_rows = materialize_measured(counts.groupBy(*keys[:2]).agg(*measures), total("rows"))
+    sizes = validly_labelled(labels).groupBy("event_date_hour").agg(F.sum("rows")).collect()
+    crowded = labels.where(F.col("peak") > rows_per_lane(labels.sparkSession, all_rows))
+    return dict(sorted(sizes)), all_rows, partition_values(crowded, "table")
+
+
+def _has_copies(rows: DataFrame, most: int) -> bool:
+    return not rows.groupBy(F.xxhash64(*rows.columns)).count().where(F.col("count") > most).isEmpty()
+
+
+def _ranges(cuts: Sequence[str]) -> list[Column]:
+    """Filters that share out all labels, the malformed ones too, in their order as text."""
+    label = F.col("event_date_hour")
+    starts, ends = [F.lit(True), *(label >= cut for cut in cuts)], [*(label < cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends, strict=True)]
 
 
 def _deliver(feeds: Feeds, tables: Mapping[str, DataFrame], labels: Column) -> None:

@@ -1,24 +1,25 @@
 """Live sessions per subscriber and application, which a flow may extend or merge however late it is.
 
-The table holds sessions cut at midnight and is partitioned by day, so a batch rewrites only the days of its
-flows and no row ever moves between partitions. `read_sessions` joins the few pieces near midnight up again.
+The table holds sessions cut at midnight and is partitioned by day, so no row ever moves between partitions. A batch
+stores only its own pieces of sessions. `read_sessions` joins the pieces up, also those around midnight.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.functions.clock import DAY, day_text, period_of
 from meterline.functions.measures import filled, flow_bytes
-from meterline.operators.merge import BATCH_COLUMN, merge_batch
+from meterline.operators.merge import MergedTable
 from meterline.operators.prepare import validly_timed_flows
-from meterline.operators.sessions import as_spans, merge_spans, slot_spans
+from meterline.operators.sessions import as_spans, merge_spans
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import LONG, TEXT, extended, schema
-from meterline.sources.tables import Table
 from meterline.streaming.live import Live
 from meterline.streaming.replay import DELIVERIES, replay
 
@@ -29,27 +30,17 @@ _KEYS = ("msisdn", "application")
 _SUMS = ("flows", "bytes")
 
 
-def sessions_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live_sessions", extended(_SESSION, day=TEXT, **BATCH_COLUMN), "day")
+def sessions_table(warehouse: Warehouse) -> MergedTable:
+    combine = partial(merge_spans, keys=[*_KEYS, "day"], gap=GAP_SECONDS, sums=_SUMS)
+    return warehouse.merged_table("live_sessions", extended(_SESSION, day=TEXT), combine, "day")
 
 
 def application_sessions(live: Live) -> DataStreamWriter:
     """Keep the sessions current. A pause of more than ten minutes in the flows' own times ends one."""
-    table = sessions_table(live.warehouse)
-    keys = [*_KEYS, "day"]
-
-    def extend(spans: DataFrame, batch_id: int) -> None:
-        def combine(pieces: DataFrame) -> DataFrame:
-            # A key has at most two pieces per slot of its day by now, so one shuffle serves all steps of the merge.
-            merged = merge_spans(pieces.repartition(*keys), keys, GAP_SECONDS, _SUMS)
-            return merged.withColumn("last_batch", F.lit(batch_id))
-
-        merge_batch(table, slot_spans(spans, keys, GAP_SECONDS, _SUMS).drop("slot"), batch_id, combine)
-
     flows = validly_timed_flows(live.feeds.distinct_flows().where(filled("msisdn") & F.isnotnull("application")))
     measures = {"day": day_text(period_of("second", DAY)), "flows": F.lit(1), "bytes": flow_bytes()}
     spans = as_spans(flows).withColumns(measures).select(*_SESSION.names, "day")
-    return live.writer("application_sessions", spans, extend)
+    return live.writer("application_sessions", spans, sessions_table(live.warehouse).merge)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live traffic totals over windows of the flows' own times.
 
 A late flow may belong to any past window, so totals are not held in a state store behind a watermark. Each
-batch is summed by itself and added to a table that is partitioned by the window's day.
+batch is summed by itself and merged into a table that is partitioned by the window's day.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.functions.clock import DAY, HOUR, day_text, hour_start, period_of
 from meterline.functions.measures import filled, flow_bytes, total
-from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch
+from meterline.operators.merge import MergedTable, adding
 from meterline.operators.prepare import validly_timed_flows
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
@@ -35,18 +35,19 @@ _CELL_KEYS = {"location": TEXT, "window_start": TIMESTAMP}
 _CELL_MEASURES = {"flows": F.sum, "bytes": F.sum, "max_bytes": F.max}
 
 
-def hourly_traffic_table(warehouse: Warehouse) -> Table:
-    columns = schema(**_TRAFFIC_KEYS, **dict.fromkeys(_TRAFFIC_MEASURES, LONG), day=TEXT, **BATCH_COLUMN)
-    return warehouse.table("live_hourly_traffic", columns, "day")
+def hourly_traffic_table(warehouse: Warehouse) -> MergedTable:
+    columns = schema(**_TRAFFIC_KEYS, **dict.fromkeys(_TRAFFIC_MEASURES, LONG), day=TEXT)
+    combine = adding([*_TRAFFIC_KEYS, "day"], _TRAFFIC_MEASURES)
+    return warehouse.merged_table("live_hourly_traffic", columns, combine, "day")
 
 
 def late_flows_table(warehouse: Warehouse) -> Table:
     return warehouse.table("late_flows", extended(FLOWS, batch=LONG), "batch")
 
 
-def cell_load_table(warehouse: Warehouse) -> Table:
-    columns = schema(**_CELL_KEYS, **dict.fromkeys(_CELL_MEASURES, LONG), day=TEXT, **BATCH_COLUMN)
-    return warehouse.table("live_cell_load", columns, "day")
+def cell_load_table(warehouse: Warehouse) -> MergedTable:
+    columns = schema(**_CELL_KEYS, **dict.fromkeys(_CELL_MEASURES, LONG), day=TEXT)
+    return warehouse.merged_table("live_cell_load", columns, adding([*_CELL_KEYS, "day"], _CELL_MEASURES), "day")
 
 
 def hourly_traffic(live: Live) -> DataStreamWriter:
@@ -63,10 +64,9 @@ def hourly_traffic(live: Live) -> DataStreamWriter:
             .agg(F.count_if(~late).alias("flows"), total(F.when(~late, flow_bytes())).alias("bytes"))
         )
         totals = groups.withColumn("late_flows", F.isnotnull("late_flow").cast("long")).drop("late_flow")
-        combine = adding([*_TRAFFIC_KEYS, "day"], _TRAFFIC_MEASURES)
         all_at_once(
             live.feeds.spark,
-            lambda: merge_batch(totals_table, _dated(totals), batch_id, combine),
+            lambda: totals_table.merge(_dated(totals), batch_id),
             lambda: append_batch(late_table, groups.dropna(subset="late_flow").select("late_flow.*"), batch_id),
         )
 
@@ -85,7 +85,7 @@ def sliding_cell_load(live: Live) -> DataStreamWriter:
         )
         starts = [(F.col("quarter") - back) * SLIDE_SECONDS for back in range(WINDOW_SECONDS // SLIDE_SECONDS)]
         windows = quarters.withColumn("window_start", F.explode(F.array(*map(F.timestamp_seconds, starts))))
-        merge_batch(table, _dated(windows.drop("quarter")), batch_id, adding([*_CELL_KEYS, "day"], _CELL_MEASURES))
+        table.merge(_dated(windows), batch_id)
 
     flows = validly_timed_flows(live.feeds.distinct_flows().where(filled("location")))
     return live.writer("sliding_cell_load", flows.select("location", "second", flow_bytes().alias("bytes")), add)
@@ -94,13 +94,13 @@ def sliding_cell_load(live: Live) -> DataStreamWriter:
 def stream_hourly_traffic(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live hourly totals after the flow logs are replayed."""
     warehouse = replay(Sources(spark, raw_location), hourly_traffic, deliveries, records=False)
-    return hourly_traffic_table(warehouse).read().drop("day", "last_batch")
+    return hourly_traffic_table(warehouse).read().drop("day")
 
 
 def stream_sliding_cell_load(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The cells' sliding window totals after the flow logs are replayed."""
     warehouse = replay(Sources(spark, raw_location), sliding_cell_load, deliveries, records=False)
-    return cell_load_table(warehouse).read().drop("day", "last_batch")
+    return cell_load_table(warehouse).read().drop("day")
 
 
 def _dated(windows: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,18 +14,22 @@ from pyspark.sql import functions as F
 from meterline.functions.hours import HourRange
 from meterline.operators.matching import all_matches
 from meterline.plans.audit import append_results
+from meterline.plans.corrections import erase_subscribers, withdraw_records
 from meterline.plans.daily import load_daily, load_union, run_daily
 from meterline.plans.drills import Interrupted, InterruptedRun
 from meterline.plans.full import load_pending, run_loads
 from meterline.plans.hourly import backfill, catch_up, load_next_hour, load_while_matched, run_hourly
-from meterline.plans.repair import repair_late_rows
+from meterline.plans.repair import missed_pairs, repair_late_rows
 from meterline.plans.resync import resync
 from meterline.plans.run import Run
+from meterline.plans.staging import copy_by_hour
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import MATCH
+from meterline.sources.tables import Place
 from tests.comparison import rows_of
 from tests.made_up import at, flow, label, record, write_raw
+from tests.sessions import plans_run
 
 
 @pytest.fixture
@@ -38,6 +44,11 @@ def traffic(spark, tmp_path):
     return sources
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def anywhere(request, spark, warehouse):
+    return warehouse if request.param == "folder" else Warehouse(spark, f"catalog:n{uuid.uuid4().hex}")
+
+
 def stored_hours(table):
     return [hour for (hour,) in rows_of(table.read(), "event_date_hour")]
 
@@ -74,26 +85,23 @@ def test_a_watermark_that_follows_the_data_waits_at_an_empty_hour(traffic, wareh
 def test_ticks_store_the_rows_of_one_join_over_all_hours(spark, awkward, tmp_path):
     sources, warehouse = Sources(spark, awkward, ["north"]), Warehouse(spark, str(tmp_path), seed_hour=label(67))
     with Run(sources, warehouse) as run:
-        hours = [load_next_hour(run, "north") for _ in range(3)]
+        hours = [load_next_hour(run, "north")["north"] for _ in range(3)]
     expected = rows_of(all_matches(sources).where(F.col("event_date_hour").isin(hours)), *MATCH.names)
     assert expected and rows_of(warehouse.joined("north").read(), *MATCH.names) == expected
 
 
-@pytest.mark.parametrize("kind", ["folder", "catalog"])
-def test_one_job_id_links_rows_control_and_audit_and_a_second_run_adds_nothing(spark, traffic, warehouse, kind):
-    if kind == "catalog":
-        spark.sql("CREATE DATABASE usage")
-        warehouse = Warehouse(spark, "catalog:usage")
-    sources = traffic([0, 1], [1])
+def test_one_job_id_links_rows_control_and_audit_and_a_second_run_adds_nothing(traffic, anywhere):
+    sources, warehouse = traffic([0, 1], [1]), anywhere
     tables = {f"joined_{region}": warehouse.joined(region) for region in sources.regions}
     tables |= {"usage_daily": warehouse.daily, "usage_union": warehouse.union}
     run_loads(sources, warehouse, "first")
 
     job_ids = [(f"first.{target}",) for target in tables]
     stamps = [rows_of(table.read().where("load_ts IS NOT NULL"), "job_id")[0] for table in tables.values()]
-    assert stamps == job_ids == rows_of(warehouse.audit.read(), "result_id")
+    audit = warehouse.audit.read().where("name NOT LIKE 'stg%'")
+    assert stamps == job_ids == rows_of(audit, "result_id")
     assert set(rows_of(warehouse.control.read(), "lst_updtd_job_id")) == set(job_ids)
-    assert [rows for _, rows in rows_of(warehouse.audit.read(), "job_id", "rows_affected")] == [2, 1, 3, 3]
+    assert [rows for _, rows in rows_of(audit, "job_id", "rows_affected")] == [2, 1, 3, 3]
 
     before = files_of(*tables.values(), warehouse.control)
     run_loads(sources, warehouse, "second")
@@ -109,7 +117,7 @@ def test_a_restart_rewrites_only_the_hour_that_was_not_recorded(traffic, warehou
     assert (stored_hours(table), recorded_hours(warehouse, "joined_north")) == (labels(0, 1), labels(0))
 
     with Run(sources, warehouse) as run:
-        catch_up(run, "north", label(2))
+        catch_up(run, label(2), "north")
     assert stored_hours(table) == recorded_hours(warehouse, "joined_north") == labels(0, 1, 2)
     assert finished < files_of(table)
 
@@ -149,8 +157,8 @@ def test_a_load_can_wait_for_the_records_of_the_next_hour(traffic, warehouse):
 def load_with_lagging_south(sources, warehouse, wait):
     with Run(sources, warehouse) as run:
         for north, south in ((0, 0), (2, 1), (3, 3)):
-            catch_up(run, "north", label(north))
-            catch_up(run, "south", label(south))
+            catch_up(run, label(north), "north")
+            catch_up(run, label(south), "south")
             run_daily(run, wait_for_regions=wait)
 
 
@@ -187,17 +195,126 @@ def test_a_repair_rewrites_only_hours_with_missed_pairs_and_only_once(traffic, w
     assert rows_of(warehouse.daily.read(), "msisdn", "quota_usage") == [("n0", 7), ("n1", 57)]
 
 
-def test_a_backfill_replaces_its_hours_and_reports_those_left_without_matches(traffic, warehouse):
-    run_loads(traffic([0, 1, 2]), warehouse, "load", groups=["hourly"])
-    with Run(traffic([0, 2]), warehouse, "backfill") as run:
-        assert backfill(run, "north", HourRange(label(1), label(2))) == {label(1)}
-    stored = rows_of(warehouse.joined("north").read(), "msisdn", "wrkflw_exec_id")
-    assert stored == [("n0", "load"), ("n1", "load"), ("n2", "backfill")]
+def test_a_repair_that_stopped_with_a_partition_gone_is_completed_by_the_next(traffic, warehouse):
+    sources = traffic([0, 1], extra_records=[record(at(1), "n1", quota_usage=50, event_date_hour=label(9))])
+    run_loads(sources, warehouse, "load", groups=["hourly"])
+    shutil.rmtree(f"{warehouse.joined('north').address}/event_date_hour={label(1)}")
+    with Run(sources, warehouse) as run:
+        repair_late_rows(run, "north")
+    assert rows_of(warehouse.joined("north").read(), "msisdn", "quota_usage") == [("n0", 7), ("n1", 7), ("n1", 50)]
+
+
+def test_a_repair_joins_only_the_rows_near_a_stray(traffic, monkeypatch):
+    sources, joined = traffic(range(40), extra_records=[record(at(1), "n1", event_date_hour=label(9))]), []
+    monkeypatch.setattr("meterline.plans.repair._distant_pairs", lambda *sides: joined.extend(sides) or sides[0])
+    missed_pairs(sources.flows(), sources.records())
+    assert [row for side in joined for row in rows_of(side, "msisdn")] == [("n1",), ("n1",)]
+
+
+def test_a_backfill_and_a_resync_take_an_hour_left_without_matches_out_of_all_layers(traffic, anywhere):
+    run_loads(traffic([0, 25, 26, 50]), anywhere, "load")
+    with Run(traffic([26, 50]), anywhere, "backfill") as run:
+        backfill(run, HourRange(label(0), label(26)))
+        resync(run)
+    stored = rows_of(anywhere.joined("north").read(), "msisdn", "wrkflw_exec_id")
+    assert stored == [("n26", "backfill"), ("n50", "load")]
+    assert rows_of(anywhere.union.read(), "msisdn") == rows_of(anywhere.daily.read(), "msisdn") == [("n26",), ("n50",)]
+
+
+def test_a_restart_leaves_no_rows_of_an_hour_that_has_lost_its_matches(traffic, warehouse):
+    with pytest.raises(Interrupted), InterruptedRun(traffic([0]), warehouse) as run:
+        load_next_hour(run, "north")
+    run_hourly(traffic([1]), warehouse, "north", "restart")
+    assert (stored_hours(warehouse.joined("north")), recorded_hours(warehouse, "joined_north")) == ([], labels(0))
+
+
+def test_a_withdrawal_touches_only_the_hours_in_reach_and_may_be_repeated(traffic, warehouse):
+    sources = traffic([0, 2, 3, 5], [3])
+    run_loads(sources, warehouse, "load")
+    hourly = [warehouse.joined("north"), warehouse.union]
+    distant = {path for path in files_of(*hourly) if label(0) in path or label(5) in path}
+    control = rows_of(warehouse.control.read())
+    for _ in range(2):
+        with Run(sources, warehouse) as run:
+            withdraw_records(run, HourRange.single(label(3)))
+        assert rows_of(warehouse.daily.read(), "msisdn") == [("n0",), ("n2",), ("n5",)]
+    assert distant < files_of(*hourly) and rows_of(warehouse.control.read()) == control
+
+
+def test_an_erasure_leaves_no_trace_in_the_files_and_other_rows_as_they_were(spark, traffic, anywhere):
+    sources = traffic([0, 1, 30], [1])
+    run_loads(sources, anywhere, "load")
+    tables = anywhere.targets(sources.regions)
+    unconcerned = {path for path in files_of(*tables[:3]) if label(0) in path}
+    for run_id, lost in (("first", [1, 1, 2, 2]), ("again", [0] * 4)):
+        with Run(sources, anywhere, run_id) as run:
+            erase_subscribers(run, tables, spark.sql("VALUES ('n30'), ('s1'), ('s1'), (NULL) AS t (msisdn)"))
+        assert rows_of(anywhere.audit.read().where(f"invocation_id = '{run_id}'"), "rows_affected") == list(zip(lost))
+    assert rows_of(spark.read.parquet(*files_of(*tables)).distinct(), "msisdn", "wrkflw_exec_id") == [
+        *[("n0", "load")] * 3,
+        *[("n1", "load")] * 3,
+    ]
+    assert unconcerned < files_of(*tables)
+
+
+def test_staging_views_show_all_rows_while_a_load_reads_only_its_own_hours(spark, traffic, anywhere, tmp_path):
+    location = str(tmp_path / "by-hour")
+    for hours in (range(4), range(6)):
+        copy_by_hour(traffic(hours, hours), location)
+        with plans_run(spark) as plans:
+            run_loads(Sources(spark, location), anywhere, f"through{hours[-1]}", groups=["hourly"])
+    assert f"event_date_hour={label(0)}" not in "".join(plans)
+
+    namespace = anywhere.place("staging").namespace
+    view = spark.newSession().table(f"{namespace}.stg_flow_north") if namespace else spark.table("stg_flow_north")
+    assert rows_of(view) == rows_of(traffic(range(6)).flow_log("north"))
+
+
+def test_regions_that_load_together_share_the_records_and_one_look_at_the_control_table(spark, traffic, warehouse):
+    sources = traffic([0, 1], [0, 1])
+    run_hourly(sources, warehouse, "north", "ahead")
+    with plans_run(spark) as plans, Run(sources, warehouse) as run:
+        assert load_next_hour(run) == {"north": label(1), "south": label(0)}
+    joins = [plan for plan in plans if "ShuffledHashJoin" in plan]
+    assert len(joins) == 2 and all("InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan for plan in joins)
+    assert sum("Scan parquet" in plan and "lst_tgt_prtn_hr_val" in plan for plan in plans) == 1
+
+
+def test_each_layer_has_its_own_place_and_format_and_the_audit_locates_it(spark, traffic, tmp_path):
+    namespace = f"n{uuid.uuid4().hex}"
+    layers = {
+        "union": Place(str(tmp_path / "national"), file_format="orc"),
+        "daily": Place(f"catalog:{namespace}", str(tmp_path / "published"), "orc"),
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "rest"), layers=layers)
+    run_loads(traffic([0]), warehouse, "load")
+    for table, folder in ((warehouse.union, "national"), (warehouse.daily, "published")):
+        assert table.read().count() == 1
+        assert all(f"/{folder}/" in path and Path(path).suffix == ".orc" for path in files_of(table))
+    assert rows_of(warehouse.audit.read(), "name", "database_name", "schema_name")[1:] == [
+        ("joined_south", str(tmp_path), "rest"),
+        ("usage_daily", "spark_catalog", namespace),
+        ("usage_union", str(tmp_path), "national"),
+    ]
+
+
+def test_a_date_too_long_for_a_folder_name_is_loaded(traffic, anywhere):
+    run_loads(traffic([0], extra_records=[record(at(0), "n0", event_date="é" * 300)]), anywhere, "load")
+    assert rows_of(anywhere.daily.read(), "event_date") == [("2024-01-31",), ("é" * 300,)]
+
+
+def test_a_count_beyond_32_bits_is_null_in_the_audit_and_exact_beside_it(traffic, warehouse):
+    with Run(traffic([]), warehouse, "run") as run:
+        for name, rows in (("fits", 2**31 - 1), ("huge", 3 * 10**9)):
+            with run.step(name, warehouse.place()) as step:
+                step.rows = rows
+    assert rows_of(warehouse.audit.read(), "name", "rows_affected") == [("fits", 2**31 - 1), ("huge", None)]
+    assert rows_of(warehouse.large_counts.read()) == [("run.huge", 3 * 10**9)]
 
 
 def test_a_backfill_ahead_of_the_watermark_leaves_the_hours_between_due(traffic, warehouse):
     with Run(traffic([0, 1, 2]), warehouse) as run:
-        backfill(run, "north", HourRange.single(label(2)))
+        backfill(run, HourRange.single(label(2)), "north")
         assert run.due_hour("joined_north") == label(0)
-        backfill(run, "north")
+        backfill(run)
         assert run.due_hour("joined_north") == label(3)

@@ -66,11 +66,16 @@ def test_the_join_shuffles_each_side_once_and_sorts_neither(spark, data):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
-def test_an_input_beyond_the_most_shards_is_sorted_and_gives_the_same_matches(large, awkward, monkeypatch):
-    expected = rows_of(all_matches(Sources(large, awkward)))
-    monkeypatch.setattr("meterline.operators.shards._MOST_SHARDS", 3)
+def test_records_too_wide_for_a_hash_table_are_sorted_and_give_the_same_matches(matches, monkeypatch):
+    monkeypatch.setattr("meterline.operators.shards.HASH_TABLE_BYTES", 100_000)
+    for package, strategy in (("narrow", "ShuffledHashJoin"), ("wide" * 5000, "SortMergeJoin")):
+        found = matches([flow(at(1))], [record(at(1, second), quota_name=package) for second in range(20)])
+        assert strategy in plan_of(found) and found.count() == 20
+
+
+def test_a_join_with_heavy_subscribers_can_spill(spark, large, awkward):
     found = all_matches(Sources(large, awkward))
-    assert "SortMergeJoin" in plan_of(found) and rows_of(found) == expected
+    assert "SortMergeJoin" in plan_of(found) and rows_of(found) == rows_of(all_matches(Sources(spark, awkward)))
 
 
 def test_one_hour_lists_and_reads_only_the_partitions_around_it(spark, tmp_path):

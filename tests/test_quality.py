@@ -1,14 +1,25 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from meterline.quality.checks import check_not_null, duplicate_values, null_rows
+from meterline.plans.run import Run
+from meterline.quality.checks import (
+    Checks,
+    check_not_null,
+    column_checks_job,
+    duplicate_values,
+    key_of,
+    null_rows,
+    run_checks,
+)
 from meterline.quality.quarantine import quarantine_flows, quarantine_records
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import INT, schema
 from meterline.sources.tables import local_rows
 from tests.comparison import assert_same_rows, rows_of
-from tests.sessions import plan_of
+from tests.sessions import plan_of, plans_run
 
 
 def ids(spark, *values):
@@ -35,3 +46,23 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, wareh
         clean, quarantined = (rows_of(table.read(), *rows.columns) for table in split(warehouse, rows))
         assert clean and quarantined
         assert_same_rows(clean + quarantined, rows_of(rows))
+
+
+def test_all_null_checks_of_a_table_are_one_scan(spark, awkward):
+    with plans_run(spark) as plans:
+        column_checks_job(spark, awkward)
+    assert sum("flowlog_north" in plan and "Scan parquet" in plan for plan in plans) == 2
+
+
+def test_every_check_is_audited_even_if_one_cannot_run(spark, empty, warehouse):
+    declared = [
+        Checks("broken", warehouse.place(), lambda: ids(spark, 1), not_null=["missing"]),
+        Checks("ids", warehouse.place(), lambda: ids(spark, 1, 1, 2), ["id"], [("unique_ids", key_of(["id"]))]),
+    ]
+    with pytest.raises(AnalysisException), Run(Sources(spark, empty), warehouse) as run:
+        run_checks(run, declared)
+    assert rows_of(warehouse.audit.read(), "name", "status", "rows_affected") == [
+        ("not_null_broken_missing", "error", 0),
+        ("not_null_ids_id", "pass", 0),
+        ("unique_ids", "fail", 1),
+    ]

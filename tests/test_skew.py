@@ -38,7 +38,12 @@ def test_only_heavy_keys_get_lanes_and_are_spread_over_them(rows):
     assert lanes.deal(rows).groupBy("key", "lane").count().agg(F.max("count")).first()[0] <= 40
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_every_heavy_key_gets_lanes_however_many_there_are(large):
+    lanes = Lanes.measure(large.range(12_000 * 30).selectExpr("string(id div 30) AS key"), "key")
+    assert lanes.counts == dict.fromkeys(map(str, range(12_000)), 2)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("bound", [0, 2**20])
 def test_a_lookup_is_broadcast_only_within_the_bound(large, rows, how, bound):
     large.conf.set(MAX_BROADCAST_SETTING, bound)

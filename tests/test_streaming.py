@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterline.sources.raw import Sources
 from meterline.sources.schemas import FLOW_LOG, QUOTA_RECORDS
 from meterline.sources.tables import local_rows
 from meterline.streaming import alerts, dedupe, joins, sessions, windows
 from meterline.streaming.feeds import Feeds
-from meterline.streaming.live import Live
-from meterline.streaming.replay import cut_labels
+from meterline.streaming.live import Live, overtaken_table
+from meterline.streaming.replay import cut_labels, replay
 from tests.comparison import rows_of
-from tests.made_up import at, flow, label, record
+from tests.made_up import at, flow, label, record, write_raw
+from tests.sessions import plans_run
 
 
 @dataclass(frozen=True)
 class Crashing(Live):
     """Stops after a batch is stored and before Spark has committed it."""
 
-    def writer(self, job, rows, store):
+    def writer(self, job, rows, store, **options):
         def store_and_stop(batch, batch_id):
             store(batch, batch_id)
             raise RuntimeError("stopped by the test")
 
-        return super().writer(job, rows, store_and_stop)
+        return super().writer(job, rows, store_and_stop, **options)
 
 
 @pytest.fixture
@@ -34,10 +36,14 @@ def live(spark, warehouse, tmp_path):
     return Live(Feeds(spark, str(tmp_path / "feeds"), ["north"]), warehouse, str(tmp_path / "checkpoints"))
 
 
-def feed(live, job, flows=(), records=()):
-    """Deliver rows, let the job catch up, and return how many rows of state it then holds."""
+def deliver(live, flows=(), records=()):
     for table, rows, schema in (("flowlog_north", flows, FLOW_LOG), ("quota_records", records, QUOTA_RECORDS)):
         live.feeds.deliver(table, local_rows(live.feeds.spark, [tuple(row.values()) for row in rows], schema))
+
+
+def feed(live, job, flows=(), records=()):
+    """Deliver rows, let the job catch up, and return how many rows of state it then holds."""
+    deliver(live, flows, records)
     query = job(live).trigger(availableNow=True).start()
     query.awaitTermination()
     return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
@@ -89,6 +95,55 @@ def test_a_copy_resent_weeks_later_is_dropped(live):
     assert rows_of(dedupe.first_copies_table(live.warehouse).read(), "event_date_hour") == [(label(0),), (label(900),)]
 
 
+def test_recent_flows_are_told_from_their_copies_without_reading_stored_digests(spark, live):
+    flows = [flow(at(5)), flow(at(1), event_date_hour=label(5)), flow(at(5), timestamp_text=None)]
+    feed(live, dedupe.flow_dedupe, flows)
+    with plans_run(spark) as plans:
+        feed(live, dedupe.flow_dedupe, [row | {"event_date_hour": label(30)} for row in [*flows, flow(at(5, 1))]])
+    assert "LeftAnti" not in "".join(plans)
+    emitted = dedupe.first_copies_table(live.warehouse).read()
+    assert rows_of(emitted, "event_date_hour") == [(label(5),)] * 3 + [(label(30),)]
+
+
+def test_each_flow_is_emitted_once_whatever_the_state_has_forgotten_or_refuses(live):
+    early, broken = flow(at(300), event_date_hour=label(0)), flow(at(0), timestamp_text="19700101000000")
+    feed(live, dedupe.flow_dedupe, [flow(at(0)), early, broken, flow(at(300, 1), event_date_hour="junk")])
+    assert feed(live, dedupe.flow_dedupe, [flow(at(299))]) == 2
+    copies = [flow(at(300)), flow(at(300, 1)), broken | {"event_date_hour": label(300)}, flow(at(0))]
+    feed(live, dedupe.flow_dedupe, [*copies, flow(at(299), event_date_hour=label(2)), flow(at(1))])
+    emitted = [hour for (hour,) in rows_of(dedupe.first_copies_table(live.warehouse).read(), "event_date_hour")]
+    assert emitted == [label(0)] * 3 + [label(1), label(299), "junk"]
+
+
+def test_rows_overtaken_by_a_label_far_ahead_are_set_aside_and_not_lost(live):
+    feed(live, windows.hourly_traffic, [flow(at(5)), flow(at(30))])
+    feed(live, windows.hourly_traffic, [flow(at(hour)) for hour in (6, 7, 28, 29)])
+    totals = windows.hourly_traffic_table(live.warehouse).read()
+    assert rows_of(totals, "window_start") == [(naive(at(hour)),) for hour in (5, 29, 30)]
+    aside = overtaken_table(live.warehouse, "hourly_traffic", "flowlog_north").read()
+    assert rows_of(aside, "event_date_hour") == [(label(hour),) for hour in (6, 7, 28)]
+
+
+def test_a_backlog_is_worked_off_completely_in_bounded_batches(live):
+    bounded = replace(live, feeds=replace(live.feeds, batch_bytes=1))
+    for hour in [*range(11), 0]:
+        deliver(bounded, [flow(at(hour, hour + 1), event_date_hour=label(hour))])
+    query = windows.hourly_traffic(bounded).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1] * 12
+    assert windows.hourly_traffic_table(live.warehouse).read().count() == 11
+    assert overtaken_table(live.warehouse, "hourly_traffic", "flowlog_north").read().count() == 1
+
+
+@pytest.mark.parametrize(("step", "thinned"), [(1, []), (0, ["flowlog_north"])])
+def test_a_replay_thins_out_masses_of_copies_but_not_a_heavy_subscriber(large, tmp_path, step, thinned):
+    def job(live):
+        assert live.feeds.thin_copies == thinned
+        return windows.hourly_traffic(live)
+
+    replay(Sources(large, write_raw(tmp_path, [flow(at(0, step * n)) for n in range(99)], [flow(at(0))])), job)
+
+
 def test_late_flows_are_counted_apart_and_set_aside(live):
     feed(live, windows.hourly_traffic, [flow(at(5), event_date_hour=label(hour)) for hour in (4, 7, 8)])
     assert rows_of(windows.hourly_traffic_table(live.warehouse).read(), "flows", "late_flows") == [(2, 1)]
@@ -112,6 +167,16 @@ def test_late_records_move_and_withdraw_an_alert(live):
     for news, reached in steps:
         feed(live, alerts.usage_alerts, records=[news])
         assert rows_of(alerts.alerts_table(live.warehouse).read(), "threshold", "reached_ts") == [(10_000_000, reached)]
+    assert not alerts.ledger_table(live.warehouse).exists()
+
+
+def test_a_day_that_has_left_the_state_is_corrected_from_the_ledger(live):
+    feed(live, alerts.usage_alerts, records=[record(at(10), quota_usage=6_000_000)])
+    feed(live, alerts.usage_alerts, records=[record(at(200), "bob")])
+    assert rows_of(alerts.ledger_table(live.warehouse).read(), "msisdn", "used") == [("ann", 6_000_000)]
+    for usage, expected in ((4_000_000, naive(at(10))), (-1, None)):
+        feed(live, alerts.usage_alerts, records=[record(at(9), quota_usage=usage, event_date_hour=label(201))])
+        assert rows_of(alerts.alerts_table(live.warehouse).read(), "msisdn", "reached_ts") == [("ann", expected)]
 
 
 @pytest.mark.parametrize(

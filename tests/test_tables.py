@@ -1,16 +1,20 @@
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators.merge import BATCH_COLUMN, adding, merge_batch, upsert_greatest
+from meterline.operators.merge import MergedTable, adding, greatest
+from meterline.plans.audit import audit_results_upsert
+from meterline.plans.quota_state import quota_state_upsert
 from meterline.sources.dumps import read_app_dumps, write_app_dump
 from meterline.sources.raw import Sources
-from meterline.sources.schemas import LONG, TEXT, extended, schema
-from meterline.sources.tables import local_rows, open_table
+from meterline.sources.schemas import LONG, TEXT, schema
+from meterline.sources.tables import Place, local_rows, open_table
 from tests.comparison import rows_of
+from tests.sessions import plan_of, plans_run
 
 ROWS = schema(key=TEXT, amount=LONG, day=TEXT)
 
@@ -49,15 +53,19 @@ def test_replacing_leaves_other_partitions_alone_and_dates_stay_text(spark, loca
     assert rows_of(table.read()) == [("a", 1, "2024-02-01"), ("c", 3, "2024-02-02")]
 
 
-def test_any_text_survives_as_a_folder_partition(spark, tmp_path, frame):
-    days = [None, "", " ", "007", "_x", "a/b=c%", "..", "é", "__HIVE_DEFAULT_PARTITION__"]
+def test_any_text_survives_as_a_partition(spark, location, frame):
+    days = [None, "", " ", "007", "_x", "a/b=c%", "..", "é", "__HIVE_DEFAULT_PARTITION__", "~", "%" * 40, "long" * 90]
     rows = frame(*(("a", 1, day) for day in days))
-    table = open_table(spark, str(tmp_path), "t", ROWS, ["day"])
+    table = open_table(spark, location, "t", ROWS, ["day"])
     table.replace_partitions(rows)
     assert rows_of(table.read()) == rows_of(rows)
     assert table.partitions() == set(days)
     assert rows_of(table.read_partitions({None, "", "a/b=c%", "missing"}), "day") == [(None,), ("",), ("a/b=c%",)]
     assert rows_of(table.read_partitions(set())) == []
+    assert "PartitionFilters: []" not in plan_of(table.read().where("day = '007'"))
+
+    table.rebuild(frame(("b", 2, "007")), [(day,) for day in days if day != " "])
+    assert rows_of(table.read()) == [("a", 1, " "), ("b", 2, "007")]
 
 
 def test_a_catalog_table_is_not_emptied_by_a_static_overwrite(spark, namespace):
@@ -76,21 +84,57 @@ def test_raw_catalog_tables_may_keep_the_equipment_column_names(spark, awkward,
     assert rows_of(Sources(spark, f"catalog:{namespace}").quota_records()) == rows_of(records)
 
 
-def test_an_upsert_keeps_the_greatest_row_in_any_order(spark, location, frame):
-    table = open_table(spark, location, "t", ROWS, ["day"])
+def test_an_upsert_keeps_the_greatest_row_in_any_order_and_touches_no_stored_file(spark, location, frame):
+    table, files = MergedTable.at(spark, Place(location), "t", ROWS, greatest(["key"], ["amount", "day"])), set()
     newer, older = frame(("a", 5, "x"), (None, 2, None)), frame(("a", 4, "x"), ("b", None, "y"), (None, None, None))
-    for delivery in (newer, older, newer):
-        upsert_greatest(table, delivery, ["key"], ["amount"])
+    for delivery in (newer, older, frame(), newer):
+        table.upsert(delivery)
+        assert files <= (files := set(table.segments.read().inputFiles()))
     assert rows_of(table.read()) == [(None, 2, None), ("a", 5, "x"), ("b", None, "y")]
 
 
-def test_a_batch_is_merged_exactly_once_even_if_it_stopped_halfway(spark, location, frame):
-    table = open_table(spark, location, "t", extended(ROWS, **BATCH_COLUMN), ["day"])
-    combine = adding(["key", "day"], {"amount": F.sum})
-    first, second = frame(("a", 1, "x"), ("a", 1, None)), frame(("a", 10, "x"), ("a", 10, None), ("b", 10, "y"))
-    for batch_id, batch in ((1, first), (2, second.where("day = 'x'")), (2, second), (2, second), (1, first)):
-        merge_batch(table, batch, batch_id, combine)
-    assert rows_of(table.read(), *ROWS.names) == [("a", 11, None), ("a", 11, "x"), ("b", 10, "y")]
+@pytest.fixture
+def totals(spark, location):
+    return MergedTable.at(spark, Place(location), "t", ROWS, adding(["key", "day"], {"amount": F.sum}), "day")
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_batch_is_merged_exactly_once_even_if_it_stopped_halfway(totals, frame, monkeypatch, compact):
+    first, second = frame(("a", 1, "x"), ("a", 1, None)), frame(("a", 10, "x"), ("a", 10, None), ("b", 10, "x"))
+    totals.merge(first, 1)
+    write = type(totals.segments).replace_partitions
+
+    def write_some_and_stop(table, rows):
+        write(table, rows.where("key = 'b'"))
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(type(totals.segments), "replace_partitions", write_some_and_stop)
+        totals.merge(second, 2, compact)
+    assert rows_of(totals.read()) == rows_of(first)
+
+    for batch_id, batch in ((2, second), (2, second), (1, first)):
+        totals.merge(batch, batch_id, compact)
+    assert rows_of(totals.read()) == [("a", 11, None), ("a", 11, "x"), ("b", 10, "x")]
+
+
+def test_segments_are_compacted_as_they_gather_in_a_partition(totals, frame, monkeypatch):
+    monkeypatch.setattr("meterline.operators.merge.SEGMENTS_PER_SIZE", 2)
+    for batch_id in range(5):
+        totals.merge(frame(("a", 1, "busy"), *[("a", 1, "quiet")] * (batch_id == 3)), batch_id)
+    assert rows_of(totals.read()) == [("a", 1, "quiet"), ("a", 5, "busy")]
+    counting = totals.segments.read_leaves(totals.segments.leaves() - totals.superseded())
+    assert rows_of(counting, "day", "amount") == [("busy", 1), ("busy", 4), ("quiet", 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [(quota_state_upsert, "StringStartsWith.event_date_hour"), (audit_results_upsert, "LessThan.completed_at")],
+)
+def test_a_delivery_is_picked_by_the_scan(spark, awkward, job, pushed):
+    with plans_run(spark) as plans:
+        job(spark, awkward)
+    assert re.search(f"PushedFilters: .*{pushed}", "".join(plans))
 
 
 def test_application_dumps_round_trip_exactly(spark, awkward, tmp_path):
