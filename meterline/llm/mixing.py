@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterline.functions.measures import or_zero, total
 from meterline.llm.corpus import repeat_rows, row_key
 from meterline.llm.flow import route
-from meterline.llm.workers import ship_package
+from meterline.llm.workers import prepare_workers
 from meterline.operators.graphs import connected_components
 from meterline.operators.sequences import with_running_total
 from meterline.operators.skew import look_up
@@ -120,7 +120,7 @@ def _routes(arcs: DataFrame, targets: DataFrame, max_passes: int) -> DataFrame:
         tokens = [flow.get(arc, 0) for arc in zip(network["pattern"], network["name"])]
         return network[["pattern", "source"]].assign(tokens=tokens)
 
-    ship_package(arcs.sparkSession)
+    prepare_workers(arcs.sparkSession)
     solved = placed.groupBy("network").applyInPandas(solve, "pattern string, source string, tokens long")
     return solved.where("tokens > 0")
 

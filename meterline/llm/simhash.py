@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterline.llm.corpus import repeat_rows, row_key
-from meterline.llm.workers import map_texts, ship_package
+from meterline.llm.workers import map_texts, prepare_workers
 from meterline.operators.graphs import connected_components
 from meterline.operators.skew import look_up, with_group_aggregate
 from meterline.scratch import materialize, materialize_measured
@@ -83,7 +83,7 @@ def ball_links(fingerprints: DataFrame, max_distance: int, variants_per_task: in
     def collide(cells: pa.Table) -> pa.Table:
         return _stars(*_verified_pairs(*_colliding_variants(cells, radius), max_distance))
 
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     return dealt.groupBy("task").applyInArrow(collide, "source long, target long")
 
 

@@ -26,7 +26,7 @@ from meterline.llm.batches import cut_bytes, flat_bytes, slices, stretches
 from meterline.llm.byte_level import ByteLevelModel
 from meterline.llm.corpus import whole_text
 from meterline.llm.wavelet import WaveletMatrix
-from meterline.llm.workers import share, ship_package
+from meterline.llm.workers import prepare_workers, share
 from meterline.operators.sequences import with_running_total
 from meterline.operators.skew import broadcast_if_small
 
@@ -129,7 +129,7 @@ class TokenShards:
                 for record in batch.to_struct_array():
                     yield from map(pa.record_batch, question(_Shard(record)))
 
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         return records.mapInArrow(answer, schema)
 
 

@@ -24,7 +24,7 @@ from meterline.functions.measures import total
 from meterline.llm.batches import Words, offsets_of, slices
 from meterline.llm.corpus import labelled_sample
 from meterline.llm.fitting import minimize, sigmoid
-from meterline.llm.workers import map_texts, ship_package
+from meterline.llm.workers import map_texts, prepare_workers
 from meterline.scratch import materialize, materialize_measured
 
 PASSAGE_WORDS = 400
@@ -166,7 +166,7 @@ def _fit_logistic(
 
 def _telling_stems(examples: DataFrame, max_stems: int) -> list[str]:
     """The stems that a G-test finds most clearly more frequent in the toxic examples."""
-    ship_package(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     partial_counts = examples.mapInArrow(_stem_counts, "stem string, toxic long, seen long")
     summed = partial_counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     counts, (all_toxic, all_seen) = materialize_measured(summed, F.array(total("toxic"), total("seen")))

@@ -24,6 +24,16 @@ Model = TypeVar("Model")
 _ARCHIVE = "meterline-workers.zip"
 _shipping = threading.Lock()
 
+# A batch is held several times over, by the executor and by its worker. Spark's default is sixteen times this.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep the workers' batches small unless the session has a setting for them."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. It travels through the shared folder, once."""
@@ -47,7 +57,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model of fixed size. A worker keeps its copy, and whatever that remembers, from task to task."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 
