@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -88,31 +88,7 @@ class Words:
         """Per text the sum over its words, given a whole number for each distinct word."""
         return np.diff(offsets_of(values[self.codes])[self.offsets])
 
-    def joined(self, values: list[bytes]) -> pa.Array:
-        """Per text the bytes of its words in a row, given some bytes for each distinct word."""
-        data, offsets = flat_bytes(pa.array(values, pa.large_binary()).take(self.codes))
-        return cut_bytes(data, offsets[self.offsets])
-
-
-class WordMemo:
-    """Remembers a result per word, in bounded memory. It only saves work: a forgotten word is worked out again.
-
-    When it is full the words learned last make room, since the frequent words of a corpus turn up early.
-    """
-
-    def __init__(self, max_words: int = 690_000, max_word_bytes: int = 48) -> None:
-        self._known: dict[bytes, object] = {}
-        self._max_words, self._max_word_bytes = max_words, max_word_bytes
-
-    def results(self, distinct: pa.Array, work_out: Callable[[list[str]], Iterable]) -> list:
-        """The result for each word; `work_out` gets those that are new."""
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(known.get, words))
-        new = [place for place, result in enumerate(results) if result is None]
-        while known and len(known) + len(new) > self._max_words:
-            known.popitem()
-        for place, result in zip(new, work_out([words[place].decode() for place in new]), strict=True):
-            results[place] = result
-            if len(words[place]) <= self._max_word_bytes:
-                known[words[place]] = result
-        return results
+    def joined(self, lists: pa.ListArray) -> pa.ListArray:
+        """Per text the numbers of its words in a row, given a list of 32-bit numbers for each distinct word."""
+        data, offsets = flat_bytes(cut_bytes(lists.values.to_numpy(), lists.offsets.to_numpy()).take(self.codes))
+        return pa.ListArray.from_arrays(offsets[self.offsets] // 4, data.view(np.int32))

@@ -11,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from meterline.llm.batches import WordMemo, Words, byte_pairs
+from meterline.llm.batches import Words, byte_pairs
+from meterline.llm.memo import WordMemo
 
 # The last byte but one of the white space characters beyond ASCII, from U+0085 to U+3000.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -29,7 +30,10 @@ class ByteLevelModel:
         if not _is_plain_byte_level(settings):
             raise ValueError(f"{tokenizer_path} is not byte-level BPE with the standard split and no normalizer")
         self.added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self.memo = WordMemo()
+
+    @cached_property
+    def memo(self) -> WordMemo:
+        return WordMemo()
 
     def words(self, texts: pa.Array) -> Words:
         """Cut where ASCII white space follows anything but white space, and where punctuation follows a letter."""

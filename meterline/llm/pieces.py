@@ -10,7 +10,6 @@ has only one state at either end, and is traced where it is read.
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial, reduce
 from pathlib import Path
@@ -24,8 +23,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from meterline.llm.batches import WordMemo, Words, byte_pairs, cut_bytes, flat_bytes, offsets_of, slices
+from meterline.llm.batches import Words, byte_pairs, cut_bytes, flat_bytes, offsets_of, slices
 from meterline.llm.lattice import Lattice, State
+from meterline.llm.memo import NUMBERS, WordMemo
 from meterline.llm.workers import map_texts, share
 from meterline.scratch import materialize, materialize_measured
 
@@ -159,7 +159,6 @@ class PieceModel:
             raise ValueError(f"{model_path} has user-defined or unused pieces, which have no place in the lattice")
         self.byte_fallback = model.trainer_spec.byte_fallback
         self.unknown_id = next(place for place, entry in enumerate(model.pieces) if entry.type == entry.UNKNOWN)
-        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are one chunk each."""
@@ -188,10 +187,10 @@ class PieceModel:
         """The ids of the pieces that start in each chunk. Between barriers each distinct word is traced only once."""
         heads, middles, tails = zip(*map(self._trace_edges, chunks))
         words = Words.cut(pa.array(middles, pa.large_string()), partial(byte_pairs, table=self._barrier_bytes))
-        inner = words.joined(self._memo.results(words.distinct, lambda new: map(self._trace_word, new)))
-        heads, tails, nothing = (pa.array(part, pa.large_binary()) for part in (heads, tails, [b""]))
-        data, offsets = flat_bytes(pc.binary_join_element_wise(heads, inner, tails, nothing[0]))
-        return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
+        traced = self._memo.results(words.distinct, lambda new: pa.array(map(self._trace_word, new), NUMBERS))
+        parts = pa.concat_arrays([pa.array(heads, NUMBERS), words.joined(traced), pa.array(tails, NUMBERS)])
+        in_order = parts.take(np.arange(len(parts)).reshape(3, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_order.offsets[::3], in_order.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -213,26 +212,30 @@ class PieceModel:
         first = next(filter(is_barrier, places), None)
         return None if first is None else (first, next(filter(is_barrier, reversed(places))))
 
-    def _trace_edges(self, chunk: Chunk) -> tuple[bytes, str, bytes]:
+    def _trace_edges(self, chunk: Chunk) -> tuple[list[int], str, list[int]]:
         """The ids before the first barrier, the text from there to the last barrier, and the ids after that."""
         text, start, stop, *_ = chunk
         entry, leaving = self._lattice.states(text, start)[chunk.entry], self._lattice.states(text, stop)[chunk.leaving]
         if not (barriers := self._outer_barriers(chunk)):
-            return self._ids(text, entry, stop, leaving), "", b""
+            return self._ids(text, entry, stop, leaving), "", []
         first, last = barriers
         head = self._ids(text[:first], entry, first, ("", first))
         return head, text[first:last], self._ids(text, ("", last), stop, leaving)
 
-    def _trace_word(self, word: str) -> bytes:
+    def _trace_word(self, word: str) -> list[int]:
         return self._ids(word, ("", 0), len(word), ("", len(word)))
 
-    def _ids(self, text: str, entry: State, stop: int, leaving: State) -> bytes:
+    def _ids(self, text: str, entry: State, stop: int, leaving: State) -> list[int]:
         path = self._lattice.best_path(text, entry, stop, leaving)
-        return b"".join([self._packed_ids.get(piece) or self._unknown_ids(piece) for piece in path])
+        return [one for piece in path for one in self._piece_ids.get(piece) or self._unknown_ids(piece)]
 
-    def _unknown_ids(self, character: str) -> bytes:
+    def _unknown_ids(self, character: str) -> list[int]:
         spelled = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
-        return array("i", spelled if self.byte_fallback else [self.unknown_id]).tobytes()
+        return spelled if self.byte_fallback else [self.unknown_id]
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo()
 
     @cached_property
     def _model(self) -> ModelProto:
@@ -247,9 +250,9 @@ class PieceModel:
         return Lattice(self._model)
 
     @cached_property
-    def _packed_ids(self) -> dict[str, bytes]:
+    def _piece_ids(self) -> dict[str, list[int]]:
         ordinary = ((place, entry) for place, entry in enumerate(self._model.pieces) if entry.type == entry.NORMAL)
-        return {entry.piece.replace("▁", " "): array("i", [place]).tobytes() for place, entry in ordinary}
+        return {entry.piece.replace("▁", " "): [place] for place, entry in ordinary}
 
     @cached_property
     def _barrier_bytes(self) -> np.ndarray:

@@ -9,12 +9,12 @@ from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from meterline.llm.byte_level import ByteLevelModel
+from meterline.llm.memo import NUMBERS
 from meterline.llm.workers import map_texts
 
 
@@ -61,8 +61,8 @@ class TokenCounter(ByteLevelModel):
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = self.words(texts)
-        counts = self.memo.results(words.distinct, lambda new: map(self._count, new))
-        return pa.array(words.sums(np.array(counts, np.int64)))
+        counts = self.memo.results(words.distinct, lambda new: pa.array(zip(map(self._count, new)), NUMBERS))
+        return pa.array(words.sums(counts.flatten().to_numpy()))
 
     def _count(self, word: str) -> int:
         ordinary = self._added.split(word)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterline.llm.batches import cut_bytes, flat_bytes, slices, stretches
+from meterline.llm.batches import cut_bytes, slices, stretches
 from meterline.llm.byte_level import ByteLevelModel
 from meterline.llm.corpus import whole_text
+from meterline.llm.memo import NUMBERS
 from meterline.llm.wavelet import WaveletMatrix
 from meterline.llm.workers import prepare_workers, share
 from meterline.operators.sequences import with_running_total
@@ -155,18 +156,20 @@ class _Encoder(ByteLevelModel):
         for batch in batches:
             for rows in slices(batch["text"]):
                 words = self.words(batch["text"][rows])
-                data, offsets = flat_bytes(words.joined(self.memo.results(words.distinct, self._encode)))
-                ends = offsets[1:] // 4
-                ids = np.insert(data.view(np.uint32), ends, self._end_id)
+                lists = words.joined(self.memo.results(words.distinct, self._encode))
+                ends = lists.offsets.to_numpy()[1:]
+                ids = np.insert(lists.values.to_numpy(), ends, self._end_id)
                 ids = ids.astype(np.min_scalar_type(ids.max()))
                 yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ids, ends + np.arange(1, len(ends) + 1)))
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
+    def _encode(self, words: list[str]) -> pa.ListArray:
+        lists = [pa.array([], NUMBERS)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from cut_bytes(np.array(encoding.ids, np.uint32), offsets).to_numpy(zero_copy_only=False)
+            lists.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32())))
+        return pa.concat_arrays(lists)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

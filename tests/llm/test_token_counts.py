@@ -4,8 +4,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterline.llm.batches import WordMemo
 from meterline.llm.corpus import tokenizer_file
+from meterline.llm.memo import WordMemo
 from meterline.llm.queries import document_token_counts
 from meterline.llm.token_counts import TokenCounter, count_merges, with_token_counts
 from tests.comparison import rows_of
@@ -27,7 +27,7 @@ def test_the_lowest_rank_merges_first_and_of_equals_the_leftmost(word, merges):
 
 def test_cutting_into_words_never_changes_a_count_however_little_is_remembered(byte_pair_file):
     counter, texts = TokenCounter(byte_pair_file), scrambles(6000, TRICKY)
-    counter.memo = WordMemo(max_words=50)
+    counter.memo = WordMemo(places=64)
     counts = [count for start in range(0, 6000, 500) for count in counter(pa.array(texts)[start:][:500]).to_pylist()]
     assert counts == library_counts(byte_pair_file, texts)
 
