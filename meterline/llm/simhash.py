@@ -4,9 +4,9 @@ If two fingerprints differ in at most r bits, some bit pattern lies within half
 fingerprint emits all variants in that ball, 2,081 for r = 3, and equal variants are brought together.
 
 Variants travel in bundles: one shuffled row stands for all variants of a fingerprint that share their leading bits,
-their cell, and the task that receives the cell spells them out. Cells start with 16 bits, which takes 137 rows for
-the 2,081 variants. A cell that is too full for one task, because the corpus is large or near copies crowd it, is split
-by further bits until it fits. That ends at the latest with single variants, which only a ball's fingerprints can emit.
+their cell, and the task that receives the cell spells them out. Cells have 16 bits, which takes 137 rows for the
+2,081 variants, or more if the corpus needs more cells. A cell that near copies make too full for one task is split by
+further bits until it fits. That ends at the latest with single variants, which only a ball's fingerprints can emit.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ from meterline.sources.raw import union_all
 SEED = 42
 VARIANTS_PER_TASK = 2**20
 
-# How many trailing bits a bundle leaves open, from the widest cells to single variants.
-_OPEN_BITS = (48, 40, 32, 24, 16, 8, 0)
+_LEAST_CELL_BITS = 16
+_CELLS_PER_TASK = 4
+_BITS_PER_SPLIT = 8
 _FINGERPRINTS_PER_TASK = 20_000
 _SHINGLES_PER_STEP = 2**16
 _WHOLE_WORDS = re.compile(rb".{1,500000}\S*", re.DOTALL)
@@ -76,15 +77,17 @@ def ball_links(fingerprints: DataFrame, max_distance: int, variants_per_task: in
     radius = math.ceil(max_distance / 2)
     distinct, count = materialize_measured(fingerprints.select("fingerprint").distinct(), F.count("*"))
     spread = distinct.repartition(count // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
-    bundles = _bundles(spread, radius, variants_per_task)
     tasks = count * _ball_size(64, radius) // variants_per_task + 1
-    dealt = bundles.select(F.pmod(F.xxhash64("cell"), F.lit(tasks)).alias("task"), "fingerprint", "flips", "open_bits")
+    cell_bits = max((tasks * _CELLS_PER_TASK).bit_length(), _LEAST_CELL_BITS)
+    bundles = _bundles(spread, radius, cell_bits, variants_per_task)
+    dealt = bundles.withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)).cast("int")).drop("cell")
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def collide(cells: pa.Table) -> pa.Table:
         return _stars(*_verified_pairs(*_colliding_variants(cells, radius), max_distance))
 
     prepare_workers(fingerprints.sparkSession)
-    return dealt.groupBy("task").applyInArrow(collide, "source long, target long")
+    return dealt.repartitionById(partitions, "task").groupBy("task").applyInArrow(collide, "source long, target long")
 
 
 def _with_least_of_group(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
@@ -97,11 +100,11 @@ def _with_least_of_group(prints: DataFrame, column: str, max_distance: int) -> D
     return look_up(prints, shared, ["fingerprint"], "left").withColumn("least", F.coalesce("least", column))
 
 
-def _bundles(fingerprints: DataFrame, radius: int, variants_per_task: int) -> DataFrame:
+def _bundles(fingerprints: DataFrame, radius: int, cell_bits: int, variants_per_task: int) -> DataFrame:
     """Per `fingerprint` and `cell`, the `flips` that lead there and the `open_bits` in which its variants go on."""
     flips, settled = F.col("flips"), []
     waiting, was_open = fingerprints.withColumn("flips", F.lit(0).cast("long")), 64
-    for open_bits in _OPEN_BITS:
+    for open_bits in [*range(64 - cell_bits, 0, -_BITS_PER_SPLIT), 0]:
         masks = (_ball(was_open - open_bits, radius) << np.uint64(open_bits)).view(np.int64)
         branches = waiting.withColumn("mask", F.explode(F.lit(masks))).withColumn("flips", flips + F.col("mask"))
         cell = F.shiftrightunsigned(F.col("fingerprint").bitwiseXOR(flips), open_bits).alias("cell")
