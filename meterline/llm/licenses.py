@@ -31,8 +31,9 @@ def scan_licenses(
     `license` and its `kind`, the `containment`, the number of `shared_shingles`, and as `first_word` the place of
     the first of them, from 1. A match is overlooked with a probability of at most `max_miss`; none is made up.
 
-    Texts and templates of under three words match nothing. All matching templates are reported, ties or not, and
-    repeated rows and null ids like any other.
+    Null texts, and texts and templates of under three words, match nothing; long texts are scanned to their ends. All
+    matching templates are reported, ties or not, and repeated rows and null ids like any other. Other columns are
+    ignored, and no rows give no rows.
     """
     templates = template_table(docs.sparkSession) if templates is None else templates
     worded = templates.select(

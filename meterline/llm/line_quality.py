@@ -41,7 +41,8 @@ class LineModel:
     def score(self, docs: DataFrame) -> Column:
         """For each row of `docs` the expected share of its `text` that lies in good lines, from 0 to 1.
 
-        Blank lines are skipped, and a text with no other scores 0. Rows are scored on their own, without a shuffle.
+        Blank lines are skipped, and a text that is null or has no other scores 0. Each row, repeated or not, is scored
+        whole and on its own, without a shuffle and without a look at its other columns.
         """
         return map_texts(docs.sparkSession, self._scores, "double", "text")
 

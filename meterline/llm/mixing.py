@@ -66,7 +66,8 @@ def plan_mix(
 
     Null is a source like any other. A row with a null or empty array of sources, or without a positive size, is not
     taken. A source without a positive weight gets nothing, and one listed twice gets the sum. Repeated rows and null
-    ids are documents like any other. The same `seed` gives the same mix, however the rows are partitioned.
+    ids are documents like any other, and so is a text longer than its source's target. Other columns are ignored, and
+    no rows give an empty mix. The same `seed` gives the same mix, however the rows are partitioned.
     """
     members = F.sort_array(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
     key = row_key("text", F.to_json(members))

@@ -39,6 +39,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 2**15, fa
     For BPE they equal the `sentencepiece` library's. For a unigram model they are a segmentation of the greatest score;
     which one, where several tie, may depend on `chunk_chars`. No task multiplies more than `fan_in` matrices of a text.
     Null and empty texts have no ids. Every row, repeated or not, keeps its other columns, except an earlier `ids`.
+    No rows give no rows.
     """
     spark, model = docs.sparkSession, PieceModel(model_path)
     rows = docs.withColumn("ids", F.lit(0)).select("text", F.struct("*").dropFields("text").alias("row"))

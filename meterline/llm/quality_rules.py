@@ -60,7 +60,8 @@ def judge_by_rules(
     A document fails the base test if it has under `least_words` words or over `most_repeat_percent` of them repeat.
     It is kept if it passes that and breaks no rule; see `fences`. A value right on a fence passes. A text without
     words fails the base test and has no signals. Null is a language and a source like any other. Repeated rows each
-    count and each get their verdict.
+    count and each get their verdict, as do null ids. Long texts are counted whole, other columns are ignored, and no
+    rows give no rows.
     """
     counts = materialize(text_counts(docs))
     judged = with_broken_rules(counts, fences(signal_sketches(counts, rules), rules, reach, least_group), rules)

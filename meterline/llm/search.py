@@ -5,7 +5,7 @@ size, sorted by that distance and thereby cut into annuli. By the triangle inequ
 vector as their distances from the pivot differ, which bounds their inner product from above. A query expands the annuli
 from the highest bound down and stops at the first that cannot reach its k-th best score.
 
-The search has two rounds. A query first searches one cell of its own pivot. The score found there decides which other
+The search has two phases. A query first searches one cell of its own pivot. The score found there decides which other
 cells it is sent to, in blocks of queries. How much is skipped depends on the data; the result is always exact.
 """
 
@@ -57,7 +57,7 @@ class PivotIndex:
 
         Whole-number components give exact scores, as long as those fit 64 bits. Rows with a null id, a null vector, or
         a null or non-finite component take no part. Of rows that share an id the least vector counts. Vectors of
-        different lengths count as filled up with zeros.
+        different lengths count as filled up with zeros. Other columns are ignored, and an empty index finds nothing.
         """
         whole = isinstance(vectors.schema["embedding"].dataType.elementType, T.IntegralType)
         component = "long" if whole else "double"

@@ -44,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Per row its `doc_id`, its `fingerprint`, and as `component_id` the least id that a chain of links reaches.
 
     Texts without a word have the fingerprint 0 and link like any other. Repeated rows are all returned. A null id
-    links too, but is nobody's `component_id` unless its group has no other.
+    links too, but is nobody's `component_id` unless its group has no other. Long texts are hashed whole, a tied
+    bit is 0, other columns are ignored, and no rows give no rows.
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     grouped = _with_least_of_group(prints, "doc_id", max_distance)
@@ -52,7 +53,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that of the least `doc_id`, null counting as greatest."""
+    """Exactly one row of each group, with all its columns: that of the least `doc_id`, null counting as greatest.
+
+    The groups are those of `near_duplicate_groups`. Among rows of the same id a hash of the text decides.
+    """
     key = row_key("text")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("key"))
     named = docs.select(identity.alias("identity"), "text")

@@ -22,8 +22,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`, the number of tokens that a byte-level BPE tokenizer makes of each row's `text`.
 
     The count equals the `tokenizers` library's without begin or end tokens; a special string in a text is one token.
-    Null and empty texts count 0. Each row is counted on its own, without a shuffle, and keeps its other columns,
-    except an earlier `n_tokens`.
+    Null and empty texts count 0, and long ones are counted whole. Each row, repeated or not, is counted on its own
+    without a shuffle and keeps its other columns, null or not, except an earlier `n_tokens`. No rows give no rows.
     """
     return docs.withColumn("n_tokens", map_texts(docs.sparkSession, TokenCounter(tokenizer_path), "long", "text"))
 

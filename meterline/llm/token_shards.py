@@ -48,6 +48,7 @@ def write_token_shards(
 
     A shard is closed with the document that takes it to `shard_tokens`, so no document is cut. A null or empty text
     is just the end id. Null ids come first; rows that share an id are all written, in an order fixed by their texts.
+    Other columns are ignored. An empty table gives a folder that reads as empty.
     """
     encoder = share(docs.sparkSession, _Encoder(tokenizer_path, end_id))
 

@@ -54,7 +54,8 @@ class Chain:
     def probabilities(self, docs: DataFrame) -> Column:
         """For each row of `docs` a struct with the probability of each category in the worst passage of its `text`.
 
-        A text without words gets those of a harmless one. Rows are scored on their own, without a shuffle.
+        A null or empty text gets those of a harmless one. Each row, repeated or not, is scored whole and on its own,
+        without a shuffle and without a look at its other columns.
         """
         fields = ", ".join(f"`{name}`: double" for name in self.categories)
         return map_texts(docs.sparkSession, self._probabilities, f"struct<{fields}>", "text")
