@@ -6,7 +6,9 @@ from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from meterline.operators.prepare import labelled
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import FLOW_LOG, QUOTA_RECORDS
 from meterline.sources.tables import local_rows
@@ -81,6 +83,17 @@ def test_no_match_is_lost_when_records_lag_and_state_goes_once_they_catch_up(liv
     assert state < 12
 
 
+def test_a_subscriber_who_turns_heavy_gets_lanes_without_losing_a_match(large, warehouse, tmp_path):
+    live = Live(Feeds(large, str(tmp_path / "feeds"), ["north"]), warehouse, str(tmp_path / "checkpoints"))
+    for hour, count in enumerate([1, 70, 70, 70]):
+        feed(live, joins.enrich, [flow(at(hour), client_port=port) for port in range(count)], [record(at(hour))])
+    assert joins.matches_table(warehouse).read().count() == 2 * 1 + 3 * 70 + 3 * 70 + 2 * 70
+
+    dealt = live.lanes("enrich", "flow_lane", Sources.flows).deal(labelled(live.feeds.delivered().flows()))
+    used = rows_of(dealt.groupBy("event_date_hour").agg(F.count_distinct("flow_lane").alias("lanes")))
+    assert [lanes for _, lanes in used] == [1, 1, 1, 4]
+
+
 def test_a_flow_is_unmetered_only_once_no_record_can_come(live):
     table = joins.unmetered_table(live.warehouse)
     feed(live, joins.unmetered_flows, [flow(at(5, 1800), monitoring_key_tag="0,free")], [record(at(5), "bob")])
