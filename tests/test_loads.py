@@ -257,6 +257,21 @@ def test_an_erasure_leaves_no_trace_in_the_files_and_other_rows_as_they_were(spa
     assert unconcerned < files_of(*tables)
 
 
+def test_an_erasure_that_stopped_with_a_partition_gone_loses_nobody_else(spark, traffic, warehouse, monkeypatch):
+    sources, leaver = traffic([0, 1], [0, 1]), spark.sql("VALUES ('n0'), ('n1') AS t (msisdn)")
+    run_loads(sources, warehouse, "load")
+
+    def take_away_and_stop(table, rows):
+        shutil.rmtree(f"{table.address}/event_date_hour={label(1)}")
+        raise Interrupted
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(type(warehouse.union), "replace_partitions", take_away_and_stop)
+        erase_subscribers(Run(sources, warehouse), [warehouse.union], leaver)
+    erase_subscribers(Run(sources, warehouse), [warehouse.union], leaver)
+    assert rows_of(warehouse.union.read(), "msisdn", "wrkflw_exec_id") == [("s0", "load"), ("s1", "load")]
+
+
 def test_staging_views_show_all_rows_while_a_load_reads_only_its_own_hours(spark, traffic, anywhere, tmp_path):
     location = str(tmp_path / "by-hour")
     for hours in (range(4), range(6)):
