@@ -14,7 +14,7 @@ from meterline.operators.skew import with_group_aggregate
 from meterline.scratch import cached, materialize, materialize_measured
 
 _VOTES_PER_CHECKPOINT = 2
-_ROUNDS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,21 +56,21 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its weighted PageRank `score`; a node without edges out passes its score to all alike.
 
-    The scores are proportional to the solution of `visits = 1 + damping * (visits flowing in)`. Each round passes on
-    along the edges what is not accounted for yet. The edges are partitioned by source once and cached, and a round's
-    sums arrive partitioned the same way, so a round shuffles only partial sums. After every few rounds the rest of
-    the series is extrapolated from them, which saves most rounds.
+    The scores are proportional to the solution of `visits = 1 + damping * (visits flowing in)`. Each step passes on
+    along the edges what is not accounted for yet. The edges are partitioned by source once and cached, and a step's
+    sums arrive partitioned the same way, so a step shuffles only partial sums. After every few steps the rest of
+    the series is extrapolated from them, which saves most steps.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = with_group_aggregate(edges, "source", "leaving", F.col("weight"), F.sum)
     moves = weighted.select("source", "target", or_zero(ratio(damping * F.col("weight"), "leaving")).alias("share"))
     nodes = _both_ways(edges).select("source").distinct()
-    # A link from each node to itself, without a share, carries what the node knows into the next round.
+    # A link from each node to itself, without a share, carries what the node knows into the next step.
     stored = materialize(moves.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True))
     links = cached(stored.repartition(parts, "source").sortWithinPartitions("source"))
 
     state = links.where(F.isnull("share")).selectExpr("source", "0D AS visits", "1D AS flow_0")
-    flows = [f"flow_{number}" for number in range(_ROUNDS_PER_CHECKPOINT + 1)]
+    flows = [f"flow_{number}" for number in range(_STEPS_PER_CHECKPOINT + 1)]
     try:
         while True:
             for passed, arriving in pairwise(flows):
@@ -85,7 +85,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def _extrapolated(state: DataFrame, flows: Sequence[str]) -> tuple[DataFrame, float, float]:
-    """Add the rounds' flows to the visits, weighted so that the least remains (reduced rank extrapolation).
+    """Add the steps' flows to the visits, weighted so that the least remains (reduced rank extrapolation).
 
     Plain addition is taken where it does better, so this never converges more slowly. Returns the new state, the sum
     of its visits, and that of what is unaccounted for.

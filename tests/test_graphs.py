@@ -56,16 +56,16 @@ def test_cell_importance_is_the_share_of_time_of_a_random_walk(spark, raw):
     assert all(arrivals == sum(edge[2] for edge in edges if edge[1] == cell) for cell, _, arrivals in found)
 
 
-def test_page_rank_with_dead_ends_shuffles_only_one_set_of_sums_per_round(spark):
+def test_page_rank_with_dead_ends_shuffles_only_one_set_of_sums_per_step(spark):
     edges = [("a", "b", 9), ("b", "a", 9), ("b", "y", 1), ("x", "y", 9), ("y", "x", 9), ("x", "a", 1), ("y", "z", 5)]
     with plans_run(spark) as plans:
         found = page_rank(local_rows(spark, edges, EDGES))
     assert dict(rows_of(found)) == pytest.approx(stationary_shares(edges), rel=1e-8)
 
-    rounds = "".join(plan for plan in plans if "InMemoryTableScan" in plan)
-    assert set(re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), ENSURE_REQUIREMENTS", rounds)) <= {"target", "source"}
-    assert not re.search(r"Exchange\nInput \[\d+\]: \[.*share.*\nArguments: .*ENSURE_REQUIREMENTS", rounds)
-    assert rounds and not re.search("BroadcastExchange|Pandas|Python", rounds)
+    steps = "".join(plan for plan in plans if "InMemoryTableScan" in plan)
+    assert set(re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), ENSURE_REQUIREMENTS", steps)) <= {"target", "source"}
+    assert not re.search(r"Exchange\nInput \[\d+\]: \[.*share.*\nArguments: .*ENSURE_REQUIREMENTS", steps)
+    assert steps and not re.search("BroadcastExchange|Pandas|Python", steps)
 
 
 def test_cell_communities_follow_the_votes(large, raw):
