@@ -54,7 +54,8 @@ class MergedTable:
         cls, spark: SparkSession, place: Place, name: str, columns: T.StructType, combine: Combine, *partition: str
     ) -> MergedTable:
         """The table `name`, with one `partition` column or none."""
-        segments = place.table(spark, name, extended(columns, segment=TEXT), *partition, "segment")
+        stored = extended(columns, segment=TEXT)
+        segments = place.table(spark, name, stored, *partition, "segment", well_formed=not partition)
         commits = place.table(spark, f"{name}_commits", schema(partitions=LONG, batch=LONG), "batch")
         return cls(segments, commits, columns, combine)
 
@@ -102,7 +103,7 @@ class MergedTable:
         if len(self.segments.partition_by) == 1:
             stored, rows = materialize_measured(news, F.count("*"))
             return stored, {()} if rows else set()
-        stored, partitions = with_partitions(news, self.segments.partition_by[0])
+        stored, partitions = with_partitions(news, self.segments.leaf_columns()[0])
         return stored, {(partition,) for partition in partitions}
 
     def _current(self, committed: int, homes: Collection[tuple] | None = None) -> dict[tuple, list[Segment]]:
@@ -121,7 +122,7 @@ class MergedTable:
             homes[str(segment)].update(home)
         name = F.lit(homes.popitem()[0])
         for other, partitions in homes.items():
-            name = F.when(is_among(self.segments.partition_by[0], partitions), other).otherwise(name)
+            name = F.when(is_among(self.segments.leaf_columns()[0], partitions), other).otherwise(name)
         return name
 
     def _rows(self, segments: Mapping[tuple, Sequence[Segment]]) -> DataFrame:

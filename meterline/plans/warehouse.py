@@ -93,4 +93,4 @@ class Warehouse:
 
     def _hourly(self, layer: str, name: str, columns: T.StructType) -> Table:
         schema = extended(columns, **LOAD_STAMPS)
-        return self.place(layer).table(self.spark, name, schema, "event_date_hour", plainly_named=True)
+        return self.place(layer).table(self.spark, name, schema, "event_date_hour", well_formed=True)

@@ -23,12 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def partition_folders(spark: SparkSession, folder: str, columns: Sequence[str]) -> dict[tuple, str]:
     """The paths of a folder's nested `column=value` subfolders by their values; none if it is flat or missing."""
+    paths = matching_paths(spark, folder + "".join(f"/{name}=*" for name in columns))
+    return {partition_names(path, len(columns)): path for path in paths}
 
-    def values(path: str) -> tuple:
-        names = (part.partition("=")[2] for part in path.split("/")[-len(columns) :])
-        return tuple(None if name == _NULL_PARTITION else unquote(name) for name in names)
 
-    return {values(path): path for path in matching_paths(spark, folder + "".join(f"/{name}=*" for name in columns))}
+def partition_names(path: str, depth: int) -> tuple[str | None, ...]:
+    """The values in the last `depth` parts of a path of the form `column=value`."""
+    names = (part.partition("=")[2] for part in path.split("/")[-depth:])
+    return tuple(None if name == _NULL_PARTITION else unquote(name) for name in names)
 
 
 def read_subfolders(

@@ -1,6 +1,8 @@
 """Stored tables, either folders of files or tables of a Spark catalog, behind one small interface.
 
-A *partition* is a value of a table's first partition column, and a *leaf* a tuple of values of all of them.
+A *partition* is a value of a table's first partition column, and a *leaf* a tuple of values of all of them. Text
+partitions are days or hours. Any other text, however long or odd, goes to the one partition `OTHER` and is kept in a
+column there, so malformed data can neither fail a write nor multiply the folders.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -20,17 +21,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterline.session import with_settings
-from meterline.sources.folders import partition_folders, path_exists, read_subfolders
+from meterline.sources.folders import partition_folders, partition_names, path_exists, read_subfolders
 from meterline.sources.schemas import TEXT, extended, without
 
 CATALOG_PREFIX = "catalog:"
+OTHER = "other"
 
 _FEW_PARTITIONS = 10
-
-# A longer text might not fit a folder name. Its partition is named by a digest, and the text is kept in a column.
-_LONGEST_NAME_BYTES = 40
-_DIGEST_MARK = "~"
-_FULL_TEXT = "partition_text"
+_DAY_OR_HOUR = r"\A[0-9]{4}-[01][0-9]-[0-3][0-9](--[0-2][0-9](-[a-z]{1,8})?)?\z"
+_OTHER_TEXT = "partition_text"
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class Written:
 class Table(ABC):
     """A table with a declared schema. Until its first write it reads as empty.
 
-    Any text can be a partition, unless the table is `plainly_named`, for values that are known to suit a folder.
+    One whose partitions are known to be `well_formed` has no column for other texts.
     """
 
     spark: SparkSession
@@ -57,7 +56,7 @@ class Table(ABC):
     name: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
-    plainly_named: bool = False
+    well_formed: bool = False
 
     @property
     def address(self) -> str:
@@ -75,15 +74,29 @@ class Table(ABC):
         """Replace the leaves that occur in `rows` and no others, so that writing twice equals writing once."""
 
     @abstractmethod
-    def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None: ...
+    def partitions(self) -> set:
+        """The stored partitions. Some may have been rebuilt without rows."""
+
+    @abstractmethod
+    def leaves(self, partitions: Collection | None = None) -> set[tuple]:
+        """The stored leaves, of some partitions or of all."""
+
+    @abstractmethod
+    def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def _scan(self) -> DataFrame: ...
+    def read_partitions(self, values: Collection) -> DataFrame: ...
+
+    @abstractmethod
+    def read_leaves(self, leaves: Collection[tuple]) -> DataFrame: ...
+
+    @abstractmethod
+    def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None: ...
 
     def rebuild(self, rows: DataFrame, leaves: Collection[tuple] = ()) -> Written:
         """Like `replace_partitions`, for `rows` that are the new content of some stored `leaves`, be it nothing."""
         observation = Observation()
-        measures = F.count("*").alias("rows"), F.collect_set(F.struct(*self.partition_by)).alias("leaves")
+        measures = F.count("*").alias("rows"), F.collect_set(F.struct(*self.leaf_columns())).alias("leaves")
         self.replace_partitions(rows.observe(observation, *measures))
         measured = observation.get
         written = Written(measured["rows"], frozenset(map(tuple, measured["leaves"])))
@@ -91,31 +104,12 @@ class Table(ABC):
             self._replace_with_no_rows(emptied)
         return written
 
-    def read(self) -> DataFrame:
-        return conformed(self._scan(), self.schema) if self.exists() else self.no_rows()
-
-    def partitions(self) -> set:
-        """The stored partitions. Some may have been rebuilt without rows."""
-        return partition_values(self.read(), self.partition_by[0])
-
-    def read_partitions(self, values: Collection) -> DataFrame:
-        return self.read().where(is_among(self.partition_by[0], values))
-
-    def leaves(self, partitions: Collection | None = None) -> set[tuple]:
-        """The stored leaves, of some partitions or of all."""
-        return self.leaves_of(self.read() if partitions is None else self.read_partitions(partitions))
-
-    def leaves_of(self, rows: DataFrame) -> set[tuple]:
-        """The leaves that rows fall into: one tuple per folder, however many rows there are."""
-        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
-
-    def read_leaves(self, leaves: Collection[tuple]) -> DataFrame:
-        def literal(leaf: tuple) -> Column:
-            values = zip(self.partition_by, leaf, strict=True)
-            return F.struct(*(F.lit(value).cast(self.schema[name].dataType).alias(name) for name, value in values))
-
-        listed = F.struct(*self.partition_by).isin(*map(literal, leaves))
-        return self.read_partitions({leaf[0] for leaf in leaves}).where(listed)
+    def leaf_columns(self) -> list[Column]:
+        """The leaf that a row falls into."""
+        columns = [F.col(name) for name in self.partition_by]
+        if name := self._free_text:
+            columns[0] = F.when(~F.col(name).rlike(_DAY_OR_HOUR), OTHER).otherwise(F.col(name)).alias(name)
+        return columns
 
     def create(self) -> None:
         """Create the table empty unless it is there."""
@@ -137,43 +131,34 @@ class Table(ABC):
         if not self.partition_by:
             raise ValueError(f"{self.address} has no partitions to replace")
 
+    def _leaf(self, names: Sequence[str | None]) -> tuple:
+        """The values that the names of nested partitions stand for."""
+        kinds = (self.schema[column].dataType for column in self.partition_by)
+        return tuple(name if name is None or kind == TEXT else int(name) for name, kind in zip(names, kinds))
+
     @property
     def _free_text(self) -> str | None:
         """The first partition column, if it may hold any text."""
         texts = (name for name in self.partition_by[:1] if self.schema[name].dataType == TEXT)
-        return None if self.plainly_named else next(texts, None)
+        return None if self.well_formed else next(texts, None)
 
     @property
     def _stored_schema(self) -> T.StructType:
-        return extended(self.schema, **{_FULL_TEXT: TEXT}) if self._free_text else self.schema
+        return extended(self.schema, **{_OTHER_TEXT: TEXT}) if self._free_text else self.schema
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        rows, column = conformed(rows, self.schema), self._free_text
-        if column is None:
+        rows = conformed(rows, self.schema)
+        if not (name := self._free_text):
             return rows
-        digested = (F.octet_length(column) > _LONGEST_NAME_BYTES) | self._has_no_name(F.col(column))
-        name = F.when(digested, F.concat(F.lit(_DIGEST_MARK), F.sha2(column, 256))).otherwise(self._encode(column))
-        return rows.withColumns({_FULL_TEXT: F.when(digested, F.col(column)), column: name})
-
-    def _restored(self, rows: DataFrame, any_digested: bool) -> DataFrame:
-        """Partitions named by a digest are scanned apart, so that filters still prune all others."""
-        column = self._free_text
-        if column is None:
-            return rows
-        if not any_digested:
-            return rows.withColumn(column, self._decode(column))
-        digested = F.col(column).startswith(_DIGEST_MARK)
-        named = rows.where(F.isnull(column) | ~digested).withColumn(column, self._decode(column))
-        return named.union(rows.where(digested).withColumn(column, F.col(_FULL_TEXT)))
-
-    def _has_no_name(self, value: Column) -> Column:
-        return F.lit(False)
+        partition = self.leaf_columns()[0]
+        return rows.withColumns({_OTHER_TEXT: F.when(partition == OTHER, F.col(name)), name: partition})
 
-    def _encode(self, column: str) -> Column:
-        return F.col(column)
-
-    def _decode(self, column: str) -> Column:
-        return F.col(column)
+    def _restored(self, stored: DataFrame, any_other: bool) -> DataFrame:
+        """The partition of other texts is scanned apart, so that filters still prune all the rest."""
+        if (name := self._free_text) and any_other:
+            other = F.col(name).eqNullSafe(OTHER)
+            stored = stored.where(~other).union(stored.where(other).withColumn(name, F.col(_OTHER_TEXT)))
+        return conformed(stored, self.schema)
 
 
 class FolderTable(Table):
@@ -194,51 +179,47 @@ class FolderTable(Table):
     def partitions(self) -> set:
         return set(self._folders())
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        return self._read_folders([path for value, path in self._folders().items() if value in values])
-
     def leaves(self, partitions: Collection | None = None) -> set[tuple]:
         return set(self._leaf_folders(partitions))
 
+    def read(self) -> DataFrame:
+        if not self.exists():
+            return self.no_rows()
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", not self.partition_by)
+        any_other = bool(self._free_text) and path_exists(self.spark, f"{self.address}/{self._free_text}={OTHER}")
+        return self._restored(reader.load(self.address, self._format), any_other)
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        return self._read_folders([path for value, path in self._folders().items() if value in values], OTHER in values)
+
     def read_leaves(self, leaves: Collection[tuple]) -> DataFrame:
-        return self._read_folders(self._paths_of(leaves))
+        return self._read_folders(self._paths_of(leaves), any(leaf[0] == OTHER for leaf in leaves))
 
     def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None:
         nothing = local_rows(self.spark, [], without(self._stored_schema, *self.partition_by))
         for path in self._paths_of(leaves):
             nothing.write.save(path, self._format, mode="overwrite")
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", not self.partition_by)
-        digested = self._free_text and path_exists(self.spark, f"{self.address}/{self._free_text}={_DIGEST_MARK}*")
-        return self._restored(reader.load(self.address, self._format), bool(digested))
-
-    def _read_folders(self, paths: Collection[str]) -> DataFrame:
+    def _read_folders(self, paths: Collection[str], any_other: bool) -> DataFrame:
         if not paths:
             return self.no_rows()
-        digested = any(f"/{self._free_text}={_DIGEST_MARK}" in path for path in paths)
-        return conformed(self._restored(self._stored_in(paths), digested), self.schema)
-
-    def _stored_in(self, paths: Collection[str]) -> DataFrame:
-        return read_subfolders(self.spark, self.address, paths, self._stored_schema, self._format)
+        stored = read_subfolders(self.spark, self.address, paths, self._stored_schema, self._format)
+        return self._restored(stored, any_other)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._as_stored(rows).write.format(self._format).partitionBy(*self.partition_by)
 
     def _folders(self) -> dict:
         """Each partition's path."""
-        column = self.partition_by[0]
-        paths = {name: path for (name,), path in partition_folders(self.spark, self.address, [column]).items()}
-        digested = [path for name, path in paths.items() if name and name.startswith(_DIGEST_MARK)]
-        texts = dict(self._stored_in(digested).select(column, _FULL_TEXT).distinct().collect()) if digested else {}
-        return {texts.get(name) or self._value(column, name): path for name, path in paths.items()}
+        folders = partition_folders(self.spark, self.address, self.partition_by[:1])
+        return {self._leaf(names)[0]: path for names, path in folders.items()}
 
     def _leaf_folders(self, partitions: Collection | None) -> dict[tuple, str]:
         chosen = {value: path for value, path in self._folders().items() if partitions is None or value in partitions}
         if not (inner := self.partition_by[1:]):
             return {(value,): path for value, path in chosen.items()}
         return {
-            (value, *map(self._value, inner, names)): path
+            self._leaf([value, *names]): path
             for value, folder in chosen.items()
             for names, path in partition_folders(self.spark, folder, inner).items()
         }
@@ -246,18 +227,6 @@ class FolderTable(Table):
     def _paths_of(self, leaves: Collection[tuple]) -> list[str]:
         return [path for leaf, path in self._leaf_folders({leaf[0] for leaf in leaves}).items() if leaf in leaves]
 
-    def _value(self, column: str, name: str | None) -> object:
-        if name is None or self.schema[column].dataType != TEXT:
-            return name and int(name)
-        return unquote_plus(name[1:]) if column == self._free_text and name.startswith("_") else name
-
-    def _encode(self, column: str) -> Column:
-        """Folder names cannot tell empty text from null nor hold every character, so odd values are encoded."""
-        return F.expr(rf"if(`{column}` RLIKE r'\A[0-9A-Za-z][\w-]*\z', `{column}`, '_' || url_encode(`{column}`))")
-
-    def _decode(self, column: str) -> Column:
-        return F.expr(f"if(startswith(`{column}`, '_'), url_decode(substr(`{column}`, 2)), `{column}`)")
-
     @property
     def _format(self) -> str:
         return self.place.file_format or "parquet"
@@ -279,14 +248,6 @@ class CatalogTable(Table):
                 writer = writer.tableProperty("location", f"{self.place.root.rstrip('/')}/{self.name}")
             (writer.partitionedBy(*self.partition_by) if self.partition_by else writer).create()
 
-    def partitions(self) -> set:
-        """Where the catalog lists partitions, no row is read, and those that were rebuilt without rows are known."""
-        if self.plainly_named and self.exists():
-            with suppress(AnalysisException):
-                listed = self.spark.sql(f"SHOW PARTITIONS {self.address}").collect()
-                return {name.partition("=")[2] for (name,) in listed}
-        return super().partitions()
-
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
@@ -297,27 +258,55 @@ class CatalogTable(Table):
             raise RuntimeError(f"Set {setting}=dynamic; otherwise this write would empty all of {self.address}.")
         self._insert(rows, overwrite=True)
 
+    def partitions(self) -> set:
+        return {leaf[0] for leaf in self._all_leaves()}
+
+    def leaves(self, partitions: Collection | None = None) -> set[tuple]:
+        return {leaf for leaf in self._all_leaves() if partitions is None or leaf[0] in partitions}
+
+    def read(self) -> DataFrame:
+        return self._read_where(F.lit(True))
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        return self._read_where(is_among(self.partition_by[0], values))
+
+    def read_leaves(self, leaves: Collection[tuple]) -> DataFrame:
+        def literal(leaf: tuple) -> Column:
+            values = zip(self.partition_by, leaf, strict=True)
+            return F.struct(*(F.lit(value).cast(self.schema[name].dataType).alias(name) for name, value in values))
+
+        listed = F.struct(*self.partition_by).isin(*map(literal, leaves))
+        return self._read_where(is_among(self.partition_by[0], {leaf[0] for leaf in leaves}) & listed)
+
     def _replace_with_no_rows(self, leaves: Collection[tuple]) -> None:
         # In dynamic mode some table formats take an insert of no rows to replace nothing, even in a named partition.
         session = with_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
         named = ", ".join(f"`{column}` = ?" for column in self.partition_by)
         nulls = ", ".join(["NULL"] * (len(session.table(self.address).columns) - len(self.partition_by)))
-        for leaf in self.leaves_of(self._as_stored(self.read_leaves(leaves))):
+        for leaf in leaves:
             session.sql(f"INSERT OVERWRITE {self.address} PARTITION ({named}) SELECT {nulls} WHERE false", list(leaf))
         self.spark.catalog.refreshTable(self.address)
 
-    def _scan(self) -> DataFrame:
-        rows = self.spark.read.table(self.address)
-        return self._restored(rows, _FULL_TEXT in rows.columns)
+    def _all_leaves(self) -> set[tuple]:
+        """From the catalog if it lists partitions, and otherwise from a scan."""
+        if not self.exists():
+            return set()
+        with suppress(AnalysisException):
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.address}").collect()
+            return {self._leaf(partition_names(path, len(self.partition_by))) for (path,) in listed}
+        return set(map(tuple, self.spark.table(self.address).select(*self.partition_by).distinct().collect()))
+
+    def _read_where(self, stored_in: Column) -> DataFrame:
+        if not self.exists():
+            return self.no_rows()
+        stored = self.spark.table(self.address)
+        return self._restored(stored.where(stored_in), _OTHER_TEXT in stored.columns)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()
-        columns = self.spark.read.table(self.address).columns
+        columns = self.spark.table(self.address).columns
         self._as_stored(rows).select(*columns).write.insertInto(self.address, overwrite=overwrite)
 
-    def _has_no_name(self, value: Column) -> Column:
-        return ~value.rlike(r"\A[0-9A-Za-z][\w-]*\z")
-
 
 @dataclass(frozen=True)
 class Place:
@@ -335,9 +324,9 @@ class Place:
         return self.location.removeprefix(CATALOG_PREFIX) if self.location.startswith(CATALOG_PREFIX) else None
 
     def table(
-        self, spark: SparkSession, name: str, schema: T.StructType, *partition_by: str, plainly_named: bool = False
+        self, spark: SparkSession, name: str, schema: T.StructType, *partition_by: str, well_formed: bool = False
     ) -> Table:
-        return (CatalogTable if self.namespace else FolderTable)(spark, self, name, schema, partition_by, plainly_named)
+        return (CatalogTable if self.namespace else FolderTable)(spark, self, name, schema, partition_by, well_formed)
 
     def create_namespace(self, spark: SparkSession) -> None:
         roots = [self.root] if self.root else []
@@ -381,7 +370,8 @@ def partition_values(rows: DataFrame, partition: Column | str) -> set:
     return {value for (value,) in rows.select(partition).distinct().collect()}
 
 
-def is_among(column: str, values: Collection) -> Column:
+def is_among(column: Column | str, values: Collection) -> Column:
     """Like `isin`, but null is a value too."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.col(column).isNull() if None in values else listed
+    column = F.col(column) if isinstance(column, str) else column
+    listed = column.isin(sorted(value for value in values if value is not None))
+    return listed | column.isNull() if None in values else listed

@@ -12,11 +12,12 @@ from meterline.plans.quota_state import quota_state_upsert
 from meterline.sources.dumps import read_app_dumps, write_app_dump
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import LONG, TEXT, schema
-from meterline.sources.tables import Place, local_rows, open_table
+from meterline.sources.tables import OTHER, Place, local_rows, open_table
 from tests.comparison import rows_of
 from tests.sessions import plan_of, plans_run
 
 ROWS = schema(key=TEXT, amount=LONG, day=TEXT)
+MONDAY, TUESDAY = "2024-02-05", "2024-02-06"
 
 
 @pytest.fixture
@@ -53,19 +54,19 @@ def test_replacing_leaves_other_partitions_alone_and_dates_stay_text(spark, loca
     assert rows_of(table.read()) == [("a", 1, "2024-02-01"), ("c", 3, "2024-02-02")]
 
 
-def test_any_text_survives_as_a_partition(spark, location, frame):
-    days = [None, "", " ", "007", "_x", "a/b=c%", "..", "é", "__HIVE_DEFAULT_PARTITION__", "~", "%" * 40, "long" * 90]
-    rows = frame(*(("a", 1, day) for day in days))
+def test_any_text_survives_as_a_partition_value_and_all_odd_ones_share_a_folder(spark, location, frame):
+    odd = ["", " ", "007", "_x", "a/b=c%", "..", "é", "__HIVE_DEFAULT_PARTITION__", OTHER, f"{MONDAY}\n", "long" * 90]
+    rows = frame(*(("a", 1, day) for day in [None, MONDAY, TUESDAY, *odd]))
     table = open_table(spark, location, "t", ROWS, ["day"])
     table.replace_partitions(rows)
     assert rows_of(table.read()) == rows_of(rows)
-    assert table.partitions() == set(days)
-    assert rows_of(table.read_partitions({None, "", "a/b=c%", "missing"}), "day") == [(None,), ("",), ("a/b=c%",)]
+    assert table.partitions() == {None, MONDAY, TUESDAY, OTHER}
+    assert rows_of(table.read_partitions({None, OTHER, "missing"}), "day") == [(day,) for day in [None, *sorted(odd)]]
     assert rows_of(table.read_partitions(set())) == []
-    assert "PartitionFilters: []" not in plan_of(table.read().where("day = '007'"))
+    assert "PartitionFilters: []" not in plan_of(table.read().where(F.col("day") == MONDAY))
 
-    table.rebuild(frame(("b", 2, "007")), [(day,) for day in days if day != " "])
-    assert rows_of(table.read()) == [("a", 1, " "), ("b", 2, "007")]
+    table.rebuild(frame(("b", 2, "007")), [(None,), (MONDAY,), (OTHER,)])
+    assert rows_of(table.read()) == [("a", 1, TUESDAY), ("b", 2, "007")]
 
 
 def test_a_catalog_table_is_not_emptied_by_a_static_overwrite(spark, namespace):
@@ -121,10 +122,10 @@ def test_a_batch_is_merged_exactly_once_even_if_it_stopped_halfway(totals, frame
 def test_segments_are_compacted_as_they_gather_in_a_partition(totals, frame, monkeypatch):
     monkeypatch.setattr("meterline.operators.merge.SEGMENTS_PER_SIZE", 2)
     for batch_id in range(5):
-        totals.merge(frame(("a", 1, "busy"), *[("a", 1, "quiet")] * (batch_id == 3)), batch_id)
-    assert rows_of(totals.read()) == [("a", 1, "quiet"), ("a", 5, "busy")]
+        totals.merge(frame(("a", 1, TUESDAY), *[("a", 1, MONDAY)] * (batch_id == 3)), batch_id)
+    assert rows_of(totals.read()) == [("a", 1, MONDAY), ("a", 5, TUESDAY)]
     counting = totals.segments.read_leaves(totals.segments.leaves() - totals.superseded())
-    assert rows_of(counting, "day", "amount") == [("busy", 1), ("busy", 4), ("quiet", 1)]
+    assert rows_of(counting, "day", "amount") == [(MONDAY, 1), (TUESDAY, 1), (TUESDAY, 4)]
 
 
 @pytest.mark.parametrize(
