@@ -10,7 +10,7 @@ has only one state at either end, and is traced where it is read.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial, reduce
 from pathlib import Path
 from typing import NamedTuple
@@ -33,25 +33,30 @@ _MATRIX = "array<array<double>>"
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 2**15, fan_in: int = 64) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, chunk_chars: int = 2**15, fan_in: int = 64, with_decoded: bool = False
+) -> DataFrame:
     """Replace each row's `text` by its `ids` under a SentencePiece BPE or unigram model, without begin or end ids.
 
     For BPE they equal the `sentencepiece` library's. For a unigram model they are a segmentation of the greatest score;
     which one, where several tie, may depend on `chunk_chars`. No task multiplies more than `fan_in` matrices of a text.
-    Null and empty texts have no ids. Every row, repeated or not, keeps its other columns, except an earlier `ids`.
-    No rows give no rows.
+    `with_decoded` adds the `decoded_text` of the ids as `decoded`, which is cheaper than asking for it afterwards.
+
+    Null and empty texts have no ids. Every row, repeated or not, keeps its other columns, except for earlier ones of
+    these names. No rows give no rows.
     """
     spark, model = docs.sparkSession, PieceModel(model_path)
     rows = docs.withColumn("ids", F.lit(0)).select("text", F.struct("*").dropFields("text").alias("row"))
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    whole = rows.where(~giant).select("row", map_texts(spark, model.encode, "array<int>", "text").alias("ids"))
-    encoded = whole.unionByName(_scanned(rows.where(giant), model, chunk_chars, fan_in))
+    scanned = _scanned(rows.where(giant), model, chunk_chars, fan_in)
+    if with_decoded:
+        scanned = scanned.withColumn("decoded", decoded_text(scanned, model_path))
 
-    ids = F.col("ids")
-    if not model.byte_fallback:
-        # A run of unknown characters is one unknown piece.
-        ids = F.filter(ids, lambda one, place: (one != model.unknown_id) | ~F.get("ids", place - 1).eqNullSafe(one))
-    return encoded.select(F.col("row").withField("ids", ids).alias("row")).select("row.*")
+    added = scanned.drop("row").schema
+    encoding = map_texts(spark, partial(model.encode, with_decoded=with_decoded), added.simpleString(), "text")
+    whole = rows.where(~giant).select("row", encoding.alias("encoding")).select("row", "encoding.*")
+    extended = reduce(lambda row, name: row.withField(name, F.col(name)), added.names, F.col("row"))
+    return whole.unionByName(scanned).select(extended.alias("row")).select("row.*")
 
 
 def decoded_text(encoded: DataFrame, model_path: str) -> Column:
@@ -158,12 +163,11 @@ class PieceModel:
             raise ValueError(f"{model_path} is neither a BPE nor a unigram model")
         if any(entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces):
             raise ValueError(f"{model_path} has user-defined or unused pieces, which have no place in the lattice")
-        self.byte_fallback = model.trainer_spec.byte_fallback
-        self.unknown_id = next(place for place, entry in enumerate(model.pieces) if entry.type == entry.UNKNOWN)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of texts that are one chunk each."""
-        return self.trace(Chunk(text, 0, len(text)) for text in self._normalized(texts))
+    def encode(self, texts: pa.Array, with_decoded: bool) -> pa.Array:
+        """The `ids` of texts that are one chunk each, and perhaps what they are `decoded` to."""
+        ids = self.trace([Chunk(text, 0, len(text)) for text in self._normalized(texts)])
+        return pa.record_batch({"ids": ids} | ({"decoded": self.decode(ids)} if with_decoded else {})).to_struct_array()
 
     def chunks(self, texts: pa.Array, chunk_chars: int) -> pa.Array:
         margin = self._lattice.longest
@@ -184,19 +188,20 @@ class PieceModel:
         first, last = barriers
         return max_plus(self._lattice.transfer(text, start, first), self._lattice.transfer(text, last, stop))
 
-    def trace(self, chunks: Iterable[Chunk]) -> pa.Array:
+    def trace(self, chunks: Sequence[Chunk]) -> pa.Array:
         """The ids of the pieces that start in each chunk. Between barriers each distinct word is traced only once."""
         heads, middles, tails = zip(*map(self._trace_edges, chunks))
         words = Words.cut(pa.array(middles, pa.large_string()), partial(byte_pairs, table=self._barrier_bytes))
         traced = self._memo.results(words.distinct, lambda new: pa.array(map(self._trace_word, new), NUMBERS))
         parts = pa.concat_arrays([pa.array(heads, NUMBERS), words.joined(traced), pa.array(tails, NUMBERS)])
         in_order = parts.take(np.arange(len(parts)).reshape(3, -1).T.ravel())
-        return pa.ListArray.from_arrays(in_order.offsets[::3], in_order.values)
+        lists = pa.ListArray.from_arrays(in_order.offsets[::3], in_order.values)
+        return lists if self._model.trainer_spec.byte_fallback else self._one_per_unknown_run(lists, chunks)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         size, offsets = len(self._model.pieces), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = np.where((ids < 0) | (ids >= size), self.unknown_id, ids)
+        ids = np.where((ids < 0) | (ids >= size), self._processor.unk_id(), ids)
         # The first visible piece of a text takes its spelling from the second half of the table.
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
@@ -230,9 +235,19 @@ class PieceModel:
         path = self._lattice.best_path(text, entry, stop, leaving)
         return [one for piece in path for one in self._piece_ids.get(piece) or self._unknown_ids(piece)]
 
+    def _one_per_unknown_run(self, lists: pa.Array, chunks: Sequence[Chunk]) -> pa.Array:
+        """Consecutive unknown characters are one piece, which belongs to the chunk in which they start."""
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        unknown = ids == self._processor.unk_id()
+        after_unknown = np.append(False, unknown)
+        for offset, (text, start, *_) in zip(offsets, chunks):
+            after_unknown[offset] = start > 0 and text[start - 1] not in self._piece_ids
+        kept = ~(unknown & after_unknown[:-1])
+        return pa.ListArray.from_arrays(offsets_of(kept)[offsets], ids[kept])
+
     def _unknown_ids(self, character: str) -> list[int]:
         spelled = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
-        return spelled if self.byte_fallback else [self.unknown_id]
+        return spelled if self._model.trainer_spec.byte_fallback else [self._processor.unk_id()]
 
     @cached_property
     def _memo(self) -> WordMemo:
@@ -284,8 +299,8 @@ class PieceModel:
         return pc.binary_length(self._spellings).to_numpy() > 0
 
 
-def _as_chunks(structs: pa.Array) -> Iterator[Chunk]:
-    return (Chunk(**struct.as_py()) for struct in structs)
+def _as_chunks(structs: pa.Array) -> list[Chunk]:
+    return [Chunk(**struct) for struct in structs.to_pylist()]
 
 
 def _as_arrow(matrices: Iterable[np.ndarray]) -> pa.Array:

@@ -13,7 +13,7 @@ from meterline.llm.corpus import read_table, tokenizer_file, whole_text, words_o
 from meterline.llm.licenses import scan_licenses
 from meterline.llm.line_quality import LineModel, fit_line_model
 from meterline.llm.mixing import Mix, plan_mix
-from meterline.llm.pieces import decoded_text, encode_pieces
+from meterline.llm.pieces import encode_pieces
 from meterline.llm.quality_rules import judge_by_rules
 from meterline.llm.search import PivotIndex, is_finite
 from meterline.llm.simhash import near_duplicate_groups
@@ -102,8 +102,9 @@ def rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
 def piece_ids(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Per document its SentencePiece `ids`, and whether decoding them gives its text back."""
     path, docs = tokenizer_file(PIECE_FILE, tokenizers), read_table(spark, corpus, "documents")
-    encoded = encode_pieces(docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("digest")), path)
-    round_trip = F.xxhash64(decoded_text(encoded, path)) == F.col("digest")
+    digested = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("digest"))
+    encoded = encode_pieces(digested, path, with_decoded=True)
+    round_trip = F.xxhash64("decoded") == F.col("digest")
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
 
 

@@ -79,8 +79,13 @@ def test_very_long_texts_with_and_without_blanks(spark, piece_file):
     assert found == list(zip(range(3), library_ids(piece_file, texts), texts))
 
 
+def test_short_and_chunked_texts_are_decoded_on_the_way(spark, piece_file):
+    encoded = encode_pieces(documents(spark, enumerate(ODD_TEXTS)), piece_file, chunk_chars=40, with_decoded=True)
+    assert rows_of(encoded, "doc_id", "decoded") == [(doc_id, text or "") for doc_id, text in enumerate(ODD_TEXTS)]
+
+
 def test_a_run_of_unknown_characters_is_one_piece_even_across_chunks(spark, unigram_file):
-    texts = ["xyz", "c" + "x" * 40 + "b?"]
+    texts = ["xyz", "", "?", "c" + "x" * 40 + "b?"]
     found = rows_of(encode_pieces(documents(spark, enumerate(texts)), unigram_file, chunk_chars=9), "doc_id", "ids")
     assert found == list(enumerate(library_ids(unigram_file, texts)))
 
