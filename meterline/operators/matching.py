@@ -11,7 +11,8 @@ Batch loads join rows that `Shards` has placed; streams leave the shuffles to Sp
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -34,35 +35,40 @@ _SLOT_SECONDS = 4 * BAND_SECONDS
 class RegionalJoin:
     """The matches of some hours of each of several regions, as a frame per region. Use it as a context manager.
 
-    The regions' flows are laid out together, so the records are measured, read, shuffled and parsed once for all.
-    They are cached until the block ends; what a lost executor held is made again from the raw table.
+    Regions that need overlapping hours of records are laid out together, so those records are measured, read, shuffled
+    and parsed once. They are cached until the block ends; what a lost executor held is made again from the raw table.
     """
 
     def __init__(self, sources: Sources, hours: Mapping[str, HourRange]) -> None:
         self._sources, self._hours = sources, {region: wanted for region, wanted in hours.items() if wanted}
-        self._partners: DataFrame | None = None
-        self._preparing = Lock()
+        spans = united(wanted.widened(LABEL_REACH_HOURS) for wanted in self._hours.values())
+        self._preparing = {span: Lock() for span in spans}
+        self._joins: dict[str, Callable[[], DataFrame]] = {}
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> RegionalJoin:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._partners is not None:
-            self._partners.unpersist()
+        for partners in self._cached:
+            partners.unpersist()
 
     def matches(self, region: str) -> DataFrame:
-        with self._preparing:
-            if self._partners is None:
-                self._prepare()
-        return _joined(self._shards, self._flows[region], self._partners)
-
-    def _prepare(self) -> None:
-        self._flows = {region: self._sources.within(hours).flows(region) for region, hours in self._hours.items()}
-        spans = united(hours.widened(LABEL_REACH_HOURS) for hours in self._hours.values())
-        records = union_all(self._sources.within(hours).records() for hours in spans)
-        self._shards = Shards.measure(union_all(self._flows.values()), records, LABEL_REACH_HOURS)
-        partners = _placed_partners(self._shards, records)
-        self._partners = cached(partners) if len(self._flows) > 1 else partners
+        span = next(span for span in self._preparing if self._hours[region].first in span)
+        with self._preparing[span]:
+            if region not in self._joins:
+                self._prepare(span)
+        return self._joins[region]()
+
+    def _prepare(self, span: HourRange) -> None:
+        wanted = {region: hours for region, hours in self._hours.items() if hours.first in span}
+        flows = {region: self._sources.within(hours).flows(region) for region, hours in wanted.items()}
+        records = self._sources.within(span).records()
+        shards = Shards.measure(union_all(flows.values()), records, LABEL_REACH_HOURS)
+        partners = _placed_partners(shards, records)
+        if len(flows) > 1:
+            self._cached.append(cached(partners))
+        self._joins |= {region: partial(_joined, shards, rows, partners) for region, rows in flows.items()}
 
 
 def match(flows: DataFrame, records: DataFrame) -> DataFrame:
