@@ -1,8 +1,8 @@
 """Finding license notices and texts inside documents. DataFrame functions only.
 
 Texts are cut into overlapping windows of shingles. Each window's MinHash bands are looked up among the templates'
-bands, and for every template retrieved that way the share of its shingles that the document has is counted exactly.
-Case, punctuation, comment marks and line breaks play no part.
+bands, and for every template retrieved that way the share of its shingles in one stretch of the document is
+counted exactly. Case, punctuation, comment marks and line breaks play no part.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.corpus import whole_text
@@ -21,46 +21,41 @@ SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 8
 WINDOW_STEP = 7
 
+# A match lies within this many times the template's length, so two different notices cannot add up to a third.
+STRETCH = 1.5
+
 
 def scan_licenses(
     docs: DataFrame, templates: DataFrame | None = None, min_containment: float = 0.8, max_miss: float = 1e-4
 ) -> DataFrame:
-    """One row for each row of `docs` and each template of which its `text` has `min_containment` of the shingles.
+    """One row for each document and each template of which a stretch of its `text` has `min_containment`.
 
     `templates` has `license`, `kind` and `text`, and defaults to common licenses. The result has the `doc_id`, the
-    `license` and its `kind`, the `containment`, the number of `shared_shingles`, and as `first_word` the place of
-    the first of them, from 1. A match is overlooked with a probability of at most `max_miss`; none is made up.
+    `license` and its `kind`, and for the best stretch, the first of equals: the `containment`, which is the share of
+    the template's shingles in it, and its `first_word` and `last_word`, counted from 1. A match is overlooked with a
+    probability of at most `max_miss`; none is made up.
 
     Null texts, and texts and templates of under three words, match nothing; long texts are scanned to their ends. All
-    matching templates are reported, ties or not, and repeated rows and null ids like any other. Other columns are
+    matching templates are reported. A repeated row is reported once, and a null id like any other. Other columns are
     ignored, and no rows give no rows.
     """
     templates = template_table(docs.sparkSession) if templates is None else templates
-    worded = templates.select(
-        F.xxhash64("license", "kind", "text").alias("template"), "license", "kind", _words().alias("words")
-    ).distinct()
-    known = worded.select("template", "license", "kind", F.array_distinct(_shingles()).alias("wanted"))
+    named = templates.select(F.xxhash64("license", "kind", "text").alias("template"), "license", "kind", "text")
+    sought = _with_shingles(named).drop("text", "start").distinct()
+    sought = sought.withColumn("wanted", F.count("*").over(Window.partitionBy("template")))
     bands = band_count(min_containment, max_miss)
 
-    # Rows with the same digest share their candidates, which at worst adds some for the exact count to reject.
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("digest"))
-    collisions = _window_bands(keyed, bands).join(broadcast_if_small(_template_bands(worded, bands)), "least")
+    collisions = _window_bands(keyed, bands).join(broadcast_if_small(_template_bands(named, bands)), "least")
     candidates = collisions.select("digest", "template").distinct()
-    retrieved = candidates.groupBy("digest").agg(F.collect_list("template").alias("templates"))
-
-    suspects = keyed.join(broadcast_if_small(retrieved), "digest").withColumn("words", _words())
-    pairs = suspects.select("doc_id", "templates", _shingles().alias("shingles"))
-    pairs = pairs.withColumn("template", F.explode("templates")).join(broadcast_if_small(known), "template")
-    # The intersection keeps the order of the text. As a generator it is worked out once, not again for the filter.
-    compared = pairs.withColumn("shared", F.explode(F.array(F.array_intersect("shingles", "wanted"))))
-    return compared.select(
-        "doc_id",
-        "license",
-        "kind",
-        F.try_divide(F.size("shared"), F.size("wanted")).alias("containment"),
-        F.size("shared").alias("shared_shingles"),
-        F.array_position("shingles", F.get("shared", 0)).alias("first_word"),
-    ).where(F.col("containment") >= min_containment)
+    retrieved = candidates.groupBy("digest").agg(F.collect_list("template").alias("retrieved"))
+
+    suspects = _with_shingles(keyed.join(broadcast_if_small(retrieved), "digest"))
+    shared = suspects.join(broadcast_if_small(sought), "shingle").where("array_contains(retrieved, template)")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "shingle"))).alias("hits")
+    pairs = shared.groupBy("doc_id", "digest", "template", "license", "kind", "wanted").agg(in_order)
+    matches = pairs.select("doc_id", "license", "kind", F.inline(F.array(_best_stretch()))).drop("earliness")
+    return matches.where(F.col("containment") >= min_containment)
 
 
 def template_table(spark: SparkSession, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -93,8 +88,27 @@ def _shingle_at(start: Column) -> list[Column]:
     return [F.get("words", start + offset) for offset in range(SHINGLE_WORDS)]
 
 
-def _shingles() -> Column:
-    return F.transform(_starts(1), lambda start: F.concat_ws(" ", *_shingle_at(start)))
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """A row for each `shingle` of the `text`, with its `start`."""
+    places = rows.withColumn("words", _words()).withColumn("start", F.explode(_starts(1)))
+    return places.withColumn("shingle", F.concat_ws(" ", *_shingle_at(F.col("start")))).drop("words")
+
+
+def _best_stretch() -> Column:
+    """Of the stretches that begin with a run of `hits`, the one that has most of the `wanted` shingles."""
+    hits, length = F.col("hits"), F.ceil(STRETCH * F.col("wanted")).cast("int")
+
+    def measured(hit: Column, place: Column) -> Column:
+        within = F.filter(F.slice(hits, place + 1, length), lambda other: other["start"] < hit["start"] + length)
+        stretch = F.struct(
+            (F.size(F.array_distinct(within["shingle"])) / F.col("wanted")).alias("containment"),
+            (-hit["start"]).alias("earliness"),
+            (hit["start"] + 1).alias("first_word"),
+            (F.array_max(within["start"]) + SHINGLE_WORDS).alias("last_word"),
+        )
+        return F.when(~F.get(hits, place - 1)["start"].eqNullSafe(hit["start"] - 1), stretch)
+
+    return F.array_max(F.transform(hits, measured))
 
 
 def _with_band_seeds(rows: DataFrame, bands: int) -> DataFrame:
@@ -107,7 +121,7 @@ def _permuted(shingle: str) -> Column:
 
 
 def _template_bands(templates: DataFrame, bands: int) -> DataFrame:
-    places = templates.withColumn("start", F.explode(_starts(1)))
+    places = templates.withColumn("words", _words()).withColumn("start", F.explode(_starts(1)))
     shingles = places.select("template", F.xxhash64(*_shingle_at(F.col("start"))).alias("shingle"))
     signatures = _with_band_seeds(shingles, bands).groupBy("template", "seed")
     return signatures.agg(F.min(_permuted("shingle")).alias("least")).drop("seed")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -16,16 +17,33 @@ def shingles(text):
     return list(zip(words, words[1:], words[2:]))
 
 
+def stretches(found, sought):
+    """The containment, first word and last word of every stretch that begins with a run of sought shingles."""
+    for start, shingle in enumerate(found):
+        if shingle in sought and not (start and found[start - 1] in sought):
+            stretch = enumerate(found[start : start + math.ceil(1.5 * len(sought))], start)
+            hits = {one: place for place, one in stretch if one in sought}
+            yield len(hits) / len(sought), start + 1, max(hits.values()) + 3
+
+
 def brute_force(rows, templates=TEMPLATES):
     expected, wanted = [], [set(shingles(template.text)) for template in templates]
-    for doc_id, text in rows:
-        places = {shingle: place for place, shingle in reversed(list(enumerate(shingles(text), 1)))}
+    for doc_id, found in ((doc_id, shingles(text)) for doc_id, text in set(rows)):
         for template, sought in zip(templates, wanted):
-            if (found := [places[one] for one in sought if one in places]) and len(found) / len(sought) >= 0.8:
-                expected.append((doc_id, *template[:2], len(found) / len(sought), len(found), min(found)))
+            best = max(stretches(found, sought), key=lambda stretch: stretch[0], default=[0])
+            if best[0] >= 0.8:
+                expected.append((doc_id, *template[:2], *best))
     return expected
 
 
+def test_two_notices_do_not_add_up_to_a_third(spark):
+    text = "Under the GNU General Public License, version 3. Parts are under the Apache License, Version 2.0."
+    assert rows_of(scan_licenses(documents(spark, [(1, text)]))) == [
+        (1, "Apache-2.0", "permissive", 1.0, 13, 17),
+        (1, "GPL-3.0", "copyleft", 1.0, 3, 8),
+    ]
+
+
 def test_every_template_is_found_anywhere_in_a_text_however_it_is_wrapped(large):
     rows = [
         (10 * number + lead, f"{prose(number, lead)} {template.text.upper().replace(' ', gap)} {prose(lead, lead)}")
@@ -51,7 +69,7 @@ def test_odd_long_and_repeated_rows(spark):
     notice = "All rights reserved."
     texts = [*ODD_TEXTS, f"{prose(1, 300_000)} {notice}", notice * 5000]
     rows = [*enumerate(texts), (None, notice), *[(99, notice)] * 2]
-    assert len(expected := brute_force(rows)) == 5
+    assert len(expected := brute_force(rows)) == 4
     assert_same_rows(rows_of(scan_licenses(documents(spark, rows))), expected)
 
 
