@@ -132,14 +132,27 @@ def _drawn(rows: DataFrame, routes: DataFrame, max_passes: int, seed: int) -> Da
     stretches = ends.groupBy("pattern").agg(
         F.sort_array(F.collect_list(F.struct("end", "source"))).alias("stretches"), F.max("end").alias("routed")
     )
-    shuffled = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    chunk = F.shiftright("draw", 64 - _CHUNK_BITS)
-    tape = with_running_total(shuffled, ["pattern"], ["draw", "key"], chunk, F.col("size"), "upto")
+    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), "key"), "postponed": F.lit(False)})
+    tape = _tape(_with_postponed(_tape(look_up(drawn, stretches, ["pattern"], "left"))))
 
     first_middle = F.col("upto") - F.expr("(size + 1) div 2")
     middles = F.array(*(first_middle + turn * F.col("upto_end") for turn in range(max_passes)))
     taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < or_zero("routed")))
     drawn_for = F.transform(taken, lambda middle: F.filter("stretches", lambda one: one["end"] > middle)[0]["source"])
-    placed = look_up(tape, stretches, ["pattern"], "left")
-    drawn = placed.select("doc_id", "key", "size", "sources", drawn_for.alias("drawn_for"))
-    return drawn.withColumn("copies", F.size("drawn_for"))
+    placed = tape.select("doc_id", "key", "size", "sources", drawn_for.alias("drawn_for"))
+    return placed.withColumn("copies", F.size("drawn_for"))
+
+
+def _tape(rows: DataFrame) -> DataFrame:
+    """Add where each document ends on its pattern's tape, as `upto`. A large pattern is summed in many chunks."""
+    chunk = F.shiftright("draw", 64 - _CHUNK_BITS) + F.col("postponed").cast("int") * 2**_CHUNK_BITS
+    return with_running_total(rows, ["pattern"], ["draw", "key"], chunk, F.col("size"), "upto")
+
+
+def _with_postponed(tape: DataFrame) -> DataFrame:
+    """Where the last pass stops, documents too long for the gap that is left go to the end, so shorter ones fill it."""
+    tape, stop = materialize(tape), F.try_mod("routed", "upto_end")
+    beyond, gap = F.col("upto") > stop, stop - F.col("upto") + F.col("size")
+    gaps = tape.where(beyond & (gap > 0)).select("pattern", gap.alias("gap"))
+    postponed = F.coalesce(beyond & (F.col("size") > F.col("gap")), F.lit(False))
+    return look_up(tape, gaps, ["pattern"], "left").withColumn("postponed", postponed).drop("upto", "upto_end", "gap")

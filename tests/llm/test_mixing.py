@@ -75,6 +75,13 @@ def test_the_seed_alone_decides_which_documents_are_drawn(spark):
     assert Counter(copies for _, copies in first) == {1: 50, 2: 50}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_document_far_too_long_for_the_quota_makes_way_for_shorter_ones(spark, seed):
+    docs = documents(spark, [(doc_id, prose(doc_id, 10 if doc_id % 10 else 5000), "en", "a") for doc_id in range(50)])
+    taken = plan(docs, [("a", 1.0)], budget=400, seed=seed).documents.where("copies > 0")
+    assert rows_of(taken, "size", "copies") == [(10, 1)] * 40
+
+
 def test_odd_rows_and_weights(large):
     taken = [*[(1, "a b", "en", "a")] * 2, (None, "c d", "en", "a,a"), (2, prose(1, 200_000), "en", "a")]
     left = [(3, None, "en", "a"), (4, " ", "en", "a"), (5, "e", "en", None), (6, "f", "en", "b"), (7, "g", "en", "c")]
