@@ -69,13 +69,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     stored = materialize(moves.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True))
     links = cached(stored.repartition(parts, "source").sortWithinPartitions("source"))
 
-    state = links.where(F.isnull("share")).selectExpr("source", "0D AS visits", "1D AS flow_0")
+    state = stored.where(F.isnull("share")).selectExpr("source", "0D AS visits", "1D AS flow_0")
     flows = [f"flow_{number}" for number in range(_STEPS_PER_CHECKPOINT + 1)]
     try:
         while True:
             for passed, arriving in pairwise(flows):
                 kept = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
-                sent = links.join(state.hint("merge"), "source").groupBy(F.col("target").alias("source"))
+                sent = state.hint("merge").join(links, "source").groupBy(F.col("target").alias("source"))
                 state = sent.agg(*kept, F.expr(f"coalesce(sum(share * {passed}), 0) AS {arriving}"))
             state, visits, unaccounted = _extrapolated(state, flows)
             if unaccounted <= tolerance * (1 - damping) * visits:

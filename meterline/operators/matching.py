@@ -11,15 +11,14 @@ Batch loads join rows that `Shards` has placed; streams leave the shuffles to Sp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOUR, hour_label, period_of
-from meterline.functions.hours import HourRange, united
+from meterline.functions.hours import HourRange, label_of, united
 from meterline.operators.prepare import labelled, per_tag, timed_flows, timed_records, with_default_key
 from meterline.operators.shards import SHARD_KEYS, Shards
 from meterline.scratch import cached
@@ -43,7 +42,7 @@ class RegionalJoin:
         self._sources, self._hours = sources, {region: wanted for region, wanted in hours.items() if wanted}
         spans = united(wanted.widened(LABEL_REACH_HOURS) for wanted in self._hours.values())
         self._preparing = {span: Lock() for span in spans}
-        self._joins: dict[str, Callable[[], DataFrame]] = {}
+        self._joins: dict[str, tuple[Shards, DataFrame, DataFrame]] = {}
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> RegionalJoin:
@@ -58,7 +57,12 @@ class RegionalJoin:
         with self._preparing[span]:
             if region not in self._joins:
                 self._prepare(span)
-        return self._joins[region]()
+        return _joined(*self._joins[region])
+
+    def last_flow_hour(self, region: str) -> str | None:
+        """The greatest valid label among the flows that were laid out for a region's `matches`."""
+        shards, _, _ = self._joins[region]
+        return label_of(max(shards.stretches)) if shards.stretches else None
 
     def _prepare(self, span: HourRange) -> None:
         wanted = {region: hours for region, hours in self._hours.items() if hours.first in span}
@@ -67,8 +71,9 @@ class RegionalJoin:
         shards = Shards.measure(union_all(flows.values()), records, LABEL_REACH_HOURS)
         partners = _placed_partners(shards, records)
         if len(flows) > 1:
-            self._cached.append(cached(partners))
-        self._joins |= {region: partial(_joined, shards, rows, partners) for region, rows in flows.items()}
+            partners = cached(partners)
+            self._cached.append(partners)
+        self._joins |= {region: (shards, rows, partners) for region, rows in flows.items()}
 
 
 def match(flows: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from meterline.session import with_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -36,9 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def cached(rows: DataFrame) -> DataFrame:
-    """Compute and cache `rows` now; only then do later plans know their partitioning. Unpersist them after use."""
-    rows.persist().select().write.format("noop").mode("overwrite").save()
-    return rows
+    """`rows`, kept from their first use until the result is unpersisted, in a partitioning that later plans rely on.
+
+    An adaptive plan would tell its partitioning only after it has run, so the union moves them to a session without.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    nothing = with_settings(rows.sparkSession, settings).range(0).where("false").select()
+    return nothing.unionByName(rows, allowMissingColumns=True).persist()
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
