@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_SIZE = 2**21
+SLICE_SIZE = 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -24,10 +24,10 @@ def stretches(lengths: np.ndarray, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *firsts.tolist(), len(lengths)]))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cuts a batch of texts or lists into parts whose work arrays stay small."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return stretches(lengths.fill_null(0).to_numpy())
+    return stretches(lengths.fill_null(0).to_numpy(), size)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,6 +30,7 @@ from meterline.llm.workers import map_texts, share
 from meterline.scratch import materialize, materialize_measured
 
 _MATRIX = "array<array<double>>"
+_REMEMBERED_WORDS = 2**19
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -251,7 +252,7 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo()
+        return WordMemo(_REMEMBERED_WORDS)
 
     @cached_property
     def _model(self) -> ModelProto:

@@ -37,6 +37,7 @@ SHARD_SCHEMA = (
 
 _SHARDS_PER_TASK = 2**32
 _TASKS_PER_CHUNK = 1024
+_BYTES_PER_STEP = 2**22
 _WORDS_PER_CALL = 512
 _LOOKUPS_PER_STEP = 2**14
 
@@ -155,7 +156,7 @@ class _Encoder(ByteLevelModel):
     def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Document]:
         """Each row's id and token ids, in the narrowest type that holds them."""
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _BYTES_PER_STEP):
                 words = self.words(batch["text"][rows])
                 lists = words.joined(self.memo.results(words.distinct, self._encode))
                 ends = lists.offsets.to_numpy()[1:]

@@ -67,6 +67,9 @@ def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
+        # A worker serves one operator after another, and would otherwise hold on to the work space of each.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return pa.concat_arrays([shared.value(texts[rows]) for rows in slices(texts)])
 
     return apply(whole_text(text))
