@@ -29,6 +29,9 @@ _FEATURES = 14
 # Shares are taken as if every line had a few ordinary words more, so that one odd word does not condemn a short line.
 _ORDINARY_WORDS, _ORDINARY_LENGTH = 4, 5
 
+# Symptoms of junk are scaled up, so that the penalty makes a model of few examples rely on them before mere style.
+_SYMPTOM_SCALE = 3
+
 
 @dataclass(frozen=True)
 class LineModel:
@@ -159,28 +162,23 @@ def _features(lines: pa.Array) -> np.ndarray:
         return np.bincount(ordered[1:][np.diff(ordered) == 0] >> 32, minlength=len(lines)) / damped
 
     closing = having(r"[\pL\pN][.!?。][\"'”’»)]?$")
-    shapes = [
-        ~plain,
-        closing,
-        lengths <= 3,
-        pc.utf8_is_upper(distinct).to_numpy(zero_copy_only=False) & (lengths > 1),
-        pc.utf8_is_title(distinct).to_numpy(zero_copy_only=False),
-        having(r"\pN"),
-        having(r"[\pS#*%&@_/\\]|[!?]{2}"),
-        having(r"^\PL+$"),
-    ]
+    titled = pc.utf8_is_title(distinct).to_numpy(zero_copy_only=False)
+    shouted = pc.utf8_is_upper(distinct).to_numpy(zero_copy_only=False) & (lengths > 1)
     inside = owners[1:] == owners[:-1]
     pair_lines, earlier, later = owners[1:][inside], codes[:-1][inside].astype(np.int64), codes[1:][inside]
-    columns = [
-        *(words.sums(shape) / damped for shape in shapes),
+    style = [
+        *(words.sums(shape) / damped for shape in (~plain, closing, lengths <= 3, titled, having(r"\pN"))),
         closing[codes[words.offsets[1:] - 1]],
-        np.bincount(pair_lines[earlier == later], minlength=len(lines)) / damped,
         repeated_share(owners, codes.astype(np.int64)),
-        repeated_share(pair_lines, np.unique(earlier << 32 | later, return_inverse=True)[1]),
         np.log((words.sums(lengths) + _ORDINARY_WORDS * _ORDINARY_LENGTH) / damped) / 2,
         np.log(np.minimum(sizes, 256)) / 4,
     ]
-    return np.column_stack(columns)
+    symptoms = [
+        *(words.sums(shape) / damped for shape in (shouted, having(r"[\pS#*%&@_/\\]|[!?]{2}"), having(r"^\PL+$"))),
+        np.bincount(pair_lines[earlier == later], minlength=len(lines)) / damped,
+        repeated_share(pair_lines, np.unique(earlier << 32 | later, return_inverse=True)[1]),
+    ]
+    return np.column_stack([*style, *(_SYMPTOM_SCALE * symptom for symptom in symptoms)])
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
