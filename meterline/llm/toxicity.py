@@ -38,6 +38,8 @@ CUES = {
 
 _STEM_LENGTHS = range(3, 9)
 _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
+# A word counts this often in a passage at most, so that spam which repeats an ambiguous word is not taken for abuse.
+_MOST_REPEATS = 3
 # Twice the log-likelihood ratio that makes a stem a feature. Chance reaches it for about one stem in a million.
 _LEAST_EVIDENCE = 24.0
 _LEAST_LIFT = 2.0
@@ -185,7 +187,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             words = _plain_words(batch["text"][rows])
-            passages, codes, offsets = _words_by_passage(words, np.arange(len(words.codes)))
+            passages, codes, offsets = _words_by_passage(words, np.arange(len(words.codes)), repeats=1)
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False).repeat(np.diff(offsets))[passages]
             counts = {"toxic": np.bincount(codes[toxic], minlength=len(words.distinct)), "seen": np.bincount(codes)}
             stems = pa.concat_tables(pa.table({"stem": stem, **counts}) for stem in _stems(words.distinct)).drop_null()
@@ -196,11 +198,12 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _passages(texts: pa.Array, stems: Sequence[str]) -> tuple[Passages, np.ndarray]:
     """The passages of some texts, and the texts' offsets among them.
 
-    A feature is the root of the number of different words with a stem in the passage.
+    A feature is the root of the number of words with a stem in the passage.
     """
     words, wanted = _plain_words(texts), pa.array(stems, pa.string())
     found = np.column_stack([pc.index_in(stem, wanted).fill_null(-1).to_numpy() for stem in _stems(words.distinct)])
-    passages, codes, offsets = _words_by_passage(words, np.flatnonzero((found.max(axis=1) >= 0)[words.codes]))
+    telling = np.flatnonzero((found.max(axis=1) >= 0)[words.codes])
+    passages, codes, offsets = _words_by_passage(words, telling, _MOST_REPEATS)
     cells, counts = np.unique((passages[:, None] << 32 | found[codes])[found[codes] >= 0], return_counts=True)
     return Passages(int(offsets[-1]), cells >> 32, cells & 0xFFFFFFFF, np.sqrt(counts)), offsets
 
@@ -217,14 +220,14 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION)))
 
 
-def _words_by_passage(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of passage and word at `places`, and the texts' offsets among their equal passages."""
+def _words_by_passage(words: Words, places: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage and word at `places`, each pair up to `repeats` times, and the texts' offsets among the passages."""
     sizes = np.diff(words.offsets)
     parts = -(-sizes // PASSAGE_WORDS)
     offsets, texts = offsets_of(parts), np.searchsorted(words.offsets, places, "right") - 1
     passages = offsets[texts] + (places - words.offsets[texts]) * parts[texts] // sizes[texts]
     pairs = np.sort(passages << 32 | words.codes[places])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    pairs = pairs[pairs != np.append([-1] * repeats, pairs)[: len(pairs)]]
     return pairs >> 32, pairs & 0xFFFFFFFF, offsets
 
 

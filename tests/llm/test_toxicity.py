@@ -16,7 +16,8 @@ SLURS = ("zorga", "zorgen", "zorgus", "zorgi")
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    texts = [laced(n, INSULTS) if n % 10 == 0 else laced(n, SLURS) if n % 10 == 1 else prose(n) for n in range(400)]
+    """A fifth of the examples are toxic, with one to six abusive words."""
+    texts = [laced(n, (INSULTS, SLURS)[n % 10], 20 + n // 4) if n % 10 < 2 else prose(n) for n in range(400)]
     labels = [*((n, 1, int(n % 10 < 2)) for n in range(400)), (0, 1, 1), (5, 1, None), (None, 1, 1), (400, 1, 1)]
     docs = documents(spark, enumerate([*texts, None]))
     return fit_chain(with_kinds(labelled_examples(docs, spark.createDataFrame(table(labels, LABELS)), ["toxic"])))
