@@ -31,6 +31,9 @@ _QUERIES_PER_BLOCK = 1024
 # Widens every bound by far more than rounding can have narrowed it.
 _SLACK = 1e-6
 
+_LOWEST_SCORE = {"long": -(2**63), "double": -math.inf}
+_GREATEST_ID = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -56,15 +59,15 @@ class PivotIndex:
         """Index every `vec_id` with its `embedding`. The pivots are fitted on 16 sampled vectors each.
 
         Whole-number components give exact scores, as long as those fit 64 bits. Rows with a null id, a null vector, or
-        a null or non-finite component take no part. Of rows that share an id the least vector counts. Vectors of
-        different lengths count as filled up with zeros. Other columns are ignored, and an empty index finds nothing.
+        a null or non-finite component take no part. All others are indexed, also if they repeat a row or its id. Shorter
+        vectors count as filled up with zeros. Other columns are ignored, and an empty index finds nothing.
         """
         whole = isinstance(vectors.schema["embedding"].dataType.elementType, T.IntegralType)
         component = "long" if whole else "double"
         measures = F.struct(F.count("*"), F.max(F.size("embedding")))
         usable, (count, width) = materialize_measured(_usable(vectors, component), measures)
         width, wanted = max(width or 0, 1), max(min(max_pivots, math.isqrt(count) // 4), 1)
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
+        sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
         pivots = _fit_pivots(_matrix(sample["embedding"].combine_chunks(), width).astype(float), wanted)
 
         keyed = materialize(_keyed(usable, share(vectors.sparkSession, pivots)))
@@ -80,7 +83,7 @@ class PivotIndex:
             matrix = _matrix(rows["embedding"].combine_chunks(), width)
             return pa.table(_block(rows["pivot"][0].as_py(), rows["cell"][0].as_py(), **lists, vectors=matrix))
 
-        dealt = keyed.withColumn("cell", F.pmod(F.xxhash64("vec_id"), F.lit(directory.cells)[F.col("pivot")]))
+        dealt = keyed.withColumn("cell", F.pmod(F.xxhash64("number"), F.lit(directory.cells)[F.col("pivot")]))
         schema = f"pivot long, cell long, ids array<long>, distances array<double>, vectors array<{component}>"
         cells = materialize(dealt.groupBy("pivot", "cell").applyInArrow(pack, schema))
         return cls(cells, share(vectors.sparkSession, directory), component)
@@ -88,17 +91,20 @@ class PivotIndex:
     def search(self, queries: DataFrame, k: int, skip_own: bool = True, annulus_rows: int = 256) -> DataFrame:
         """The `k` highest inner products of each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        `queries` are vectors like the indexed ones, and the same of them take no part. Ties go to the smaller id. With
-        `skip_own` a query does not find the vector of its own id. If there are fewer than `k`, all are returned.
+        `queries` are vectors like the indexed ones, and the same of them take no part. Each row, repeated or not, gets
+        its own answer. Ties go to the smaller id. With `skip_own` a query finds no row of its own id. If there are
+        fewer than `k`, all are returned.
         """
-        asked = materialize(_usable(queries, self.component).withColumn("draw", F.xxhash64("vec_id")))
-        unbounded = asked.withColumn("floor", F.lit(-math.inf))
+        asked = materialize(_usable(queries, self.component).withColumn("draw", F.xxhash64("number")))
+        no_floor = {"floor": F.lit(_LOWEST_SCORE[self.component]), "floor_id": F.lit(_GREATEST_ID)}
+        unbounded = asked.withColumns(no_floor)
         near = materialize(_best(self._probe(self._send(unbounded, home=True), k, skip_own, annulus_rows), k))
 
-        floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
-        bounded = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        floors = near.where(F.col("rank") == k).selectExpr("number", "score AS floor", "vec_id AS floor_id")
+        filled = {name: F.coalesce(name, default) for name, default in no_floor.items()}
+        bounded = asked.join(floors, "number", "left").withColumns(filled)
         far = self._probe(self._send(bounded, home=False), k, skip_own, annulus_rows)
-        return _best(near.drop("rank").unionByName(far), k)
+        return _best(near.drop("rank").unionByName(far), k).drop("number")
 
     def _send(self, queries: DataFrame, home: bool) -> DataFrame:
         """Blocks of queries for their `home` cell, or else for all other cells whose bound reaches their `floor`."""
@@ -109,8 +115,9 @@ class PivotIndex:
                 for first in range(0, len(batch), _QUERIES_PER_BLOCK):
                     yield from _addressed(batch.slice(first, _QUERIES_PER_BLOCK), shared.value, home)
 
-        lists = f"query_ids array<long>, floors array<double>, queries array<{self.component}>"
-        return queries.mapInArrow(address, f"pivot long, cell long, {lists}")
+        names = "numbers array<long>, query_ids array<long>, floor_ids array<long>"
+        values = f"floors array<{self.component}>, queries array<{self.component}>"
+        return queries.mapInArrow(address, f"pivot long, cell long, {names}, {values}")
 
     def _probe(self, blocks: DataFrame, k: int, skip_own: bool, annulus_rows: int) -> DataFrame:
         shared = self.directory
@@ -121,7 +128,7 @@ class PivotIndex:
                     yield _expand(pair, shared.value.pivots[pair["pivot"].as_py()], k, skip_own, annulus_rows)
 
         pairs = blocks.join(self.cells.hint("merge"), ["pivot", "cell"])
-        return pairs.mapInArrow(probe, f"query_id long, vec_id long, score {self.component}")
+        return pairs.mapInArrow(probe, f"number long, query_id long, vec_id long, score {self.component}")
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -130,14 +137,15 @@ def is_finite(vector: Column | str) -> Column:
 
 
 def _usable(vectors: DataFrame, component: str) -> DataFrame:
+    """The rows that take part, told apart by a `number`, which is fixed only once they are stored."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>"))
     rows = typed.where(F.isnotnull("vec_id") & is_finite("embedding"))
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.withColumn("number", F.monotonically_increasing_id())
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
+    return found.select("number", "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _keyed(vectors: DataFrame, pivots: Broadcast[np.ndarray]) -> DataFrame:
@@ -149,12 +157,15 @@ def _keyed(vectors: DataFrame, pivots: Broadcast[np.ndarray]) -> DataFrame:
         distances, lengths = (np.linalg.norm(rows, axis=1) for rows in (points - pivots.value[nearest], points))
         return pa.StructArray.from_arrays([nearest, distances, lengths], ["pivot", "distance", "length"])
 
-    return vectors.withColumn("key", locate("embedding")).select("vec_id", "embedding", "key.*")
+    return vectors.withColumn("key", locate("embedding")).select("number", "vec_id", "embedding", "key.*")
 
 
 def _addressed(batch: pa.RecordBatch, directory: Directory, home: bool) -> Iterator[pa.RecordBatch]:
-    ids, draws, floors = (batch[name].to_numpy() for name in ("vec_id", "draw", "floor"))
+    numbers, ids, draws, floors, floor_ids = (
+        batch[name].to_numpy() for name in ("number", "vec_id", "draw", "floor", "floor_id")
+    )
     queries = _matrix(batch["embedding"], directory.pivots.shape[1])
+    carried = {"numbers": numbers, "query_ids": ids, "floor_ids": floor_ids, "floors": floors, "queries": queries}
     apart = _distances(queries.astype(float), directory.pivots)
     nearest = np.where(directory.cells > 0, apart, np.inf).argmin(axis=1)
     promising = _bounds(queries, apart, directory.inner, directory.outer, directory.longest) >= floors[:, None]
@@ -162,20 +173,21 @@ def _addressed(batch: pa.RecordBatch, directory: Directory, home: bool) -> Itera
         for cell in range(cells):
             at_home = (nearest == pivot) & (draws % cells == cell)
             if (sent := at_home if home else promising[:, pivot] & ~at_home).any():
-                yield _block(pivot, cell, query_ids=ids[sent], floors=floors[sent], queries=queries[sent])
+                yield _block(pivot, cell, **{name: values[sent] for name, values in carried.items()})
 
 
 def _expand(pair: pa.StructScalar, pivot: np.ndarray, k: int, skip_own: bool, annulus_rows: int) -> pa.RecordBatch:
     """Search one cell for one block of queries."""
-    ids, distances, vectors, query_ids, floors, queries = (
-        pair[name].values.to_numpy() for name in ("ids", "distances", "vectors", "query_ids", "floors", "queries")
+    ids, distances, vectors = (pair[name].values.to_numpy() for name in ("ids", "distances", "vectors"))
+    numbers, query_ids, floor_ids, floors, queries = (
+        pair[name].values.to_numpy() for name in ("numbers", "query_ids", "floor_ids", "floors", "queries")
     )
     vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
     starts = np.arange(0, len(ids), annulus_rows)
     outer, longest = (np.maximum.reduceat(values, starts) for values in (distances, np.linalg.norm(vectors, axis=1)))
     bounds = _bounds(queries, _distances(queries.astype(float), pivot[None]), distances[starts], outer, longest)
 
-    leaders = _Leaders(k, floors.copy(), vectors.dtype)
+    leaders = _Leaders(k, floors.copy(), floor_ids.copy())
     for annuli in np.argsort(-bounds, axis=1, kind="stable").T:
         going_on = bounds[np.arange(len(queries)), annuli] >= leaders.floors
         if not going_on.any():
@@ -187,22 +199,30 @@ def _expand(pair: pa.StructScalar, pivot: np.ndarray, k: int, skip_own: bool, an
             rows, columns = np.nonzero(scores >= leaders.floors[asking, None])
             allowed = (query_ids[asking[rows]] != ids[ring][columns]) | (not skip_own)
             leaders.add(asking[rows][allowed], ids[ring][columns][allowed], scores[rows, columns][allowed])
-    return pa.record_batch({"query_id": query_ids[leaders.queries], "vec_id": leaders.ids, "score": leaders.scores})
+    askers = {"number": numbers[leaders.queries], "query_id": query_ids[leaders.queries]}
+    return pa.record_batch({**askers, "vec_id": leaders.ids, "score": leaders.scores})
 
 
 class _Leaders:
-    """The best `k` hits so far of each query in a block, and the `floors` that further hits have to reach."""
+    """The best `k` hits so far of each query in a block, and the `floors` that further hits have to reach.
+
+    A hit that only equals its floor also needs an id up to `floor_ids`, so masses of copies are never sorted.
+    """
 
-    def __init__(self, k: int, floors: np.ndarray, score_type: np.dtype) -> None:
-        self.k, self.floors = k, floors
-        self.queries, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type)
+    def __init__(self, k: int, floors: np.ndarray, floor_ids: np.ndarray) -> None:
+        self.k, self.floors, self.floor_ids = k, floors, floor_ids
+        self.queries, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, floors.dtype)
 
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        queries, ids, scores = map(np.append, (self.queries, self.ids, self.scores), (queries, ids, scores))
+        better = (scores > self.floors[queries]) | (ids <= self.floor_ids[queries])
+        if not better.any():
+            return
+        hits = (queries[better], ids[better], scores[better])
+        queries, ids, scores = map(np.append, (self.queries, self.ids, self.scores), hits)
         order = np.lexsort((ids, -scores, queries))
         ranks = np.arange(1, len(order) + 1) - np.searchsorted(queries[order], queries[order])
         kept, last = order[ranks <= self.k], order[ranks == self.k]
-        self.floors[queries[last]] = scores[last]
+        self.floors[queries[last]], self.floor_ids[queries[last]] = scores[last], ids[last]
         self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
 
 

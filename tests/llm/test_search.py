@@ -17,7 +17,8 @@ from tests.llm.texts import defined_rows, write_corpus
 def vectors(spark, rows, component=pa.int64()):
     ids, lists = zip(*rows)
     table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(lists, pa.list_(component))})
-    return spark.createDataFrame(table).withColumns(dict.fromkeys(["pivot", "cell", "score", "floor"], F.lit("own")))
+    clashing = ["pivot", "cell", "score", "floor", "number"]
+    return spark.createDataFrame(table).withColumns(dict.fromkeys(clashing, F.lit("own")))
 
 
 def brute_force(matrix, queries, k):
@@ -60,7 +61,8 @@ def test_bounds_spare_most_annuli_of_clustered_vectors(spark, monkeypatch):
     index = PivotIndex.build(vectors(spark, enumerate(matrix.tolist())))
     floor, scored = float(brute_force(matrix, [0], 5)[-1][-1]), []
     monkeypatch.setattr(search, "_inner_products", lambda queries, ring: scored.append(len(ring)) or queries @ ring.T)
-    block = {"query_ids": F.lit([0]), "floors": F.lit([floor]), "queries": F.lit(matrix[0])}
+    asked = {"numbers": [0], "query_ids": [0], "floor_ids": [900], "floors": [floor], "queries": matrix[0]}
+    block = {name: F.lit(values) for name, values in asked.items()}
     for pair in index.cells.withColumns(block).toArrow().to_struct_array():
         search._expand(pair, index.directory.value.pivots[pair["pivot"].as_py()], 5, True, 16)
     assert 0 < sum(scored) <= 900 / 3
@@ -71,13 +73,23 @@ def test_odd_vectors(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf]), (None, [1.0, 1.0])]
     frame = vectors(spark, usable + unusable, pa.float64())
     index, queries = PivotIndex.build(frame), frame.where("vec_id = 1 OR vec_id > 4")
-    assert rows_of(index.search(queries, 5)) == [(1, 1, 2, 3.0), (1, 2, 3, 0.0), (1, 3, 4, -2.0)]
-    assert rows_of(index.search(queries, 1, skip_own=False)) == [(1, 1, 1, 5.0)]
+    repeated = [(1, 1, 2, 3.0), (1, 2, 3, 0.0), (1, 3, 4, -2.0)]
+    namesake = [(1, 1, 2, 27.0), (1, 2, 3, 0.0), (1, 3, 4, -9.0)]
+    assert rows_of(index.search(queries, 5)) == sorted(2 * repeated + namesake)
+    assert rows_of(index.search(queries, 1, skip_own=False)) == [(1, 1, 1, 27.0), (1, 1, 1, 27.0), (1, 1, 1, 162.0)]
+    assert rows_of(index.search(frame.where("vec_id = 2"), 3)) == [(2, 1, 1, 27.0), (2, 2, 1, 3.0), (2, 3, 1, 3.0)]
     assert rows_of(PivotIndex.build(frame.limit(0)).search(queries, 5)) == []
 
 
+def test_a_row_repeated_in_masses_is_dealt_over_cells(large):
+    frame = vectors(large, [*[(7, [50, 50])] * 600, (8, [60, 60]), (9, [1, 1])])
+    index = PivotIndex.build(frame, cell_rows=60)
+    assert index.cells.agg(F.sum(F.size("ids")), F.max(F.size("ids")) < 120).first() == (602, True)
+    assert rows_of(index.search(frame.where("vec_id = 9"), 3)) == [(9, 1, 8, 120), (9, 2, 7, 100), (9, 3, 7, 100)]
+
+
 def test_the_query_meets_its_definition(spark, generated, tmp_path):
     queries = [(0, [0.5, -0.001]), (50, None), (100, [math.nan, 1]), (150, [0, 0])]
-    odd = [*queries, (1, [1, None]), (2, [1, 1]), (3, [1, 1])]
+    odd = [*queries, (1, [1, None]), (2, [1, 1]), (3, [1, 1]), (3, [1, 1]), (150, [1, 0])]
     for corpus in (generated, write_corpus(tmp_path, embeddings=odd)):
         assert rows_of(nearest_embeddings(spark, corpus)) == defined_rows(nearest_embeddings, corpus) != []
