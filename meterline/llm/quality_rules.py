@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import quantiles
 from meterline.llm.corpus import WORD, whole_text, words_of
-from meterline.operators.skew import broadcast_if_small
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -134,11 +134,14 @@ def fences(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.
 
 
 def with_broken_rules(counts: DataFrame, thresholds: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add `broken_rules` by joining each row to its group's `fences`. A group without fences breaks none."""
-    group = F.struct(*_GROUP).alias("group")
+    """Add `broken_rules` by joining each row to its group's `fences`. A group without fences breaks none.
+
+    Where the groups are too many to broadcast, the rows of a large one are dealt out to several tasks.
+    """
+    group = F.to_json(F.struct(*_GROUP)).alias("group")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
     per_group = thresholds.groupBy(group).agg(by_rule.alias("fences"))
-    joined = counts.select("*", group).join(broadcast_if_small(per_group), "group", "left")
+    joined = look_up(counts.select("*", group), per_group, ["group"], "left")
 
     def if_broken(rule: Rule) -> Column:
         signal, fence = F.expr(rule.signal), F.col("fences")[rule.name]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.llm import quantiles
-from meterline.llm.quality_rules import judge_by_rules, text_counts
+from meterline.llm.quality_rules import fences, judge_by_rules, signal_sketches, text_counts, with_broken_rules
 from meterline.llm.queries import rule_verdicts
 from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, defined_rows, documents, junk, prose, scrambles, stored, write_corpus
@@ -57,6 +57,13 @@ def test_a_text_is_judged_by_what_is_usual_in_its_own_group(large):
     assert broken == [("symbols",), (), (), ("symbols",), (), ("symbols",)]
 
 
+def test_a_large_source_is_judged_in_several_tasks_when_the_fences_are_not_broadcast(large):
+    counts = text_counts(documents(large, [(seed, prose(seed, 60), "en", "web") for seed in range(300)]))
+    judged = with_broken_rules(counts, fences(signal_sketches(counts)))
+    tasks = Counter(task for task, _ in judged.select(F.spark_partition_id(), "broken_rules").collect())
+    assert tasks.total() == 300 and max(tasks.values()) < 200
+
+
 def test_masses_of_copies_do_not_narrow_the_fences_to_nothing(spark):
     rows = [*[(0, prose(0))] * 200, *((seed, prose(seed)) for seed in range(1, 30)), (None, junk(1))]
     assert rows_of(judge_by_rules(documents(spark, rows)).where("NOT kept"), "doc_id") == [(None,)]
