@@ -24,6 +24,7 @@ from meterline.llm.fitting import minimize, sigmoid
 from meterline.llm.workers import map_texts
 
 _CHAIN_LINES = 32
+_LINES_PER_PASS = 512
 _FEATURES = 14
 
 # Shares are taken as if every line had a few ordinary words more, so that one odd word does not condemn a short line.
@@ -118,17 +119,28 @@ def fit_chains(features: np.ndarray, good: np.ndarray, offsets: np.ndarray, pena
 
 def _messages(evidence: np.ndarray, agreement: float, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward in all chains at once: the log-odds of being good that earlier and that later lines lend."""
+    mirrored = _forward(evidence[::-1], agreement, len(evidence) - offsets)
+    return _forward(evidence, agreement, offsets), mirrored[::-1]
 
-    def passed_on(log_odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, log_odds + agreement) - np.logaddexp(agreement, log_odds)
 
-    from_before, from_after = np.zeros(len(evidence)), np.zeros(len(evidence))
-    ahead, behind, last = offsets[:-1], offsets[1:] - 1, offsets[1:] - 1
-    while (going := ahead < last).any():
-        ahead, behind, last = ahead[going] + 1, behind[going] - 1, last[going]
-        from_before[ahead] = passed_on(from_before[ahead - 1] + evidence[ahead - 1])
-        from_after[behind] = passed_on(from_after[behind + 1] + evidence[behind + 1])
-    return from_before, from_after
+def _forward(evidence: np.ndarray, agreement: float, offsets: np.ndarray) -> np.ndarray:
+    """Pass messages down the chains, and down a long chain from many places at once.
+
+    A pass that starts inside a chain lacks what came before. The pass behind it follows on and corrects its messages
+    until they are the same to the last bit, which is soon, since a line's influence fades. So the result is exact.
+    """
+    is_border = np.zeros(len(evidence) + 1, bool)
+    is_border[offsets] = True
+    lines = np.union1d(np.flatnonzero(is_border[:-1]), np.arange(0, len(evidence), _LINES_PER_PASS))
+    messages = np.full(len(evidence), np.nan)
+    messages[lines] = 0
+    while (lines := lines[~is_border[lines + 1]]).size:
+        log_odds, lines = messages[lines] + evidence[lines], lines + 1
+        passed_on = np.logaddexp(0, log_odds + agreement) - np.logaddexp(agreement, log_odds)
+        changed = passed_on != messages[lines]
+        messages[lines] = passed_on
+        lines = lines[changed]
+    return messages
 
 
 def _neighbours(offsets: np.ndarray) -> np.ndarray:

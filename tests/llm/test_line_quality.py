@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from meterline.llm import line_quality
 from meterline.llm.line_quality import LineModel, fit_chains, fit_line_model
 from meterline.llm.queries import quality_scores
 from tests.comparison import rows_of
@@ -37,6 +38,16 @@ def test_forward_backward_gives_the_marginals_of_all_labellings():
     assert model.marginals(features, np.array(offsets)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("agreement", "strength"), [(1.2, 1.0), (9.0, 0.001), (-3.0, 0.1)])
+def test_long_chains_get_the_marginals_of_a_single_pass(monkeypatch, agreement, strength):
+    dice = np.random.default_rng(0)
+    model = LineModel(dice.normal(size=(3, 2)) * strength, 0.0, agreement)
+    features, offsets = dice.normal(size=(3000, 2)), np.array([0, 0, 512, 513, 2990, 3000])
+    found = model.marginals(features, offsets)
+    monkeypatch.setattr(line_quality, "_LINES_PER_PASS", len(features))
+    assert found.tolist() == model.marginals(features, offsets).tolist()
+
+
 def test_training_recovers_the_model_that_made_the_labels():
     dice = np.random.default_rng(0)
     true, features = LineModel(np.array([[0.8], [-1.5], [0.0]]), 0.4, 1.0), dice.normal(1, size=(3000, 5, 1))
