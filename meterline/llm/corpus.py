@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.skew import broadcast_if_small
+from meterline.functions.measures import or_zero, total
+from meterline.operators.skew import broadcast_if_small, rows_per_lane
 from meterline.scratch import materialize_measured
 from meterline.sources.tables import CATALOG_PREFIX, table_address
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COPIES_PER_PART = 1024
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """`documents`, `labels` or `embeddings`, from a folder or from `catalog:<namespace>`."""
@@ -55,12 +58,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_examp
 def repeat_rows(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     """`docs` with each `key` as often as `counts` says: it has the `key`, its `rows` now and the `copies` wanted.
 
-    Only keys whose number changes are joined. If they measure small, no text is shuffled.
+    Only keys whose number changes are joined. If they measure small, no text is shuffled. A row that is
+    repeated in masses is thinned out before that join, and its copies are made by many tasks.
     """
     repeated = (F.col("rows") > 1) & (F.col("copies") > 0)
-    changes, any_repeated = materialize_measured(counts.where("copies != rows"), F.bool_or(repeated))
+    measures = F.struct(F.bool_or(repeated), total("rows"), or_zero(F.max("rows")))
+    changes, (any_repeated, changed_rows, most_rows) = materialize_measured(counts.where("copies != rows"), measures)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    if most_rows > (crowd := rows_per_lane(docs.sparkSession, changed_rows)):
+        keyed = _one_row_of_each(keyed, changes.where(F.col("rows") > crowd))
     counted = keyed.join(broadcast_if_small(changes), "key", "left").fillna(1, ["rows", "copies"])
     if any_repeated:
-        counted = counted.where(~repeated).unionByName(counted.where(repeated).dropDuplicates(["key"]))
+        counted = counted.where(~repeated).unionByName(_in_parts(counted.where(repeated).dropDuplicates(["key"])))
     return counted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _one_row_of_each(keyed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Leave one row of each `listed` key. Every task drops its own repeats before they are shuffled."""
+    marked = keyed.join(broadcast_if_small(listed.select("key", F.lit(True).alias("listed"))), "key", "left")
+    return marked.where("listed IS NULL").unionByName(marked.where("listed").dropDuplicates(["key"])).drop("listed")
+
+
+def _in_parts(counted: DataFrame) -> DataFrame:
+    """Split each row into rows of a bounded number of `copies`, spread over the partitions."""
+    copies, partitions = F.col("copies"), int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = counted.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PART))))
+    sized = parts.withColumn("copies", F.least(copies - F.col("first"), F.lit(_COPIES_PER_PART)))
+    return sized.repartition(partitions, "key", "first").drop("first")

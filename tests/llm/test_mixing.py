@@ -91,6 +91,13 @@ def test_odd_rows_and_weights(large):
     assert Counter(rows_of(mixed, "doc_id", "copies")) == {(1, "own"): 4, (None, "own"): 2, (2, "own"): 2}
 
 
+def test_the_copies_of_a_row_repeated_in_masses_are_made_by_several_tasks(large):
+    docs = documents(large, [*[(1, "a b", "en", "a")] * 8000, (2, "c d", "en", "a")])
+    mixed = plan(docs, [("a", 1.0)], budget=3 * 16_002).rows(docs)
+    doc_ids, tasks = map(Counter, zip(*mixed.select("doc_id", F.spark_partition_id()).collect()))
+    assert doc_ids == {1: 24_000, 2: 3} and max(tasks.values()) < 16_000
+
+
 def test_a_small_source_stops_at_three_passes_and_the_others_share_the_excess(spark, tmp_path):
     names = ["B"] * 2 + ["a"] * 30 + ["é"] * 30 + [None] * 24
     corpus = write_corpus(tmp_path, [(doc_id, prose(doc_id, 10), "en", name) for doc_id, name in enumerate(names)])
