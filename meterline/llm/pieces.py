@@ -10,8 +10,10 @@ has only one state at either end, and is traced where it is read.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial, reduce
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,9 +32,13 @@ from meterline.llm.workers import map_texts, share
 from meterline.scratch import materialize, materialize_measured
 
 _MATRIX = "array<array<double>>"
+_CHUNKS = "array<struct<text: string, start: long, stop: long, symbols: array<int>>>"
 _REMEMBERED_WORDS = 2**19
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
+# Normalized texts have blanks for their space marks, which leaves that character to stand for user-defined pieces.
+_SYMBOL, _SYMBOL_ID = "▁", -1
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, chunk_chars: int = 2**15, fan_in: int = 64, with_decoded: bool = False
@@ -40,7 +46,8 @@ def encode_pieces(
     """Replace each row's `text` by its `ids` under a SentencePiece BPE or unigram model, without begin or end ids.
 
     For BPE they equal the `sentencepiece` library's. For a unigram model they are a segmentation of the greatest score;
-    which one, where several tie, may depend on `chunk_chars`. No task multiplies more than `fan_in` matrices of a text.
+    which one, where several tie, may depend on `chunk_chars`. Under both, user-defined pieces are taken first, each the
+    leftmost and longest. No task multiplies more than `fan_in` matrices of a text.
     `with_decoded` adds the `decoded_text` of the ids as `decoded`, which is cheaper than asking for it afterwards.
 
     Null and empty texts have no ids. Every row, repeated or not, keeps its other columns, except for earlier ones of
@@ -88,7 +95,7 @@ def _scanned(rows: DataFrame, model: PieceModel, chunk_chars: int, fan_in: int)
         return pa.concat_arrays([shared.value.trace(_as_chunks(chunks[some])) for some in slices(chunks.field("text"))])
 
     cut = partial(model.chunks, chunk_chars=chunk_chars)
-    lists = map_texts(spark, cut, "array<struct<text: string, start: long, stop: long>>", "text")
+    lists = map_texts(spark, cut, _CHUNKS, "text")
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
     exploded = numbered.select("number", "row", F.posexplode(lists).alias("place", "chunk"))
     chunks, last = materialize_measured(exploded.withColumn("row", F.expr("if(place = 0, row, NULL)")), F.max("place"))
@@ -145,11 +152,15 @@ def best_states(matrices: list, entry: int, leaving: int) -> list[int]:
 
 
 class Chunk(NamedTuple):
-    """The characters from `start` to `stop` of a `text` with margins on both sides, and the states at its ends."""
+    """The characters from `start` to `stop` of a `text` with margins on both sides, and the states at its ends.
+
+    `symbols` has the ids of the user-defined pieces among them, each of which is a single stand-in character.
+    """
 
     text: str
     start: int
     stop: int
+    symbols: Sequence[int]
     entry: int = 0
     leaving: int = 0
 
@@ -162,24 +173,25 @@ class PieceModel:
         model = ModelProto.FromString(self._content)
         if model.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
             raise ValueError(f"{model_path} is neither a BPE nor a unigram model")
-        if any(entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces):
-            raise ValueError(f"{model_path} has user-defined or unused pieces, which have no place in the lattice")
+        if any(entry.type == entry.UNUSED for entry in model.pieces):
+            raise ValueError(f"{model_path} has unused pieces, which have no place in the lattice")
 
     def encode(self, texts: pa.Array, with_decoded: bool) -> pa.Array:
         """The `ids` of texts that are one chunk each, and perhaps what they are `decoded` to."""
-        ids = self.trace([Chunk(text, 0, len(text)) for text in self._normalized(texts)])
+        ids = self.trace([Chunk(text, 0, len(text), symbols) for text, symbols in self._normalized(texts)])
         return pa.record_batch({"ids": ids} | ({"decoded": self.decode(ids)} if with_decoded else {})).to_struct_array()
 
     def chunks(self, texts: pa.Array, chunk_chars: int) -> pa.Array:
         margin = self._lattice.longest
 
-        def cut(text: str) -> Iterator[tuple[str, int, int]]:
+        def cut(text: str, symbols: Iterator[int]) -> Iterator[tuple[str, int, int, list[int]]]:
             for start in range(0, max(len(text), 1), chunk_chars):
                 first, stop = max(start - margin, 0), min(start + chunk_chars, len(text))
-                yield text[first : stop + margin], start - first, stop - first
+                own = list(islice(symbols, text.count(_SYMBOL, start, stop)))
+                yield text[first : stop + margin], start - first, stop - first, own
 
-        fields = pa.struct({"text": pa.string(), "start": pa.int64(), "stop": pa.int64()})
-        return pa.array([list(cut(text)) for text in self._normalized(texts)], pa.list_(fields))
+        fields = pa.struct({"text": pa.string(), "start": pa.int64(), "stop": pa.int64(), "symbols": NUMBERS})
+        return pa.array([list(cut(text, iter(ids))) for text, ids in self._normalized(texts)], pa.list_(fields))
 
     def transfer(self, chunk: Chunk) -> np.ndarray:
         """A chunk's transfer matrix, less the score between its outermost barriers, which is the same on all paths."""
@@ -196,7 +208,7 @@ class PieceModel:
         traced = self._memo.results(words.distinct, lambda new: pa.array(map(self._trace_word, new), NUMBERS))
         parts = pa.concat_arrays([pa.array(heads, NUMBERS), words.joined(traced), pa.array(tails, NUMBERS)])
         in_order = parts.take(np.arange(len(parts)).reshape(3, -1).T.ravel())
-        lists = pa.ListArray.from_arrays(in_order.offsets[::3], in_order.values)
+        lists = pa.ListArray.from_arrays(in_order.offsets[::3], _with_symbols(in_order.values, chunks))
         return lists if self._model.trainer_spec.byte_fallback else self._one_per_unknown_run(lists, chunks)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -211,8 +223,12 @@ class PieceModel:
         texts = [_as_text(text) for text in cut_bytes(data, ends[offsets]).to_pylist()]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    def _normalized(self, texts: pa.Array) -> Iterator[str]:
-        return (self._processor.normalize(text).replace("▁", " ") for text in texts.to_pylist())
+    def _normalized(self, texts: pa.Array) -> Iterator[tuple[str, list[int]]]:
+        """Each text as the lattice reads it, and the ids of the user-defined pieces that it has stand-ins for."""
+        for text in texts.to_pylist():
+            text = self._processor.normalize(text).replace("▁", " ")
+            parts = self._symbol_pattern.split(text) if self._symbol_ids else [text]
+            yield _SYMBOL.join(parts[::2]), [self._symbol_ids[symbol] for symbol in parts[1::2]]
 
     def _outer_barriers(self, chunk: Chunk) -> tuple[int, int] | None:
         places, is_barrier = range(chunk.start, chunk.stop + 1), partial(self._lattice.is_barrier, chunk.text)
@@ -269,7 +285,16 @@ class PieceModel:
     @cached_property
     def _piece_ids(self) -> dict[str, list[int]]:
         ordinary = ((place, entry) for place, entry in enumerate(self._model.pieces) if entry.type == entry.NORMAL)
-        return {entry.piece.replace("▁", " "): [place] for place, entry in ordinary}
+        return {entry.piece.replace("▁", " "): [place] for place, entry in ordinary} | {_SYMBOL: [_SYMBOL_ID]}
+
+    @cached_property
+    def _symbol_ids(self) -> dict[str, int]:
+        defined = ((place, entry) for place, entry in enumerate(self._model.pieces) if entry.type == entry.USER_DEFINED)
+        return {entry.piece.replace("▁", " "): place for place, entry in defined}
+
+    @cached_property
+    def _symbol_pattern(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, sorted(self._symbol_ids, key=len, reverse=True)))})")
 
     @cached_property
     def _barrier_bytes(self) -> np.ndarray:
@@ -285,13 +310,14 @@ class PieceModel:
         """The bytes of every id, and then again without the blank that encoding puts before a text."""
         inside, opening = [], []
         for entry in self._model.pieces:
-            if entry.type == entry.NORMAL:
+            literal = entry.type in (entry.NORMAL, entry.USER_DEFINED)
+            if literal:
                 inside.append(entry.piece.replace("▁", " ").encode())
             elif entry.type == entry.BYTE:
                 inside.append(bytes.fromhex(entry.piece[3:5]))
             else:
                 inside.append(self._model.trainer_spec.unk_surface.encode() if entry.type == entry.UNKNOWN else b"")
-            added = entry.type == entry.NORMAL and self._model.normalizer_spec.add_dummy_prefix
+            added = literal and self._model.normalizer_spec.add_dummy_prefix
             opening.append(inside[-1].removeprefix(b" ") if added else inside[-1])
         return pa.array(inside + opening, pa.large_binary())
 
@@ -300,6 +326,12 @@ class PieceModel:
         return pc.binary_length(self._spellings).to_numpy() > 0
 
 
+def _with_symbols(ids: pa.Array, chunks: Sequence[Chunk]) -> pa.Array:
+    """Give the stand-ins among the ids of some chunks the ids that they stand for."""
+    symbols = pa.array([symbol for chunk in chunks for symbol in chunk.symbols], ids.type)
+    return pc.replace_with_mask(ids, pc.equal(ids, _SYMBOL_ID), symbols) if len(symbols) else ids
+
+
 def _as_chunks(structs: pa.Array) -> list[Chunk]:
     return [Chunk(**struct) for struct in structs.to_pylist()]
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from functools import reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,15 @@ def unigram_file(tmp_path_factory):
     return str(path)
 
 
+def with_symbols(model_file, folder, symbols):
+    """The same model with some made-up user-defined pieces."""
+    model, path = ModelProto.FromString(Path(model_file).read_bytes()), folder / "symbols.model"
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
 def library_ids(path, texts):
     return [tuple(ids) for ids in SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])]
 
@@ -37,7 +47,7 @@ def library_ids(path, texts):
 def scanned(model, text, chunk_chars):
     chunks = [Chunk(**chunk) for chunk in model.chunks(pa.array([text]), chunk_chars)[0].as_py()]
     states = best_states([model.transfer(chunk) for chunk in chunks], 0, 0)
-    bounded = [Chunk(*chunk[:3], *ends) for chunk, *ends in zip(chunks, states, states[1:])]
+    bounded = [Chunk(*chunk[:4], *ends) for chunk, *ends in zip(chunks, states, states[1:])]
     return tuple(model.trace(bounded).flatten().to_pylist())
 
 
@@ -56,6 +66,21 @@ def test_under_a_unigram_model_the_path_scores_as_the_best(unigram_file, chunk_c
         assert sum(map(library.get_score, found)) == pytest.approx(sum(map(library.get_score, expected)))
 
 
+def test_overlapping_user_defined_pieces_are_encoded_as_in_the_library_and_decoded(spark, piece_file, tmp_path):
+    path = with_symbols(piece_file, tmp_path, ["<turn>", "<turn>>", "n><t", "▁<turn>", "e▁a", "\n"])
+    texts = scrambles(300, [*TRICKY, *["<turn>", ">"] * 6], longest=12)
+    encoded = encode_pieces(documents(spark, enumerate(texts)), path, chunk_chars=11, with_decoded=True)
+    ids = library_ids(path, texts)
+    decoded = SentencePieceProcessor(model_file=path).decode(list(map(list, ids)))
+    assert rows_of(encoded, "doc_id", "ids", "decoded") == list(zip(range(300), ids, decoded))
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 4, 1000])
+def test_a_user_defined_piece_ends_a_run_of_unknown_characters(unigram_file, tmp_path, chunk_chars):
+    path, texts = with_symbols(unigram_file, tmp_path, ["<turn>"]), ["xx<turn>xx<turn><turn>a", "<turn>", "<tur"]
+    assert [scanned(PieceModel(path), text, chunk_chars) for text in texts] == library_ids(path, texts)
+
+
 def test_transfer_matrices_multiply_associatively():
     matrices = np.random.default_rng(0).choice([-np.inf, -1.0, -2.0, -5.0], (4, 3, 3))
     paired = max_plus(max_plus(*matrices[:2]), max_plus(*matrices[2:]))
