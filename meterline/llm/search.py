@@ -59,8 +59,8 @@ class PivotIndex:
         """Index every `vec_id` with its `embedding`. The pivots are fitted on 16 sampled vectors each.
 
         Whole-number components give exact scores, as long as those fit 64 bits. Rows with a null id, a null vector, or
-        a null or non-finite component take no part. All others are indexed, also if they repeat a row or its id. Shorter
-        vectors count as filled up with zeros. Other columns are ignored, and an empty index finds nothing.
+        a null or non-finite component take no part. All others are indexed, also if they repeat a row or its id.
+        Shorter vectors count as filled up with zeros. Other columns are ignored, and an empty index finds nothing.
         """
         whole = isinstance(vectors.schema["embedding"].dataType.elementType, T.IntegralType)
         component = "long" if whole else "double"
