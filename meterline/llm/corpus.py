@@ -68,20 +68,22 @@ def repeat_rows(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     if most_rows > (crowd := rows_per_lane(docs.sparkSession, changed_rows)):
         keyed = _one_row_of_each(keyed, changes.where(F.col("rows") > crowd))
     counted = keyed.join(broadcast_if_small(changes), "key", "left").fillna(1, ["rows", "copies"])
+    made = counted.where(~repeated).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     if any_repeated:
-        counted = counted.where(~repeated).unionByName(_in_parts(counted.where(repeated).dropDuplicates(["key"])))
-    return counted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+        made = made.drop("copies").unionByName(spread_copies(counted.where(repeated).dropDuplicates(["key"])))
+    return made.select("row.*")
+
+
+def spread_copies(counted: DataFrame) -> DataFrame:
+    """A row for each of a `key`'s one or more `copies`, numbered from 0 as `copy`. Many are made by many tasks."""
+    first, last = F.col("first"), F.col("copies") - 1
+    parts = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_PART))))
+    spread = parts.repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "first")
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_PART - 1, last))
+    return spread.withColumn("copy", F.explode(numbers)).drop("first", "copies")
 
 
 def _one_row_of_each(keyed: DataFrame, listed: DataFrame) -> DataFrame:
     """Leave one row of each `listed` key. Every task drops its own repeats before they are shuffled."""
     marked = keyed.join(broadcast_if_small(listed.select("key", F.lit(True).alias("listed"))), "key", "left")
     return marked.where("listed IS NULL").unionByName(marked.where("listed").dropDuplicates(["key"])).drop("listed")
-
-
-def _in_parts(counted: DataFrame) -> DataFrame:
-    """Split each row into rows of a bounded number of `copies`, spread over the partitions."""
-    copies, partitions = F.col("copies"), int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = counted.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PART))))
-    sized = parts.withColumn("copies", F.least(copies - F.col("first"), F.lit(_COPIES_PER_PART)))
-    return sized.repartition(partitions, "key", "first").drop("first")

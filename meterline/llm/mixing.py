@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import or_zero, total
-from meterline.llm.corpus import repeat_rows, row_key
+from meterline.llm.corpus import repeat_rows, row_key, spread_copies
 from meterline.llm.flow import route
 from meterline.llm.workers import prepare_workers
 from meterline.operators.graphs import connected_components
@@ -74,7 +74,9 @@ def plan_mix(
     sized = docs.select(
         "doc_id", key.alias("key"), F.greatest(size, F.lit(0)).cast("long").alias("size"), members.alias("sources")
     )
-    rows, tokens = materialize_measured(sized.withColumn("pattern", F.to_json("sources")), total("size"))
+    # Repeats of a row are numbered, so that each is drawn on its own and they do not crowd one chunk of the tape.
+    numbered = spread_copies(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
+    rows, tokens = materialize_measured(numbered.withColumn("pattern", F.to_json("sources")), total("size"))
     patterns = rows.groupBy("pattern", "sources").agg(F.sum("size").alias("size"))
     arcs = patterns.select("*", F.explode("sources").alias("source")).withColumn("name", _name(F.col("source")))
     arcs = materialize(arcs)
@@ -132,7 +134,7 @@ def _drawn(rows: DataFrame, routes: DataFrame, max_passes: int, seed: int) -> Da
     stretches = ends.groupBy("pattern").agg(
         F.sort_array(F.collect_list(F.struct("end", "source"))).alias("stretches"), F.max("end").alias("routed")
     )
-    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), "key"), "postponed": F.lit(False)})
+    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), "key", "copy"), "postponed": F.lit(False)})
     tape = _tape(_with_postponed(_tape(look_up(drawn, stretches, ["pattern"], "left"))))
 
     first_middle = F.col("upto") - F.expr("(size + 1) div 2")
@@ -146,7 +148,7 @@ def _drawn(rows: DataFrame, routes: DataFrame, max_passes: int, seed: int) -> Da
 def _tape(rows: DataFrame) -> DataFrame:
     """Add where each document ends on its pattern's tape, as `upto`. A large pattern is summed in many chunks."""
     chunk = F.shiftright("draw", 64 - _CHUNK_BITS) + F.col("postponed").cast("int") * 2**_CHUNK_BITS
-    return with_running_total(rows, ["pattern"], ["draw", "key"], chunk, F.col("size"), "upto")
+    return with_running_total(rows, ["pattern"], ["draw", "key", "copy"], chunk, F.col("size"), "upto")
 
 
 def _with_postponed(tape: DataFrame) -> DataFrame:

@@ -91,10 +91,11 @@ def test_odd_rows_and_weights(large):
     assert Counter(rows_of(mixed, "doc_id", "copies")) == {(1, "own"): 4, (None, "own"): 2, (2, "own"): 2}
 
 
-def test_the_copies_of_a_row_repeated_in_masses_are_made_by_several_tasks(large):
+def test_a_row_repeated_in_masses_is_drawn_and_copied_by_several_tasks(large):
     docs = documents(large, [*[(1, "a b", "en", "a")] * 8000, (2, "c d", "en", "a")])
-    mixed = plan(docs, [("a", 1.0)], budget=3 * 16_002).rows(docs)
-    doc_ids, tasks = map(Counter, zip(*mixed.select("doc_id", F.spark_partition_id()).collect()))
+    mix = plan(docs, [("a", 1.0)], budget=3 * 16_002)
+    assert max(Counter(mix.documents.select(F.spark_partition_id(), "copies").collect()).values()) < 4000
+    doc_ids, tasks = map(Counter, zip(*mix.rows(docs).select("doc_id", F.spark_partition_id()).collect()))
     assert doc_ids == {1: 24_000, 2: 3} and max(tasks.values()) < 16_000
 
 
