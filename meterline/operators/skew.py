@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import total
@@ -135,8 +135,8 @@ def with_group_aggregate(
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     parts = salted.groupBy(key, "salt").agg(combine(value).alias(name))
-    whole = parts.withColumn(name, combine(name).over(Window.partitionBy(key)))
-    return salted.join(whole, [key, "salt"]).drop("salt")
+    whole = parts.groupBy(key).agg(combine(name).alias(name), F.collect_list("salt").alias("salts"))
+    return salted.join(whole.select(key, name, F.explode("salts").alias("salt")), [key, "salt"]).drop("salt")
 
 
 def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
