@@ -1,46 +1,37 @@
 """Fair-use alerts: the moment at which a subscriber's usage of a day on one key first reaches a threshold.
 
 A late record counts at its own time, so it can move an alert, and a negative one can withdraw it. A group's usage per
-second is therefore kept: as keyed state until two days after its day, and then in a ledger, which only batches with
-still later records read. A withdrawn alert keeps its row, with a null time, for readers that have acted on it.
+second is therefore kept, by day: batch by batch until two days after that day, and then gathered in a ledger. A batch
+reads only the days of its records. A withdrawn alert keeps its row, with a null time, for readers that acted on it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Collection
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterline.functions.clock import DAY, day_text, period_of
-from meterline.functions.measures import filled, or_zero
+from meterline.functions.hours import hour_number
+from meterline.functions.measures import filled, total
 from meterline.operators.merge import MergedTable, greatest, with_partitions
-from meterline.operators.prepare import validly_timed_records
+from meterline.operators.prepare import RECORD_COLUMNS, validly_timed_records, with_default_key
+from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
-from meterline.sources.raw import Sources
+from meterline.sources.raw import QUOTA_TABLE, Sources, as_records
 from meterline.sources.schemas import LONG, TEXT, TIMESTAMP, extended, schema
-from meterline.sources.tables import Table
+from meterline.sources.tables import Table, is_among
+from meterline.streaming.arrivals import Arrivals
 from meterline.streaming.live import Live, append_batch, batched_table
 from meterline.streaming.replay import DELIVERIES, replay
 
 THRESHOLD_BYTES = (10_000_000, 50_000_000)
-STATE_DAYS = 2
-
-# Records of clocks that were reset to before the year 2000 never stop coming, so their groups stay in the state.
-_FIRST_REAL_DAY = 10_957
+OPEN_DAYS = 2
 
 _GROUP = {"msisdn": TEXT, "reserved_2": TEXT, "day": TEXT}
 _ALERT = schema(**_GROUP, threshold=LONG, reached_ts=TIMESTAMP, total_bytes=LONG)
-_LISTS = {"seconds": T.ArrayType(LONG), "amounts": T.ArrayType(LONG)}
-_STATE = schema(**_LISTS)
-_TRACKED = schema(msisdn=TEXT, reserved_2=TEXT, day=LONG, threshold=LONG, **_LISTS)
+_USAGE = schema(**_GROUP, second=LONG, used=LONG)
 
 
 def alerts_table(warehouse: Warehouse) -> MergedTable:
@@ -48,85 +39,56 @@ def alerts_table(warehouse: Warehouse) -> MergedTable:
     return warehouse.merged_table("usage_alerts", extended(_ALERT, last_batch=LONG), latest, "day")
 
 
+def open_days_table(warehouse: Warehouse) -> Table:
+    return batched_table(warehouse, "usage_of_open_days", _USAGE, "day")
+
+
 def ledger_table(warehouse: Warehouse) -> Table:
-    return batched_table(warehouse, "usage_ledger", schema(**_GROUP, second=LONG, used=LONG), "day")
+    return batched_table(warehouse, "usage_ledger", _USAGE, "day")
 
 
 def usage_alerts(live: Live) -> DataStreamWriter:
     """Keep the alerts current, correcting them when late records change them."""
-    alerts, ledger = alerts_table(live.warehouse), ledger_table(live.warehouse)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", day_text(F.col("day")))
-        news, days = with_partitions(dated, F.when(F.isnull("threshold"), F.col("day")))
-        crossing = F.when(F.size("seconds") > 0, F.expr("struct(seconds[0] AS second, amounts[0] AS total)"))
-        verdicts = news.where(F.isnotnull("threshold")).select(*_GROUP, "threshold", crossing.alias("crossing"))
-        if closed_days := days - {None}:
-            usage = F.inline(F.arrays_zip("seconds", "amounts")).alias("second", "used")
-            closed = news.where(F.isnull("threshold")).select(*_GROUP, usage)
-            earlier = ledger.read_partitions(closed_days).where(F.col("batch") < batch_id).drop("batch")
-            history = earlier.join(closed.select(*_GROUP).distinct(), list(_GROUP), "left_semi")
-            append_batch(ledger, closed, batch_id)
-            verdicts = verdicts.unionByName(_changed_crossings(history, closed))
+    alerts, recent, ledger = (table(live.warehouse) for table in (alerts_table, open_days_table, ledger_table))
+
+    def revise(arrivals: Arrivals) -> None:
+        batch_id, passed = arrivals.batch_id, arrivals.passed
+        news, days = with_partitions(_usage(as_records(arrivals.new())), "day")
+        closed = {day for day, batch in ledger.leaves() if batch < batch_id}
+        still_open = (recent.partitions() | days) - closed
+        closing = {day for day in still_open if hour_number(f"{day}--00") + 24 * (1 + OPEN_DAYS) <= passed}
+
+        def earlier(table: Table, wanted: Collection[str]) -> DataFrame:
+            return table.read_partitions(wanted).where(F.col("batch") < batch_id).drop("batch")
+
+        over = is_among("day", days & (closed | closing))
+        history = earlier(ledger, days & closed).unionByName(earlier(recent, days - closed))
         columns = {
             "reached_ts": F.timestamp_seconds("crossing.second"),
             "total_bytes": F.col("crossing.total"),
             "last_batch": F.lit(batch_id),
         }
-        alerts.merge(verdicts.withColumns(columns), batch_id)
+        all_at_once(
+            live.feeds.spark,
+            lambda: append_batch(recent, news.where(~over), batch_id),
+            lambda: append_batch(ledger, news.where(over).unionByName(earlier(recent, closing)), batch_id),
+            lambda: alerts.merge(_changed_crossings(history, news).withColumns(columns), batch_id),
+        )
 
-    records = validly_timed_records(live.feeds.distinct_records().where(filled("msisdn")))
-    dated = records.withColumns({"day": period_of("second", DAY), "used": or_zero("quota_usage")})
-    return live.writer("usage_alerts", _tracked(dated.select(*_GROUP, "filed_at", "second", "used")), revise)
+    return live.holding_writer("usage_alerts", [QUOTA_TABLE], revise)
 
 
 def stream_usage_alerts(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The alerts that stand after the quota records are replayed."""
-    warehouse = replay(Sources(spark, raw_location), usage_alerts, deliveries, flows=False)
+    warehouse = replay(Sources(spark, raw_location), usage_alerts, deliveries, flows=False, keyed_state=False)
     return alerts_table(warehouse).read().where(F.isnotnull("reached_ts")).select(*_ALERT.names)
 
 
-def _tracked(usage: DataFrame) -> DataFrame:
-    """What becomes of the groups in a batch, as lists of `seconds` and `amounts`.
-
-    A row with a `threshold` tells of a changed crossing: its second and total, or nothing if it is withdrawn. A row
-    without one has the usage of a group whose time in the state is over.
-    """
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A heavy subscriber's records shrink to their seconds before the shuffle."""
-        for batch in batches:
-            sums = pa.table(batch).group_by(batch.schema.names[:-1], use_threads=False).aggregate([("used", "sum")])
-            yield from sums.rename_columns(batch.schema.names).to_batches()
-
-    def crossings(used: Counter) -> dict[int, tuple[list, list]]:
-        seconds = sorted(used)
-        totals = list(zip(seconds, accumulate(used[second] for second in seconds)))
-        return {
-            threshold: next((([second], [total]) for second, total in totals if total >= threshold), ([], []))
-            for threshold in THRESHOLD_BYTES
-        }
-
-    def track(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        used = Counter(dict(zip(*state.get)) if state.exists else ())
-        before = crossings(used)
-        for batch in () if state.hasTimedOut else batches:
-            for second, amount in zip(batch["second"].tolist(), batch["used"].tolist()):
-                used[int(second)] += int(amount)
-        day = int(group[-1])
-        closing_ms = (day + 1 + STATE_DAYS) * DAY * 1000
-        if day >= _FIRST_REAL_DAY and closing_ms <= state.getCurrentWatermarkMs():
-            state.remove()
-            yield pd.DataFrame([(*group, None, list(used), list(used.values()))], columns=_TRACKED.names)
-            return
-        state.update((list(used), list(used.values())))
-        if day >= _FIRST_REAL_DAY:
-            state.setTimeoutTimestamp(closing_ms)
-        if changes := [(*group, limit, *now) for limit, now in crossings(used).items() if now != before[limit]]:
-            yield pd.DataFrame(changes, columns=_TRACKED.names)
-
-    groups = usage.mapInArrow(summed, usage.schema.toNullable()).groupBy(*_GROUP)
-    return groups.applyInPandasWithState(track, _TRACKED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def _usage(records: DataFrame) -> DataFrame:
+    """What each group has `used` in each `second`, exact repeats counting once."""
+    distinct = with_default_key(records.select(*RECORD_COLUMNS).where(filled("msisdn"))).distinct()
+    dated = validly_timed_records(distinct).withColumn("day", F.substring("time_text", 1, 10))
+    return dated.groupBy(*_GROUP, "second").agg(total("quota_usage").alias("used"))
 
 
 def _changed_crossings(history: DataFrame, news: DataFrame) -> DataFrame:
@@ -135,9 +97,10 @@ def _changed_crossings(history: DataFrame, news: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*_GROUP).orderBy("second")
     running = usage.withColumns({name: F.sum(name).over(so_far) for name in ("used", "known")})
     tested = running.withColumn("threshold", F.explode(F.lit(list(THRESHOLD_BYTES))))
+    reached = tested.where(F.greatest("used", "known") >= F.col("threshold"))
 
-    def crossing(total: str) -> Column:
-        return F.min(F.when(F.col(total) >= F.col("threshold"), F.struct("second", F.col(total).alias("total"))))
+    def crossing(name: str) -> Column:
+        return F.min(F.when(F.col(name) >= F.col("threshold"), F.struct("second", F.col(name).alias("total"))))
 
-    both = tested.groupBy(*_GROUP, "threshold").agg(crossing("used").alias("crossing"), crossing("known").alias("was"))
-    return both.where("crossing IS DISTINCT FROM was").drop("was")
+    both = crossing("used").alias("crossing"), crossing("known").alias("was")
+    return reached.groupBy(*_GROUP, "threshold").agg(*both).where("crossing IS DISTINCT FROM was").drop("was")

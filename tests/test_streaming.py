@@ -204,3 +204,13 @@ def test_a_day_that_has_left_the_state_is_corrected_from_the_ledger(live):
 )
 def test_a_replay_has_several_deliveries_even_if_one_label_has_most_rows(sizes, expected):
     assert ["".join(part) for part in cut_labels(dict(zip("abcdef", sizes)), 3)] == expected
+
+
+def test_alerts_need_no_python_per_group_and_count_a_repeat_in_a_later_batch_once(spark, live):
+    records = [record(at(5), quota_usage=4_000_000), record(at(4), quota_usage=4_000_000, event_date_hour="junk")]
+    feed(live, alerts.usage_alerts, records=records * 2)
+    with plans_run(spark) as plans:
+        state = feed(live, alerts.usage_alerts, records=[*records, record(at(6), quota_usage=3_000_000)])
+    assert state == 0 and "Pandas" not in "".join(plans)
+    stored = alerts.alerts_table(live.warehouse).read()
+    assert rows_of(stored, "reached_ts", "total_bytes") == [(naive(at(6)), 11_000_000)]
