@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from meterline.functions.measures import flow_bytes
 from meterline.operators.marts import VOLUMES
 from meterline.operators.matching import (
     LABEL_REACH_HOURS,
-    as_matches,
     as_partners,
     band_join,
     joinable,
     labels_adjacent,
+    new_matches,
 )
 from meterline.operators.merge import MergedTable, adding
 from meterline.operators.prepare import per_tag, timed_flows, timed_records
@@ -25,7 +26,9 @@ from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import LONG, MATCH, QUOTA_RECORDS, TEXT, extended, narrowed, schema, without
 from meterline.sources.tables import Table
-from meterline.streaming.live import Live, batched_table
+from meterline.streaming.arrivals import Arrivals
+from meterline.streaming.lanes import StreamLanes
+from meterline.streaming.live import Live, append_batch, batched_table
 from meterline.streaming.replay import DELIVERIES, replay
 
 _TOTAL_KEYS = ("event_date", "provinsi", "quota_name", "application_category")
@@ -60,7 +63,7 @@ def unmetered_table(warehouse: Warehouse) -> Table:
 
 def enrich(live: Live) -> DataStreamWriter:
     """Append each match as soon as both its flow and its record have arrived."""
-    return live.appender("enrich", as_matches(_pairs(live, "enrich")), matches_table(live.warehouse))
+    return _matching(live, "enrich", partial(append_batch, matches_table(live.warehouse), laid_out=True))
 
 
 def daily_totals(live: Live) -> DataStreamWriter:
@@ -78,7 +81,7 @@ def unmetered_flows(live: Live) -> DataStreamWriter:
 
 def stream_enrich(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """All matches, as the continuous join stores them when the raw tables are replayed."""
-    warehouse = replay(Sources(spark, raw_location), enrich, deliveries)
+    warehouse = replay(Sources(spark, raw_location), enrich, deliveries, keyed_state=False)
     return matches_table(warehouse).read().select("region", *MATCH.names)
 
 
@@ -93,6 +96,26 @@ def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: i
     return unmetered_table(warehouse).read().drop("batch")
 
 
+def _matching(live: Live, job: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `store` with the matches that each batch completes, and its number."""
+    lanes, offsets = _lanes(live, job), range(-LABEL_REACH_HOURS, LABEL_REACH_HOURS + 1)
+
+    def join(arrivals: Arrivals) -> None:
+        flows, records = arrivals.with_earlier({hour + offset for hour in arrivals.hours for offset in offsets})
+        store(new_matches(flows, records, lanes), arrivals.batch_id)
+
+    return live.holding_writer(job, live.feeds.delivered().hourly_names(), join, LABEL_REACH_HOURS)
+
+
+def _lanes(live: Live, job: str) -> list[StreamLanes]:
+    """A subscriber is dealt out over lanes on the side where they are heavy and copied on the other."""
+    return all_at_once(
+        live.feeds.spark,
+        lambda: live.lanes(job, "flow_lane", Sources.flows),
+        lambda: live.lanes(job, "record_lane", Sources.records),
+    )
+
+
 def _pairs(live: Live, job: str) -> DataFrame:
     """The matches. A subscriber is dealt out over lanes on the side where they are heavy and copied on the other."""
     by_flow, by_record = all_at_once(

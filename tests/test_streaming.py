@@ -214,3 +214,16 @@ def test_alerts_need_no_python_per_group_and_count_a_repeat_in_a_later_batch_onc
     assert state == 0 and "Pandas" not in "".join(plans)
     stored = alerts.alerts_table(live.warehouse).read()
     assert rows_of(stored, "reached_ts", "total_bytes") == [(naive(at(6)), 11_000_000)]
+
+
+def test_a_join_keeps_only_its_last_hours_and_still_matches_each_pair_once(spark, live):
+    hours = range(0, 30, 3)
+    assert feed(live, joins.enrich, [flow(at(hour)) for hour in hours], [record(at(hour)) for hour in hours]) == 0
+    held = spark.read.parquet(f"{live.checkpoints}/enrich-held.parquet")
+    assert rows_of(held, "event_date_hour") == [(label(27),)] * 2
+
+    feed(live, joins.enrich, [flow(at(3, 1)), flow(at(27)), flow(at(28))], [record(at(27)), record(at(26))])
+    matched = rows_of(joins.matches_table(live.warehouse).read(), "event_date_hour")
+    assert matched == [(label(hour),) for hour in (*hours, 27, 28)]
+    aside = overtaken_table(live.warehouse, "enrich", "flowlog_north").read()
+    assert rows_of(aside, "event_date_hour") == [(label(3),)]
