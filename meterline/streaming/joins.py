@@ -68,8 +68,12 @@ def enrich(live: Live) -> DataStreamWriter:
 
 def daily_totals(live: Live) -> DataStreamWriter:
     """Keep the matches' totals per date, province, package and category current."""
-    matches = _pairs(live, "daily_totals").select(*_TOTAL_KEYS, *VOLUMES, F.lit(1).alias("matches"))
-    return live.writer("daily_totals", matches, daily_totals_table(live.warehouse).merge)
+    table = daily_totals_table(live.warehouse)
+
+    def add(matches: DataFrame, batch_id: int) -> None:
+        table.merge(matches.withColumn("matches", F.lit(1)), batch_id)
+
+    return _matching(live, "daily_totals", add)
 
 
 def unmetered_flows(live: Live) -> DataStreamWriter:
@@ -87,7 +91,8 @@ def stream_enrich(spark: SparkSession, raw_location: str, deliveries: int = DELI
 
 def stream_daily_totals(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live daily totals after the raw tables are replayed."""
-    return daily_totals_table(replay(Sources(spark, raw_location), daily_totals, deliveries)).read()
+    warehouse = replay(Sources(spark, raw_location), daily_totals, deliveries, keyed_state=False)
+    return daily_totals_table(warehouse).read()
 
 
 def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -116,18 +121,6 @@ def _lanes(live: Live, job: str) -> list[StreamLanes]:
     )
 
 
-def _pairs(live: Live, job: str) -> DataFrame:
-    """The matches. A subscriber is dealt out over lanes on the side where they are heavy and copied on the other."""
-    by_flow, by_record = all_at_once(
-        live.feeds.spark,
-        lambda: live.lanes(job, "flow_lane", Sources.flows),
-        lambda: live.lanes(job, "record_lane", Sources.records),
-    )
-    tags = by_record.copy(by_flow.deal(_flow_tags(live)))
-    records = by_flow.copy(by_record.deal(live.feeds.distinct_records()))
-    return _join(tags, records, [by_flow.column, by_record.column], "inner")
-
-
 def _unmatched(live: Live, job: str) -> DataFrame:
     """Whether a match exists does not depend on what a record says, so a subscriber needs one per key and second."""
     lanes = live.lanes(job, "flow_lane", Sources.flows)

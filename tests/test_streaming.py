@@ -227,3 +227,9 @@ def test_a_join_keeps_only_its_last_hours_and_still_matches_each_pair_once(spark
     assert matched == [(label(hour),) for hour in (*hours, 27, 28)]
     aside = overtaken_table(live.warehouse, "enrich", "flowlog_north").read()
     assert rows_of(aside, "event_date_hour") == [(label(3),)]
+
+
+def test_daily_totals_add_the_matches_across_batches_without_a_state_store(live):
+    assert feed(live, joins.daily_totals, [flow(at(5))], [record(at(5))]) == 0
+    assert feed(live, joins.daily_totals, [flow(at(5)), flow(at(6))], [record(at(6))]) == 0
+    assert rows_of(joins.daily_totals_table(live.warehouse).read(), "matches", "vol_inc") == [(4, 400)]
