@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.functions.hours import EARLIEST_HOUR, HourRange, hour_number, label_of
 from meterline.functions.measures import flow_bytes
 from meterline.operators.marts import VOLUMES
-from meterline.operators.matching import (
-    LABEL_REACH_HOURS,
-    as_partners,
-    band_join,
-    joinable,
-    labels_adjacent,
-    new_matches,
-)
+from meterline.operators.matching import LABEL_REACH_HOURS, new_matches, unmatched_tags
 from meterline.operators.merge import MergedTable, adding
-from meterline.operators.prepare import per_tag, timed_flows, timed_records
 from meterline.parallel import all_at_once
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
-from meterline.sources.schemas import LONG, MATCH, QUOTA_RECORDS, TEXT, extended, narrowed, schema, without
+from meterline.sources.schemas import LONG, MATCH, TEXT, extended, narrowed, schema
 from meterline.sources.tables import Table
 from meterline.streaming.arrivals import Arrivals
 from meterline.streaming.lanes import StreamLanes
@@ -34,8 +27,6 @@ from meterline.streaming.replay import DELIVERIES, replay
 _TOTAL_KEYS = ("event_date", "provinsi", "quota_name", "application_category")
 _TOTALS = ("matches", *VOLUMES)
 
-_RECORD_DETAILS = without(QUOTA_RECORDS, "tokenized_msisdn", "reserved_2", "time_text", "event_date_hour").names
-
 _UNMETERED = schema(
     region=TEXT,
     msisdn=TEXT,
@@ -78,9 +69,19 @@ def daily_totals(live: Live) -> DataStreamWriter:
 
 def unmetered_flows(live: Live) -> DataStreamWriter:
     """Append each flow tag without a match once all feeds are so far ahead that none can come."""
-    unmatched = _unmatched(live, "unmetered_flows")
-    rows = unmatched.withColumns({"monitoring_key": F.col("tag"), "bytes": flow_bytes()}).select(*_UNMETERED.names)
-    return live.appender("unmetered_flows", rows, unmetered_table(live.warehouse))
+    table, lanes = unmetered_table(live.warehouse), _lanes(live, "unmetered_flows")
+
+    def report(arrivals: Arrivals) -> None:
+        first = max(arrivals.passed_before + 1 - LABEL_REACH_HOURS, hour_number(EARLIEST_HOUR))
+        last = arrivals.passed - LABEL_REACH_HOURS
+        if first <= last:
+            flows, records = arrivals.with_earlier(range(first - LABEL_REACH_HOURS, last + LABEL_REACH_HOURS + 1))
+            due = flows.where(HourRange(label_of(first), label_of(last)).holds())
+            columns = {"monitoring_key": F.col("tag"), "bytes": flow_bytes()}
+            rows = unmatched_tags(due, records, lanes).withColumns(columns)
+            append_batch(table, rows, arrivals.batch_id, laid_out=True)
+
+    return live.holding_writer("unmetered_flows", live.feeds.delivered().hourly_names(), report, 2 * LABEL_REACH_HOURS)
 
 
 def stream_enrich(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -97,7 +98,7 @@ def stream_daily_totals(spark: SparkSession, raw_location: str, deliveries: int
 
 def stream_unmetered_flows(spark: SparkSession, raw_location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The flow tags reported as unmetered when the raw tables are replayed to their end."""
-    warehouse = replay(Sources(spark, raw_location), unmetered_flows, deliveries, flush=True)
+    warehouse = replay(Sources(spark, raw_location), unmetered_flows, deliveries, flush=True, keyed_state=False)
     return unmetered_table(warehouse).read().drop("batch")
 
 
@@ -119,23 +120,3 @@ def _lanes(live: Live, job: str) -> list[StreamLanes]:
         lambda: live.lanes(job, "flow_lane", Sources.flows),
         lambda: live.lanes(job, "record_lane", Sources.records),
     )
-
-
-def _unmatched(live: Live, job: str) -> DataFrame:
-    """Whether a match exists does not depend on what a record says, so a subscriber needs one per key and second."""
-    lanes = live.lanes(job, "flow_lane", Sources.flows)
-    moments = live.feeds.distinct_records(ignoring=_RECORD_DETAILS)
-    pairs = _join(lanes.deal(_flow_tags(live)), lanes.copy(moments), [lanes.column], "left")
-    return pairs.where(F.isnull("partner_second"))
-
-
-def _flow_tags(live: Live) -> DataFrame:
-    return per_tag(timed_flows(live.feeds.distinct_flows()).where(joinable()))
-
-
-def _join(tags: DataFrame, records: DataFrame, salts: Sequence[str], how: str) -> DataFrame:
-    partners = as_partners(timed_records(records)).withColumnRenamed("filed_at", "partner_filed_at")
-    # The label condition once more, on the event times, from which Spark works out when state can go.
-    reach = F.expr(f"INTERVAL {LABEL_REACH_HOURS} HOURS")
-    within_reach = F.col("partner_filed_at").between(F.col("filed_at") - reach, F.col("filed_at") + reach)
-    return band_join(tags, partners, salts, labels_adjacent() & within_reach, how)

@@ -233,3 +233,12 @@ def test_daily_totals_add_the_matches_across_batches_without_a_state_store(live)
     assert feed(live, joins.daily_totals, [flow(at(5))], [record(at(5))]) == 0
     assert feed(live, joins.daily_totals, [flow(at(5)), flow(at(6))], [record(at(6))]) == 0
     assert rows_of(joins.daily_totals_table(live.warehouse).read(), "matches", "vol_inc") == [(4, 400)]
+
+
+def test_unmetered_flows_are_decided_against_held_records_without_a_state_store(live):
+    flows, table = [flow(at(8)), flow(at(8), "bob"), flow(at(10), "cat")], joins.unmetered_table(live.warehouse)
+    assert feed(live, joins.unmetered_flows, flows, [record(at(7)), record(at(10), "dan")]) == 0
+    assert rows_of(table.read()) == []
+    live.feeds.announce()
+    feed(live, joins.unmetered_flows, flows[-1:])
+    assert rows_of(table.read(), "msisdn") == [("bob",), ("cat",)]
