@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,10 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+def sorts_in(plans: list[str]) -> int:
+    return len(re.findall(r"^\(\d+\) Sort\b", "".join(plans), re.MULTILINE))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -29,7 +29,7 @@ from meterline.sources.schemas import MATCH
 from meterline.sources.tables import Place
 from tests.comparison import rows_of
 from tests.made_up import at, flow, label, record, write_raw
-from tests.sessions import plans_run
+from tests.sessions import plans_run, sorts_in
 
 
 @pytest.fixture
@@ -333,3 +333,12 @@ def test_a_backfill_ahead_of_the_watermark_leaves_the_hours_between_due(traffic,
         assert run.due_hour("joined_north") == label(0)
         backfill(run)
         assert run.due_hour("joined_north") == label(3)
+
+
+def test_an_erasure_rewrites_partitions_without_sorting_and_leaves_the_session_as_it_was(spark, traffic, warehouse):
+    sources = traffic([0, 1, 2])
+    tables, settings = copy_by_hour(sources, warehouse.location), spark.conf.getAll
+    with plans_run(spark) as plans, Run(sources, warehouse) as run:
+        erase_subscribers(run, tables, sources.flows().where("msisdn = 'n1'"))
+    assert sorts_in(plans) == 0 and spark.conf.getAll == settings
+    assert rows_of(tables[0].read(), "tokenized_msisdn") == [("n0",), ("n2",)]
