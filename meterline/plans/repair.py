@@ -18,7 +18,7 @@ from meterline.operators.matching import (
 )
 from meterline.operators.merge import with_partitions
 from meterline.operators.prepare import labelled, per_tag, timed_flows, timed_records, with_default_key
-from meterline.operators.skew import Lanes, keep_listed, sized
+from meterline.operators.skew import Lanes, keep_maybe_listed
 from meterline.parallel import all_at_once
 from meterline.plans.run import Run
 from meterline.scratch import materialize
@@ -81,15 +81,10 @@ def _restore(run: Run, table: Table, flows: DataFrame, absent: set[str]) -> None
 
 
 def _near(rows: DataFrame, strays: DataFrame) -> DataFrame:
-    """The distinct rows within a clock hour of a stray; of their subscriber's, if those can be broadcast."""
+    """The distinct rows within a clock hour of a stray of their subscriber, and a few more that the join will drop."""
     own_hour = period_of("second", HOUR)
     wanted = strays.select("msisdn", F.explode(F.sequence(own_hour - 1, own_hour + 1)).alias("own_hour"))
-    keys, small = sized(wanted.distinct())
-    timed = rows.withColumn("own_hour", own_hour)
-    if small:
-        near = timed.join(F.broadcast(keys), keys.columns, "left_semi")
-    else:
-        near = keep_listed(timed, keys.select("own_hour").distinct(), "own_hour")
+    near = keep_maybe_listed(rows.withColumn("own_hour", own_hour), wanted)
     return materialize(near.drop("own_hour").distinct())
 
 

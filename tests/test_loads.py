@@ -342,3 +342,11 @@ def test_an_erasure_rewrites_partitions_without_sorting_and_leaves_the_session_a
         erase_subscribers(run, tables, sources.flows().where("msisdn = 'n1'"))
     assert sorts_in(plans) == 0 and spark.conf.getAll == settings
     assert rows_of(tables[0].read(), "tokenized_msisdn") == [("n0",), ("n2",)]
+
+
+def test_a_repair_leaves_other_subscribers_out_also_if_its_strays_are_too_many_to_list(large, tmp_path, monkeypatch):
+    flows, joined = [flow(at(1), f"n{number}") for number in range(40)], []
+    sources = Sources(large, write_raw(tmp_path, flows, records=[record(at(1), "n1", event_date_hour=label(9))]))
+    monkeypatch.setattr("meterline.plans.repair._distant_pairs", lambda *sides: joined.extend(sides) or sides[0])
+    missed_pairs(sources.flows(), sources.records())
+    assert [row for side in joined for row in rows_of(side, "msisdn")] == [("n1",), ("n1",)]
