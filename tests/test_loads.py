@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import uuid
 from contextlib import suppress
@@ -350,3 +351,18 @@ def test_a_repair_leaves_other_subscribers_out_also_if_its_strays_are_too_many_t
     monkeypatch.setattr("meterline.plans.repair._distant_pairs", lambda *sides: joined.extend(sides) or sides[0])
     missed_pairs(sources.flows(), sources.records())
     assert [row for side in joined for row in rows_of(side, "msisdn")] == [("n1",), ("n1",)]
+
+
+def summing_tasks(plans):
+    """The numbers of partitions of the shuffles by the daily keys."""
+    return {int(count) for count in re.findall(r"hashpartitioning\(msisdn#\d+, rat#.*?, (\d+)\)", "".join(plans))}
+
+
+def test_the_daily_sums_get_more_tasks_as_their_rows_grow(spark, traffic, warehouse, monkeypatch):
+    monkeypatch.setattr("meterline.sizing.ROWS_PER_TASK", 2)
+    sources = traffic(range(10))
+    run_loads(sources, warehouse, "load", groups=["hourly"])
+    with plans_run(spark) as plans:
+        run_loads(sources, warehouse, "sum", groups=["daily"])
+    assert summing_tasks(plans) == {5} and sorts_in(plans) == 0
+    assert warehouse.daily.read().count() == 10
