@@ -17,6 +17,7 @@ from meterline.operators.merge import with_partitions
 from meterline.plans.daily import regional_usage
 from meterline.plans.run import Run
 from meterline.plans.warehouse import DAILY_TARGET, UNION_TARGET
+from meterline.sizing import bounded_tasks
 from meterline.sources.raw import union_all
 from meterline.sources.schemas import USAGE
 from meterline.sources.tables import is_among
@@ -67,8 +68,7 @@ def _rebuild_batches(run: Run, usage: DataFrame, hours: set[str]) -> None:
         starts = sorted(stored | {min([*stored, *summed])})
         ends = [*(shift(start, -1) for start in starts[1:]), watermark]
         batches = {starts[at]: ends[at] for at in {bisect_right(starts, hour) - 1 for hour in summed}}
-        sums = union_all(
-            roll_up_daily(usage.where(HourRange(start, end).holds())).withColumn("batch_start", F.lit(start))
-            for start, end in batches.items()
-        )
-        step.rows = run.write(table, sums, [(date, start) for date, start in leaves if start in batches]).rows
+        parts = {start: usage.where(HourRange(start, end).holds()) for start, end in batches.items()}
+        sums = union_all(roll_up_daily(part).withColumn("batch_start", F.lit(start)) for start, part in parts.items())
+        with bounded_tasks(table.spark, union_all(parts.values()).count()):
+            step.rows = run.write(table, sums, [(date, start) for date, start in leaves if start in batches]).rows

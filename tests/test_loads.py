@@ -366,3 +366,13 @@ def test_the_daily_sums_get_more_tasks_as_their_rows_grow(spark, traffic, wareho
         run_loads(sources, warehouse, "sum", groups=["daily"])
     assert summing_tasks(plans) == {5} and sorts_in(plans) == 0
     assert warehouse.daily.read().count() == 10
+
+
+def test_a_resync_sums_a_batch_again_in_as_many_tasks_as_its_rows_need(spark, traffic, warehouse, monkeypatch):
+    monkeypatch.setattr("meterline.sizing.ROWS_PER_TASK", 1)
+    run_loads(traffic([0, 4]), warehouse, "load")
+    with Run(traffic(range(5)), warehouse) as run:
+        backfill(run)
+        with plans_run(spark) as plans:
+            resync(run)
+    assert summing_tasks(plans) == {5} and warehouse.daily.read().count() == 5
