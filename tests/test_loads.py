@@ -24,6 +24,7 @@ from meterline.plans.repair import missed_pairs, repair_late_rows
 from meterline.plans.resync import resync
 from meterline.plans.run import Run
 from meterline.plans.staging import copy_by_hour
+from meterline.plans.trials import daily_batches_merge
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import MATCH
@@ -376,3 +377,10 @@ def test_a_resync_sums_a_batch_again_in_as_many_tasks_as_its_rows_need(spark, tr
         with plans_run(spark) as plans:
             resync(run)
     assert summing_tasks(plans) == {5} and warehouse.daily.read().count() == 5
+
+
+def test_daily_batches_are_merged_in_as_many_tasks_as_their_rows_need(spark, traffic, monkeypatch):
+    monkeypatch.setattr("meterline.sizing.ROWS_PER_TASK", 1)
+    with plans_run(spark) as plans:
+        merged = daily_batches_merge(spark, traffic(range(6)).location, cut_hour=label(3))
+    assert summing_tasks(plans) == {4, 6} and merged.count() == 6
