@@ -37,6 +37,10 @@ _LEAST_SHARDS = 2
 _MOST_SHARDS = MOST_LANES // LANES_PER_TASK
 _LEAST_ROWS_PER_SHARD = 20_000
 
+# What the rows of a shard may take in memory. Flows are not read to be measured, so each counts as a usual one.
+SHARD_BYTES = 96 * 2**20
+_FLOW_BYTES = 300
+
 # The most that a shard's records may take in a hash table, and what a row takes there beside its texts.
 HASH_TABLE_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 200
@@ -77,7 +81,8 @@ class Shards:
         labels = validly_labelled(_label_sizes(flows, records)).collect()
         rows = sum(size.flows + size.records for size in labels)
         per_lane = rows_per_lane(spark, rows)
-        count = _shard_count(rows, per_lane * LANES_PER_TASK, spark.sparkContext.defaultParallelism)
+        memory = sum(size.flows * _FLOW_BYTES + size.bytes for size in labels)
+        count = _shard_count(rows, memory, per_lane * LANES_PER_TASK, spark.sparkContext.defaultParallelism)
 
         def lanes(side: DataFrame, name: str) -> Lanes:
             crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
@@ -129,9 +134,9 @@ def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
     return both.groupBy(label).agg(*(F.sum(name).alias(name) for name in ("flows", "records", "bytes")))
 
 
-def _shard_count(rows: int, rows_per_shard: int, cores: int) -> int:
-    """Enough shards to keep each within its size, and more if that fills the last wave of tasks."""
-    needed = math.ceil(rows / rows_per_shard)
+def _shard_count(rows: int, memory: int, rows_per_shard: int, cores: int) -> int:
+    """Enough shards to keep each within its rows and bytes, and more if that fills the last wave of tasks."""
+    needed = math.ceil(max(rows / rows_per_shard, memory / SHARD_BYTES))
     worthwhile = min(math.ceil(needed / cores) * cores, rows // _LEAST_ROWS_PER_SHARD)
     return min(max(needed, worthwhile, _LEAST_SHARDS), _MOST_SHARDS)
 

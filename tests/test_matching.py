@@ -108,3 +108,9 @@ def test_no_shard_is_much_larger_than_the_others(large, tmp_path, hot):
     sizes = [size for _, size in both.groupBy("shard").count().collect()]
     assert max(sizes) < sum(sizes) / 8
     assert flows.groupBy("shard").agg(F.count_distinct("hour").alias("hours")).agg(F.max("hours")).first()[0] <= 8
+
+
+def test_shards_are_bounded_by_their_bytes_and_not_only_by_their_rows(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS msisdn", f"'{label(1)}' AS event_date_hour")
+    wide = rows.withColumn("quota_name", F.rpad("msisdn", 2**19, "wide" * 256))
+    assert [Shards.measure(rows, records, reach_hours=1).count for records in (rows, wide)] == [2, 6]
