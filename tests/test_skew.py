@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -100,3 +101,9 @@ def test_mixed_rows_are_gathered_by_hour_but_an_hour_of_copies_is_split(large):
     tasks_of = dict(placed.groupBy("event_date_hour").agg(F.count_distinct("task")).collect())
     assert tasks_of.pop("-1") > 8 and set(tasks_of.values()) == {1}
     assert rows_of(placed, "event_date_hour") == rows_of(rows)
+
+
+def test_mixed_rows_are_gathered_in_tasks_that_do_not_grow_with_the_table(spark):
+    rows = spark.range(6_000_000, numPartitions=1).selectExpr("string(id % 7) AS event_date_hour")
+    tasks = int(re.search(r"hashpartitioning\(event_date_hour.*, (\d+)\)", plan_of(laid_out_by_hour(rows)))[1])
+    assert tasks >= 30
