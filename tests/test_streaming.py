@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterline.operators.prepare import labelled
+from meterline.session import with_settings
 from meterline.sources.raw import Sources
 from meterline.sources.schemas import FLOW_LOG, QUOTA_RECORDS
 from meterline.sources.tables import local_rows
@@ -242,3 +243,13 @@ def test_unmetered_flows_are_decided_against_held_records_without_a_state_store(
     live.feeds.announce()
     feed(live, joins.unmetered_flows, flows[-1:])
     assert rows_of(table.read(), "msisdn") == [("bob",), ("cat",)]
+
+
+def test_a_late_copy_is_found_without_shuffling_the_digests_of_its_hour(spark, warehouse, tmp_path):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    live = Live(Feeds(session, str(tmp_path / "feeds"), ["north"]), warehouse, str(tmp_path / "checkpoints"))
+    feed(live, dedupe.flow_dedupe, [*(flow(at(0, second)) for second in range(20)), flow(at(200))])
+    with plans_run(spark) as plans:
+        feed(live, dedupe.flow_dedupe, [flow(at(0, second), event_date_hour=label(201)) for second in (19, 20)])
+    assert "LeftAnti" in "".join(plans) and "SortMergeJoin" not in "".join(plans)
+    assert dedupe.first_copies_table(warehouse).read().count() == 22
