@@ -61,7 +61,13 @@ def usage_alerts(live: Live) -> DataStreamWriter:
         def earlier(table: Table, wanted: Collection[str]) -> DataFrame:
             return table.read_partitions(wanted).where(F.col("batch") < batch_id).drop("batch")
 
-        over = is_among("day", days & (closed | closing))
+        gathered = (days & closed) | closing
+        over = is_among("day", gathered)
+
+        def gather() -> None:
+            if gathered:
+                append_batch(ledger, news.where(over).unionByName(earlier(recent, closing)), batch_id)
+
         history = earlier(ledger, days & closed).unionByName(earlier(recent, days - closed))
         columns = {
             "reached_ts": F.timestamp_seconds("crossing.second"),
@@ -71,7 +77,7 @@ def usage_alerts(live: Live) -> DataStreamWriter:
         all_at_once(
             live.feeds.spark,
             lambda: append_batch(recent, news.where(~over), batch_id),
-            lambda: append_batch(ledger, news.where(over).unionByName(earlier(recent, closing)), batch_id),
+            gather,
             lambda: alerts.merge(_changed_crossings(history, news).withColumns(columns), batch_id),
         )
 
