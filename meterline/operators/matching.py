@@ -12,6 +12,7 @@ Loads and the batches of streams join rows that `Shards` has placed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +98,10 @@ def unmatched_tags(flows: DataFrame, records: DataFrame, lanes: Sequence[Lanes]
     """
     moments = records.select("msisdn", "reserved_2", "time_text", "event_date_hour")
     shards = Shards.measure(flows, moments, LABEL_REACH_HOURS, lanes)
-    return _paired(shards, flows, _placed_partners(shards, moments), "left_anti").where(joinable())
+    # A flow has to meet all its subscriber's records in one place, so these are thinned out and not dealt over lanes.
+    thinned = shards.record_lanes.without_hot_repeats(moments)
+    shards = replace(shards, record_lanes=Lanes(column="record_lane"))
+    return _paired(shards, flows, _placed_partners(shards, thinned), "left_anti").where(joinable())
 
 
 def match_hours(sources: Sources, hours: HourRange, *regions: str) -> DataFrame:
