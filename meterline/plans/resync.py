@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.hours import EARLIEST_HOUR, LATEST_HOUR, HourRange, shift
-from meterline.operators.marts import roll_up_daily, union_regions
+from meterline.operators.marts import VOLUMES, roll_up_daily, union_regions
 from meterline.operators.merge import with_partitions
 from meterline.plans.daily import regional_usage
 from meterline.plans.run import Run
@@ -20,7 +20,7 @@ from meterline.plans.warehouse import DAILY_TARGET, UNION_TARGET
 from meterline.sizing import bounded_tasks
 from meterline.sources.raw import union_all
 from meterline.sources.schemas import USAGE
-from meterline.sources.tables import is_among
+from meterline.sources.tables import OTHER, Table, is_among
 
 
 def drifted_hours(regional: DataFrame, union: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def drifted_hours(regional: DataFrame, union: DataFrame) -> DataFrame:
 
 
 def resync(run: Run, since: str | None = None, through: str = LATEST_HOUR) -> DataFrame:
-    """Rewrite the union's drifted hours and the daily batches that hold them. Returns those `drifted_hours`.
+    """Rewrite the union's drifted hours and the daily partitions that hold them. Returns those `drifted_hours`.
 
     Hours before the first partition that any regional table still has are taken to have expired there, and are left
     alone. The union is rewritten last. Until then its hours still count as drifted, so a stopped resync can be rerun.
@@ -51,13 +51,14 @@ def resync(run: Run, since: str | None = None, through: str = LATEST_HOUR) -> Da
     drift, hours = with_partitions(drifted_hours(regional, union.where(loaded.holds())), "event_date_hour")
     if hours:
         drifted = is_among("event_date_hour", hours)
-        _rebuild_batches(run, union.where(~drifted).unionByName(regional.where(drifted)), hours)
+        _rebuild_batches(run, union.where(~drifted), union.where(drifted), regional.where(drifted), hours)
         with run.step(UNION_TARGET, table.place) as step:
             step.rows = run.write(table, regional.where(drifted), table.leaves(hours)).rows
     return drift
 
 
-def _rebuild_batches(run: Run, usage: DataFrame, hours: set[str]) -> None:
+def _rebuild_batches(run: Run, kept: DataFrame, old: DataFrame, new: DataFrame, hours: set[str]) -> None:
+    """Sum again those dates of each batch that change when the `old` rows of some hours give way to `new` ones."""
     table, watermark = run.warehouse.daily, run.watermark(DAILY_TARGET)
     summed = [hour for hour in hours if watermark is not None and hour <= watermark]
     if not summed:
@@ -68,7 +69,31 @@ def _rebuild_batches(run: Run, usage: DataFrame, hours: set[str]) -> None:
         starts = sorted(stored | {min([*stored, *summed])})
         ends = [*(shift(start, -1) for start in starts[1:]), watermark]
         batches = {starts[at]: ends[at] for at in {bisect_right(starts, hour) - 1 for hour in summed}}
-        parts = {start: usage.where(HourRange(start, end).holds()) for start, end in batches.items()}
-        sums = union_all(roll_up_daily(part).withColumn("batch_start", F.lit(start)) for start, part in parts.items())
-        with bounded_tasks(table.spark, union_all(parts.values()).count()):
-            step.rows = run.write(table, sums, [(date, start) for date, start in leaves if start in batches]).rows
+        sums, stale = [], {}
+        for start, end in batches.items():
+            in_batch = HourRange(start, end).holds()
+            dates = _stale_dates(table, start, *(rows.where(in_batch) for rows in (kept, old, new)))
+            dated = is_among(table.leaf_columns()[0] if OTHER in dates else "event_date", dates)
+            usage = kept.unionByName(new).where(in_batch & dated)
+            sums.append(roll_up_daily(usage).withColumn("batch_start", F.lit(start)))
+            stale |= {(date, start): rows for date, rows in dates.items()}
+        if stale:
+            with bounded_tasks(table.spark, sum(stale.values())):
+                step.rows = run.write(table, union_all(sums), leaves & stale.keys()).rows
+
+
+def _stale_dates(daily: Table, start: str, kept: DataFrame, old: DataFrame, new: DataFrame) -> dict[str | None, int]:
+    """The date partitions of a batch that have to be summed again, each with the number of rows to sum.
+
+    They are those of the `old` and `new` rows, and any whose stored totals are off, as a stopped resync can leave them.
+    """
+
+    def side(rows: DataFrame, changed: bool, sign: int) -> DataFrame:
+        volumes = (f"{sign} * CAST({name} AS decimal(19)) AS {name}" for name in VOLUMES)
+        return rows.selectExpr("event_date", f"{changed} AS changed", f"{sign} > 0 AS summed", *volumes)
+
+    stored = daily.read().where(F.col("batch_start") == start)
+    sides = union_all([side(kept, False, 1), side(new, True, 1), side(old, True, 0), side(stored, False, -1)])
+    stale = F.expr(" OR ".join(["any(changed)", *(f"sum({name}) != 0" for name in VOLUMES)]))
+    dates = sides.groupBy(daily.leaf_columns()[0]).agg(F.count_if("summed").alias("rows"), stale.alias("stale"))
+    return dict(dates.where("stale").drop("stale").collect())

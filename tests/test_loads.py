@@ -384,3 +384,38 @@ def test_daily_batches_are_merged_in_as_many_tasks_as_their_rows_need(spark, tra
     with plans_run(spark) as plans:
         merged = daily_batches_merge(spark, traffic(range(6)).location, cut_hour=label(3))
     assert summing_tasks(plans) == {4, 6} and merged.count() == 6
+
+
+def test_a_withdrawal_sums_only_the_dates_that_its_hours_have_rows_of(traffic, anywhere):
+    undated = [record(at(hour), f"n{hour}", event_date=date) for hour, date in ((0, "x"), (30, "y"), (30, None))]
+    sources = traffic([0, 26, 30, 50], extra_records=undated)
+    run_loads(sources, anywhere, "load")
+    with Run(sources, anywhere, "withdrawal") as run:
+        withdraw_records(run, HourRange.single(label(30)))
+    assert rows_of(anywhere.daily.read(), "msisdn", "event_date", "wrkflw_exec_id") == [
+        ("n0", "2024-01-31", "load"),
+        ("n0", "x", "withdrawal"),
+        ("n26", "2024-02-01", "withdrawal"),
+        ("n50", "2024-02-02", "load"),
+    ]
+
+
+def test_a_resync_takes_back_a_date_that_only_a_stopped_resync_had_written(traffic, warehouse, monkeypatch):
+    run_loads(traffic([0]), warehouse, "load")
+    write = Run.write
+
+    def stop_at_the_union(run, table, *arguments):
+        if table.name == "usage_union":
+            raise Interrupted
+        return write(run, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Run, "write", stop_at_the_union)
+        stopped = Run(traffic([0], extra_records=[record(at(0), "n0", event_date="2024-03-01")]), warehouse)
+        backfill(stopped)
+        resync(stopped)
+    assert warehouse.daily.read().count() == 2
+    with Run(traffic([0], extra_records=[record(at(0, 1), "n0")]), warehouse) as run:
+        backfill(run)
+        resync(run)
+    assert rows_of(warehouse.daily.read(), "event_date", "quota_usage") == [("2024-01-31", 14)]
