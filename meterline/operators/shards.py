@@ -26,7 +26,7 @@ from meterline.operators.prepare import validly_labelled
 from meterline.operators.skew import LANES_PER_TASK, MOST_LANES, Lanes, rows_per_lane
 from meterline.parallel import all_at_once
 from meterline.sources.schemas import DOUBLE, INT, TEXT, schema
-from meterline.sources.tables import local_rows
+from meterline.sources.tables import local_rows, partition_values
 
 SHARD_KEYS = ("shard", "flow_lane", "record_lane")
 
@@ -52,6 +52,7 @@ _MAX_BROADCAST_ROUTES = 1_000_000
 
 _ROUTES = schema(event_date_hour=TEXT, hour=INT, start=DOUBLE, width=DOUBLE)
 _PLACES = 2**30
+_SUBSCRIBER_BUCKETS = 4096
 
 # Where on the line of shards a block starts, and how many shards it spans.
 Stretch = tuple[float, float]
@@ -86,10 +87,8 @@ class Shards:
 
         def lanes(side: DataFrame, name: str) -> Lanes:
             crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
-            if not crowded:
-                return Lanes(column=f"{name}_lane")
-            label = F.col("event_date_hour")
-            return Lanes.measure(side.where(label.isin(*crowded)), period=label, column=f"{name}_lane")
+            heavy = _heavy_subscribers(side.where(F.col("event_date_hour").isin(*crowded)), per_lane) if crowded else {}
+            return Lanes.sized(heavy, per_lane, column=f"{name}_lane")
 
         both = known or all_at_once(spark, lambda: lanes(flows, "flow"), lambda: lanes(records, "record"))
         stretches, record_bytes = _stretches(labels, reach_hours, count)
@@ -134,6 +133,23 @@ def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
     return both.groupBy(label).agg(*(F.sum(name).alias(name) for name in ("flows", "records", "bytes")))
 
 
+def _heavy_subscribers(rows: DataFrame, per_lane: int) -> dict[str, int]:
+    """The subscribers who exceed a lane in some hour, each with the rows of their busiest hour.
+
+    A count per subscriber and hour is nearly as long as the table. So buckets of subscribers are counted first, and
+    then only the members of those that exceed a lane.
+    """
+
+    def exceeding(some: DataFrame, key: str) -> DataFrame:
+        return some.groupBy(key, "event_date_hour").count().where(F.col("count") > per_lane)
+
+    bucket = F.pmod(F.xxhash64("msisdn"), F.lit(_SUBSCRIBER_BUCKETS))
+    bucketed = rows.where("msisdn IS NOT NULL").withColumn("bucket", bucket)
+    if not (full := partition_values(exceeding(bucketed, "bucket"), "bucket")):
+        return {}
+    return dict(exceeding(bucketed.where(bucket.isin(*full)), "msisdn").groupBy("msisdn").max("count").collect())
+
+
 def _shard_count(rows: int, memory: int, rows_per_shard: int, cores: int) -> int:
     """Enough shards to keep each within its rows and bytes, and more if that fills the last wave of tasks."""
     needed = math.ceil(max(rows / rows_per_shard, memory / SHARD_BYTES))

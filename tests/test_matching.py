@@ -11,7 +11,7 @@ from meterline.plans.staging import stage
 from meterline.sources.raw import Sources
 from tests.comparison import rows_of
 from tests.made_up import at, flow, label, record, write_raw
-from tests.sessions import plan_of
+from tests.sessions import plan_of, plans_run
 
 
 @pytest.fixture
@@ -114,3 +114,18 @@ def test_shards_are_bounded_by_their_bytes_and_not_only_by_their_rows(spark):
     rows = spark.range(1000).selectExpr("string(id) AS msisdn", f"'{label(1)}' AS event_date_hour")
     wide = rows.withColumn("quota_name", F.rpad("msisdn", 2**19, "wide" * 256))
     assert [Shards.measure(rows, records, reach_hours=1).count for records in (rows, wide)] == [2, 6]
+
+
+def test_a_busy_hour_without_a_heavy_subscriber_is_not_counted_per_subscriber(large):
+    rows = large.range(1000).selectExpr("string(id) AS msisdn", f"'{label(1)}' AS event_date_hour")
+    with plans_run(large) as plans:
+        shards = Shards.measure(rows, rows, reach_hours=1)
+    assert not shards.flow_lanes.counts and "hashpartitioning(msisdn" not in "".join(plans)
+
+
+def test_subscribers_who_share_a_bucket_get_lanes_by_their_own_busiest_hour(large, monkeypatch):
+    monkeypatch.setattr("meterline.operators.shards._SUBSCRIBER_BUCKETS", 1)
+    counts = {("gateway", 1): 50, ("gateway", 2): 30, ("steady", 1): 20, ("steady", 2): 20, (None, 1): 90}
+    given = [(name, label(hour)) for (name, hour), count in counts.items() for _ in range(count)]
+    rows = large.createDataFrame(given, "msisdn string, event_date_hour string")
+    assert Shards.measure(rows, rows, reach_hours=1).flow_lanes.counts == {"gateway": 3}
