@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,19 @@ def test_a_dump_may_have_other_headers_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "dump.csv").write_bytes(b"a,b,c,d,e,f,g,h,i,j\r\napp1,etl,job,q,BATCH,t0,t1,0.5,,3\r\n")
     apps = read_app_dumps(spark, str(tmp_path))
     assert rows_of(apps) == [("app1", "etl", "job", "q", "BATCH", "t0", "t1", 0.5, None, 3)]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+@pytest.mark.parametrize(("setting", "codec"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_parquet_files_are_compact_and_keep_a_codec_that_the_session_names(spark, tmp_path, in_catalog, setting, codec):
+    session = spark.newSession()
+    if setting:
+        session.conf.set("spark.sql.parquet.compression.codec", setting)
+    rows = session.range(0, 100, 1, 1).selectExpr("'4G' AS rat", "id % 10 AS vol_inc")
+    place = Place(f"catalog:n{uuid.uuid4().hex}" if in_catalog else str(tmp_path), file_format="parquet")
+    table = place.table(session, "t", rows.schema)
+    table.append(rows)
+    files = (pq.read_metadata(path.removeprefix("file:")) for path in table.read().inputFiles())
+    (group,) = (file.row_group(0) for file in files if file.num_rows)
+    stored = [(column.compression, column.has_dictionary_page) for column in map(group.column, range(2))]
+    assert stored == [(codec, True), (codec, False)]
