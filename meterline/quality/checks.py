@@ -9,14 +9,17 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.measures import monitoring_key
 from meterline.operators.marts import DAILY_KEYS
+from meterline.operators.skew import keep_maybe_listed
 from meterline.parallel import all_at_once
 from meterline.plans.audit import result_id
 from meterline.plans.run import Run
 from meterline.plans.trials import CUT_HOUR, fully_loaded
 from meterline.plans.warehouse import Warehouse
+from meterline.sizing import bounded_tasks
 from meterline.sources.raw import QUOTA_TABLE, Sources, flow_table, union_all
 from meterline.sources.tables import Place
 
@@ -162,4 +165,11 @@ def _count_nulls(columns: Sequence[str], rows: DataFrame) -> Sequence[int]:
 
 
 def _count_duplicates(key: Column, rows: DataFrame) -> Sequence[int]:
-    return [duplicate_values(rows, key).count()]
+    """A key of several columns can be as wide as its row, so it is shuffled and compared only if its hash repeats."""
+    keys, value = rows.select(key.alias("key_value")).dropna(), F.col("key_value")
+    if not isinstance(keys.schema["key_value"].dataType, T.StructType):
+        return [duplicate_values(rows, key).count()]
+    hashed = keys.withColumn("key_hash", F.xxhash64(value))
+    repeated = duplicate_values(hashed, F.col("key_hash")).select(value.alias("key_hash"))
+    with bounded_tasks(rows.sparkSession, rows.count()):
+        return [duplicate_values(keep_maybe_listed(hashed, repeated), value).count()]

@@ -66,3 +66,26 @@ def test_every_check_is_audited_even_if_one_cannot_run(spark, empty, warehouse):
         ("not_null_ids_id", "pass", 0),
         ("unique_ids", "fail", 1),
     ]
+
+
+def repeated_keys(spark, warehouse):
+    """Check 1,000 keys, of which two come again, and one with a null part that comes twice."""
+    rows = ids(spark, *range(1000), 5, 5, 7, None, None).withColumn("name", F.col("id").cast("string"))
+    declared = Checks("ids", warehouse.place(), lambda: rows, unique=[("unique_ids", key_of(["id", "name"]))])
+    return run_checks(Run(Sources(spark, warehouse.location), warehouse), [declared])["unique_ids"]
+
+
+def test_a_key_of_several_columns_is_compared_only_if_its_hash_repeats(spark, warehouse, monkeypatch):
+    compared = []
+
+    def noting(rows, value):
+        compared.append(rows)
+        return duplicate_values(rows, value)
+
+    monkeypatch.setattr("meterline.quality.checks.duplicate_values", noting)
+    assert repeated_keys(spark, warehouse) == 2 and compared[-1].count() == 5
+
+
+def test_keys_that_only_share_a_hash_are_no_duplicates(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.hash(key) % 3)
+    assert repeated_keys(spark, warehouse) == 2
