@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.measures import EXHAUSTED, flow_bytes, ratio, total
 from meterline.operators.matching import all_matches
+from meterline.scratch import materialize
+from meterline.sizing import bounded_tasks
 from meterline.sources.raw import Sources
 
 PLACES = ("provinsi", "kabupaten", "kecamatan")
@@ -17,20 +19,23 @@ AREA_LEVELS = ("nation", "province", "regency", "district")
 
 def top_applications_by_province(spark: SparkSession, raw_location: str, places: int = 10) -> DataFrame:
     """The applications with the most traffic per date and province, ties going to the least name."""
-    matches = all_matches(Sources(spark, raw_location)).where(F.isnotnull("application"))
+    sources = Sources(spark, raw_location)
+    matches = all_matches(sources).where(F.isnotnull("application"))
     applications = matches.groupBy("event_date", "provinsi", "application").agg(
         total(flow_bytes()).alias("bytes"), F.count_distinct("msisdn").alias("subscribers")
     )
     by_traffic = Window.partitionBy("event_date", "provinsi").orderBy(F.desc("bytes"), "application")
-    ranked = applications.withColumn("place", F.row_number().over(by_traffic)).where(F.col("place") <= places)
-    return ranked.select("event_date", "provinsi", "place", "application", "bytes", "subscribers")
+    ranked = _summed(sources, applications).withColumn("place", F.row_number().over(by_traffic))
+    leading = ranked.where(F.col("place") <= places)
+    return leading.select("event_date", "provinsi", "place", "application", "bytes", "subscribers")
 
 
 def area_usage_subtotals(spark: SparkSession, raw_location: str) -> DataFrame:
     """Bytes, charged usage and subscribers per date for every district, regency and province, and the nation."""
+    sources = Sources(spark, raw_location)
     # Summing per subscriber first means that only these sums, not the matches, are copied for the four levels.
     subscribers = (
-        all_matches(Sources(spark, raw_location))
+        all_matches(sources)
         .groupBy("event_date", *PLACES, "msisdn")
         .agg(total(flow_bytes()).alias("bytes"), total("quota_usage").alias("quota_usage"))
     )
@@ -42,15 +47,23 @@ def area_usage_subtotals(spark: SparkSession, raw_location: str) -> DataFrame:
         F.sum("quota_usage").alias("quota_usage"),
         F.count_distinct("msisdn").alias("subscribers"),
     )
-    return areas.select("event_date", "area_level", *PLACES, "bytes", "quota_usage", "subscribers")
+    return _summed(sources, areas).select("event_date", "area_level", *PLACES, "bytes", "quota_usage", "subscribers")
 
 
 def package_category_mix(spark: SparkSession, raw_location: str) -> DataFrame:
     """What each data package is used for: traffic and subscribers per category, and the part used while exhausted."""
-    matches = all_matches(Sources(spark, raw_location))
+    sources = Sources(spark, raw_location)
+    matches = all_matches(sources)
     mix = matches.groupBy("quota_name", "application_category").agg(
         total(flow_bytes()).alias("bytes"),
         F.count_distinct("msisdn").alias("subscribers"),
         total(F.when(F.col("quota_status") == EXHAUSTED, flow_bytes())).alias("exhausted_bytes"),
     )
-    return mix.withColumn("share", ratio("bytes", F.sum("bytes").over(Window.partitionBy("quota_name"))))
+    of_package = F.sum("bytes").over(Window.partitionBy("quota_name"))
+    return _summed(sources, mix).withColumn("share", ratio("bytes", of_package))
+
+
+def _summed(sources: Sources, groups: DataFrame) -> DataFrame:
+    """Compute groups of matches in tasks of one size. Counting their subscribers shuffles about a row per flow."""
+    with bounded_tasks(sources.spark, sources.flows().count()):
+        return materialize(groups)
