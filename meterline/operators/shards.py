@@ -63,7 +63,7 @@ Stretch = tuple[float, float]
 class Shards:
     """The layout of one join: the stretch of every hour that has flows, and the lanes of heavy subscribers.
 
-    `record_bytes` is the size of the records in a shard where they are densest.
+    `record_bytes` is the size of the records in a shard where they are densest. A lane takes `per_lane` rows an hour.
     """
 
     count: int
@@ -72,6 +72,7 @@ class Shards:
     flow_lanes: Lanes
     record_lanes: Lanes
     record_bytes: float
+    per_lane: int
 
     @classmethod
     def measure(cls, flows: DataFrame, records: DataFrame, reach_hours: int, known: Sequence[Lanes] = ()) -> Shards:
@@ -88,12 +89,13 @@ class Shards:
 
         def lanes(side: DataFrame, name: str) -> Lanes:
             crowded = {size.event_date_hour for size in labels if size[f"{name}s"] > per_lane}
-            heavy = _heavy_subscribers(side.where(F.col("event_date_hour").isin(*crowded)), per_lane) if crowded else {}
+            busy = side.where(F.col("event_date_hour").isin(*crowded))
+            heavy = _heavy_values(busy, "msisdn", per_lane) if crowded else {}
             return Lanes.sized(heavy, per_lane, column=f"{name}_lane")
 
         both = known or all_at_once(spark, lambda: lanes(flows, "flow"), lambda: lanes(records, "record"))
         stretches, record_bytes = _stretches(labels, reach_hours, count)
-        return cls(count, stretches, reach_hours, *both, record_bytes)
+        return cls(count, stretches, reach_hours, *both, record_bytes, per_lane)
 
     @property
     def join_strategy(self) -> str:
@@ -110,7 +112,10 @@ class Shards:
         return self._place(records, self.record_lanes, self.flow_lanes, self.reach_hours)
 
     def _place(self, rows: DataFrame, own: Lanes, other: Lanes, reach_hours: int) -> DataFrame:
-        laned = other.copy(own.deal(own.without_hot_repeats(rows.where("msisdn IS NOT NULL"))))
+        named = rows.where("msisdn IS NOT NULL")
+        if any(lanes > 1 for lanes in own.counts.values()):
+            named = _without_mass_copies(named, self.per_lane)
+        laned = other.copy(own.deal(named))
         routed = laned.join(self._routes(rows.sparkSession, reach_hours), "event_date_hour")
         place = f"pmod(xxhash64(msisdn, flow_lane, record_lane), {_PLACES}) / {_PLACES}"
         shard = F.expr(f"least(int(start + width * ({place})), {self.count - 1})")
@@ -136,21 +141,32 @@ def _label_sizes(flows: DataFrame, records: DataFrame) -> DataFrame:
     return both.groupBy(label).agg(*(F.sum(name).alias(name) for name in ("flows", "records", "bytes")))
 
 
-def _heavy_subscribers(rows: DataFrame, per_lane: int) -> dict[str, int]:
-    """The subscribers who exceed a lane in some hour, each with the rows of their busiest hour.
+def _without_mass_copies(rows: DataFrame, per_lane: int) -> DataFrame:
+    """Keep one of each row whose copies alone exceed a lane. They would all be dealt to the same.
 
-    A count per subscriber and hour is nearly as long as the table. So buckets of subscribers are counted first, and
-    then only the members of those that exceed a lane.
+    Other repeats are left to the shards. Removing them here would hold all rows of a heavy subscriber in a fixed
+    number of tasks.
+    """
+    hashed = rows.withColumn("content", F.xxhash64(*rows.columns).cast("string"))
+    copied = Lanes.sized(_heavy_values(hashed, "content", per_lane), per_lane, key="content")
+    return copied.without_hot_repeats(hashed).drop("content")
+
+
+def _heavy_values(rows: DataFrame, column: str, per_lane: int) -> dict[str, int]:
+    """The values of a column that exceed a lane in some hour, each with the rows of its busiest hour.
+
+    A count per value and hour is nearly as long as the table. So buckets of values are counted first, and then only
+    the members of those that exceed a lane.
     """
 
     def exceeding(some: DataFrame, key: str) -> DataFrame:
         return some.groupBy(key, "event_date_hour").count().where(F.col("count") > per_lane)
 
-    bucket = F.pmod(F.xxhash64("msisdn"), F.lit(_SUBSCRIBER_BUCKETS))
-    bucketed = rows.where("msisdn IS NOT NULL").withColumn("bucket", bucket)
+    bucket = F.pmod(F.xxhash64(column), F.lit(_SUBSCRIBER_BUCKETS))
+    bucketed = rows.where(F.col(column).isNotNull()).withColumn("bucket", bucket)
     if not (full := partition_values(exceeding(bucketed, "bucket"), "bucket")):
         return {}
-    return dict(exceeding(bucketed.where(bucket.isin(*full)), "msisdn").groupBy("msisdn").max("count").collect())
+    return dict(exceeding(bucketed.where(bucket.isin(*full)), column).groupBy(column).max("count").collect())
 
 
 def _shard_count(rows: int, memory: int, rows_per_shard: int, cores: int) -> int:
