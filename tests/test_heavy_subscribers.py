@@ -7,6 +7,7 @@ import re
 import pytest
 
 from meterline.operators.matching import all_matches
+from meterline.plans.drills import hourly_restart_job
 from meterline.plans.trials import hourly_catchup_job
 from meterline.sources.raw import Sources
 from tests.comparison import assert_meets_definition, rows_of
@@ -44,3 +45,7 @@ def test_a_mass_of_copies_counts_once_and_does_not_hide_a_row_with_the_same_hash
 
 def test_catching_up_holds_heavy_subscribers_only_in_shards(large, heavy):
     assert_rows_meet_only_in_shards(large, hourly_catchup_job, heavy)
+
+
+def test_a_restart_holds_heavy_subscribers_only_in_shards(large, heavy):
+    assert_rows_meet_only_in_shards(large, hourly_restart_job, heavy)
