@@ -8,7 +8,7 @@ import pytest
 
 from meterline.operators.matching import all_matches
 from meterline.plans.drills import hourly_restart_job
-from meterline.plans.trials import enrich_backfill_job, hourly_catchup_job
+from meterline.plans.trials import enrich_backfill_job, hourly_catchup_job, region_union_job
 from meterline.sources.raw import Sources
 from tests.comparison import assert_meets_definition, rows_of
 from tests.made_up import at, flow, record, write_raw
@@ -53,3 +53,7 @@ def test_a_restart_holds_heavy_subscribers_only_in_shards(large, heavy):
 
 def test_a_backfill_holds_heavy_subscribers_only_in_shards(large, heavy):
     assert_rows_meet_only_in_shards(large, enrich_backfill_job, heavy)
+
+
+def test_the_union_load_holds_heavy_subscribers_only_in_shards(large, heavy):
+    assert_rows_meet_only_in_shards(large, region_union_job, heavy)
